@@ -5,6 +5,7 @@ of columns therefore write it as SQL, which is parsed in a single call, and use
 embed names and fitted values safely.
 """
 
+import re
 from collections.abc import Iterable
 
 
@@ -14,8 +15,10 @@ def quoted(name: str) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Text that SQL could misread, such as quotes or ``${x}``, goes as bytes."""
+    if re.fullmatch(r"[\w ,.()-]*", value):
+        return f"'{value}'"
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
 def double(value: float | None) -> str:

@@ -9,9 +9,10 @@ from typing import Any, ClassVar, Self
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.sources.storage import child, read_json, write_json
+from lotline.sources.storage import read_json, write_json
+from lotline.sources.versions import Version, publish
 
-_STATE_FILE = "state.json"
+_STATE_FILE = "model.json"
 
 
 class Fitted(ABC):
@@ -30,15 +31,22 @@ class Fitted(ABC):
     def transform(self, df: DataFrame) -> DataFrame:
         """Apply what was learned. Raises ``SchemaError`` if ``df`` lacks a learned column."""
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save into a folder that holds no state yet."""
-        write_json(spark, child(folder, _STATE_FILE), _encode(self, folder, count()))
+    def save(self, version: Version) -> None:
+        """Save as the model of a version that is being written, beside that version's tables."""
+        state = _encode(self, version, count())
+        write_json(version.spark, version.path_of(_STATE_FILE), state)
+
+    def publish(self, spark: SparkSession, output: str | None) -> None:
+        """Publish a version of ``output`` that holds only this."""
+        with publish(spark, output) as version:
+            self.save(version)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        state = _decode(read_json(spark, child(folder, _STATE_FILE)), folder)
+    def load(cls, version: Version) -> Self:
+        """The model that was saved in a version."""
+        state = _decode(read_json(version.spark, version.path_of(_STATE_FILE)), version)
         if not isinstance(state, cls):
-            raise TypeError(f"{folder} holds a {type(state).__name__}, not a {cls.__name__}")
+            raise TypeError(f"{version.path} holds a {type(state).__name__}, not a {cls.__name__}")
         return state
 
 
@@ -54,27 +62,27 @@ class Chain(Fitted):
         return df
 
 
-def _encode(value: Any, folder: str, numbers: Iterator[int]) -> Any:
+def _encode(value: Any, version: Version, numbers: Iterator[int]) -> Any:
     if isinstance(value, Fitted):
         state = {field.name: getattr(value, field.name) for field in fields(value)}
-        return {"@kind": type(value).__name__, **_encode(state, folder, numbers)}
+        return {"@kind": type(value).__name__, **_encode(state, version, numbers)}
     if isinstance(value, PipelineModel):
         name = f"mllib-{next(numbers)}"
-        value.write().save(child(folder, name))
+        value.write().save(version.path_of(name))
         return {"@mllib": name}
     if isinstance(value, dict):
-        return {key: _encode(item, folder, numbers) for key, item in value.items()}
+        return {key: _encode(item, version, numbers) for key, item in value.items()}
     if isinstance(value, list):
-        return [_encode(item, folder, numbers) for item in value]
+        return [_encode(item, version, numbers) for item in value]
     return value
 
 
-def _decode(value: Any, folder: str) -> Any:
+def _decode(value: Any, version: Version) -> Any:
     if isinstance(value, list):
-        return [_decode(item, folder) for item in value]
+        return [_decode(item, version) for item in value]
     if not isinstance(value, dict):
         return value
     if "@mllib" in value:
-        return PipelineModel.load(child(folder, value["@mllib"]))
-    state = {key: _decode(item, folder) for key, item in value.items() if key != "@kind"}
+        return PipelineModel.load(version.path_of(value["@mllib"]))
+    state = {key: _decode(item, version) for key, item in value.items() if key != "@kind"}
     return Fitted._kinds[value["@kind"]](**state) if "@kind" in value else state

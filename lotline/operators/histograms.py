@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotline.frames import local_frame
 from lotline.functions.sql import array, double, quoted
-from lotline.operators.correlation import pair_names, pair_rows
+from lotline.operators.correlation import pair_names
 from lotline.operators.scaling import column_figures
 
 Extent = tuple[float | None, float | None]
@@ -51,14 +51,27 @@ def pair_counts(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bins: int = 20
 ) -> DataFrame:
     """The row count of every occupied cell, for each pair of columns. Groups share their axes."""
+    # One integer per pair and cell is several times cheaper to count than three nullable keys.
+    # Nulls go to an extra bin for that, which is left out at the end.
+    side = bins + 1
     numbers = [
-        f"{_bin_number(column, extent, bins)} AS {quoted(column)}"
+        f"coalesce({_bin_number(column, extent, bins)}, {bins}) AS {quoted(column)}"
         for column, extent in _extents(df, columns).items()
     ]
     pairs = list(combinations(columns, 2))
-    cells = pair_rows(df.selectExpr(*by, *numbers), pairs, by).where("x IS NOT NULL")
+    cells = array(f"{quoted(x)} * {side} + {quoted(y)}" for x, y in pairs)
     return (
-        cells.groupBy(*by, "pair", "x", "y")
+        df.selectExpr(*by, *numbers)
+        .selectExpr(*by, f"posexplode({cells}) AS (pair, cell)")
+        .groupBy(*by, F.expr(f"pair * {side * side} + cell AS key"))
         .count()
-        .selectExpr(*by, *pair_names(pairs), "x AS bin_x", "y AS bin_y", "count AS row_count")
+        .selectExpr("*", f"int(key DIV {side * side}) AS pair")
+        .selectExpr(
+            *by,
+            *pair_names(pairs),
+            f"int(key DIV {side} % {side}) AS bin_x",
+            f"key % {side} AS bin_y",
+            "count AS row_count",
+        )
+        .where(f"bin_x < {bins} AND bin_y < {bins}")
     )

@@ -20,7 +20,7 @@ TINY_LOOKUP_BYTES = 1 << 20
 # A key is split into pieces of a quarter of an average task's rows, but none smaller than this.
 MIN_ROWS_PER_PIECE = 5_000
 _PIECES_PER_TASK = 4
-_SAMPLED_ROWS_PER_PIECE = 100
+_SAMPLED_SHARE = 0.02
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -87,15 +87,12 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Sizes are estimated from a sample, since a wrong guess costs only balance. There cannot be more
     hot keys than pieces, so the result is bounded by the number of shuffle partitions.
     """
-    rows = df.count()
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(MIN_ROWS_PER_PIECE, rows / (tasks * _PIECES_PER_TASK))
-    if rows <= piece:
-        return {}
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece)
-    sizes = df.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    hot = sizes.where(F.col("count") > piece * fraction).collect()
-    return {key_hash: math.ceil(size / (piece * fraction)) for key_hash, size in hot}
+    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
+    sample = df.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLED_SHARE, seed=0)
+    # The rollup adds the size of the whole sample, under a null hash.
+    sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(pieces + 1))
+    piece = max(MIN_ROWS_PER_PIECE * _SAMPLED_SHARE, sizes.pop(None, 0) / pieces)
+    return {key_hash: math.ceil(size / piece) for key_hash, size in sizes.items() if size > piece}
 
 
 def _split_keys(

@@ -21,7 +21,7 @@ from lotline.operators.fitted import Fitted
 PREDICTION = "prediction"
 MAX_GROUPS = 1000
 # A combination of features with less than this share of their variance counts as collinear.
-_COLLINEAR = 1e-11
+_COLLINEAR = 1e-10
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ class Moments:
 
     def _solve(self, group: _Group) -> LinearModel:
         # Solved in correlation form, so that the units of a feature cannot make it look collinear.
-        spread = np.sqrt(np.diag(group.scatter)[:-1])
+        spread = np.sqrt(np.diag(group.scatter)[:-1].clip(min=0))
         spread[spread == 0] = 1
         correlations = group.scatter[:-1, :-1] / np.outer(spread, spread)
         scaled, _, rank, _ = np.linalg.lstsq(correlations, group.scatter[:-1, -1] / spread, _COLLINEAR)
@@ -124,31 +124,43 @@ def gather_moments(
 ) -> Moments:
     """Scan the rows that have the target and all features, grouped ``by`` a column of few values."""
     require_columns(train, [*features, target, *([by] if by else [])])
-    values = [f"double({quoted(column)})" for column in (*features, target)]
-    products = (f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(values, 2))
+    columns = [*features, target]
+    complete = train.dropna(subset=columns)
+    # Measuring from one of the rows keeps the sums accurate for columns that are far from zero.
+    origin = complete.select(*columns).first()
+    if origin is None:
+        return Moments(list(features), by, {})
+    offsets = {
+        f"_offset_{number}": f"{quoted(column)} - {double(value)}"
+        for number, (column, value) in enumerate(zip(columns, origin))
+    }
     totals = (
-        train.dropna(subset=[*features, target])
-        .groupBy(F.col(by) if by else F.lit(True))
+        complete.selectExpr(
+            f"{quoted(by) if by else 'true'} AS _group",
+            *(f"{sql} AS {name}" for name, sql in offsets.items()),
+        )
+        .groupBy("_group")
         .agg(
             F.expr("count(1)"),
-            F.expr(array(f"avg({value})" for value in values)),
-            F.expr(array(f"IF(min({value}) = max({value}), min({value}), NULL)" for value in values)),
-            F.expr(array(products)),
+            F.expr(array(f"sum({x})" for x in offsets)),
+            F.expr(array(f"IF(min({x}) = max({x}), min({x}), NULL)" for x in offsets)),
+            F.expr(array(f"sum({x} * {y})" for x, y in combinations_with_replacement(offsets, 2))),
         )
         .take(MAX_GROUPS + 1)
     )
     if len(totals) > MAX_GROUPS:
         raise ValueError(f"{by} has more than {MAX_GROUPS} values, too many for a model each")
-    return Moments(list(features), by, {key: _group(*figures) for key, *figures in totals})
+    return Moments(list(features), by, {key: _group(origin, *figures) for key, *figures in totals})
 
 
-def _group(rows: int, means: list, constants: list, covariances: list) -> _Group:
-    upper = np.zeros((len(means), len(means)))
-    upper[np.triu_indices(len(means))] = covariances
+def _group(origin: Sequence[float], rows: int, sums: list, constants: list, products: list) -> _Group:
+    upper = np.zeros((len(sums), len(sums)))
+    upper[np.triu_indices(len(sums))] = products
+    scatter = upper + np.triu(upper, 1).T - np.outer(sums, sums) / rows
     # A constant column is given its exact value and no spread, which rounding would not leave it.
     varies = np.array([constant is None for constant in constants])
-    mean = np.where(varies, means, np.array(constants, float))
-    return _Group(rows, mean, rows * (upper + np.triu(upper, 1).T) * np.outer(varies, varies))
+    offset = np.where(varies, np.array(sums) / rows, np.array(constants, float))
+    return _Group(rows, np.array(origin, float) + offset, scatter * np.outer(varies, varies))
 
 
 def fit_least_squares(train: DataFrame, features: Sequence[str], target: str) -> LinearModel:

@@ -12,16 +12,13 @@ from lotline.functions.sql import quoted
 from lotline.sources.storage import stage
 
 _FLAGS_PER_WORD = 63
+_FLAGS_OF = "presence_flags_of"
 
 
 def empty_text_as_null(df: DataFrame) -> DataFrame:
     """Turn empty text into null. Blanks and words such as ``None`` stay values."""
-    return df.selectExpr(
-        *(
-            "IF({0} = '', NULL, {0}) AS {0}".format(quoted(name)) if kind == "string" else quoted(name)
-            for name, kind in df.dtypes
-        )
-    )
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in texts})
 
 
 def count_present(columns: Sequence[str]) -> Column:
@@ -85,36 +82,43 @@ def drop_sparse(df: DataFrame, column_share: float = 0.55, row_share: float = 0.
     return keep_filled_rows(df, dense, row_share).select(*map(quoted, dense))
 
 
+def with_presence_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add packed bits that record which of ``columns`` have a value, for :func:`stage_filled_rows`.
+
+    Every column has a say in which rows are too sparse to keep. The flags say it for them, so that
+    Spark can prune the columns themselves ahead of a join.
+    """
+    words = [
+        F.expr(
+            " | ".join(f"IF({quoted(c)} IS NULL, 0L, {1 << bit}L)" for bit, c in enumerate(word))
+        ).alias(f"_flags_from_{word[0]}", metadata={_FLAGS_OF: list(word)})
+        for word in batched(columns, _FLAGS_PER_WORD)
+    ]
+    return df.select("*", *words)
+
+
 def stage_filled_rows(
-    df: DataFrame, keep: Sequence[str], column_share: float, row_share: float
+    flagged: DataFrame, keep: Sequence[str], column_share: float, row_share: float
 ) -> tuple[DataFrame, list[str]]:
     """The ``keep`` columns of the rows that :func:`drop_sparse` keeps, and the dense columns.
 
-    Made for input that is costly to compute, such as a join: it is computed once. Every column has
-    a say in which rows stay, but beyond ``keep`` only one bit per value needs to be stored for that.
+    Both are judged by the presence flags. ``flagged`` is computed only once, and the returned rows
+    are cheap to scan again.
     """
-    require_columns(df, keep)
-    words = {
-        f"_present_{number}": columns
-        for number, columns in enumerate(batched(df.columns, _FLAGS_PER_WORD))
-    }
-    packed = [
-        " | ".join(f"IF({quoted(name)} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(columns))
-        + f" AS {word}"
-        for word, columns in words.items()
-    ]
-    staged = stage(df.selectExpr(*map(quoted, keep), *packed), "filled-rows")
+    words = {f.name: f.metadata[_FLAGS_OF] for f in flagged.schema if _FLAGS_OF in f.metadata}
+    staged = stage(flagged.selectExpr(*map(quoted, [*keep, *words])), "flagged")
 
-    counts = [
-        f"coalesce(sum(bit_get({word}, {bit})), 0)"
+    counts = {
+        column: f"coalesce(sum(shiftright({quoted(word)}, {bit}) & 1), 0)"
         for word, columns in words.items()
-        for bit in range(len(columns))
-    ]
-    rows, *present = staged.selectExpr("count(1)", *counts).first()
-    dense = Coverage(rows, dict(zip(df.columns, present))).dense_columns(column_share)
+        for bit, column in enumerate(columns)
+    }
+    rows, *present = staged.selectExpr("count(1)", *counts.values()).first()
+    dense = Coverage(rows, dict(zip(counts, present))).dense_columns(column_share)
 
-    filled = " + ".join(
-        f"bit_count({word} & {sum(1 << bit for bit, name in enumerate(columns) if name in dense)}L)"
+    masks = {
+        word: sum(1 << bit for bit, column in enumerate(columns) if column in dense)
         for word, columns in words.items()
-    )
+    }
+    filled = " + ".join(f"bit_count({quoted(word)} & {mask}L)" for word, mask in masks.items())
     return staged.where(f"{filled} >= {required_count(row_share, len(dense))}").drop(*words), dense

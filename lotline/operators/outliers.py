@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotline.frames import require_columns
 from lotline.functions.sql import array, double, quoted, text
 from lotline.operators.fitted import Fitted
-from lotline.operators.quantiles import estimated_quantiles, exact_quantiles
+from lotline.operators.quantiles import estimated_quantiles, exact_quantiles_of_subset, outlines
 
 _QUARTILES = (0.25, 0.75)
 
@@ -85,24 +85,33 @@ class Fences(Fitted):
         return graded.selectExpr(f"{array(steps)} AS steps").selectExpr("inline(steps)")
 
 
-def fit_fences(
-    df: DataFrame, columns: Sequence[str], k: float, rank_error: float | None = None
-) -> Fences:
-    """Learn a fence for each column in turn, so the order of ``columns`` matters.
+def fit_fences(df: DataFrame, columns: Sequence[str], k: float) -> Fences:
+    """Learn a fence from exact quartiles for each column in turn, so their order matters.
 
-    Quartiles are exact, or with ``rank_error`` estimated in a single pass per column. ``df`` is
-    scanned at least once per column, so stage it first if it is costly to compute.
+    All columns are outlined together first. That bounds how many rows the earlier fences can have
+    removed, and with it how far they can have moved the next quartiles, which saves a scan per
+    column. Several scans remain, so stage ``df`` first if it is costly to compute.
     """
     require_columns(df, columns)
-    fences = Fences([])
+    whole = outlines(df.selectExpr("*", "0 AS _every_row"), [*columns, "_every_row"])
+    rows = whole["_every_row"].count
+    steps, removed_at_most = [], 0
     for column in columns:
-        remaining = fences.transform(df)
-        if rank_error is None:
-            quartiles = exact_quantiles(remaining, [column], _QUARTILES)
-        else:
-            quartiles = estimated_quantiles(remaining, [column], _QUARTILES, rank_error)
-        fences = Fences([*fences.steps, Fence(column, k, *quartiles[column])])
-    return fences
+        remaining = Fences(steps).transform(df)
+        q1, q3 = exact_quantiles_of_subset(remaining, column, _QUARTILES, whole[column], removed_at_most)
+        fence = Fence(column, k, q1, q3)
+        passing = 0 if q1 is None else whole[column].surely_between(fence.lower, fence.upper)
+        steps, removed_at_most = [*steps, fence], removed_at_most + rows - passing
+    return Fences(steps)
+
+
+def estimate_fences(df: DataFrame, columns: Sequence[str], k: float, rank_error: float) -> Fences:
+    """Like :func:`fit_fences`, but from estimated quartiles, in exactly one scan per column."""
+    steps = []
+    for column in columns:
+        quartiles = estimated_quantiles(Fences(steps).transform(df), [column], _QUARTILES, rank_error)
+        steps = [*steps, Fence(column, k, *quartiles[column])]
+    return Fences(steps)
 
 
 def without_outliers(df: DataFrame, columns: Sequence[str], k: float) -> DataFrame:

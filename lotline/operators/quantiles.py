@@ -1,15 +1,16 @@
 """Exact quantiles of whole columns, without sorting them or holding them in one place.
 
-Spark's ``percentile`` keeps every distinct value in one task. Here a first pass counts the values
-in cells about 1% wide, which shows the cell that each wanted rank falls in. Each further pass looks
+Spark's ``percentile`` keeps every distinct value in one task. Here a first scan counts the values
+in cells about 1% wide, which shows the cell that each wanted rank falls in. Each further scan looks
 only at those cells and divides them a thousand ways, until a cell holds one distinct value or few
-enough to fetch. Every pass is a scan with map-side aggregation, and a value that fills a third of
-the column is just one count. A trillion rows take about four passes.
+enough to fetch. Every scan aggregates before its shuffle, and a value that fills a third of the
+column is just one count. A hundred billion rows take about four scans.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,19 +24,40 @@ FETCH_LIMIT = 10_000
 SUBDIVISIONS = 1024
 
 
-class _Cell(NamedTuple):
+class Cell(NamedTuple):
+    """A run of consecutive values in a sorted column."""
+
     low: float
     high: float
     size: int
 
 
-class _Search(NamedTuple):
-    """The hunt for one rank of one column, narrowed down to position ``offset`` in ``cell``."""
+@dataclass(frozen=True)
+class Outline:
+    """The sorted values of a column, known only as cells."""
 
-    column: str
-    rank: int
-    cell: _Cell
-    offset: int
+    cells: list[Cell]
+
+    @property
+    def count(self) -> int:
+        return sum(cell.size for cell in self.cells)
+
+    def locate(self, rank: int) -> tuple[Cell, int]:
+        """The cell that holds a rank, counted from 0, and the rank within that cell."""
+        for cell in self.cells:
+            if rank < cell.size:
+                return cell, rank
+            rank -= cell.size
+        raise RuntimeError("the table changed between two scans; stage it before taking quantiles")
+
+    def spanning(self, first: int, last: int) -> Cell:
+        """The cells from that of rank ``first`` to that of rank ``last``, as one."""
+        low, high = self.locate(first)[0].low, self.locate(last)[0].high
+        return Cell(low, high, sum(cell.size for cell in self.cells if low <= cell.low <= high))
+
+    def surely_between(self, low: float, high: float) -> int:
+        """At least this many values lie strictly between the two bounds."""
+        return sum(cell.size for cell in self.cells if low < cell.low and cell.high < high)
 
 
 class Ranked(NamedTuple):
@@ -45,6 +67,15 @@ class Ranked(NamedTuple):
     values: dict[int, float]
 
 
+class _Search(NamedTuple):
+    """The hunt for one rank of one column, narrowed down to position ``offset`` in ``cell``."""
+
+    column: str
+    rank: int
+    cell: Cell
+    offset: int
+
+
 def coarse_cell(value: str) -> str:
     """SQL that rounds to 7 significant bits: 64 ordered cells per doubling, whatever the units.
 
@@ -60,6 +91,13 @@ def fine_cell(value: str, low: str, high: str) -> str:
     return f"floor(({value} - {low}) / ({high} - {low}) * {SUBDIVISIONS})"
 
 
+def outlines(df: DataFrame, columns: Sequence[str]) -> dict[str, Outline]:
+    """The outline of each column, from one scan. Nulls and NaN are skipped."""
+    require_columns(df, columns)
+    found = _tally(_stack(df, map(_as_double, columns)), coarse_cell("value"))
+    return {column: found[series] for series, column in enumerate(columns)}
+
+
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
@@ -67,42 +105,52 @@ def exact_quantiles(
 
     Nulls and NaN are skipped. A column without values has ``None`` for every quantile.
     """
-    if not all(0 <= p <= 1 for p in probabilities):
-        raise ValueError(f"probabilities must lie between 0 and 1, got {probabilities}")
-
-    def neighbours(count: int) -> set[int]:
-        return {side(p * (count - 1)) for p in probabilities for side in (math.floor, math.ceil)}
-
-    ranked = order_statistics(df, columns, neighbours)
-    return {column: [_interpolate(ranked[column], p) for p in probabilities] for column in columns}
+    return _quantiles(df, outlines(df, columns), probabilities)
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return {column: median for column, (median,) in exact_quantiles(df, columns, [0.5]).items()}
 
 
+def exact_quantiles_of_subset(
+    subset: DataFrame, column: str, probabilities: Sequence[float], whole: Outline, lost: int
+) -> list[float | None]:
+    """Exact quantiles of a column that has lost at most ``lost`` of the values in ``whole``.
+
+    Losing few values cannot move a quantile far. Where it has only one value to land on, no scan is
+    needed. Otherwise the first scan already looks closely at the stretch that it can be in.
+    """
+    if lost >= whole.count:
+        return exact_quantiles(subset, [column], probabilities)[column]
+    positions = [p * (whole.count - lost - 1) for p in probabilities]
+    stretches = [whole.spanning(math.floor(at), math.ceil(at) + lost) for at in positions]
+    close_ups = [_close_up(stretch) for stretch in stretches if stretch.low < stretch.high]
+    if not close_ups:
+        return [stretch.low for stretch in stretches]
+    outline = _tally(_stack(subset, [_as_double(column)]), coarse_cell("value"), *close_ups)[0]
+    return _quantiles(subset, {column: outline}, probabilities)[column]
+
+
 def estimated_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> dict[str, list[float | None]]:
-    """Quantiles from a single pass, each within ``rank_error * n`` ranks of the true one."""
+    """Quantiles from a single scan, each within ``rank_error * n`` ranks of the true one."""
     require_columns(df, columns)
     estimates = df.approxQuantile([quoted(c) for c in columns], list(probabilities), rank_error)
     return {c: found or [None] * len(probabilities) for c, found in zip(columns, estimates)}
 
 
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks_of: Callable[[int], Iterable[int]]
+    df: DataFrame, outlined: dict[str, Outline], ranks_of: Callable[[int], Iterable[int]]
 ) -> dict[str, Ranked]:
-    """The values that each sorted column has at the ranks ``ranks_of(number of values)``."""
-    require_columns(df, columns)
-    ranked, searches = {}, []
-    values = _stack(df, [f"CAST({quoted(column)} AS DOUBLE)" for column in columns])
-    cells = _tally(values, coarse_cell("value"))
-    for series, column in enumerate(columns):
-        count = sum(cell.size for cell in cells[series])
-        ranked[column] = Ranked(count, {})
-        ranks = [rank for rank in ranks_of(count) if 0 <= rank < count]
-        searches += [_Search(column, rank, *_locate(cells[series], rank)) for rank in ranks]
+    """The values that each outlined column of ``df`` has at ``ranks_of(number of values)``."""
+    ranked = {column: Ranked(outline.count, {}) for column, outline in outlined.items()}
+    searches = [
+        _Search(column, rank, *outlined[column].locate(rank))
+        for column, (count, _) in ranked.items()
+        for rank in ranks_of(count)
+        if 0 <= rank < count
+    ]
     while searches:
         undecided = []
         for search in searches:
@@ -117,56 +165,77 @@ def order_statistics(
     return ranked
 
 
+def _quantiles(
+    df: DataFrame, outlined: dict[str, Outline], probabilities: Sequence[float]
+) -> dict[str, list[float | None]]:
+    if not all(0 <= p <= 1 for p in probabilities):
+        raise ValueError(f"probabilities must lie between 0 and 1, got {probabilities}")
+
+    def neighbours(count: int) -> set[int]:
+        return {side(p * (count - 1)) for p in probabilities for side in (math.floor, math.ceil)}
+
+    return {
+        column: [_interpolate(ranked, p) for p in probabilities]
+        for column, ranked in order_statistics(df, outlined, neighbours).items()
+    }
+
+
+def _interpolate(ranked: Ranked, probability: float) -> float | None:
+    if ranked.count == 0:
+        return None
+    position = probability * (ranked.count - 1)
+    below, above = ranked.values[math.floor(position)], ranked.values[math.ceil(position)]
+    return below + (above - below) * (position - math.floor(position))
+
+
+def _close_up(stretch: Cell) -> str:
+    """SQL that tells apart the values inside a stretch, and lumps together those on either side."""
+    low, high = double(stretch.low), double(stretch.high)
+    inside = "value" if stretch.size <= FETCH_LIMIT else fine_cell("value", low, high)
+    return (
+        f"CASE WHEN value < {low} THEN {double(-math.inf)} "
+        f"WHEN value > {high} THEN {double(math.inf)} ELSE {inside} END"
+    )
+
+
 def _narrow(df: DataFrame, searches: list[_Search]) -> Iterator[_Search]:
-    """One pass that moves every search into a smaller cell."""
+    """One scan that moves every search into a smaller cell."""
     spans = sorted({(search.column, search.cell) for search in searches})
+    columns = [_as_double(column) for column, _ in spans]
     lows = [double(cell.low) for _, cell in spans]
     highs = [double(cell.high) for _, cell in spans]
-    columns = [f"CAST({quoted(column)} AS DOUBLE)" for column, _ in spans]
-    inside = [f"{value} >= {low} AND {value} <= {high}" for value, low, high in zip(columns, lows, highs)]
+    inside = [f"{c} >= {low} AND {c} <= {high}" for c, low, high in zip(columns, lows, highs)]
     values = _stack(
         df.where(" OR ".join(inside)),
-        [f"IF({test}, {value}, NULL)" for test, value in zip(inside, columns)],
+        [f"IF({test}, {column}, NULL)" for test, column in zip(inside, columns)],
     )
     if sum(cell.size for _, cell in spans) <= FETCH_LIMIT:
-        cells = _by_series((series, value, value, 1) for series, value in values.collect())
+        found = _by_series((series, value, value, 1) for series, value in values.collect())
     else:
         bounds = f"{array(lows)}[series]", f"{array(highs)}[series]"
-        cells = _tally(values, fine_cell("value", *bounds))
+        found = _tally(values, fine_cell("value", *bounds))
     for column, rank, cell, offset in searches:
-        yield _Search(column, rank, *_locate(cells[spans.index((column, cell))], offset))
+        yield _Search(column, rank, *found[spans.index((column, cell))].locate(offset))
 
 
-def _stack(df: DataFrame, expressions: list[str]) -> DataFrame:
+def _as_double(column: str) -> str:
+    return f"double({quoted(column)})"
+
+
+def _stack(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
     stacked = df.selectExpr(f"posexplode({array(expressions)}) AS (series, value)")
     return stacked.where("value IS NOT NULL AND NOT isnan(value)")
 
 
-def _tally(values: DataFrame, cell: str) -> dict[int, list[_Cell]]:
-    tallies = values.groupBy("series", F.expr(cell)).agg(
-        F.expr("min(value)"), F.expr("max(value)"), F.expr("count(1)")
+def _tally(values: DataFrame, *cell: str) -> dict[int, Outline]:
+    tallies = values.groupBy("series", *map(F.expr, cell)).agg(
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(1) AS size")
     )
-    return _by_series((series, *figures) for series, _, *figures in tallies.collect())
+    return _by_series(tallies.selectExpr("series", "low", "high", "size").collect())
 
 
-def _by_series(tallies: Iterable[tuple]) -> dict[int, list[_Cell]]:
-    cells = defaultdict(list)
+def _by_series(tallies: Iterable[tuple]) -> dict[int, Outline]:
+    found = defaultdict(lambda: Outline([]))
     for series, *figures in sorted(tallies):
-        cells[series].append(_Cell(*figures))
-    return cells
-
-
-def _locate(cells: list[_Cell], offset: int) -> tuple[_Cell, int]:
-    for cell in cells:
-        if offset < cell.size:
-            return cell, offset
-        offset -= cell.size
-    raise RuntimeError("the table changed between two passes; stage it before taking quantiles")
-
-
-def _interpolate(ranked: Ranked, probability: float) -> float | None:
-    if ranked.count == 0:
-        return None
-    position = probability * (ranked.count - 1)
-    below, above = ranked.values[math.floor(position)], ranked.values[math.ceil(position)]
-    return below + (above - below) * (position - math.floor(position))
+        found[series].cells.append(Cell(*figures))
+    return found

@@ -17,7 +17,7 @@ from lotline.frames import require_columns
 from lotline.functions.draws import uniform_draw
 from lotline.functions.sql import array, quoted
 from lotline.operators.joins import join_lookup
-from lotline.operators.quantiles import order_statistics
+from lotline.operators.quantiles import order_statistics, outlines
 from lotline.sources.storage import stage
 
 SPLIT = "split"
@@ -87,8 +87,9 @@ def split_exactly(
     def ends(rows: int) -> list[int]:
         return list(accumulate(shares.sizes(rows)))
 
+    drawn = df.select(draw.alias("draw"))
     rows, draws = order_statistics(
-        df.select(draw.alias("draw")), ["draw"], lambda n: [e + d for e in ends(n) for d in (-1, 0)]
+        drawn, outlines(drawn, ["draw"]), lambda n: [end + side for end in ends(n) for side in (-1, 0)]
     )["draw"]
     if any(end in draws and draws.get(end - 1) == draws[end] for end in ends(rows)):
         # Two rows drew the same number right where a set ends, so their keys have to decide.

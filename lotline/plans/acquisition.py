@@ -23,7 +23,16 @@ from lotline.plans.homes import (
 )
 from lotline.sources import csv
 from lotline.sources.keyed_table import KeyedTable
-from lotline.sources.tables import LOOKUPS, PROPERTIES, SALES, Source, Table, read_tables
+from lotline.sources.tables import (
+    ALL_TABLES,
+    LOOKUPS,
+    PROPERTIES,
+    SALES,
+    Source,
+    Table,
+    conform,
+    read_tables,
+)
 from lotline.sources.versions import publish
 
 HOME_COLUMNS = {
@@ -31,6 +40,7 @@ HOME_COLUMNS = {
     **{name: kind for name, kind in (PROPERTIES.columns | SALES.columns).items() if name != "id"},
     **{lookup.description: "string" for lookup in LOOKUPS},
 }
+IS_LOCATED = "latitude IS NOT NULL AND longitude IS NOT NULL"
 
 # The names under which the data dictionary documents the source columns.
 DOCUMENTED_NAMES = {
@@ -53,14 +63,14 @@ def join_homes(tables: dict[Table, DataFrame]) -> DataFrame:
 
     Nothing is deduplicated: a parcel with two records and three sales gives six homes.
     """
-    located = tables[PROPERTIES].where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    located = tables[PROPERTIES].where(IS_LOCATED)
     homes = with_descriptions(pair_with_sales(located, tables[SALES]), tables, *HOME_KEY)
     return empty_text_as_null(homes.selectExpr(*HOME_COLUMNS))
 
 
 def load_homes(spark: SparkSession, source: Source) -> DataFrame:
     """The joined homes, straight from the source files or database."""
-    return join_homes(read_tables(spark, source, PROPERTIES, SALES, *LOOKUPS))
+    return join_homes(read_tables(spark, source, *ALL_TABLES, where={PROPERTIES: IS_LOCATED}))
 
 
 def serve_homes(
@@ -96,6 +106,16 @@ def top_up_homes(store: KeyedTable, tables: dict[Table, DataFrame], delivery: in
     store.upsert(join_homes(tables).withColumns({"first_delivery": number, "last_delivery": number}))
 
 
+def merge_delivery(
+    spark: SparkSession, source: Source, sales: str, delivery: int, output: str
+) -> DataFrame:
+    """Top up the joined homes stored in ``output`` with the Parquet table of sales at ``sales``."""
+    tables = read_tables(spark, source, PROPERTIES, *LOOKUPS, where={PROPERTIES: IS_LOCATED})
+    store = stored_homes(spark, output)
+    top_up_homes(store, {**tables, SALES: conform(spark.read.parquet(sales), SALES)}, delivery)
+    return store.read()
+
+
 def _from_last_delivery(homes: DataFrame) -> DataFrame:
     # A key occurs at most once per delivery, so these windows stay tiny.
     copies = Window.partitionBy(*HOME_KEY).orderBy(F.desc("last_delivery"))
@@ -111,7 +131,7 @@ def validate_sources(spark: SparkSession, source: Source) -> DataFrame:
 
     Reading the tables also checks their columns and types against the declared schemas.
     """
-    tables = read_tables(spark, source, PROPERTIES, SALES, *LOOKUPS)
+    tables = read_tables(spark, source, *ALL_TABLES)
     properties = tables[PROPERTIES]
     for lookup in LOOKUPS:
         known = tables[lookup].selectExpr(lookup.key, f"true AS known_{lookup.key}")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.frames import local_frame, require_columns
 from lotline.operators.binning import Intervals
 from lotline.operators.imputation import Fills
-from lotline.operators.missing import stage_filled_rows
+from lotline.operators.missing import empty_text_as_null, stage_filled_rows, with_presence_flags
 from lotline.operators.outliers import Fences, fit_fences
-from lotline.plans.acquisition import HOME_COLUMNS, load_homes
+from lotline.plans.acquisition import HOME_COLUMNS, IS_LOCATED
 from lotline.plans.homes import (
     AREA,
     BUILDING_VALUE,
@@ -24,19 +24,23 @@ from lotline.plans.homes import (
     SCREENED_MEASURES,
     VALUE,
     fit_eras,
+    pair_with_sales,
+    read_sold,
     with_derived,
+    with_descriptions,
 )
 from lotline.session import side_by_side
-from lotline.sources.tables import Source
+from lotline.sources.tables import ALL_TABLES, LOOKUPS, PROPERTIES, SALES, Source, read_tables
 from lotline.sources.versions import publish_table
 
 # Land-use codes of single-family homes.
 SINGLE_FAMILY_USES = (260, 261, 262, 263, 264, 265, 266, 268, 273, 275, 276, 279)
 IS_SINGLE_FAMILY = f"propertylandusetypeid IN {SINGLE_FAMILY_USES}"
 IS_IN_RANGE = f"bedroomcnt < 8 AND bathroomcnt < 7 AND yearbuilt >= 1920 AND {AREA} > 800"
+_IS_CANDIDATE = f"{IS_SINGLE_FAMILY} AND {IS_IN_RANGE}"
 
 # What a missing value means: one dwelling, and no heating.
-DEFAULTS = Fills({"unitcnt": 1.0, "heatingorsystemdesc": "None"})
+DEFAULTS = {"unitcnt": 1.0, "heatingorsystemdesc": "None"}
 DENSE_COLUMN_SHARE = 0.55
 FILLED_ROW_SHARE = 0.7
 OUTLIER_COLUMNS = (*SCREENED_MEASURES, ERROR)
@@ -101,15 +105,38 @@ def clean(homes: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> Cleaning:
 
     In this order, which matters: keep single-family homes of a plausible size and age, fill the
     defaults, drop the rows that are sparse in the dense columns, and remove outliers column by
-    column. The join is computed once, and only the columns needed are stored for the later scans.
+    column.
     """
     require_columns(homes, HOME_COLUMNS, "the joined homes")
-    candidates = DEFAULTS.transform(
-        homes.selectExpr(*HOME_COLUMNS).where(f"{IS_SINGLE_FAMILY} AND {IS_IN_RANGE}")
+    return _screen(_filled_and_flagged(homes.where(_IS_CANDIDATE), list(HOME_COLUMNS)), columns)
+
+
+def clean_sources(
+    spark: SparkSession, source: Source, columns: Sequence[str] = CLEAN_COLUMNS
+) -> Cleaning:
+    """``clean(load_homes(...))``, arranged so that the join moves only the columns that are wanted."""
+    candidates = {PROPERTIES: f"{IS_LOCATED} AND {_IS_CANDIDATE}"}
+    tables = read_tables(spark, source, *ALL_TABLES, where=candidates)
+    properties = tables[PROPERTIES].withColumnRenamed("id", "property_id")
+    sales = tables[SALES].withColumnRenamed("id", "prediction_id")
+    pairs = pair_with_sales(
+        _filled_and_flagged(properties, properties.columns),
+        _filled_and_flagged(sales, [name for name in sales.columns if name != "parcelid"]),
     )
+    homes = with_descriptions(pairs, tables, *HOME_KEY)
+    return _screen(_filled_and_flagged(homes, [lookup.description for lookup in LOOKUPS]), columns)
+
+
+def _filled_and_flagged(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Fill the defaults among ``columns``, and record which of them then have a value."""
+    defaults = Fills({name: value for name, value in DEFAULTS.items() if name in columns})
+    return with_presence_flags(defaults.transform(empty_text_as_null(df)), columns)
+
+
+def _screen(flagged: DataFrame, columns: Sequence[str]) -> Cleaning:
     needed = {*columns, *OUTLIER_COLUMNS, "fips", "yearbuilt"}
     screened, dense_columns = stage_filled_rows(
-        candidates, [c for c in HOME_COLUMNS if c in needed], DENSE_COLUMN_SHARE, FILLED_ROW_SHARE
+        flagged, [c for c in HOME_COLUMNS if c in needed], DENSE_COLUMN_SHARE, FILLED_ROW_SHARE
     )
     fences = fit_fences(screened, OUTLIER_COLUMNS, LENIENT_FENCE)
     survivors = with_derived(fences.transform(screened), columns)
@@ -120,7 +147,7 @@ def clean(homes: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> Cleaning:
 
 def read_clean(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """The named columns of the clean homes, computed from the source tables."""
-    return clean(load_homes(spark, source), columns).homes
+    return clean_sources(spark, source, columns).homes
 
 
 def clean_homes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -130,7 +157,7 @@ def clean_homes(spark: SparkSession, source: Source, output: str | None = None)
     ids and the derived features. The returned frame always has ``CLEAN_COLUMNS``.
     """
     useful = [column for column in HOME_COLUMNS if column not in REDUNDANT_COLUMNS]
-    cleaning = clean(load_homes(spark, source), [*useful, *DERIVED_COLUMNS])
+    cleaning = clean_sources(spark, source, [*useful, *DERIVED_COLUMNS])
     dense = [column for column in useful if column in cleaning.dense_columns]
     publish_table(cleaning.homes.selectExpr(*dense, *DERIVED_COLUMNS), output, "homes")
     return cleaning.homes.selectExpr(*CLEAN_COLUMNS)
@@ -138,13 +165,15 @@ def clean_homes(spark: SparkSession, source: Source, output: str | None = None)
 
 def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many homes each cleaning stage removes and leaves."""
-    homes = load_homes(spark, source)
+    homes = read_sold(spark, source, "*").where(IS_LOCATED)
     early_stages = homes.selectExpr(
         "count(1) AS acquired",
         f"count_if({IS_SINGLE_FAMILY}) AS land_use",
         f"count_if({IS_SINGLE_FAMILY} AND {IS_IN_RANGE}) AS ranges",
     )
-    early, cleaning = side_by_side(spark, early_stages.first, lambda: clean(homes, OUTLIER_COLUMNS))
+    early, cleaning = side_by_side(
+        spark, early_stages.first, lambda: clean_sources(spark, source, OUTLIER_COLUMNS)
+    )
     fenced = sorted(cleaning.fences.losses(cleaning.screened).collect())
     left = {
         **early.asDict(),

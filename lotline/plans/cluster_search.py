@@ -68,7 +68,7 @@ def choose_clustering(
         version.write("candidates", report.coalesce(1))
         if ranking:
             best = candidates[ranking[0].feature_set][counts.index(ranking[0].k)]
-            Chain([scaler, best]).save(spark, version.path_of("model"))
+            Chain([scaler, best]).save(version)
     return report
 
 

@@ -66,7 +66,7 @@ def describe_centres(spark: SparkSession, fit: Clustering, scaler: Scaler) -> Da
 
 def _publish_model(spark: SparkSession, fit: Clustering, scaler: Scaler, output: str | None) -> None:
     with publish(spark, output) as version:
-        Chain([scaler, fit.centres]).save(spark, version.path_of("model"))
+        Chain([scaler, fit.centres]).save(version)
         version.write("centres", describe_centres(spark, fit, scaler).coalesce(1))
 
 
@@ -156,7 +156,7 @@ def kmeans_refit_centres(
         (fit,) = gather_members(scaled, [centres])
         centres, history = fit.moved_centres(), [*history, fit.members]
         with publish(spark, output, task=task, history=history) as version:
-            Chain([scaler, centres]).save(spark, version.path_of("model"))
+            Chain([scaler, centres]).save(version)
 
     return local_frame(
         spark,
@@ -175,7 +175,7 @@ def _unfinished_refit(spark: SparkSession, output: str, task: dict) -> tuple[Cen
     notes = version.notes() if version else {}
     if notes.get("task") != task or len(notes["history"]) >= task["iterations"]:
         return None
-    return Chain.load(spark, version.path_of("model")).steps[-1], notes["history"]
+    return Chain.load(version).steps[-1], notes["history"]
 
 
 def cluster_extents(labelled: DataFrame, centres: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -186,7 +186,7 @@ def cluster_extents(labelled: DataFrame, centres: DataFrame, axes: Sequence[str]
         *(F.expr(f"{sql}({axis}) AS {axis}_{name}") for axis in axes for name, sql in figures.items()),
     )
     located = centres.selectExpr("cluster", *(f"{axis} AS {axis}_centre" for axis in axes))
-    return extents.join(F.broadcast(located), "cluster").select(
+    return extents.join(F.broadcast(located), "cluster", "left").select(
         "cluster", "row_count", *(f"{axis}_{name}" for axis in axes for name in (*figures, "centre"))
     )
 

@@ -23,10 +23,9 @@ from lotline.plans.homes import (
     with_derived,
     with_id_split,
 )
-from lotline.plans.preparation import publish_fitted
 from lotline.session import side_by_side
 from lotline.sources.tables import Source
-from lotline.sources.versions import publish
+from lotline.sources.versions import Version, current, publish
 
 ERROR_FEATURES = ("bathroomcnt", "bedroomcnt", AREA, VALUE, "age", "latitude", "longitude")
 
@@ -46,7 +45,7 @@ def fit_error_model(train: DataFrame) -> Chain:
 def linear_error_model(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Fit and publish the linear model of the estimate error, and report its coefficients."""
     model = fit_error_model(rows_of(read_examples(spark, source), TRAIN))
-    publish_fitted(spark, model, output, "model")
+    model.publish(spark, output)
     line = model.steps[-1]
     terms = {**line.weights, "intercept": line.intercept}
     return local_frame(
@@ -123,17 +122,23 @@ def error_models_by_location(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def score_properties(properties: DataFrame, saved: str) -> DataFrame:
-    """Predict the error of raw property records with the model in the folder ``saved``."""
+def score_properties(properties: DataFrame, saved: Version) -> DataFrame:
+    """Predict the error of raw property records with a saved model. Nothing is filled in."""
     require_columns(properties, ["id", "parcelid", "yearbuilt"], "the properties")
-    scored = Chain.load(properties.sparkSession, saved).transform(with_derived(properties, ["age"]))
+    scored = Chain.load(saved).transform(with_derived(properties, ["age"]))
     return scored.selectExpr("id", "parcelid", f"{PREDICTION} AS predicted_logerror")
 
 
-def score_all_homes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Fit and save the linear model, and publish its prediction for every property, sold or not."""
-    model = fit_error_model(rows_of(read_examples(spark, source), TRAIN))
+def score_all_homes(
+    spark: SparkSession, source: Source, output: str | None = None, saved: str | None = None
+) -> DataFrame:
+    """Publish the predicted estimate error of every property, sold or not.
+
+    The model is the one published in ``saved``. Without that, the linear model is fitted first, and
+    saved beside the predictions.
+    """
     with publish(spark, output) as version:
-        model.save(spark, version.path_of("model"))
-        predictions = score_properties(read_properties(spark, source), version.path_of("model"))
-        return version.write("predictions", predictions)
+        if not saved:
+            fit_error_model(rows_of(read_examples(spark, source), TRAIN)).save(version)
+        model = current(spark, saved) if saved else version
+        return version.write("predictions", score_properties(read_properties(spark, source), model))

@@ -11,8 +11,8 @@ from lotline.operators.imputation import fit_median_fills, fit_mode_fills
 from lotline.operators.kmeans import fit_kmeans
 from lotline.operators.scaling import fit_min_max
 from lotline.operators.splits import SETS, SPLIT, TRAIN, rows_of, split_exactly
-from lotline.plans.acquisition import acquire_homes, load_homes
-from lotline.plans.cleaning import clean, read_clean
+from lotline.plans.acquisition import acquire_homes
+from lotline.plans.cleaning import clean, clean_sources, read_clean
 from lotline.plans.homes import (
     AREA,
     COUNTY_BY_FIPS,
@@ -28,8 +28,9 @@ from lotline.plans.homes import (
     with_derived,
 )
 from lotline.session import side_by_side
+from lotline.sources.storage import scratch_folder
 from lotline.sources.tables import Source
-from lotline.sources.versions import publish
+from lotline.sources.versions import Version, current, publish
 
 CLUSTER = "lat_long_age_cluster"
 CLUSTER_COUNT = 4
@@ -79,8 +80,10 @@ def prepare_model_data(
     Outliers are removed before the split, those of the target too. Errors measured on the validate
     and test sets therefore hold for typical homes, and understate the error on all sales.
     """
-    joined = acquire_homes(spark, source, cache, use_cache) if cache else load_homes(spark, source)
-    cleaning = clean(joined)
+    if cache:
+        cleaning = clean(acquire_homes(spark, source, cache, use_cache))
+    else:
+        cleaning = clean_sources(spark, source)
     homes = split_exactly(cleaning.homes, HOME_KEY, seed)
     oldest, _, newest = cleaning.eras.labels
     indicators = Indicators(
@@ -94,31 +97,30 @@ def prepare_model_data(
         rows_of(homes, TRAIN), PLACE_CODES, TAX_AND_AREA, MODEL_MEASURES, indicators, seed
     )
     with publish(spark, output) as version:
-        preparation.save(spark, version.path_of("preparation"))
+        preparation.save(version)
         return version.write_parts("homes", preparation.transform(homes), SPLIT, SETS)
 
 
-def prepare_properties(properties: DataFrame, saved: str) -> DataFrame:
-    """Apply the preparation in the folder ``saved`` to raw property records. Nothing is refitted."""
+def prepare_properties(properties: DataFrame, saved: Version) -> DataFrame:
+    """Apply a saved preparation to raw property records. Nothing is refitted."""
     require_columns(properties, ["fips", "yearbuilt"], "the properties")
-    preparation = Chain.load(properties.sparkSession, saved)
-    return preparation.transform(with_derived(properties, ["county", "age"]))
+    return Chain.load(saved).transform(with_derived(properties, ["county", "age"]))
 
 
 def apply_saved_preparation(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, saved: str | None = None
 ) -> DataFrame:
-    """Learn and publish fills, scaling and clusters of the clean homes; apply them to every property."""
+    """Fill, scale, cluster and encode every property, sold or not, as learned from the clean homes.
+
+    The preparation is the one published in ``saved``. Without that, it is learned first and
+    published in ``output``.
+    """
     codes, measures, scaled = ["regionidzip"], [LOT, AREA, VALUE], [AREA, VALUE, *LOCATION_AND_AGE]
     columns = [*codes, LOT, *scaled]
-    preparation = learn_preparation(
-        read_clean(spark, source, *columns),
-        codes,
-        measures,
-        scaled,
-        Indicators({"county": COUNTY_INDICATORS}),
-    )
-    with publish(spark, output) as version:
-        preparation.save(spark, version.path_of("preparation"))
-    prepared = prepare_properties(read_properties(spark, source), version.path_of("preparation"))
+    if not saved:
+        saved = output or scratch_folder(spark, "preparation")
+        homes = read_clean(spark, source, *columns)
+        indicators = Indicators({"county": COUNTY_INDICATORS})
+        learn_preparation(homes, codes, measures, scaled, indicators).publish(spark, saved)
+    prepared = prepare_properties(read_properties(spark, source), current(spark, saved))
     return prepared.select("id", *columns, *COUNTY_INDICATORS, CLUSTER)

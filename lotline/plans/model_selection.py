@@ -91,7 +91,7 @@ def compare_error_models(spark: SparkSession, source: Source, output: str | None
         )
         best, scores = _choose(predictions, columns)
         version.write("scores", scores.coalesce(1))
-        Chain([scaler, models[best]]).save(spark, version.path_of("model"))
+        Chain([scaler, models[best]]).save(version)
     return predictions.withColumn("best_model", F.lit(list(models).index(best) + 1))
 
 
@@ -132,7 +132,7 @@ def tax_value_model(spark: SparkSession, source: Source, output: str | None = No
     with publish(spark, output) as version:
         side_by_side(
             spark,
-            lambda: model.save(spark, version.path_of("model")),
+            lambda: model.save(version),
             lambda: version.write("contributions", contributions),
         )
     return model.transform(homes).selectExpr(*HOME_KEY, SPLIT, VALUE, f"{PREDICTION} AS predicted_value")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lotline.functions.sql import quoted
 from lotline.operators.encoding import fit_indicators
-from lotline.operators.fitted import Fitted
 from lotline.operators.imputation import fit_median_fills, fit_mode_fills
 from lotline.operators.scaling import Scaler, fit_min_max, fit_standard
 from lotline.operators.scoring import with_median_baseline
@@ -51,12 +50,6 @@ from lotline.sources.tables import (
 from lotline.sources.versions import Version, publish
 
 
-def publish_fitted(spark: SparkSession, fitted: Fitted, output: str | None, name: str) -> None:
-    """Publish a version of ``output`` that holds one fitted step under ``name``."""
-    with publish(spark, output) as version:
-        fitted.save(spark, version.path_of(name))
-
-
 def _properties_in_sets(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     properties = read_properties(spark, source, "id", *columns)
     return with_id_split(properties, "id").select("id", SPLIT, *columns)
@@ -107,7 +100,7 @@ def scale_min_max(spark: SparkSession, source: Source, output: str | None = None
     measures = ("bathroomcnt", "bedroomcnt", AREA, "latitude", "longitude", VALUE)
     properties = read_properties(spark, source, "id", *measures)
     scaler = fit_min_max(properties, measures)
-    publish_fitted(spark, scaler, output, "scaler")
+    scaler.publish(spark, output)
     return scaler.transform(properties)
 
 
@@ -116,7 +109,7 @@ def scale_standard(spark: SparkSession, source: Source, output: str | None = Non
     measures = ("bathroomcnt", AREA, LOT, VALUE, "taxamount")
     properties = read_properties(spark, source, "id", *measures)
     scaler = fit_standard(properties, measures)
-    publish_fitted(spark, scaler, output, "scaler")
+    scaler.publish(spark, output)
     return scaler.transform(properties)
 
 
@@ -124,13 +117,13 @@ def scale_from_train(spark: SparkSession, source: Source, output: str | None = N
     """Scale the twelve model features of all sets by the training extremes, and publish the scaler."""
     properties = _properties_in_sets(spark, source, *MODEL_MEASURES)
     scaler = fit_min_max(rows_of(properties, TRAIN), MODEL_MEASURES)
-    publish_fitted(spark, scaler, output, "scaler")
+    scaler.publish(spark, output)
     return scaler.transform(properties)
 
 
 def restore_units(version: Version) -> DataFrame:
-    """A published ``scaled`` table with its original units, from the ``scaler`` saved beside it."""
-    return Scaler.load(version.spark, version.path_of("scaler")).invert(version.read("scaled"))
+    """A published ``scaled`` table with its original units, from the scaler saved beside it."""
+    return Scaler.load(version).invert(version.read("scaled"))
 
 
 def inverse_scaling(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -140,7 +133,7 @@ def inverse_scaling(spark: SparkSession, source: Source, output: str | None = No
     scaler = fit_min_max(properties, measures, suffix="_scaled")
     with publish(spark, output) as version:
         version.write("scaled", scaler.transform(properties).drop(*measures))
-        scaler.save(spark, version.path_of("scaler"))
+        scaler.save(version)
     return restore_units(version)
 
 
@@ -157,7 +150,7 @@ def one_hot_descriptions(spark: SparkSession, source: Source, output: str | None
     with publish(spark, output) as version:
         encoded = indicators.transform(described.select("id", SPLIT, *spelled))
         encoded = version.write_parts("encoded", encoded, SPLIT, SETS)
-        indicators.save(spark, version.path_of("indicators"))
+        indicators.save(version)
     digits = [
         F.concat_ws("", *map(quoted, indicators.levels[column])).alias(name)
         for column, name in spelled.items()

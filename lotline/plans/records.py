@@ -15,7 +15,7 @@ from lotline.operators.missing import (
     measure_coverage,
     required_count,
 )
-from lotline.operators.outliers import fit_fences, without_outliers
+from lotline.operators.outliers import estimate_fences, fit_fences, without_outliers
 from lotline.plans.cleaning import DENSE_COLUMN_SHARE, OUTLIER_COLUMNS
 from lotline.plans.homes import (
     ERROR,
@@ -112,7 +112,7 @@ def approx_outlier_filter(
 ) -> DataFrame:
     """Publish the properties within lenient fences from estimated quartiles, and report each step."""
     properties = read_properties(spark, source)
-    fences = fit_fences(properties, SCREENED_MEASURES, LENIENT_FENCE, FENCE_RANK_ERROR)
+    fences = estimate_fences(properties, SCREENED_MEASURES, LENIENT_FENCE, FENCE_RANK_ERROR)
     publish_table(fences.transform(properties), output, "properties")
     return fences.losses(properties).select("step", "column_name", "q1", "q3", "rows_in", "rows_kept")
 

@@ -37,14 +37,14 @@ class KeyedTable:
         return rows if len(paths) == 1 else self.resolve(rows)
 
     def upsert(self, delivery: DataFrame, **notes: Any) -> None:
-        """Insert the delivery's new keys, and resolve its known keys against the stored rows."""
+        """Merge in a delivery that has one row per key: insert new keys and resolve known ones."""
         stored = versions.find_current(self.spark, self.folder)
         parts = self._parts(stored) if stored else []
         if self._should_fold(parts):
             earlier = self.spark.read.schema(delivery.schema).parquet(*self._paths(parts))
-            delivery, parts = earlier.unionByName(delivery), []
+            delivery, parts = self.resolve(earlier.unionByName(delivery)), []
         with versions.publish(self.spark, self.folder, builds_on=parts, **notes) as version:
-            version.write(_ROWS, self.resolve(delivery))
+            version.write(_ROWS, delivery)
 
     @staticmethod
     def _parts(version: versions.Version) -> list[str]:

@@ -1,5 +1,6 @@
 """The nine source tables: their declared schemas, and reading them against those schemas."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +26,10 @@ class Table:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+
 
 class Lookup(Table):
     """A small table that gives each code of one property column a description."""
@@ -92,6 +97,7 @@ LOOKUPS = (
     Lookup("storytype", "storydesc"),
     Lookup("typeconstructiontype", "typeconstructiondesc"),
 )
+ALL_TABLES = (PROPERTIES, SALES, *LOOKUPS)
 
 # For each declared type, the narrower stored types that it can hold without loss.
 _NARROWER = {
@@ -108,11 +114,14 @@ def _readable_as(stored: DataType, declared: str) -> bool:
     return stored.simpleString() in {declared, *_NARROWER[declared]}
 
 
-def conform(df: DataFrame, table: Table) -> DataFrame:
+def conform(df: DataFrame, table: Table, where: str | None = None) -> DataFrame:
     """Check ``df`` against the declared schema and return exactly those columns and types.
 
     NaN becomes null here, once for every job: it means "missing" in the sources, whereas Spark
     would count it as a value and order it above every number.
+
+    ``where`` is a condition that nulls fail. It is applied to the stored values too, because only
+    in that form can Spark push it down to the files or the database.
     """
     stored = {field.name.lower(): field.dataType for field in df.schema}
     problems = [f"{name} is missing" for name in table.columns if name not in stored] + [
@@ -125,12 +134,15 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
 
     def typed(name: str, declared: str) -> str:
         value = f"CAST({name} AS {declared})"
-        return f"IF(isnan({value}), NULL, {value})" if declared == "double" else value
+        return f"nanvl({value}, NULL)" if declared == "double" else value
 
-    return df.selectExpr(*(f"{typed(name, kind)} AS {name}" for name, kind in table.columns.items()))
+    columns = [f"{typed(name, declared)} AS {name}" for name, declared in table.columns.items()]
+    return df.where(where).selectExpr(*columns).where(where) if where else df.selectExpr(*columns)
 
 
-def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, table: Table, where: str | None = None
+) -> DataFrame:
     """Read ``<source>/<table>.parquet``, or the table of that name in a database.
 
     A database table is copied to scratch space first. Jobs scan their input several times, and
@@ -138,11 +150,13 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """
     if isinstance(source, Database):
         split_by = None if isinstance(table, Lookup) else table.key
-        return stage(conform(source.read(spark, table.name, split_by), table), table.name)
-    return conform(spark.read.parquet(child(source, f"{table.name}.parquet")), table)
+        return stage(conform(source.read(spark, table.name, split_by), table, where), table.name)
+    return conform(spark.read.parquet(child(source, f"{table.name}.parquet")), table, where)
 
 
-def read_tables(spark: SparkSession, source: Source, *tables: Table) -> dict[Table, DataFrame]:
-    """Read several tables side by side."""
-    frames = side_by_side(spark, *(partial(read_table, spark, source, table) for table in tables))
-    return dict(zip(tables, frames, strict=True))
+def read_tables(
+    spark: SparkSession, source: Source, *tables: Table, where: Mapping[Table, str] | None = None
+) -> dict[Table, DataFrame]:
+    """Read several tables side by side, with a condition for any of them."""
+    reads = (partial(read_table, spark, source, t, (where or {}).get(t)) for t in tables)
+    return dict(zip(tables, side_by_side(spark, *reads), strict=True))

@@ -9,7 +9,7 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the rows of ``table`` from the files that land in ``folder``, under its declared schema."""
-    reader = spark.readStream.schema(", ".join(f"{name} {kind}" for name, kind in table.columns.items()))
+    reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return conform(reader.parquet(folder), table)

@@ -34,16 +34,17 @@ _PROFILE = {
 }
 
 
-def learn_labeller(spark: SparkSession, source: Source) -> Chain:
-    """The scaler of the properties at rest and the standing centres, to be saved for labelling."""
-    return Chain([fit_place_scaler(place_and_age(read_properties(spark, source))), STANDING_CENTRES])
+def save_labeller(spark: SparkSession, source: Source, saved: str) -> None:
+    """Publish in ``saved`` the scaler of the properties at rest and the centres, for labelling."""
+    scaler = fit_place_scaler(place_and_age(read_properties(spark, source)))
+    Chain([scaler, STANDING_CENTRES]).publish(spark, saved)
 
 
 def start_labelling(
     properties: DataFrame, saved: str, output: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append each arriving property with its scaled place and age and its cluster, from ``saved``."""
-    labeller = Chain.load(properties.sparkSession, saved)
+    labeller = Chain.load(current(properties.sparkSession, saved))
     labelled = labeller.transform(place_and_age(properties, "id")).drop(*LOCATION_AND_AGE)
     return resumable(labelled, output, trigger).start(child(output, "labelled"), format="parquet")
 

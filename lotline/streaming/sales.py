@@ -54,16 +54,17 @@ def read_acquired(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, output, "homes")
 
 
-def learn_error_fence(spark: SparkSession, source: Source) -> Fence:
-    """The lenient outlier fence of the estimate errors at rest, to be saved for screening."""
-    return fit_fences(read_table(spark, source, SALES), [ERROR], LENIENT_FENCE).steps[0]
+def save_error_fence(spark: SparkSession, source: Source, saved: str) -> None:
+    """Publish in ``saved`` the lenient outlier fence of the errors at rest, for screening."""
+    (fence,) = fit_fences(read_table(spark, source, SALES), [ERROR], LENIENT_FENCE).steps
+    fence.publish(spark, saved)
 
 
 def start_screening(
     sales: DataFrame, saved: str, output: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Sort arriving sales into the tables ``kept`` and ``rejected`` by the fence in ``saved``."""
-    judged = sales.withColumn("verdict", Fence.load(sales.sparkSession, saved).verdict())
+    judged = sales.withColumn("verdict", Fence.load(current(sales.sparkSession, saved)).verdict())
 
     def append(batch: DataFrame, number: int) -> None:
         is_kept = F.col("verdict") == "kept"
@@ -107,9 +108,11 @@ def start_tracking_latest(
 ) -> StreamingQuery:
     """Upsert arriving sales into a table of each parcel's latest one. An older sale never wins."""
     table = KeyedTable(sales.sparkSession, output, latest_sales)
-    return once_per_batch(
-        dated_sales(sales), output, trigger, lambda batch, number: table.upsert(batch, batch=number)
-    )
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        table.upsert(latest_sales(batch), batch=number)
+
+    return once_per_batch(dated_sales(sales), output, trigger, upsert)
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:

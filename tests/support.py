@@ -3,15 +3,16 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotline.sources.tables import LOOKUPS, PROPERTIES, SALES
-
-TABLES = (PROPERTIES, SALES, *LOOKUPS)
+from lotline.plans.sql import definition
+from lotline.sources.tables import ALL_TABLES
 
 
 def data_folder(name: str) -> str:
@@ -21,11 +22,22 @@ def data_folder(name: str) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB over the source tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in ALL_TABLES:
             connection.read_parquet(str(Path(folder) / f"{table.name}.parquet")).create(table.name)
         return connection.sql(sql).to_arrow_table()
 
 
+def defined(name: str, folder: str) -> pa.Table:
+    """What a job must return for the source tables in ``folder``, by its SQL definition."""
+    return run_sql(definition(name), folder)
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(df: DataFrame) -> list[tuple]:
     """The rows of a small frame, sorted with nulls first."""
     return _sorted(map(tuple, df.collect()))
