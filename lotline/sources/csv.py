@@ -11,11 +11,12 @@ from lotline.frames import with_blank_row
 from lotline.functions.sql import array, quoted, text
 from lotline.sources import versions
 
-# RFC 4180 quoting. Spark's defaults would trim outer spaces and treat backslashes as escapes, and
-# without a fixed line separator its reader rewrites the carriage returns inside a value.
+# RFC 4180 quoting. Spark's defaults would trim outer spaces, take backslashes and NUL characters
+# for escapes, and rewrite the carriage returns inside a value.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

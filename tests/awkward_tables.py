@@ -18,7 +18,7 @@ HOT_PARCEL = 5000
 HARD_TEXTS = [
     *["", " ", "  padded  ", "None", "NULL", "NA", "NaN", "#note", '"', '""', 'say "yes", or no'],
     *["back\\slash", "ends in \\", '\\"', "two\nlines", "dos\r\nlines", "old\rmac", "\n", "tab\t"],
-    *["café", "café", "区画", "\U0001f3e0", "${user.name}", "long, " * 2000],
+    *["café", "cafe\u0301", "区画", "\U0001f3e0", "${user.name}", "long, " * 2000],
 ]
 BAD_DATES = ["", "2017-02-30", " 2017-08-21", "2017-5-9", "06/14/2017", "0000-01-01", "2017-03-01\n"]
 
