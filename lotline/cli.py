@@ -62,6 +62,7 @@ BATCH_JOBS = (
     preparation.split_three_way,
     preparation.split_stratified,
     preparation.approx_split,
+    preparation.split_by_parcel,
     preparation.impute_codes_with_mode,
     preparation.impute_measures_with_median,
     preparation.median_baseline,
@@ -83,6 +84,7 @@ BATCH_JOBS = (
     clusters.kmeans_refit_centres,
     clusters.cluster_map,
     clusters.error_by_cluster,
+    clusters.error_cluster_tests,
     cluster_search.choose_clustering,
     exploration.regression_lines,
     exploration.regression_bands,
@@ -106,12 +108,14 @@ BATCH_JOBS = (
     estimate_error.rank_error_drivers,
     estimate_error.rank_categorical_drivers,
     linear_models.linear_error_model,
+    linear_models.linear_error_significance,
     linear_models.linear_error_scores,
     linear_models.cluster_feature_gain,
     linear_models.error_models_by_location,
     linear_models.score_all_homes,
     model_selection.compare_error_models,
     model_selection.tax_value_model,
+    model_selection.tax_value_contributions,
     sales.save_error_fence,
     properties.save_labeller,
 )

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from lotline.frames import require_columns, with_blank_row
 from lotline.functions.sql import array, quoted, text
-from lotline.operators.joins import join_lookup
-from lotline.operators.ranks import mid_ranks
-from lotline.sources.storage import stage
 
 Pair = tuple[str, str]
 
@@ -49,28 +46,6 @@ def pair_statistics(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()
     and ``sxy`` are the summed products of deviations.
     """
     rows = pair_rows(df if by else with_blank_row(df), pairs, by)
-    return _summarise(rows, pairs, by)
-
-
-def rank_correlations(df: DataFrame, pairs: Sequence[Pair], row_id: str) -> DataFrame:
-    """Spearman's correlation of each pair, from exact ranks that ties share equally.
-
-    Only the distinct values are ranked, and the rows then look up their ranks. All pairs and both
-    axes are ranked in one sequence, since shifting a pair's ranks does not change its correlation.
-    """
-    rows = pair_rows(with_blank_row(df), pairs, [row_id])
-    values = rows.where("x IS NOT NULL").selectExpr("pair", "stack(2, 'x', x, 'y', y) AS (axis, value)")
-    ranks = stage(mid_ranks(values, ["axis", "pair", "value"]), "ranks")
-    for axis in ("x", "y"):
-        lookup = ranks.where(F.col("axis") == axis).selectExpr("pair", f"value AS {axis}", "rank")
-        ranked = join_lookup(rows, lookup, ["pair", axis], [row_id])
-        rows = ranked.drop(axis).withColumnRenamed("rank", axis)
-    return _summarise(rows, pairs, ()).selectExpr(
-        "column_x", "column_y", "n", "correlation AS rank_correlation"
-    )
-
-
-def _summarise(rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
     figures = [
         "count(x) AS n",
         "min(x) AS min_x",

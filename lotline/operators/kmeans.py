@@ -11,7 +11,6 @@ and its result changes with the partitioning. Here it depends only on the rows a
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,10 +29,21 @@ _STEPS_PER_RESTART = 60
 
 
 def fit_kmeans(
-    df: DataFrame, features: Sequence[str], k: int, seed: int, label: str = "cluster"
+    df: DataFrame,
+    features: Sequence[str],
+    k: int,
+    seed: int,
+    label: str = "cluster",
+    tolerance: float = 0.02,
+    max_iterations: int = 300,
 ) -> Clustering:
-    """Cluster the complete rows of ``df``; see :func:`fit_kmeans_for_each`."""
-    return fit_kmeans_for_each(df, features, [k], seed, label)[k]
+    """Cluster the rows that have all ``features``.
+
+    The fit ends when every centre is within ``tolerance`` standard deviations of its members' mean.
+    Clusters are numbered in the order of their centres, and there are fewer than k only if there
+    are fewer distinct points.
+    """
+    return fit_kmeans_for_each(df, features, [k], seed, label, tolerance, max_iterations)[k]
 
 
 def fit_kmeans_for_each(
@@ -42,14 +52,13 @@ def fit_kmeans_for_each(
     cluster_counts: Sequence[int],
     seed: int,
     label: str = "cluster",
-    tolerance: float = 0.02,
+    tolerance: float = 0.05,
     max_iterations: int = 300,
 ) -> dict[int, Clustering]:
-    """A clustering of the complete rows for every k. All of them share each scan.
+    """:func:`fit_kmeans` for several k, which share every scan.
 
-    A fit ends when every centre is within ``tolerance`` standard deviations of its members' mean.
-    Clusters are numbered in the order of their centres, and there are fewer than k only if there
-    are fewer distinct points.
+    The tolerance is looser because these fits are for comparing: moving the centres that little
+    would lower the inertia by at most a quarter of a percent of the total.
     """
     if min(cluster_counts) < 1:
         raise ValueError(f"a clustering needs at least one cluster, got {list(cluster_counts)}")
@@ -62,30 +71,27 @@ def fit_kmeans_for_each(
     settled = tolerance * math.sqrt(sum(variances.values()) / len(features))
 
     cells, sizes = _condense(points, lows, highs, _CELLS_PER_CLUSTER * max(cluster_counts))
-    moving = {k: Centres(features, _best_start(cells, sizes, k, seed), label) for k in cluster_counts}
+    moving = {k: _best_start(cells, sizes, k, seed) for k in cluster_counts}
     fits = {}
     for _ in range(max_iterations):
-        fits |= dict(zip(moving, gather_members(points, list(moving.values()))))
+        models = [Centres(features, sorted(centres), label) for centres in moving.values()]
+        fits |= dict(zip(moving, gather_members(points, models)))
         moving = {k: step for k in moving if (step := _next_centres(points, fits[k], k, settled))}
         if not moving:
             break
-    return {k: _in_order(fit) for k, fit in fits.items()}
+    return fits
 
 
-def _next_centres(points: DataFrame, fit: Clustering, k: int, settled: float) -> Centres | None:
+def _next_centres(points: DataFrame, fit: Clustering, k: int, settled: float) -> list[Point] | None:
     """The centres for one more iteration, or ``None`` if the fit is finished."""
-    occupied = [cluster.mean for cluster in fit.members if cluster.rows]
-    if len(occupied) < k and fit.inertia > 0:
+    means = [cluster.mean for cluster in fit.members if cluster.rows]
+    if len(means) < k and fit.inertia > 0:
         distances = fit.centres.transform(points, distance="_gap")
         farthest = distances.orderBy(F.desc("_gap"), *points.columns).select(*points.columns).first()
-        return replace(fit.centres, points=[*occupied, list(farthest)])
-    moved = fit.moved_centres()
-    return moved if max(map(math.dist, fit.centres.points, moved.points)) > settled else None
-
-
-def _in_order(fit: Clustering) -> Clustering:
-    points, members = zip(*sorted(c for c in zip(fit.centres.points, fit.members) if c[1].rows))
-    return Clustering(replace(fit.centres, points=list(points)), list(members))
+        return [*means, list(farthest)]
+    if len(means) < len(fit.members) or max(map(math.dist, fit.centres.points, means)) > settled:
+        return means
+    return None
 
 
 def _condense(

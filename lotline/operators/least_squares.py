@@ -11,6 +11,7 @@ from itertools import combinations_with_replacement
 from typing import Any
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from lotline.operators.fitted import Fitted
 
 PREDICTION = "prediction"
 MAX_GROUPS = 1000
+_ORIGIN_ROWS = 100
 # A combination of features with less than this share of their variance counts as collinear.
 _COLLINEAR = 1e-10
 
@@ -63,7 +65,7 @@ class GroupModels(Fitted):
 
 
 @dataclass(frozen=True)
-class _Group:
+class GroupMoments:
     """Rows, means and summed products of deviations, over the features followed by the target."""
 
     rows: int
@@ -77,18 +79,22 @@ class Moments:
 
     features: list[str]
     by: str | None
-    groups: Mapping[Any, _Group]
+    groups: Mapping[Any, GroupMoments]
 
-    def overall(self) -> LinearModel:
-        """One model for all rows."""
+    def combined(self) -> GroupMoments:
+        """All rows as one group. There must be some."""
         groups = list(self.groups.values())
-        if not groups:
-            return LinearModel(dict.fromkeys(self.features), None, 0, False)
         rows = sum(group.rows for group in groups)
         first = groups[0].mean
         mean = first + sum(group.rows * (group.mean - first) for group in groups) / rows
         scatter = sum(g.scatter + g.rows * np.outer(g.mean - mean, g.mean - mean) for g in groups)
-        return self._solve(_Group(rows, mean, scatter))
+        return GroupMoments(rows, mean, scatter)
+
+    def overall(self) -> LinearModel:
+        """One model for all rows."""
+        if not self.groups:
+            return LinearModel(dict.fromkeys(self.features), None, 0, False)
+        return self._solve(self.combined())
 
     def per_group(self, fallback: LinearModel | None = None) -> GroupModels:
         """A model of its own for every group whose rows determine one."""
@@ -97,14 +103,14 @@ class Moments:
     def intercept_per_group(self, fallback: LinearModel | None = None) -> GroupModels:
         """Shared slopes and an intercept for each group, as if the groups were indicator features."""
         within = sum(group.scatter for group in self.groups.values())
-        pooled = {key: _Group(group.rows, group.mean, within) for key, group in self.groups.items()}
+        pooled = {key: GroupMoments(group.rows, group.mean, within) for key, group in self.groups.items()}
         return self._determined(pooled, fallback)
 
-    def _determined(self, groups: Mapping[Any, _Group], fallback: LinearModel | None) -> GroupModels:
+    def _determined(self, groups: Mapping[Any, GroupMoments], fallback: LinearModel | None) -> GroupModels:
         models = {key: model for key, group in groups.items() if (model := self._solve(group)).unique}
         return GroupModels(self.by, list(models), list(models.values()), fallback)
 
-    def _solve(self, group: _Group) -> LinearModel:
+    def _solve(self, group: GroupMoments) -> LinearModel:
         # Solved in correlation form, so that the units of a feature cannot make it look collinear.
         spread = np.sqrt(np.diag(group.scatter)[:-1].clip(min=0))
         spread[spread == 0] = 1
@@ -125,42 +131,43 @@ def gather_moments(
     """Scan the rows that have the target and all features, grouped ``by`` a column of few values."""
     require_columns(train, [*features, target, *([by] if by else [])])
     columns = [*features, target]
-    complete = train.dropna(subset=columns)
-    # Measuring from one of the rows keeps the sums accurate for columns that are far from zero.
-    origin = complete.select(*columns).first()
-    if origin is None:
-        return Moments(list(features), by, {})
+    # Measuring from a typical row keeps the sums accurate for columns that are far from zero.
+    first_rows = pd.DataFrame(train.select(*columns).take(_ORIGIN_ROWS), columns=columns, dtype=float)
+    origin = first_rows.median().fillna(0)
     offsets = {
         f"_offset_{number}": f"{quoted(column)} - {double(value)}"
-        for number, (column, value) in enumerate(zip(columns, origin))
+        for number, (column, value) in enumerate(origin.items())
     }
+    # Incomplete rows are set aside by the grouping key. A filter would be pushed down, and would
+    # repeat the whole expression of every computed feature.
     totals = (
-        complete.selectExpr(
+        train.selectExpr(
             f"{quoted(by) if by else 'true'} AS _group",
             *(f"{sql} AS {name}" for name, sql in offsets.items()),
         )
-        .groupBy("_group")
+        .groupBy("_group", F.expr(f"nanvl({' + '.join(offsets)}, NULL) IS NOT NULL"))
         .agg(
             F.expr("count(1)"),
             F.expr(array(f"sum({x})" for x in offsets)),
             F.expr(array(f"IF(min({x}) = max({x}), min({x}), NULL)" for x in offsets)),
             F.expr(array(f"sum({x} * {y})" for x, y in combinations_with_replacement(offsets, 2))),
         )
-        .take(MAX_GROUPS + 1)
+        .take(2 * MAX_GROUPS + 1)
     )
-    if len(totals) > MAX_GROUPS:
+    if len({row[0] for row in totals}) > MAX_GROUPS:
         raise ValueError(f"{by} has more than {MAX_GROUPS} values, too many for a model each")
-    return Moments(list(features), by, {key: _group(origin, *figures) for key, *figures in totals})
+    groups = {key: _group(origin, *figures) for key, complete, *figures in totals if complete}
+    return Moments(list(features), by, groups)
 
 
-def _group(origin: Sequence[float], rows: int, sums: list, constants: list, products: list) -> _Group:
+def _group(origin: Sequence[float], rows: int, sums: list, constants: list, products: list) -> GroupMoments:
     upper = np.zeros((len(sums), len(sums)))
     upper[np.triu_indices(len(sums))] = products
     scatter = upper + np.triu(upper, 1).T - np.outer(sums, sums) / rows
     # A constant column is given its exact value and no spread, which rounding would not leave it.
     varies = np.array([constant is None for constant in constants])
     offset = np.where(varies, np.array(sums) / rows, np.array(constants, float))
-    return _Group(rows, np.array(origin, float) + offset, scatter * np.outer(varies, varies))
+    return GroupMoments(rows, np.array(origin, float) + offset, scatter * np.outer(varies, varies))
 
 
 def fit_least_squares(train: DataFrame, features: Sequence[str], target: str) -> LinearModel:

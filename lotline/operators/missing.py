@@ -17,13 +17,19 @@ _FLAGS_OF = "presence_flags_of"
 
 def empty_text_as_null(df: DataFrame) -> DataFrame:
     """Turn empty text into null. Blanks and words such as ``None`` stay values."""
-    texts = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in texts})
+    texts = {name: quoted(name) for name, kind in df.dtypes if kind == "string"}
+    return df.withColumns({name: F.expr(f"IF({t} = '', NULL, {t})") for name, t in texts.items()})
+
+
+def _packed_presence(columns: Sequence[str]) -> str:
+    """SQL for an integer that has a bit set for each of up to 63 columns that is not null."""
+    return " | ".join(f"IF({quoted(c)} IS NULL, 0L, {1 << bit}L)" for bit, c in enumerate(columns))
 
 
 def count_present(columns: Sequence[str]) -> Column:
     """How many of ``columns`` are not null in a row."""
-    return F.expr(" + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in columns)]))
+    counts = [f"bit_count({_packed_presence(word)})" for word in batched(columns, _FLAGS_PER_WORD)]
+    return F.expr(" + ".join(counts) or "0")
 
 
 def missing_by_column(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -89,9 +95,7 @@ def with_presence_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Spark can prune the columns themselves ahead of a join.
     """
     words = [
-        F.expr(
-            " | ".join(f"IF({quoted(c)} IS NULL, 0L, {1 << bit}L)" for bit, c in enumerate(word))
-        ).alias(f"_flags_from_{word[0]}", metadata={_FLAGS_OF: list(word)})
+        F.expr(_packed_presence(word)).alias(f"_flags_from_{word[0]}", metadata={_FLAGS_OF: list(word)})
         for word in batched(columns, _FLAGS_PER_WORD)
     ]
     return df.select("*", *words)
@@ -102,7 +106,7 @@ def stage_filled_rows(
 ) -> tuple[DataFrame, list[str]]:
     """The ``keep`` columns of the rows that :func:`drop_sparse` keeps, and the dense columns.
 
-    Both are judged by the presence flags. ``flagged`` is computed only once, and the returned rows
+    Both are decided by the presence flags. ``flagged`` is computed only once, and the returned rows
     are cheap to scan again.
     """
     words = {f.name: f.metadata[_FLAGS_OF] for f in flagged.schema if _FLAGS_OF in f.metadata}

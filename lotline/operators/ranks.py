@@ -1,36 +1,74 @@
-"""Exact ranks of a large column, without a window that holds it in one task."""
+"""Exact ranks and rank correlations, without a window that holds a column in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.frames import local_frame
+from lotline.frames import local_frame, require_columns
+from lotline.functions.sql import array, quoted, text
+from lotline.operators.joins import join_lookup
 from lotline.sources.storage import stage
 
 
-def with_total_before(df: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
-    """Add the summed ``weight`` of all earlier rows. ``order`` must tell the rows apart.
+def with_mid_ranks(counts: DataFrame, order: Sequence[str], **ranks: str) -> DataFrame:
+    """Rank a table of distinct values: add ``name=count column``, the mean rank of each value's rows.
 
-    The rows are cut into ranges of similar size. Each range is summed up on its own and offset by
-    the totals of the ranges before it, of which there is one per shuffle partition.
+    The values are cut into ranges of similar size. Each range is ranked on its own and offset by
+    the rows in the ranges before it, of which there is one per shuffle partition.
     """
-    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # The range bounds are sampled anew on every evaluation, so they are fixed by writing them.
     ranges = stage(ranges, "ranges")
-    totals = dict(sorted(ranges.groupBy("_range").sum(weight).collect()))
-    starts = zip(totals, accumulate(totals.values(), initial=0))
-    offsets = local_frame(df.sparkSession, starts, "_range int, _start bigint")
-    running = F.sum(weight).over(Window.partitionBy("_range").orderBy(*order))
-    return (
-        ranges.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_start") + running - F.col(weight))
-        .drop("_range", "_start")
+    sizes = ranges.groupBy("_range").sum(*ranks.values()).toPandas().set_index("_range").sort_index()
+    schema = ", ".join(["_range int", *(f"_before_{name} bigint" for name in ranks)])
+    offsets = local_frame(counts.sparkSession, (sizes.cumsum() - sizes).itertuples(), schema)
+
+    so_far = Window.partitionBy("_range").orderBy(*order)
+    mid_ranks = {
+        name: F.col(f"_before_{name}") + F.sum(count).over(so_far) - (F.col(count) - 1) / 2
+        for name, count in ranks.items()
+    }
+    return ranges.join(F.broadcast(offsets), "_range").withColumns(mid_ranks).drop(*offsets.columns)
+
+
+def rank_correlations(df: DataFrame, features: Sequence[str], target: str, row_id: str) -> DataFrame:
+    """Per feature: Spearman's correlation with the target, over the ``n`` rows that have both.
+
+    Only distinct values are ranked. The rows look up their feature ranks and are then summed per
+    target value, so the target's ranks never have to be joined back to them.
+    """
+    require_columns(df, [row_id, *features, target])
+    numbers = range(len(features))
+    rows = df.selectExpr(
+        f"{quoted(row_id)} AS id",
+        f"{quoted(target)} AS y",
+        *(f"double({quoted(feature)}) AS x{i}" for i, feature in enumerate(features)),
+    ).where("y IS NOT NULL")
+
+    # All features are ranked in one sequence, since shifting ranks does not change a correlation.
+    values = rows.selectExpr(f"posexplode({array(f'x{i}' for i in numbers)}) AS (number, x)").dropna()
+    ranks = stage(with_mid_ranks(values.groupBy("number", "x").count(), ["number", "x"], a="count"), "ranks")
+    for i in numbers:
+        lookup = ranks.where(f"number = {i}").selectExpr(f"x AS x{i}", f"a AS a{i}")
+        rows = join_lookup(rows, lookup, [f"x{i}"], ["id"])
+
+    sums = ("count(a{0}) AS n{0}", "sum(a{0}) AS a{0}", "sum(a{0} * a{0}) AS aa{0}")
+    extremes = ("min(a{0}) AS low{0}", "max(a{0}) AS high{0}")
+    per_value = rows.groupBy("y").agg(*(F.expr(sql.format(i)) for i in numbers for sql in sums + extremes))
+    ranked = with_mid_ranks(per_value, ["y"], **{f"b{i}": f"n{i}" for i in numbers})
+    results = array(
+        f"struct({text(feature)} AS feature, coalesce(sum(n{i}), 0) AS n, {_pearson(i)} AS rank_correlation)"
+        for i, feature in enumerate(features)
     )
+    return ranked.selectExpr(f"{results} AS results").selectExpr("inline(results)")
 
 
-def mid_ranks(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per distinct ``order`` value, with the mean ``rank`` (from 1) of the rows having it."""
-    counted = with_total_before(df.groupBy(*order).count(), order, "count", "before")
-    return counted.select(*order, F.expr("before + (count + 1) / 2 AS rank"))
+def _pearson(i: int) -> str:
+    """SQL for the correlation of feature ranks ``a`` and target ranks ``b``, from their sums."""
+    n, a, b = f"sum(n{i})", f"sum(a{i})", f"sum(n{i} * b{i})"
+    spread_a = f"sum(aa{i}) - {a} * {a} / {n}"
+    spread_b = f"sum(n{i} * b{i} * b{i}) - {b} * {b} / {n}"
+    both_vary = f"min(low{i}) < max(high{i}) AND count_if(n{i} > 0) > 1"
+    pearson = f"(sum(a{i} * b{i}) - {a} * {b} / {n}) / sqrt(({spread_a}) * ({spread_b}))"
+    return f"IF({both_vary}, greatest(-1, least(1, {pearson})), NULL)"

@@ -59,13 +59,19 @@ def fit_forest(
 
 
 def fit_line_and_forest(
-    train: DataFrame, features: Sequence[str], target: str, seed: int, **settings: object
+    train: DataFrame,
+    trend_features: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    seed: int,
+    **settings: object,
 ) -> Fitted:
     """Least squares for the broad trend, and a forest for the local effects that it leaves over.
 
-    Trees approximate a trend poorly, so together the two do better than either alone.
+    Trees approximate a trend poorly, so together the two do better than either alone. Keep features
+    with extreme values out of ``trend_features``: a line follows them however far they go.
     """
-    line = fit_least_squares(train, features, target)
+    line = fit_least_squares(train, trend_features, target)
     if line.rows == 0:
         return line
     residuals = line.transform(train).select(*features, (F.col(target) - F.col(PREDICTION)).alias(target))

@@ -1,4 +1,4 @@
-"""The constant prediction that a model has to beat, and the errors that it is judged by."""
+"""The constant prediction that a model has to beat, and the errors that it is measured by."""
 
 from collections.abc import Sequence
 
@@ -53,6 +53,7 @@ def feature_contributions(
         f"IF(_hidden = {position}, {double(typical[feature])}, {quoted(feature)}) AS {quoted(feature)}"
         for position, feature in enumerate(features)
     ]
+    # Each row is scored once per hidden feature, and once with nothing hidden, as variant -1.
     variants = df.selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS _hidden")
     errors = (
         model.transform(variants.selectExpr("_hidden", quoted(target), *hidden))
@@ -60,7 +61,10 @@ def feature_contributions(
         .pivot("_hidden", list(range(-1, len(features))))
         .agg(rmse(target, PREDICTION))
     )
-    without = array(f"struct({text(feature)} AS feature, `{n}` AS rmse)" for n, feature in enumerate(features))
+    without = array(
+        f"struct({text(feature)} AS feature, `{position}` AS rmse)"
+        for position, feature in enumerate(features)
+    )
     growth = "greatest(0, pow({}, 2) - pow(`-1`, 2))"
     total = " + ".join(growth.format(f"`{position}`") for position in range(len(features)))
     return errors.selectExpr("*", f"inline({without})").selectExpr(

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.frames import local_frame, require_columns
 from lotline.functions.distributions import f_upper_tail, t_two_sided_tail
-from lotline.functions.sql import array, quoted, text
+from lotline.functions.sql import array, double, quoted, text
 from lotline.operators.correlation import pair_statistics
+from lotline.operators.least_squares import PREDICTION, gather_moments
 
 # Below this unexplained share, a correlation is perfect but for rounding.
 _ROUNDING = 1e-14
@@ -29,15 +31,49 @@ def correlation_tests(df: DataFrame, features: Sequence[str], target: str) -> Da
     ).withColumn("p_value", t_two_sided_tail(F.col("t_statistic"), F.col("n") - 2))
 
 
-def welch_tests(df: DataFrame, group: str, levels: Sequence[str], targets: Sequence[str]) -> DataFrame:
+def coefficient_tests(train: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """Per feature: its least-squares weight given all the others, and the test that it is not zero.
+
+    The standard errors are White's (HC1), which hold even if the errors are unequally spread.
+    ``variance_inflation`` is how much the overlap with the other features widens them, squared.
+    There are no tests unless the rows determine the weights with some error left to measure.
+    """
+    moments = gather_moments(train, features, target)
+    model = moments.overall()
+    freedom = model.rows - len(features) - 1
+    errors = inflation = [None] * len(features)
+    if model.unique and freedom > 0:
+        rows = moments.combined()
+        pulls = [
+            f"({quoted(target)} - {PREDICTION}) * ({quoted(feature)} - {double(mean)}) AS {quoted(feature)}"
+            for feature, mean in zip(features, rows.mean)
+        ]
+        pulled = gather_moments(model.transform(train).selectExpr(*pulls, quoted(target)), features, target)
+        inverse = np.linalg.inv(rows.scatter[:-1, :-1])
+        covariance = inverse @ pulled.combined().scatter[:-1, :-1] @ inverse * model.rows / freedom
+        errors, inflation = np.sqrt(np.diag(covariance)), np.diag(inverse) * np.diag(rows.scatter)[:-1]
+    weights = local_frame(
+        train.sparkSession,
+        zip(features, model.weights.values(), errors, inflation),
+        "feature string, coefficient double, standard_error double, variance_inflation double",
+    )
+    t_statistic = F.try_divide("coefficient", "standard_error")
+    tail = t_two_sided_tail(t_statistic, F.lit(freedom))
+    return weights.withColumns({"t_statistic": t_statistic, "p_value": tail})
+
+
+def welch_tests(
+    df: DataFrame, group: str, levels: Sequence[str | int], targets: Sequence[str]
+) -> DataFrame:
     """Per target and each of the ``levels`` that occurs: Welch's test of its rows against all others.
 
     There is no test if either side has fewer than two rows, or both sides are constant.
     """
     require_columns(df, [group, *targets])
     stacked = array(f"double({quoted(target)})" for target in targets)
+    listed = array(text(level) if isinstance(level, str) else str(level) for level in levels)
     values = df.selectExpr(
-        f"array_position({array(map(text, levels))}, {quoted(group)}) AS own_level",
+        f"array_position({listed}, {quoted(group)}) AS own_level",
         f"posexplode({stacked}) AS (position, value)",
     ).selectExpr("*", f"explode(sequence(1, {len(levels)})) AS level")
     sides = {"in": "IF(own_level = level, value, NULL)", "out": "IF(own_level = level, NULL, value)"}
@@ -57,7 +93,7 @@ def welch_tests(df: DataFrame, group: str, levels: Sequence[str], targets: Seque
     unevenness = "try_divide(pow(noise_in, 2), n_in - 1) + try_divide(pow(noise_out, 2), n_out - 1)"
     tests = totals.where("n_in > 0").selectExpr(
         f"{array(map(text, targets))}[position] AS target",
-        f"{array(map(text, levels))}[level - 1] AS {quoted(group)}",
+        f"{listed}[level - 1] AS {quoted(group)}",
         *("n_in", "n_out", "mean_in", "mean_out"),
         f"(mean_in - mean_out) / sqrt({noise}) AS t_statistic",
         f"try_divide(pow({noise}, 2), {unevenness}) AS degrees_of_freedom",

@@ -80,20 +80,20 @@ def split_exactly(
     rounded down or up.
     """
     require_columns(df, [*keys, stratify] if stratify else keys)
-    draw = uniform_draw(keys, seed)
     if stratify:
-        return _split_classes(df, F.col(quoted(stratify)), draw, keys, shares)
+        return _split_classes(df, F.col(quoted(stratify)), keys, seed, shares)
 
     def ends(rows: int) -> list[int]:
         return list(accumulate(shares.sizes(rows)))
 
+    draw = uniform_draw(keys, seed)
     drawn = df.select(draw.alias("draw"))
     rows, draws = order_statistics(
         drawn, outlines(drawn, ["draw"]), lambda n: [end + side for end in ends(n) for side in (-1, 0)]
     )["draw"]
     if any(end in draws and draws.get(end - 1) == draws[end] for end in ends(rows)):
         # Two rows drew the same number right where a set ends, so their keys have to decide.
-        return _split_classes(df, F.lit(0), draw, keys, shares)
+        return _split_classes(df, F.lit(0), keys, seed, shares)
     last_test, last_held_out = (draws.get(end - 1) for end in ends(rows))
     return df.withColumn(SPLIT, _label(draw <= last_test, draw <= last_held_out))
 
@@ -103,11 +103,12 @@ def _label(is_test: Column, is_held_out: Column) -> Column:
 
 
 def _split_classes(
-    df: DataFrame, class_of: Column, draw: Column, keys: Sequence[str], shares: Shares
+    df: DataFrame, class_of: Column, keys: Sequence[str], seed: int, shares: Shares
 ) -> DataFrame:
     """Find the last test and the last validate ticket of each class, and label the rows by them."""
-    ticketed = df.withColumns({"_class": class_of, "_ticket": F.struct(draw.alias("_draw"), *keys)})
-    shard = F.pmod(F.hash("_class"), F.lit(_CLASS_SHARDS)).alias("_shard")
+    ticket = F.struct(uniform_draw(keys, seed).alias("_draw"), *keys)
+    ticketed = df.withColumns({"_class": class_of, "_ticket": ticket})
+    shard = F.pmod(F.hash(F.lit(seed), "_class"), F.lit(_CLASS_SHARDS)).alias("_shard")
     shard_rows = dict(ticketed.groupBy(shard).count().collect())
     slices = max(_MIN_SLICES, sum(shard_rows.values()) // ROWS_PER_SLICE)
     tickets = ticketed.selectExpr("_class", "_ticket", f"floor(_ticket._draw * {slices}) AS _slice")

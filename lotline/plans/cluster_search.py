@@ -1,8 +1,9 @@
 """Searching for the clustering of homes that best explains the estimate error."""
 
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.frames import local_frame
@@ -17,7 +18,7 @@ from lotline.session import side_by_side
 from lotline.sources.tables import Source
 from lotline.sources.versions import publish
 
-# None of these features is ever null in a clean home, so all candidates are judged on the same rows.
+# None of these features is ever null in a clean home, so all candidates are scored on the same rows.
 FEATURE_SETS = {
     "location": ("latitude", "longitude"),
     "location_and_age": LOCATION_AND_AGE,
@@ -25,6 +26,7 @@ FEATURE_SETS = {
     "size_price_and_age": (AREA, "dollars_per_sqft", "age"),
     "value_and_age": (VALUE, "age"),
 }
+MIN_K = 2
 _REPORT = (
     "feature_set string, features string, k int, train_rows bigint, validate_rows bigint, "
     "inertia double, train_r_squared double, validate_r_squared double, validate_rmse double"
@@ -45,34 +47,29 @@ def choose_clustering(
     homes = with_id_split(read_clean(spark, source, "prediction_id", *features, ERROR), "prediction_id")
     scaler = fit_standard(rows_of(homes, TRAIN), features)
     scaled = scaler.transform(homes).where(F.col(SPLIT) != TEST)
-    counts = list(range(2, max_k + 1))
+    candidates = {}
 
-    def fit(names: tuple[str, ...]) -> list[Centres]:
-        fits = fit_kmeans_for_each(rows_of(scaled, TRAIN), names, counts, SEED)
-        return [fits[k].centres for k in counts]
+    def fit_and_score(name: str) -> list[Row]:
+        fits = fit_kmeans_for_each(rows_of(scaled, TRAIN), FEATURE_SETS[name], range(MIN_K, max_k + 1), SEED)
+        candidates[name] = [fit.centres for fit in fits.values()]
+        return _score(scaled, name, candidates[name]).collect()
 
-    fitted = side_by_side(spark, *(partial(fit, names) for names in FEATURE_SETS.values()))
-    candidates = dict(zip(FEATURE_SETS, fitted))
-    scores = reduce(
-        DataFrame.unionByName, (_score(scaled, name, models, counts[0]) for name, models in candidates.items())
-    )
-    ranking = sorted(
-        scores.collect(), key=lambda row: (row.validate_rmse is None, row.validate_rmse, row.k, row.feature_set)
-    )
+    scores = side_by_side(spark, *(partial(fit_and_score, name) for name in FEATURE_SETS))
+    ranking = sorted(chain(*scores), key=lambda row: (row.validate_rmse or 0, row.k, row.feature_set))
     report = local_frame(
         spark,
         [(*row, rank, rank == 1) for rank, row in enumerate(ranking, start=1)],
         f"{_REPORT}, candidate_rank int, chosen boolean",
     )
     with publish(spark, output) as version:
-        version.write("candidates", report.coalesce(1))
+        version.write("candidates", report)
         if ranking:
-            best = candidates[ranking[0].feature_set][counts.index(ranking[0].k)]
-            Chain([scaler, best]).save(version)
+            best = ranking[0]
+            Chain([scaler, candidates[best.feature_set][best.k - MIN_K]]).save(version)
     return report
 
 
-def _score(scaled: DataFrame, feature_set: str, models: list[Centres], first_k: int) -> DataFrame:
+def _score(scaled: DataFrame, feature_set: str, models: list[Centres]) -> DataFrame:
     """Score all cluster counts of one feature set from the error's moments in each cluster."""
     moments = {"n": "count(1)", "mean": f"avg({ERROR})", "variance": f"var_pop({ERROR})"}
     clusters = (
@@ -110,5 +107,5 @@ def _score(scaled: DataFrame, feature_set: str, models: list[Centres], first_k:
     return clusters.groupBy(
         F.lit(feature_set).alias("feature_set"),
         F.lit(", ".join(FEATURE_SETS[feature_set])).alias("features"),
-        (F.col("_model") + first_k).alias("k"),
+        (F.col("_model") + MIN_K).alias("k"),
     ).agg(*map(F.expr, figures))

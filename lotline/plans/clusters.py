@@ -13,6 +13,7 @@ from lotline.operators.fitted import Chain
 from lotline.operators.group_summary import summarise_groups
 from lotline.operators.kmeans import fit_kmeans, fit_kmeans_for_each
 from lotline.operators.scaling import MinMaxScaler, Scaler, fit_min_max, fit_standard
+from lotline.operators.significance import welch_tests
 from lotline.operators.splits import SPLIT, TRAIN, rows_of
 from lotline.plans.cleaning import read_clean
 from lotline.plans.homes import (
@@ -67,7 +68,7 @@ def describe_centres(spark: SparkSession, fit: Clustering, scaler: Scaler) -> Da
 def _publish_model(spark: SparkSession, fit: Clustering, scaler: Scaler, output: str | None) -> None:
     with publish(spark, output) as version:
         Chain([scaler, fit.centres]).save(version)
-        version.write("centres", describe_centres(spark, fit, scaler).coalesce(1))
+        version.write("centres", describe_centres(spark, fit, scaler))
 
 
 def kmeans_value_segments(
@@ -200,13 +201,23 @@ def cluster_map(spark: SparkSession, source: Source) -> DataFrame:
     return cluster_extents(labelled, centres, ["longitude", "latitude"])
 
 
-def error_by_cluster(spark: SparkSession, source: Source) -> DataFrame:
-    """Show whether the estimate error differs between the standing clusters."""
+def _errors_with_clusters(spark: SparkSession, source: Source) -> DataFrame:
     tables = read_tables(spark, source, PROPERTIES, SALES)
     points = place_and_age(tables[PROPERTIES], "id", "parcelid")
     labelled = Chain([fit_place_scaler(points), STANDING_CENTRES]).transform(points)
-    sold = pair_with_sales(labelled.select("id", "parcelid", "cluster"), tables[SALES])
-    errors = stage(sold.select("cluster", ERROR).dropna(subset=ERROR), "errors")
+    sales = tables[SALES].select("id", "parcelid", ERROR).dropna(subset=ERROR)
+    return pair_with_sales(labelled.select("id", "parcelid", "cluster"), sales).select("cluster", ERROR)
+
+
+def error_cluster_tests(spark: SparkSession, source: Source) -> DataFrame:
+    """Test whether each standing cluster's mean error, and its size, differs from all other sales'."""
+    errors = with_derived(_errors_with_clusters(spark, source), [ERROR_SIZE])
+    return welch_tests(errors, "cluster", range(len(STANDING_CENTRES.points)), [ERROR, ERROR_SIZE])
+
+
+def error_by_cluster(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how the estimate error is distributed in each standing cluster."""
+    errors = stage(_errors_with_clusters(spark, source), "errors")
     return summarise_groups(
         with_derived(errors, [ERROR_SIZE]),
         ["cluster"],

@@ -10,6 +10,7 @@ from lotline.operators.fitted import Chain
 from lotline.operators.least_squares import PREDICTION, fit_least_squares, gather_moments
 from lotline.operators.scaling import fit_min_max
 from lotline.operators.scoring import mae, medians_by_level, rmse, with_median_baseline
+from lotline.operators.significance import coefficient_tests
 from lotline.operators.splits import SPLIT, TRAIN, rows_of
 from lotline.plans.cleaning import read_clean
 from lotline.plans.clusters import STANDING_CENTRES
@@ -55,6 +56,12 @@ def linear_error_model(spark: SparkSession, source: Source, output: str | None =
     )
 
 
+def linear_error_significance(spark: SparkSession, source: Source) -> DataFrame:
+    """Test which features still go with the estimate error once the others are accounted for."""
+    train = rows_of(read_examples(spark, source), TRAIN)
+    return coefficient_tests(fit_min_max(train, ERROR_FEATURES).transform(train), ERROR_FEATURES, ERROR)
+
+
 def linear_error_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score the linear model against the training median on each set."""
     homes = read_examples(spark, source)

@@ -10,6 +10,7 @@ from lotline.operators.fitted import Chain
 from lotline.operators.imputation import fit_median_fills, fit_mode_fills
 from lotline.operators.kmeans import fit_kmeans
 from lotline.operators.scaling import fit_min_max
+from lotline.operators.selection import drop_columns
 from lotline.operators.splits import SETS, SPLIT, TRAIN, rows_of, split_exactly
 from lotline.plans.acquisition import acquire_homes
 from lotline.plans.cleaning import clean, clean_sources, read_clean
@@ -37,6 +38,19 @@ CLUSTER_COUNT = 4
 # Ventura, the middle building era and cluster 0 are the base levels, and get no indicator.
 COUNTY_INDICATORS = {f"county_{county}": county for county in COUNTY_BY_FIPS.values()}
 CLUSTER_INDICATORS = {f"{CLUSTER}_{number}": number for number in range(1, CLUSTER_COUNT)}
+# Columns that describe a home but are neither scaled nor encoded.
+UNUSED_BY_MODELS = (
+    "censustractandblock",
+    "heatingorsystemdesc",
+    LOT,
+    "propertylandusedesc",
+    "regionidcity",
+    "regionidcounty",
+    "regionidzip",
+    "transactiondate",
+    "unitcnt",
+    "yearbuilt",
+)
 
 
 def learn_preparation(
@@ -71,11 +85,13 @@ def prepare_model_data(
     cache: str | None = None,
     use_cache: bool = True,
     seed: int = SEED,
+    keep_unused: bool = True,
 ) -> DataFrame:
     """Clean, split, impute, scale, cluster and encode the homes, learning from train alone.
 
-    Publishes the three sets as ``homes/split=<set>`` together with the learned ``preparation``.
+    Publishes the three sets as ``homes/split=<set>`` together with all that was learned.
     With ``cache``, the joined homes are taken from that acquisition cache, or left in it.
+    Turning ``keep_unused`` off leaves out ``UNUSED_BY_MODELS``.
 
     Outliers are removed before the split, those of the target too. Errors measured on the validate
     and test sets therefore hold for typical homes, and understate the error on all sales.
@@ -96,9 +112,10 @@ def prepare_model_data(
     preparation = learn_preparation(
         rows_of(homes, TRAIN), PLACE_CODES, TAX_AND_AREA, MODEL_MEASURES, indicators, seed
     )
+    prepared = drop_columns(preparation.transform(homes), () if keep_unused else UNUSED_BY_MODELS)
     with publish(spark, output) as version:
         preparation.save(version)
-        return version.write_parts("homes", preparation.transform(homes), SPLIT, SETS)
+        return version.write_parts("homes", prepared, SPLIT, SETS)
 
 
 def prepare_properties(properties: DataFrame, saved: Version) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Flexible models of the estimate error and of tax value, judged on homes they were not fitted to."""
+"""Flexible models of the estimate error and of tax value, scored on homes they were not fitted to."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.frames import local_frame
+from lotline.operators.encoding import Indicators
 from lotline.operators.fitted import Chain, Fitted
 from lotline.operators.imputation import Fills
 from lotline.operators.kmeans import fit_kmeans
-from lotline.operators.least_squares import PREDICTION, fit_least_squares, gather_moments
+from lotline.operators.least_squares import PREDICTION, fit_least_squares
 from lotline.operators.quantiles import exact_medians
 from lotline.operators.regressors import fit_forest, fit_line_and_forest, fit_quadratic
 from lotline.operators.scaling import fit_min_max
@@ -25,12 +26,13 @@ from lotline.plans.homes import (
     with_id_split,
 )
 from lotline.plans.linear_models import ERROR_FEATURES, read_examples
-from lotline.plans.model_data import CLUSTER, CLUSTER_COUNT
+from lotline.plans.model_data import CLUSTER, CLUSTER_COUNT, CLUSTER_INDICATORS
 from lotline.session import side_by_side
 from lotline.sources.tables import Source
 from lotline.sources.versions import publish
 
-VALUE_FEATURES = ("bathroomcnt", "bedroomcnt", AREA, "age", "latitude", "longitude", LOT)
+VALUE_TREND_FEATURES = ("bathroomcnt", "bedroomcnt", AREA, "age", "latitude", "longitude")
+VALUE_FEATURES = (*VALUE_TREND_FEATURES, LOT)
 # The error is mostly noise, so its models are kept stiff. Trees that each see every training row
 # also cannot fit train worse than a constant does.
 ERROR_RIDGE_PENALTY = 0.0001
@@ -50,10 +52,11 @@ def fit_error_candidates(train: DataFrame) -> dict[str, Fitted]:
     def linear() -> Fitted:
         return fit_least_squares(train, ERROR_FEATURES, ERROR)
 
-    def linear_per_cluster() -> Fitted:
+    def linear_with_clusters() -> Fitted:
         centres = fit_kmeans(train, LOCATION_AND_AGE, CLUSTER_COUNT, SEED, CLUSTER).centres
-        moments = gather_moments(centres.transform(train), ERROR_FEATURES, ERROR, by=CLUSTER)
-        return Chain([centres, moments.per_group(fallback=moments.overall())])
+        encoding = Chain([centres, Indicators({CLUSTER: CLUSTER_INDICATORS})])
+        features = [*ERROR_FEATURES, *CLUSTER_INDICATORS]
+        return Chain([encoding, fit_least_squares(encoding.transform(train), features, ERROR)])
 
     def quadratic_ridge() -> Fitted:
         return fit_quadratic(train, ERROR_FEATURES, ERROR, ERROR_RIDGE_PENALTY)
@@ -61,7 +64,7 @@ def fit_error_candidates(train: DataFrame) -> dict[str, Fitted]:
     def random_forest() -> Fitted:
         return fit_forest(train, ERROR_FEATURES, ERROR, SEED, **ERROR_FOREST)
 
-    fits = (linear, linear_per_cluster, quadratic_ridge, random_forest)
+    fits = (linear, linear_with_clusters, quadratic_ridge, random_forest)
     # MLlib cannot fit no rows, whereas the linear model then simply predicts null.
     models = [linear()] * len(fits) if train.isEmpty() else side_by_side(train.sparkSession, *fits)
     return {fit.__name__: model for fit, model in zip(fits, models)}
@@ -90,7 +93,7 @@ def compare_error_models(spark: SparkSession, source: Source, output: str | None
             "predictions", predicted.select(*HOME_KEY, SPLIT, ERROR, "baseline", *columns.values())
         )
         best, scores = _choose(predictions, columns)
-        version.write("scores", scores.coalesce(1))
+        version.write("scores", scores)
         Chain([scaler, models[best]]).save(version)
     return predictions.withColumn("best_model", F.lit(list(models).index(best) + 1))
 
@@ -103,36 +106,51 @@ def _choose(predictions: DataFrame, columns: dict[str, str]) -> tuple[str, DataF
     best = min(columns, key=lambda name: errors.get((name, VALIDATE)) or 0.0)
     scores = [
         (
+            number,
             name,
             errors.get((name, TRAIN)),
             errors.get((name, VALIDATE)),
             errors.get((name, TEST)) if name in ("baseline", best) else None,
             name == best,
         )
-        for name in compared
+        for number, name in enumerate(compared)
     ]
-    schema = "model string, train_rmse double, validate_rmse double, test_rmse double, chosen boolean"
+    schema = (
+        "number int, model string, train_rmse double, validate_rmse double, test_rmse double, "
+        "chosen boolean"
+    )
     return best, local_frame(predictions.sparkSession, scores, schema)
 
 
+def _learn_value(spark: SparkSession, source: Source) -> tuple[DataFrame, Chain, DataFrame]:
+    """The clean homes, the tax value model fitted to their training set, and its contributions."""
+    homes = with_id_split(read_clean(spark, source, *HOME_KEY, *VALUE_FEATURES, VALUE), "prediction_id")
+    medians = exact_medians(rows_of(homes, TRAIN), VALUE_FEATURES)
+    typical = Fills({feature: median or 0.0 for feature, median in medians.items()})
+    train = typical.transform(rows_of(homes, TRAIN))
+    fitted = fit_line_and_forest(train, VALUE_TREND_FEATURES, VALUE_FEATURES, VALUE, SEED, **VALUE_FOREST)
+    model = Chain([typical, fitted])
+    return homes, model, feature_contributions(rows_of(homes, VALIDATE), model, typical.values, VALUE)
+
+
 def tax_value_model(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Predict every clean home's tax value from its size, rooms, age and location.
 
-    Publishes the ``model`` and the features' ``contributions``: how much the error on the validate
-    set grows when a feature is replaced by its training median.
+    Publishes the model and, as ``contributions``, the table of :func:`tax_value_contributions`.
     """
-    homes = with_id_split(read_clean(spark, source, *HOME_KEY, *VALUE_FEATURES, VALUE), "prediction_id")
-    train = rows_of(homes, TRAIN)
-    typical = {name: median or 0.0 for name, median in exact_medians(train, VALUE_FEATURES).items()}
-    fills = Fills(typical)
-    model = Chain(
-        [fills, fit_line_and_forest(fills.transform(train), VALUE_FEATURES, VALUE, SEED, **VALUE_FOREST)]
-    )
-    contributions = feature_contributions(rows_of(homes, VALIDATE), model, typical, VALUE)
+    homes, model, contributions = _learn_value(spark, source)
     with publish(spark, output) as version:
         side_by_side(
-            spark,
-            lambda: model.save(version),
-            lambda: version.write("contributions", contributions),
+            spark, lambda: model.save(version), lambda: version.write("contributions", contributions)
         )
     return model.transform(homes).selectExpr(*HOME_KEY, SPLIT, VALUE, f"{PREDICTION} AS predicted_value")
+
+
+def tax_value_contributions(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how much each feature contributes to predicting tax value, given all the others.
+
+    That is how far the model's error on the validate set grows when the feature is replaced by its
+    training median.
+    """
+    _, _, contributions = _learn_value(spark, source)
+    return contributions

@@ -75,6 +75,15 @@ def approx_split(spark: SparkSession, source: Source, seed: int = SEED) -> DataF
     return split_stably(read_table(spark, source, SALES).select("id", "parcelid"), ["id"], seed)
 
 
+def split_by_parcel(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
+    """Split the sales so that all those of a parcel share a set, and no home is tested after training.
+
+    The parcels divide about 56, 24 and 20 percent. A sale without a parcel is placed on its own.
+    """
+    sales = read_table(spark, source, SALES).selectExpr("id", "parcelid", "coalesce(parcelid, id) AS unit")
+    return split_stably(sales, ["unit"], seed).drop("unit")
+
+
 def impute_codes_with_mode(spark: SparkSession, source: Source) -> DataFrame:
     """Fill missing postal area, city and census block with the most frequent training value."""
     properties = _properties_in_sets(spark, source, *PLACE_CODES)

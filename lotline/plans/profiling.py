@@ -69,14 +69,11 @@ def category_levels(spark: SparkSession, source: Source) -> DataFrame:
     tables = read_tables(spark, source, PROPERTIES, *LOOKUPS)
     codes = tables[PROPERTIES].selectExpr(*(f"{t.key} AS {t.description}" for t in LOOKUPS))
     counts = codes.unpivot([], None, "column_name", "code").groupBy("column_name", "code").count()
-    levels = reduce(
-        DataFrame.unionByName,
-        (
-            tables[t].selectExpr(f"'{t.description}' AS column_name", "*").toDF("column_name", "code", "level")
-            for t in LOOKUPS
-        ),
-    )
-    described = join_lookup(counts, levels.dropna(), ["column_name", "code"], ["code"], "inner")
+    entries = [
+        tables[t].toDF("code", "level").withColumn("column_name", F.lit(t.description)) for t in LOOKUPS
+    ]
+    levels = reduce(DataFrame.unionByName, entries).dropna()
+    described = join_lookup(counts, levels, ["column_name", "code"], ["code"], "inner")
     index = F.row_number().over(Window.partitionBy("column_name").orderBy("level")) - 1
     return (
         described.groupBy("column_name", "level")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.correlation import pair_statistics, rank_correlations
+from lotline.operators.correlation import pair_statistics
 from lotline.operators.group_summary import summarise_groups
+from lotline.operators.ranks import rank_correlations
 from lotline.operators.significance import correlation_tests, one_way_anova
 from lotline.plans.homes import AREA, LOT, VALUE, read_properties
 from lotline.sources.tables import Source
@@ -27,9 +28,7 @@ def value_correlation_tests(spark: SparkSession, source: Source) -> DataFrame:
 
 def value_rank_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Relate sizes and room counts to tax value by rank, so that a few mansions do not decide."""
-    properties = read_properties(spark, source, "id", *SIZES, VALUE)
-    ranked = rank_correlations(properties, [(size, VALUE) for size in SIZES], "id")
-    return ranked.selectExpr("column_x AS feature", "n", "rank_correlation")
+    return rank_correlations(read_properties(spark, source), SIZES, VALUE, "id")
 
 
 def value_by_room_count(spark: SparkSession, source: Source) -> DataFrame:

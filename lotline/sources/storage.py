@@ -32,7 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Fetched as one string, "{path,path}", as thousands of entries one by one would take seconds.
+    entries = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

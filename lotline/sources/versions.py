@@ -24,6 +24,7 @@ from lotline.functions.sql import quoted
 from lotline.sources import storage
 from lotline.sources.storage import child
 
+ALL_EARLIER = "all earlier versions"
 _MARKER = "_COMPLETE.json"
 _VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]+")
 
@@ -92,6 +93,19 @@ def current(spark: SparkSession, folder: str) -> Version:
     return version
 
 
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the versions before the current one that it does not build on.
+
+    A version says what it builds on in its notes: a list of names, or ``ALL_EARLIER``.
+    """
+    latest = current(spark, folder)
+    needed = latest.notes().get("builds_on", [])
+    if needed == ALL_EARLIER:
+        needed = {version.name for version in complete_versions(spark, folder)}
+    earlier = (name for name in _version_names(spark, folder) if name < latest.name)
+    return [child(folder, name) for name in earlier if name not in needed]
+
+
 @contextmanager
 def publish(spark: SparkSession, folder: str | None, **notes: Any) -> Iterator[Version]:
     """Open a new version, which becomes the current one if the block ends without an error.

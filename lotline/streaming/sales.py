@@ -64,13 +64,13 @@ def start_screening(
     sales: DataFrame, saved: str, output: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Sort arriving sales into the tables ``kept`` and ``rejected`` by the fence in ``saved``."""
-    judged = sales.withColumn("verdict", Fence.load(current(sales.sparkSession, saved)).verdict())
+    screened = sales.withColumn("verdict", Fence.load(current(sales.sparkSession, saved)).verdict())
 
     def append(batch: DataFrame, number: int) -> None:
         is_kept = F.col("verdict") == "kept"
         append_tables(output, number, kept=batch.where(is_kept), rejected=batch.where(~is_kept))
 
-    return once_per_batch(judged, output, trigger, append)
+    return once_per_batch(screened, output, trigger, append)
 
 
 def read_screened(spark: SparkSession, output: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotline.sources.storage import child
-from lotline.sources.versions import Version, complete_versions, find_current, publish
+from lotline.sources.versions import ALL_EARLIER, Version, complete_versions, find_current, publish
 
 Trigger = Mapping[str, Any]
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a job running.
@@ -52,7 +52,7 @@ def once_per_batch(
 def append_tables(output: str, number: int, **tables: DataFrame) -> None:
     """Add one batch's rows to each of the named tables, to all of them or to none."""
     spark = next(iter(tables.values())).sparkSession
-    with publish(spark, output, batch=number) as version:
+    with publish(spark, output, batch=number, builds_on=ALL_EARLIER) as version:
         for name, rows in tables.items():
             version.write(name, rows)
 

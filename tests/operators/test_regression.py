@@ -6,6 +6,7 @@ from lotline.operators.fitted import Fitted
 from lotline.operators.least_squares import fit_least_squares, gather_moments
 from lotline.operators.regressors import fit_line_and_forest
 from lotline.operators.scoring import feature_contributions, rmse
+from lotline.operators.significance import coefficient_tests
 from lotline.sources.versions import current
 from tests.support import assert_same_table, tuples
 
@@ -71,7 +72,7 @@ def test_a_model_of_no_rows_predicts_null(frame):
 def test_a_forest_adds_what_a_line_misses_and_survives_saving(spark, tmp_path):
     df = spark.range(400).selectExpr("double(id % 20) AS x", "id DIV 20 / 1 AS z")
     df = df.selectExpr("*", "5 * x + IF(z BETWEEN 5 AND 14, 30, 0) AS y")
-    model = fit_line_and_forest(df, ["x", "z"], "y", 1, numTrees=3, featureSubsetStrategy="all")
+    model = fit_line_and_forest(df, ["x"], ["x", "z"], "y", 1, numTrees=3, featureSubsetStrategy="all")
     assert model.transform(df).agg(rmse("y", "prediction")).first()[0] < 1
     model.publish(spark, str(tmp_path))
     assert_same_table(Fitted.load(current(spark, str(tmp_path))).transform(df), model.transform(df))
@@ -83,3 +84,17 @@ def test_contributions_divide_the_explained_error(frame):
     model = fit_least_squares(df, ["a", "b", "c"], "y")
     found = feature_contributions(df, model, dict.fromkeys("abc", 0.0), "y")
     assert dict(found.select("feature", "share").collect()) == pytest.approx({"a": 0.9, "b": 0.1, "c": 0})
+
+
+def test_coefficient_tests_match_the_sandwich_formula(spark, table):
+    inputs = table[FEATURES].assign(latitude=(table.latitude - 34e6) / 1e5 + table.rooms)
+    design = np.column_stack([inputs, np.ones(len(table))])
+    pulls = design * (table.y - solve(inputs, table.y)).to_numpy()[:, None]
+    inverse = np.linalg.inv(design.T @ design)
+    variances = np.diag(inverse @ pulls.T @ pulls @ inverse) * len(table) / (len(table) - 3)
+
+    df = spark.createDataFrame(inputs.assign(y=table.y, copy=table.rooms))
+    found = coefficient_tests(df, FEATURES, "y").toPandas()
+    assert found.standard_error.tolist() == pytest.approx(np.sqrt(variances[:2]))
+    assert found.variance_inflation.tolist() == pytest.approx([1 / (1 - inputs.corr().iloc[0, 1] ** 2)] * 2)
+    assert coefficient_tests(df, ["rooms", "copy"], "y").toPandas().p_value.isna().all()

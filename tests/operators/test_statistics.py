@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from lotline.operators.bands import bootstrap_bands, normal_bands
-from lotline.operators.correlation import pair_statistics, rank_correlations
+from lotline.operators.correlation import pair_statistics
 from lotline.operators.density import density_curves
 from lotline.operators.histograms import histograms, pair_counts
+from lotline.operators.ranks import rank_correlations
 from lotline.operators.significance import correlation_tests, one_way_anova, welch_tests
 from lotline.session import session_defaults
 from tests.support import tuples
@@ -28,11 +29,12 @@ def test_rank_correlation_shares_ranks_among_ties_across_tasks(spark):
     random = np.random.default_rng(7)
     rooms = random.choice([1.0, 2.0, 3.0, 3.0, 4.0], 3000)
     table = pd.DataFrame({"rooms": rooms, "value": np.round(rooms * random.lognormal(5, 1, 3000))})
-    df = spark.createDataFrame(table.reset_index()).selectExpr("*", "ln(value) AS log_value")
+    df = spark.createDataFrame(table.reset_index()).selectExpr("*", "ln(rooms) AS log_rooms", "1 AS flat")
     with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = rank_correlations(df, [("rooms", "value"), ("rooms", "log_value")], "index").collect()
+        found = rank_correlations(df, ["rooms", "log_rooms", "value", "flat"], "value", "index").collect()
     expected = table.rank().corr().loc["rooms", "value"]
-    assert [row.rank_correlation for row in found] == pytest.approx([expected] * 2, rel=1e-12)
+    assert [row.rank_correlation for row in found[:3]] == pytest.approx([expected, expected, 1], rel=1e-12)
+    assert found[3].rank_correlation is None
 
 
 def test_bins_hold_the_maximum_and_constants_and_skip_nulls(frame):

@@ -53,7 +53,8 @@ def test_model_data_is_learned_from_train_and_repeatable(spark, awkward, homes,
     assert_good_clustering(found.loc[train.index, PLACE], labels[train.index], centres)
     assert len({tuple(version.read(f"homes/split={name}").dtypes) for name in SETS}) == 1
 
-    assert_same_table(model_data.prepare_model_data(spark, awkward, output, cache), prepared)
+    through_cache = model_data.prepare_model_data(spark, awkward, output, cache, keep_unused=False)
+    assert_same_table(through_cache, prepared.drop(*model_data.UNUSED_BY_MODELS))
     assert current(spark, output).read("homes").count() == len(homes)
 
 

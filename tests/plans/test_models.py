@@ -110,7 +110,7 @@ def test_four_models_and_the_choice_between_them(spark, awkward, homes, scaled,
     assert best == errors.validate[1:].idxmin()
 
     version = current(spark, str(tmp_path))
-    scores = version.read("scores").toPandas()
+    scores = version.read("scores").sort("number").toPandas()
     assert np.allclose(scores[["train_rmse", "validate_rmse"]], errors[["train", "validate"]])
     assert scores.test_rmse.dropna().to_dict() == pytest.approx(errors.test[[0, best]].to_dict())
     reloaded = Chain.load(version).transform(spark.createDataFrame(homes[FEATURES])).toPandas()
@@ -124,7 +124,7 @@ def test_the_tax_value_model_beats_a_line_on_held_out_homes(spark, tmp_path):
     assert len(found) == len(homes)
     assert np.isfinite(found.predicted_value).all()
 
-    inputs, is_train = min_max(found[list(model_selection.VALUE_FEATURES[:6])]), found.split == "train"
+    inputs, is_train = min_max(found[list(model_selection.VALUE_TREND_FEATURES)]), found.split == "train"
     line = predict(inputs, least_squares(inputs[is_train], found[VALUE][is_train]))
     held_out = found[~is_train]
     model_error = root_mean_square(held_out[VALUE] - held_out.predicted_value)

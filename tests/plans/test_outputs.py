@@ -58,6 +58,13 @@ def test_the_three_sets_hold_every_property_with_all_columns(spark, awkward, tmp
     assert_same_table(train.union(validate).union(test), defined("properties", awkward))
 
 
+def test_no_parcel_is_in_two_sets(spark, awkward):
+    sales = preparation.split_by_parcel(spark, awkward).toPandas()
+    assert len(sales) == len(defined("sales", awkward))
+    assert sales.groupby("parcelid").split.nunique().max() == 1
+    assert set(sales.split[sales.parcelid.isna()]) == set(SETS)
+
+
 def test_a_rerun_replaces_both_location_tables(spark, awkward, empty, tmp_path):
     for source in (awkward, empty):
         preparation.partition_by_location(spark, source, str(tmp_path))
@@ -67,7 +74,8 @@ def test_a_rerun_replaces_both_location_tables(spark, awkward, empty, tmp_path):
 
 
 def test_dense_columns_are_published_in_their_order(spark, awkward, tmp_path):
-    kept = {row.column_name for row in records.drop_sparse_columns(spark, awkward, str(tmp_path)).collect() if row.kept}
+    decisions = records.drop_sparse_columns(spark, awkward, str(tmp_path)).collect()
+    kept = {row.column_name for row in decisions if row.kept}
     stored = current(spark, str(tmp_path)).read("properties")
     assert stored.columns == [name for name in PROPERTIES.columns if name in kept]
 

@@ -12,7 +12,8 @@ def test_any_text_survives_the_round_trip(spark, frame, tmp_path):
     texts = [*HARD_TEXTS, *map("".join, product(pieces, repeat=3)), None]
     df = frame("first string, id int, last string", [(t, n, t) for n, t in enumerate(texts)])
     write_csv(df, str(tmp_path / "t"))
-    found = {row.id: (row.first, row.last) for row in read_csv(spark, str(tmp_path / "t"), df.schema).collect()}
+    rows = read_csv(spark, str(tmp_path / "t"), df.schema).collect()
+    found = {row.id: (row.first, row.last) for row in rows}
     assert found == {n: (text or None, text or None) for n, text in enumerate(texts)}
 
 

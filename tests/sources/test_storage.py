@@ -6,7 +6,7 @@ import pytest
 from lotline.operators.duplicates import latest_per_key
 from lotline.sources import storage
 from lotline.sources.keyed_table import KeyedTable
-from lotline.sources.versions import current, find_current, publish, publish_table
+from lotline.sources.versions import ALL_EARLIER, current, find_current, publish, publish_table, superseded
 from tests.support import tuples
 
 
@@ -43,6 +43,20 @@ def test_a_stopped_run_leaves_the_earlier_output_current(spark, tmp_path, stop,
     assert len(list(tmp_path.iterdir())) == folders
 
 
+def test_versions_that_the_current_one_builds_on_are_not_superseded(spark, tmp_path):
+    folder = str(tmp_path / "a folder, oddly named")
+
+    def add(**notes):
+        with publish(spark, folder, **notes) as version:
+            return version
+
+    first, second = add(), add()
+    add(builds_on=[second.name])
+    assert superseded(spark, folder) == [first.path]
+    add(builds_on=ALL_EARLIER)
+    assert superseded(spark, folder) == []
+
+
 def test_a_folder_without_finished_output(spark, tmp_path):
     assert find_current(spark, str(tmp_path / "absent")) is None
     with pytest.raises(FileNotFoundError, match="no finished output"):
