@@ -129,6 +129,11 @@ STREAM_JOBS = {
     properties.start_labelling: PROPERTIES,
     properties.start_profiling: PROPERTIES,
 }
+_OPTION_KINDS = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    Sequence[str]: {"nargs": "+"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -171,19 +176,19 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             help="keep running, with a batch every INTERVAL, such as '5 minutes'",
         )
     else:
-        kinds = {bool: {"action": argparse.BooleanOptionalAction}, int: {"type": int}}
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
             required=parameter.default is parameter.empty,
             default=argparse.SUPPRESS,
-            **kinds.get(parameter.annotation, {}),
+            **_OPTION_KINDS.get(parameter.annotation, {}),
         )
 
 
 def _read_database_settings(path: str) -> Database:
     # A file keeps the password out of the shell history and the process list.
     options = json.loads(Path(path).read_text(encoding="utf-8"))
-    return Database(options.pop("url"), options)
+    url, connections = options.pop("url"), options.pop("connections", Database.connections)
+    return Database(url, options, connections)
 
 
 def _run_batch(spark: SparkSession, job: Callable, result: str | None, **options: Any) -> None:

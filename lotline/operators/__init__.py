@@ -1 +1,32 @@
-"""DataFrame operators. They take column names as arguments and know nothing about homes."""
+"""DataFrame operators. They take column names as arguments and know nothing about homes.
+
+Every kind of fitted step is imported here, so that a process can load any saved model.
+"""
+
+from lotline.operators.binning import Intervals
+from lotline.operators.centres import Centres
+from lotline.operators.encoding import Indicators
+from lotline.operators.fitted import Chain, Fitted
+from lotline.operators.imputation import Fills
+from lotline.operators.least_squares import GroupModels, LinearModel
+from lotline.operators.outliers import Fence, Fences
+from lotline.operators.regressors import CorrectedModel, MLlibModel
+from lotline.operators.scaling import MinMaxScaler, Scaler, StandardScaler
+
+__all__ = [
+    "Centres",
+    "Chain",
+    "CorrectedModel",
+    "Fence",
+    "Fences",
+    "Fills",
+    "Fitted",
+    "GroupModels",
+    "Indicators",
+    "Intervals",
+    "LinearModel",
+    "MLlibModel",
+    "MinMaxScaler",
+    "Scaler",
+    "StandardScaler",
+]

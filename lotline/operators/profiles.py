@@ -11,6 +11,7 @@ from lotline.operators.quantiles import exact_quantiles
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_SHARDS = 512
 
 
 def describe_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,6 +52,13 @@ def most_frequent(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def estimate_level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per integer or text column: its number of values, and about how many of them are distinct."""
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {_SKETCH_BITS}))"
-    return per_column(df, columns, {"n": "count({0})", "level_estimate": estimate})
+    """Per integer or text column: its number of values, and about how many of them are distinct.
+
+    The tasks' sketches are merged in two steps, since a large scan leaves too many for one task.
+    """
+    shard = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SHARDS))
+    figures = {"n": "count({0})", "sketch": f"hll_sketch_agg({{0}}, {_SKETCH_BITS})"}
+    sketches = per_column(with_blank_row(df).withColumn("_shard", shard), columns, figures, by=["_shard"])
+    return sketches.groupBy("column_name").agg(
+        F.sum("n").alias("n"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("level_estimate")
+    )

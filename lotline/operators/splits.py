@@ -26,7 +26,8 @@ SETS = TRAIN, VALIDATE, TEST = ("train", "validate", "test")
 # The draws of a class are counted in slices that hold no more than about this many rows.
 ROWS_PER_SLICE = 1_000_000
 _MIN_SLICES = 64
-_CLASS_SHARDS = 1024
+# Classes are put in order shard by shard, so that no task has to see all of them.
+_CLASS_SHARDS = 256
 
 
 @dataclass(frozen=True)
@@ -109,11 +110,14 @@ def _split_classes(
     ticket = F.struct(uniform_draw(keys, seed).alias("_draw"), *keys)
     ticketed = df.withColumns({"_class": class_of, "_ticket": ticket})
     shard = F.pmod(F.hash(F.lit(seed), "_class"), F.lit(_CLASS_SHARDS)).alias("_shard")
-    shard_rows = dict(ticketed.groupBy(shard).count().collect())
-    slices = max(_MIN_SLICES, sum(shard_rows.values()) // ROWS_PER_SLICE)
-    tickets = ticketed.selectExpr("_class", "_ticket", f"floor(_ticket._draw * {slices}) AS _slice")
+    counted = dict(ticketed.groupBy(shard).count().collect())
+    shard_rows = [counted.get(number, 0) for number in range(_CLASS_SHARDS)]
+    slices = array(str(max(_MIN_SLICES, rows // ROWS_PER_SLICE)) for rows in shard_rows)
+    tickets = ticketed.select("_class", "_ticket", shard).withColumn(
+        "_slice", F.expr(f"floor(_ticket._draw * {slices}[_shard])")
+    )
 
-    sizes = tickets.groupBy("_class", "_slice").count().select("*", shard)
+    sizes = tickets.groupBy("_shard", "_class", "_slice").count()
     final_slices = stage(_final_slices(sizes, shard_rows, shares), "split-slices")
     candidates = join_lookup(
         tickets, final_slices, ["_class", "_slice"], ["_ticket"], "inner", match_nulls=True
@@ -135,13 +139,13 @@ def _split_classes(
     return labelled.withColumn(SPLIT, label).drop("_class", "_ticket", "_last_test", "_last_held_out")
 
 
-def _final_slices(sizes: DataFrame, shard_rows: dict[int, int], shares: Shares) -> DataFrame:
+def _final_slices(sizes: DataFrame, shard_rows: list[int], shares: Shares) -> DataFrame:
     """For each class, the slice and the place in it at which its test and its validate rows end.
 
     The classes are laid end to end, and a set's rows are spaced evenly along them. A class's quota
     is how many fall on it: its exact share rounded down or up, and the quotas add up to the set.
     """
-    starts = list(accumulate((shard_rows.get(s, 0) for s in range(_CLASS_SHARDS)), initial=0))
+    starts = list(accumulate(shard_rows, initial=0))
     rows = starts[-1]
     test, validate = shares.sizes(rows)
 

@@ -165,7 +165,7 @@ def clean_homes(spark: SparkSession, source: Source, output: str | None = None)
 
 def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many homes each cleaning stage removes and leaves."""
-    homes = read_sold(spark, source, "*").where(IS_LOCATED)
+    homes = read_sold(spark, source).where(IS_LOCATED)
     early_stages = homes.selectExpr(
         "count(1) AS acquired",
         f"count_if({IS_SINGLE_FAMILY}) AS land_use",

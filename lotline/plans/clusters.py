@@ -75,14 +75,14 @@ def kmeans_value_segments(
     spark: SparkSession, source: Source, output: str | None = None, k: int = CLUSTER_COUNT
 ) -> DataFrame:
     """Segment the clean homes by size, price per area and age; publish the model and its centres."""
-    features = ["area", "price", "age"]
-    homes = read_clean(spark, source, *HOME_KEY, AREA, "dollars_per_sqft", "age")
-    homes = homes.toDF(*HOME_KEY, *features)
+    features = [AREA, "dollars_per_sqft", "age"]
+    homes = read_clean(spark, source, *HOME_KEY, *features)
     scaler = fit_standard(homes, features, suffix="_scaled")
     scaled = scaler.transform(homes).drop(*features)
     fit = fit_kmeans(scaled, scaler.outputs, k, SEED, label="clusters")
     _publish_model(spark, fit, scaler, output)
-    return fit.centres.transform(scaled, distance="squared_distance")
+    short_names = dict(zip(scaler.outputs, ["area_scaled", "price_scaled", "age_scaled"]))
+    return fit.centres.transform(scaled, distance="squared_distance").withColumnsRenamed(short_names)
 
 
 def kmeans_from_train(

@@ -120,9 +120,10 @@ def pair_with_sales(properties: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def read_sold(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
-    """All pairs of a property and a sale, with the named stored or derived columns."""
+    """All pairs of a property and a sale, with the named columns as in :func:`read_properties`."""
     tables = read_tables(spark, source, PROPERTIES, SALES)
-    return with_derived(pair_with_sales(tables[PROPERTIES], tables[SALES]), columns).select(*columns)
+    pairs = pair_with_sales(tables[PROPERTIES], tables[SALES])
+    return with_derived(pairs, columns).select(*columns) if columns else pairs
 
 
 def with_descriptions(df: DataFrame, tables: dict[Table, DataFrame], *row_id: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Where a job learns from a training set, the sets are those of :func:`homes.with_id_split`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,11 +169,16 @@ def one_hot_descriptions(spark: SparkSession, source: Source, output: str | None
     return encoded.select("id", SPLIT, *digits)
 
 
-def features_and_target(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Publish five features and the estimate error of every sold property, set by set."""
-    features = ("bathroomcnt", "bedroomcnt", AREA, "latitude", "longitude")
-    sold = with_id_split(read_sold(spark, source, *HOME_KEY, *features, ERROR), "prediction_id")
-    examples = features_with_target(sold, [*HOME_KEY, SPLIT], features, ERROR)
+def features_and_target(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    features: Sequence[str] = ("bathroomcnt", "bedroomcnt", AREA, "latitude", "longitude"),
+    target: str = ERROR,
+) -> DataFrame:
+    """Publish the chosen features and the target of every sold property, set by set."""
+    sold = with_id_split(with_derived(read_sold(spark, source), [*features, target]), "prediction_id")
+    examples = features_with_target(sold, [*HOME_KEY, SPLIT], features, target)
     with publish(spark, output) as version:
         return version.write_parts("examples", examples, SPLIT, SETS)
 

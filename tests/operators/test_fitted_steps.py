@@ -1,5 +1,12 @@
+import subprocess
+import sys
+from importlib import import_module
+from pathlib import Path
+from pkgutil import iter_modules
+
 import pytest
 
+from lotline import operators
 from lotline.frames import SchemaError
 from lotline.operators.centres import Centres
 from lotline.operators.encoding import fit_indicators
@@ -84,3 +91,12 @@ def test_a_saved_chain_loads_equal_and_checks_its_input(spark, frame, tmp_path):
         Scaler.load(saved)
     with pytest.raises(SchemaError, match="x"):
         Chain.load(saved).transform(df.drop("x"))
+
+
+def test_a_fresh_process_knows_every_kind_of_step():
+    for module in iter_modules(operators.__path__):
+        import_module(f"{operators.__name__}.{module.name}")
+    program = "from lotline.operators.fitted import Fitted; print(*Fitted._kinds)"
+    root = Path(operators.__file__).parents[2]
+    known = subprocess.check_output([sys.executable, "-c", program], cwd=root, text=True)
+    assert set(known.split()) == set(Fitted._kinds)

@@ -4,6 +4,7 @@ import shutil
 import pytest
 
 from lotline import cli
+from lotline.frames import SchemaError
 from lotline.plans.acquisition import stored_homes
 from lotline.sources.database import Database
 from lotline.sources.versions import complete_versions, current
@@ -47,6 +48,11 @@ def test_database_settings_come_from_a_file(tmp_path):
     assert options.source == Database(settings["url"], {"password": "made-up"})
 
 
+def test_a_misspelt_feature_is_named(spark, small):
+    with pytest.raises(SchemaError, match="lacks the column.s. bedrooms$"):
+        cli.main(["features_and_target", "--source", small, "--features", "age", "bedrooms"])
+
+
 def test_a_source_is_required(capsys):
     with pytest.raises(SystemExit):
         cli.main(["clean_homes"])
