@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotline.functions.sql import quoted, text
+from lotline.functions.sql import array, quoted, text
+
+Figures = dict[str, float | None]
 
 
 class SchemaError(ValueError):
@@ -37,6 +39,14 @@ def with_blank_row(df: DataFrame) -> DataFrame:
     return df.unionByName(blank, allowMissingColumns=True)
 
 
+def column_figures(df: DataFrame, columns: Sequence[str], *aggregates: str) -> list[Figures]:
+    """For each SQL aggregate, in which ``{0}`` stands for the column, its value for every column."""
+    require_columns(df, columns)
+    values = [f"CAST({quoted(column)} AS DOUBLE)" for column in columns]
+    row = iter(df.selectExpr(*(sql.format(value) for sql in aggregates for value in values)).first())
+    return [{column: next(row) for column in columns} for _ in aggregates]
+
+
 def per_column(
     df: DataFrame, columns: Sequence[str], figures: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -53,5 +63,5 @@ def per_column(
         )
         for column in columns
     ]
-    figures_by_column = F.expr(f"array({', '.join(records)})").alias("_figures")
+    figures_by_column = F.expr(array(records)).alias("_figures")
     return df.groupBy(*by).agg(figures_by_column).select(*by, F.inline("_figures"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.frames import local_frame, require_columns
+from lotline.functions.aggregates import mean, spread
 from lotline.functions.sql import array, double, quoted
 from lotline.operators.fitted import Fitted
 
@@ -66,11 +67,6 @@ class Clustering:
         return replace(self.centres, points=[cluster.mean for cluster in self.members])
 
 
-def bounded_mean(value: str) -> str:
-    """SQL for a mean that rounding cannot push past the extremes, so that equal values give theirs."""
-    return f"greatest(min({value}), least(max({value}), avg({value})))"
-
-
 def assign_under_each(df: DataFrame, models: Sequence[Centres]) -> DataFrame:
     """Each complete row once per model, with ``_model``, ``_cluster`` and ``_distance``.
 
@@ -97,7 +93,7 @@ def assign_under_each(df: DataFrame, models: Sequence[Centres]) -> DataFrame:
 
 def gather_members(df: DataFrame, models: Sequence[Centres]) -> list[Clustering]:
     """Assign all complete rows under every model, in one scan."""
-    means = array(bounded_mean(quoted(feature)) for feature in models[0].features)
+    means = array(mean(quoted(feature)) for feature in models[0].features)
     totals = (
         assign_under_each(df, models)
         .groupBy("_model", "_cluster")
@@ -113,6 +109,19 @@ def gather_members(df: DataFrame, models: Sequence[Centres]) -> list[Clustering]
     ]
 
 
+def cluster_extents(labelled: DataFrame, centres: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Per ``cluster``: its size, and on each axis its extent, mean and spread beside its centre."""
+    figures = {"min": "min({0})", "max": "max({0})", "mean": "avg({0})", "std": spread("stddev_pop", "{0}")}
+    extents = labelled.groupBy("cluster").agg(
+        F.expr("count(1) AS row_count"),
+        *(F.expr(f"{sql.format(axis)} AS {axis}_{name}") for axis in axes for name, sql in figures.items()),
+    )
+    located = centres.selectExpr("cluster", *(f"{axis} AS {axis}_centre" for axis in axes))
+    return extents.join(F.broadcast(located), "cluster", "left").select(
+        "cluster", "row_count", *(f"{axis}_{name}" for axis in axes for name in (*figures, "centre"))
+    )
+
+
 def _with_nearest(df: DataFrame, features: list[str], points: list[list[str]]) -> DataFrame:
     if not points:
         return df.selectExpr("*", "CAST(NULL AS INT) AS _cluster", f"{double(None)} AS _distance")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.frames import require_columns, with_blank_row
+from lotline.functions.aggregates import spread
 from lotline.functions.sql import array, quoted, text
 
 Pair = tuple[str, str]
@@ -52,9 +53,8 @@ def pair_statistics(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()
         "max(x) AS max_x",
         "avg(x) AS mean_x",
         "avg(y) AS mean_y",
-        # Rounding can give a constant a tiny spread, so the extremes decide whether it varies.
-        "IF(min(x) < max(x), count(x) * var_pop(x), 0) AS sxx",
-        "IF(min(y) < max(y), count(x) * var_pop(y), 0) AS syy",
+        f"count(x) * {spread('var_pop', 'x')} AS sxx",
+        f"count(x) * {spread('var_pop', 'y')} AS syy",
         "IF(min(x) < max(x) AND min(y) < max(y), count(x) * covar_pop(x, y), 0) AS sxy",
     ]
     pearson = "greatest(-1, least(1, sxy / (sqrt(sxx) * sqrt(syy))))"

@@ -6,10 +6,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.frames import local_frame
+from lotline.frames import column_figures, local_frame
 from lotline.functions.sql import array, double, quoted
 from lotline.operators.correlation import pair_names
-from lotline.operators.scaling import column_figures
 
 Extent = tuple[float | None, float | None]
 

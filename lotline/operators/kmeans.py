@@ -16,10 +16,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.frames import require_columns
+from lotline.frames import column_figures, require_columns
+from lotline.functions.aggregates import mean
 from lotline.functions.sql import array, double, quoted
-from lotline.operators.centres import Centres, Clustering, Point, bounded_mean, gather_members
-from lotline.operators.scaling import column_figures
+from lotline.operators.centres import Centres, Clustering, Point, gather_members
 
 MAX_CELLS = 4096
 _CELLS_PER_CLUSTER = 32
@@ -104,7 +104,7 @@ def _condense(
     """
     extent = {feature: highs[feature] - lows[feature] for feature in points.columns}
     axes = sorted(extent, key=extent.get, reverse=True)[: int(math.log2(MAX_CELLS))]
-    means = array(bounded_mean(quoted(feature)) for feature in points.columns)
+    means = array(mean(quoted(feature)) for feature in points.columns)
     divisible = " OR ".join(f"min({quoted(axis)}) < max({quoted(axis)})" for axis in axes)
 
     steps, cells = 1, [None]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.frames import local_frame, per_column, require_columns, with_blank_row
+from lotline.functions.aggregates import mean, spread
 from lotline.functions.sql import array, quoted, text
 from lotline.operators.quantiles import exact_quantiles
 
@@ -23,7 +24,7 @@ def describe_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name string, min_value double, q1 double, median_value double, q3 double, "
         "max_value double",
     )
-    moments = {"n": "count({0})", "mean_value": "avg({0})", "std_value": "stddev_samp({0})"}
+    moments = {"n": "count({0})", "mean_value": mean("{0}"), "std_value": spread("stddev_samp", "{0}")}
     return per_column(df, columns, moments).join(F.broadcast(five_numbers), "column_name")
 
 

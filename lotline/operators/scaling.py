@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.frames import require_columns
+from lotline.frames import Figures, column_figures, require_columns
+from lotline.functions import aggregates
 from lotline.functions.sql import double, quoted
 from lotline.operators.fitted import Fitted
 
-Figures = dict[str, float | None]
-
 
 class Scaler(Fitted):
     """Maps x to ``(x - offset) / divisor``, in the column's name plus ``suffix``."""
@@ -77,20 +76,10 @@ class StandardScaler(Scaler):
         return {column: (mean, self.deviation[column] or 1.0) for column, mean in self.mean.items()}
 
 
-def column_figures(df: DataFrame, columns: Sequence[str], *aggregates: str) -> list[Figures]:
-    """For each SQL aggregate, in which ``{0}`` stands for the column, its value for every column."""
-    require_columns(df, columns)
-    values = [f"CAST({quoted(column)} AS DOUBLE)" for column in columns]
-    row = iter(df.selectExpr(*(sql.format(value) for sql in aggregates for value in values)).first())
-    return [{column: next(row) for column in columns} for _ in aggregates]
-
-
 def fit_min_max(train: DataFrame, columns: Sequence[str], suffix: str = "") -> MinMaxScaler:
     return MinMaxScaler(*column_figures(train, columns, "min({0})", "max({0})"), suffix)
 
 
 def fit_standard(train: DataFrame, columns: Sequence[str], suffix: str = "") -> StandardScaler:
-    # Rounding can give a constant column a tiny deviation, so the extremes decide that case.
-    mean = "IF(min({0}) = max({0}), min({0}), avg({0}))"
-    deviation = "IF(min({0}) = max({0}), 0D, stddev_pop({0}))"
-    return StandardScaler(*column_figures(train, columns, mean, deviation), suffix)
+    figures = column_figures(train, columns, aggregates.mean("{0}"), aggregates.spread("stddev_pop", "{0}"))
+    return StandardScaler(*figures, suffix)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.frames import local_frame, require_columns
+from lotline.functions.aggregates import spread
 from lotline.functions.distributions import f_upper_tail, t_two_sided_tail
 from lotline.functions.sql import array, double, quoted, text
 from lotline.operators.correlation import pair_statistics
@@ -80,7 +81,7 @@ def welch_tests(
     figures = {
         "n": "count({0})",
         "mean": "avg({0})",
-        "noise": "IF(min({0}) < max({0}), try_divide(var_samp({0}), count({0})), 0)",
+        "noise": f"try_divide({spread('var_samp', '{0}')}, count({{0}}))",
     }
     totals = values.groupBy("position", "level").agg(
         *(
@@ -89,7 +90,7 @@ def welch_tests(
             for side, value in sides.items()
         )
     )
-    noise = "IF(n_in > 1 AND n_out > 1, nullif(noise_in + noise_out, 0), NULL)"
+    noise = "nullif(noise_in + noise_out, 0)"
     unevenness = "try_divide(pow(noise_in, 2), n_in - 1) + try_divide(pow(noise_out, 2), n_out - 1)"
     tests = totals.where("n_in > 0").selectExpr(
         f"{array(map(text, targets))}[position] AS target",
@@ -119,7 +120,7 @@ def one_way_anova(
         F.expr(f"{position} AS position"),
         F.expr("count(1) AS size"),
         F.expr("avg(_value) AS mean"),
-        F.expr("IF(min(_value) < max(_value), count(1) * var_pop(_value), 0) AS squares"),
+        F.expr(f"count(1) * {spread('var_pop', '_value')} AS squares"),
     )
     if not null_is_level:
         levels = levels.dropna(how="all", subset=list(factors))

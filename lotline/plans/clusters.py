@@ -1,6 +1,5 @@
 """Clustering homes by place, age and value, and describing the clusters."""
 
-from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 
@@ -8,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.frames import local_frame
-from lotline.operators.centres import Centres, Clustering, gather_members
+from lotline.functions.aggregates import spread
+from lotline.operators.centres import Centres, Clustering, cluster_extents, gather_members
 from lotline.operators.fitted import Chain
 from lotline.operators.group_summary import summarise_groups
 from lotline.operators.kmeans import fit_kmeans, fit_kmeans_for_each
@@ -179,19 +179,6 @@ def _unfinished_refit(spark: SparkSession, output: str, task: dict) -> tuple[Cen
     return Chain.load(version).steps[-1], notes["history"]
 
 
-def cluster_extents(labelled: DataFrame, centres: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Per ``cluster``: its size, and on each axis its extent, mean and spread beside its centre."""
-    figures = {"min": "min", "max": "max", "mean": "avg", "std": "stddev_pop"}
-    extents = labelled.groupBy("cluster").agg(
-        F.expr("count(1) AS row_count"),
-        *(F.expr(f"{sql}({axis}) AS {axis}_{name}") for axis in axes for name, sql in figures.items()),
-    )
-    located = centres.selectExpr("cluster", *(f"{axis} AS {axis}_centre" for axis in axes))
-    return extents.join(F.broadcast(located), "cluster", "left").select(
-        "cluster", "row_count", *(f"{axis}_{name}" for axis in axes for name in (*figures, "centre"))
-    )
-
-
 def cluster_map(spark: SparkSession, source: Source) -> DataFrame:
     """Give the size, extent and spread of each standing cluster on the map, beside its centre."""
     points = read_properties(spark, source, *LOCATION_AND_AGE).dropna()
@@ -223,7 +210,7 @@ def error_by_cluster(spark: SparkSession, source: Source) -> DataFrame:
         ["cluster"],
         F.count("*").alias("n"),
         F.avg(ERROR).alias("mean_logerror"),
-        F.stddev_samp(ERROR).alias("std_logerror"),
+        F.expr(spread("stddev_samp", ERROR)).alias("std_logerror"),
         median_logerror=(ERROR, 0.5),
         median_abs_logerror=(ERROR_SIZE, 0.5),
     )

@@ -1,12 +1,12 @@
 """From the source tables to model-ready train, validate and test sets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.frames import require_columns
 from lotline.operators.encoding import Indicators
-from lotline.operators.fitted import Chain
+from lotline.operators.fitted import Chain, Fitted
 from lotline.operators.imputation import fit_median_fills, fit_mode_fills
 from lotline.operators.kmeans import fit_kmeans
 from lotline.operators.scaling import fit_min_max
@@ -60,12 +60,15 @@ def learn_preparation(
     scaled: Sequence[str],
     indicators: Indicators,
     seed: int = SEED,
+    fit_scaler: Callable[[DataFrame, Sequence[str]], Fitted] = fit_min_max,
 ) -> Chain:
-    """Learn to fill ``codes`` and ``measures``, scale to 0..1, cluster by place and age, and encode."""
+    """Learn to fill ``codes`` and ``measures``, to scale, to cluster by place and age, and to encode.
+
+    The scaler is fitted to the values that are present, so it does not have to wait for the fills.
+    """
 
     def scale_and_cluster() -> list:
-        # A median lies between the extremes, so the scaler does not have to wait for the fills.
-        scaler = fit_min_max(train, scaled)
+        scaler = fit_scaler(train, scaled)
         fit = fit_kmeans(scaler.transform(train), LOCATION_AND_AGE, CLUSTER_COUNT, seed, CLUSTER)
         return [scaler, fit.centres]
 

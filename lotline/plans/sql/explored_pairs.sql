@@ -11,4 +11,6 @@ SELECT
     a.place < b.place AS is_explored_pair,
     a.county_place < b.county_place AS is_county_pair,
     a.place <= 10 AND b.place > 10 AS is_feature_and_target
-FROM explored a JOIN explored b USING (property_id, prediction_id)
+FROM explored a JOIN explored b
+    ON a.property_id IS NOT DISTINCT FROM b.property_id
+    AND a.prediction_id IS NOT DISTINCT FROM b.prediction_id

@@ -1,4 +1,5 @@
 -- One row per clean home and explored column, with its bin among twenty of equal width.
+-- A blank home keeps every column present when there are no others.
 WITH measures AS (
     SELECT
         property_id,
@@ -8,7 +9,7 @@ WITH measures AS (
         x,
         min(x) OVER (PARTITION BY column_name) AS low,
         max(x) OVER (PARTITION BY column_name) AS high
-    FROM ${clean_homes}
+    FROM (FROM ${clean_homes} UNION ALL BY NAME SELECT NULL AS county)
     UNPIVOT INCLUDE NULLS (x FOR column_name IN (
         bathroomcnt, bedroomcnt, calculatedfinishedsquarefeet, dollars_per_sqft, latitude,
         longitude, taxvaluedollarcnt, taxamount, age, taxrate, abs_logerror, logerror

@@ -24,8 +24,12 @@ totals AS (
 )
 SELECT
     factor,
-    level_count,
+    coalesce(level_count, 0) AS level_count,
     b / (b + w) AS eta_squared,
     (b / (level_count - 1)) / (w / ((SELECT count(*) FROM homes) - level_count)) AS f_statistic,
     row_number() OVER (ORDER BY round(b / (b + w), 14) DESC NULLS LAST, factor)::INT AS driver_rank
-FROM totals
+FROM totals RIGHT JOIN (
+    SELECT unnest([
+        'county', 'age_bin', 'regionidcity', 'regionidzip', 'heatingorsystemdesc', 'propertylandusedesc'
+    ]) AS factor
+) USING (factor)

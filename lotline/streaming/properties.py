@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.frames import per_column
+from lotline.functions.aggregates import mean, spread
 from lotline.operators.fitted import Chain
 from lotline.plans.clusters import STANDING_CENTRES, fit_place_scaler, place_and_age
 from lotline.plans.homes import LOCATION_AND_AGE, LOT, SCREENED_MEASURES, read_properties
@@ -29,8 +30,8 @@ _PROFILE = {
     "number_missing_rows": "count(1) - count({0})",
     "min_value": "min({0})",
     "max_value": "max({0})",
-    "mean_value": "avg({0})",
-    "std_value": "stddev_pop({0})",
+    "mean_value": mean("{0}"),
+    "std_value": spread("stddev_pop", "{0}"),
 }
 
 

@@ -21,6 +21,22 @@ HARD_TEXTS = [
     *["café", "cafe\u0301", "区画", "\U0001f3e0", "${user.name}", "long, " * 2000],
 ]
 BAD_DATES = ["", "2017-02-30", " 2017-08-21", "2017-5-9", "06/14/2017", "0000-01-01", "2017-03-01\n"]
+# The home with a third of the sales, which is meant to survive cleaning.
+_SMALL_HOUSE = {
+    "propertylandusetypeid": 261,
+    "bathroomcnt": 1.0,
+    "bedroomcnt": 1.0,
+    "yearbuilt": 1955.0,
+    "calculatedfinishedsquarefeet": 1100.0,
+    "taxvaluedollarcnt": 150000.0,
+    "landtaxvaluedollarcnt": 70000.0,
+    "taxamount": 1800.0,
+}
+# Columns that a home can lack without failing any filter but that on sparse rows.
+_UNSCREENED = [
+    *["calculatedbathnbr", "fullbathcnt", "roomcnt", "finishedsquarefeet12", "lotsizesquarefeet", "fips"],
+    *["regionidcounty", "regionidcity", "regionidzip", "censustractandblock", "assessmentyear"],
+]
 
 
 def build() -> dict[Table, list[dict]]:
@@ -28,7 +44,9 @@ def build() -> dict[Table, list[dict]]:
     properties = [_property(chance, HOT_PARCEL + number) for number in range(700)]
     for row in properties[1:]:
         _damage(chance, row, PROPERTIES, rate=chance.choice([0.01] * 9 + [0.15]))
-    properties[0] |= {"bathroomcnt": 2.0, "bedroomcnt": 3.0, "propertylandusetypeid": 261}
+    for row in properties[1::8]:
+        row |= dict.fromkeys(chance.sample(_UNSCREENED, chance.randint(5, len(_UNSCREENED))))
+    properties[0] |= _SMALL_HOUSE
     properties += [dict(row) for row in chance.sample(properties, 25)]
     properties += [row | {"taxamount": 4321.5} for row in chance.sample(properties, 10)]
 
@@ -78,7 +96,7 @@ def _property(chance: random.Random, parcel: int) -> dict:
         "bathroomcnt": bathrooms,
         "calculatedbathnbr": bathrooms,
         "fullbathcnt": float(math.floor(bathrooms)),
-        "bedroomcnt": chance.choice([1.0, 2.0, 2.0, 2.0, 3.0, 4.0, 4.0, 5.0, 8.0]),
+        "bedroomcnt": chance.choice([1.0, 2.0, 2.0, 3.0, 3.0, 3.0, 4.0, 4.0, 5.0, 8.0]),
         "roomcnt": 0.0,
         "unitcnt": chance.choice([None, 1.0, 2.0]),
         "buildingqualitytypeid": chance.choice([None, 4, 8]),

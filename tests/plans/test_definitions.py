@@ -29,6 +29,12 @@ def test_awkward_tables(spark, awkward, job):
     check(spark, job, awkward)
 
 
+def test_the_awkward_tables_put_cleaning_to_work(awkward):
+    removed = defined("cleaning_funnel", awkward).to_pandas().set_index("stage").rows_removed
+    assert removed[["land_use", "ranges", "sparse_rows", "taxvaluedollarcnt", "logerror"]].min() > 0
+    assert defined("clean_homes", awkward).to_pandas().property_id.value_counts(normalize=True).max() > 1 / 3
+
+
 @pytest.mark.parametrize(
     "job", [acquisition.acquire_homes, estimate_error.error_by_county_and_era], ids=name
 )
@@ -38,7 +44,13 @@ def test_sample_tables(spark, small, job):
 
 @pytest.mark.parametrize(
     "job",
-    [acquisition.validate_sources, cleaning.cleaning_funnel, records.outlier_fences, tax_value.value_by_city],
+    [
+        acquisition.validate_sources,
+        cleaning.cleaning_funnel,
+        estimate_error.rank_error_drivers,
+        records.outlier_fences,
+        tax_value.value_by_city,
+    ],
     ids=name,
 )
 def test_empty_tables(spark, empty, job):
