@@ -106,7 +106,10 @@ def _label(is_test: Column, is_held_out: Column) -> Column:
 def _split_classes(
     df: DataFrame, class_of: Column, keys: Sequence[str], seed: int, shares: Shares
 ) -> DataFrame:
-    """Find the last test and the last validate ticket of each class, and label the rows by them."""
+    """Find the last test and the last validate ticket of each class, and label the rows by them.
+
+    A row's ticket is its draw followed by its key, so no two tickets are equal.
+    """
     ticket = F.struct(uniform_draw(keys, seed).alias("_draw"), *keys)
     ticketed = df.withColumns({"_class": class_of, "_ticket": ticket})
     shard = F.pmod(F.hash(F.lit(seed), "_class"), F.lit(_CLASS_SHARDS)).alias("_shard")

@@ -31,11 +31,12 @@ from lotline.plans.homes import (
 )
 from lotline.session import side_by_side
 from lotline.sources.tables import ALL_TABLES, LOOKUPS, PROPERTIES, SALES, Source, read_tables
-from lotline.sources.versions import publish_table
+from lotline.sources.versions import find_current, publish
 
 # Land-use codes of single-family homes.
 SINGLE_FAMILY_USES = (260, 261, 262, 263, 264, 265, 266, 268, 273, 275, 276, 279)
 IS_SINGLE_FAMILY = f"propertylandusetypeid IN {SINGLE_FAMILY_USES}"
+# The room counts, year built and finished area of a plausible home.
 IS_IN_RANGE = f"bedroomcnt < 8 AND bathroomcnt < 7 AND yearbuilt >= 1920 AND {AREA} > 800"
 _IS_CANDIDATE = f"{IS_SINGLE_FAMILY} AND {IS_IN_RANGE}"
 
@@ -87,6 +88,7 @@ CLEAN_COLUMNS = (
     "propertylandusedesc",
     *DERIVED_COLUMNS,
 )
+_CLEAN_NOTES = {"holds": "clean homes"}
 
 
 @dataclass(frozen=True)
@@ -146,8 +148,17 @@ def _screen(flagged: DataFrame, columns: Sequence[str]) -> Cleaning:
 
 
 def read_clean(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
-    """The named columns of the clean homes, computed from the source tables."""
-    return clean_sources(spark, source, columns).homes
+    """The named columns of the clean homes.
+
+    They are computed from the source tables, unless ``source`` is the output folder of
+    :func:`clean_homes`. That way any number of reports can share one cleaning.
+    """
+    published = find_current(spark, source) if isinstance(source, str) else None
+    if published is None or published.notes() != _CLEAN_NOTES:
+        return clean_sources(spark, source, columns).homes
+    homes = published.read("homes")
+    require_columns(homes, columns, "the published clean table")
+    return homes.select(*columns)
 
 
 def clean_homes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -159,7 +170,8 @@ def clean_homes(spark: SparkSession, source: Source, output: str | None = None)
     useful = [column for column in HOME_COLUMNS if column not in REDUNDANT_COLUMNS]
     cleaning = clean_sources(spark, source, [*useful, *DERIVED_COLUMNS])
     dense = [column for column in useful if column in cleaning.dense_columns]
-    publish_table(cleaning.homes.selectExpr(*dense, *DERIVED_COLUMNS), output, "homes")
+    with publish(spark, output, **_CLEAN_NOTES) as version:
+        version.write("homes", cleaning.homes.selectExpr(*dense, *DERIVED_COLUMNS))
     return cleaning.homes.selectExpr(*CLEAN_COLUMNS)
 
 
@@ -169,7 +181,7 @@ def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
     early_stages = homes.selectExpr(
         "count(1) AS acquired",
         f"count_if({IS_SINGLE_FAMILY}) AS land_use",
-        f"count_if({IS_SINGLE_FAMILY} AND {IS_IN_RANGE}) AS ranges",
+        f"count_if({_IS_CANDIDATE}) AS ranges",
     )
     early, cleaning = side_by_side(
         spark, early_stages.first, lambda: clean_sources(spark, source, OUTLIER_COLUMNS)

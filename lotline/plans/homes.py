@@ -11,6 +11,7 @@ from lotline.operators.joins import join_lookup, join_pairs
 from lotline.operators.splits import SPLIT, TEST, TRAIN, VALIDATE
 from lotline.sources.tables import PROPERTIES, SALES, Lookup, Source, Table, read_table, read_tables
 
+# The default seed, the year that ages are counted to, and the years at which building eras end.
 SEED = 123
 AS_OF_YEAR = 2017
 ERA_CUTS = (1970.0, 2000.0)
@@ -32,11 +33,13 @@ BUILDING_VALUE = "structuretaxvaluedollarcnt"
 ERROR = "logerror"
 ERROR_SIZE = "abs_logerror"
 
+# Missing codes are filled with the mode, missing tax and area values with the median.
 PLACE_CODES = ("regionidzip", "regionidcity", "censustractandblock")
 TAX_AND_AREA = ("taxamount", VALUE, LAND_VALUE, BUILDING_VALUE, AREA, LOT)
 LOCATION_AND_AGE = ("latitude", "longitude", "age")
 # The property measures that are screened for outliers, in the order in which that is done.
 SCREENED_MEASURES = ("bathroomcnt", "bedroomcnt", AREA, VALUE, LAND_VALUE, "taxamount")
+# The measures that are scaled for modelling.
 MODEL_MEASURES = (
     "bathroomcnt",
     "bedroomcnt",
@@ -51,6 +54,7 @@ MODEL_MEASURES = (
     "age",
     "taxrate",
 )
+# The features that are related to the estimate error one by one.
 EXPLORED_FEATURES = (
     "bathroomcnt",
     "bedroomcnt",

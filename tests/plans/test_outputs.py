@@ -5,7 +5,7 @@ import pytest
 from lotline.frames import SchemaError
 from lotline.operators.scaling import MinMaxScaler
 from lotline.operators.splits import SETS
-from lotline.plans import acquisition, cleaning, preparation, records
+from lotline.plans import acquisition, cleaning, estimate_error, preparation, records
 from lotline.plans.homes import MODEL_MEASURES
 from lotline.sources.tables import ALL_TABLES, PROPERTIES, SALES, read_tables
 from lotline.sources.versions import current
@@ -26,6 +26,12 @@ def test_the_clean_table_has_the_columns_that_are_dense_in_this_data(spark, tmp_
     assert stored.count() == returned.count()
 
 
+def test_reports_can_share_one_published_cleaning(spark, awkward, tmp_path):
+    cleaning.clean_homes(spark, awkward, str(tmp_path))
+    for report in (estimate_error.error_by_county_and_era, estimate_error.rank_error_drivers):
+        assert_same_table(report(spark, str(tmp_path)), defined(report.__name__, awkward))
+
+
 def test_cleaning_names_a_missing_column(spark, awkward):
     with pytest.raises(SchemaError, match="roomcnt"):
         cleaning.clean(acquisition.load_homes(spark, awkward).drop("roomcnt"))
