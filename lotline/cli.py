@@ -6,6 +6,7 @@ Each job's options are its function's parameters, and its help is its docstring.
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
@@ -208,5 +209,7 @@ def _run_stream(
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lotline").setLevel(logging.INFO)
     run = _run_stream if options["job"] in STREAM_JOBS else _run_batch
     run(start_session(f"lotline {options['job'].__name__}"), **options)

@@ -9,6 +9,7 @@ MLlib's ``KMeans`` would scan the table dozens of times for each k, has no resta
 and its result changes with the partitioning. Here it depends only on the rows and the seed.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -21,6 +22,8 @@ from lotline.functions.aggregates import mean
 from lotline.functions.sql import array, double, quoted
 from lotline.operators.centres import Centres, Clustering, Point, gather_members
 
+_log = logging.getLogger(__name__)
+
 MAX_CELLS = 4096
 _CELLS_PER_CLUSTER = 32
 _MAX_GRID_SCANS = 4
@@ -78,7 +81,8 @@ def fit_kmeans_for_each(
         fits |= dict(zip(moving, gather_members(points, models)))
         moving = {k: step for k in moving if (step := _next_centres(points, fits[k], k, settled))}
         if not moving:
-            break
+            return fits
+    _log.warning("K-means has not settled after %d iterations for k in %s", max_iterations, list(moving))
     return fits
 
 

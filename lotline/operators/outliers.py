@@ -1,5 +1,6 @@
 """Removing outliers by their distance from the quartiles (Tukey's fences)."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from lotline.functions.sql import array, double, quoted, text
 from lotline.operators.fitted import Fitted
 from lotline.operators.quantiles import estimated_quantiles, exact_quantiles_of_subset, outlines
 
+_log = logging.getLogger(__name__)
+
 _QUARTILES = (0.25, 0.75)
 
 
@@ -99,6 +102,8 @@ def fit_fences(df: DataFrame, columns: Sequence[str], k: float) -> Fences:
     for column in columns:
         remaining = Fences(steps).transform(df)
         q1, q3 = exact_quantiles_of_subset(remaining, column, _QUARTILES, whole[column], removed_at_most)
+        if q1 is not None and q1 == q3:
+            _log.warning("Both quartiles of %s are %s, so its fence removes every row", column, q1)
         fence = Fence(column, k, q1, q3)
         passing = 0 if q1 is None else whole[column].surely_between(fence.lower, fence.upper)
         steps, removed_at_most = [*steps, fence], removed_at_most + rows - passing

@@ -1,5 +1,6 @@
 """Joining the source tables into one table of homes, and checking them beforehand."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,6 +36,8 @@ from lotline.sources.tables import (
 )
 from lotline.sources.versions import publish
 
+_log = logging.getLogger(__name__)
+
 HOME_COLUMNS = {
     **dict.fromkeys(HOME_KEY, "bigint"),
     **{name: kind for name, kind in (PROPERTIES.columns | SALES.columns).items() if name != "id"},
@@ -73,14 +76,6 @@ def load_homes(spark: SparkSession, source: Source) -> DataFrame:
     return join_homes(read_tables(spark, source, *ALL_TABLES, where={PROPERTIES: IS_LOCATED}))
 
 
-def serve_homes(
-    spark: SparkSession, source: Source, cache: str | None, use_cache: bool = True
-) -> csv.Served:
-    """The joined homes by way of the CSV cache, and whether it was hit. A hit reads no source."""
-    load = partial(load_homes, spark, source)
-    return csv.through_cache(spark, cache, home_schema(), load, use_cache)
-
-
 def acquire_homes(
     spark: SparkSession, source: Source, cache: str | None = None, use_cache: bool = True
 ) -> DataFrame:
@@ -88,7 +83,10 @@ def acquire_homes(
 
     A finished copy in ``cache`` is reused. Turning ``use_cache`` off rebuilds it.
     """
-    return serve_homes(spark, source, cache, use_cache).rows
+    load = partial(load_homes, spark, source)
+    homes, from_cache = csv.through_cache(spark, cache, home_schema(), load, use_cache)
+    _log.info("Serving the joined homes from the %s", "cache" if from_cache else "source")
+    return homes
 
 
 def stored_homes(spark: SparkSession, folder: str) -> KeyedTable:

@@ -1,5 +1,6 @@
 """Turning the joined homes into the clean table of single-family homes that analysis starts from."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,6 +34,8 @@ from lotline.session import side_by_side
 from lotline.sources.tables import ALL_TABLES, LOOKUPS, PROPERTIES, SALES, Source, read_tables
 from lotline.sources.versions import find_current, publish
 
+_log = logging.getLogger(__name__)
+
 # Land-use codes of single-family homes.
 SINGLE_FAMILY_USES = (260, 261, 262, 263, 264, 265, 266, 268, 273, 275, 276, 279)
 IS_SINGLE_FAMILY = f"propertylandusetypeid IN {SINGLE_FAMILY_USES}"
@@ -140,6 +143,7 @@ def _screen(flagged: DataFrame, columns: Sequence[str]) -> Cleaning:
     screened, dense_columns = stage_filled_rows(
         flagged, [c for c in HOME_COLUMNS if c in needed], DENSE_COLUMN_SHARE, FILLED_ROW_SHARE
     )
+    _log.info("Sparse columns: %s", [c for c in HOME_COLUMNS if c not in dense_columns])
     fences = fit_fences(screened, OUTLIER_COLUMNS, LENIENT_FENCE)
     survivors = with_derived(fences.transform(screened), columns)
     eras = fit_eras(survivors) if "age_bin" in columns else None

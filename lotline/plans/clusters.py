@@ -1,5 +1,6 @@
 """Clustering homes by place, age and value, and describing the clusters."""
 
+import logging
 from dataclasses import asdict
 from functools import partial, reduce
 
@@ -35,6 +36,8 @@ from lotline.sources.storage import scratch_folder, stage
 from lotline.sources.tables import PROPERTIES, SALES, Source, read_tables
 from lotline.sources.versions import find_current, publish
 
+_log = logging.getLogger(__name__)
+
 SCALED = [f"{feature}_scaled" for feature in LOCATION_AND_AGE]
 # The agreed clusters of scaled latitude, longitude and age, whose numbers reports refer to.
 STANDING_CENTRES = Centres(
@@ -176,6 +179,7 @@ def _unfinished_refit(spark: SparkSession, output: str, task: dict) -> tuple[Cen
     notes = version.notes() if version else {}
     if notes.get("task") != task or len(notes["history"]) >= task["iterations"]:
         return None
+    _log.info("Resuming after iteration %d", len(notes["history"]))
     return Chain.load(version).steps[-1], notes["history"]
 
 

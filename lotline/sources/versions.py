@@ -9,9 +9,10 @@ step. Readers take the newest complete version::
       v00000003-09bd77c2e1f4/   left by a job that was killed; ignored
 
 So a rerun replaces every table together, a stopped job leaves the earlier output readable, and
-nothing that was already in the folder is ever deleted.
+nothing that was already in the folder is ever deleted. A folder is meant for one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from lotline.functions.sql import quoted
 from lotline.sources import storage
 from lotline.sources.storage import child
 
+_log = logging.getLogger(__name__)
+
 ALL_EARLIER = "all earlier versions"
 _MARKER = "_COMPLETE.json"
 _VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]+")
@@ -122,6 +125,7 @@ def publish(spark: SparkSession, folder: str | None, **notes: Any) -> Iterator[V
         own.remove()
         raise
     storage.write_json(spark, child(own.path, _MARKER), notes)
+    _log.info("Published %s", own.path)
 
 
 def publish_table(df: DataFrame, folder: str | None, table: str) -> DataFrame:
