@@ -21,6 +21,9 @@ TINY_LOOKUP_BYTES = 1 << 20
 MIN_ROWS_PER_PIECE = 5_000
 _PIECES_PER_TASK = 4
 _SAMPLED_SHARE = 0.02
+# Up to this many keys are broadcast to filter a table that has many times more of them.
+MAX_FILTER_KEYS = 10_000_000
+_FAR_SMALLER = 16
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -45,7 +48,7 @@ def join_pairs(
     """
     if min(estimated_bytes(left), estimated_bytes(right)) <= _broadcast_limit(left):
         return left.join(right, key)
-    left, right = left.dropna(subset=key), right.dropna(subset=key)
+    left, right = _rows_that_can_match(left, right, key), _rows_that_can_match(right, left, key)
     hot_left, hot_right = side_by_side(
         left.sparkSession, lambda: hot_keys(left, [key]), lambda: hot_keys(right, [key])
     )
@@ -95,6 +98,18 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key_hash: math.ceil(size / piece) for key_hash, size in sizes.items() if size > piece}
 
 
+def _rows_that_can_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Thin out ``df`` ahead of the shuffle if ``other`` is far smaller, as a day's sales are.
+
+    Only the keys of ``other`` are broadcast for that, and only after they have been counted.
+    """
+    keys = other.select(key)
+    is_far_smaller = estimated_bytes(keys) * _FAR_SMALLER <= estimated_bytes(df.select(key))
+    if is_far_smaller and keys.count() <= MAX_FILTER_KEYS:
+        return df.join(F.broadcast(keys.distinct()), key, "left_semi")
+    return df.where(F.isnotnull(key))
+
+
 def _split_keys(
     dealt: DataFrame,
     copied: DataFrame,

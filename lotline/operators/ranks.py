@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.frames import local_frame, require_columns
 from lotline.functions.sql import array, quoted, text
-from lotline.operators.joins import join_lookup
+from lotline.operators.joins import fits_broadcast, join_lookup
 from lotline.sources.storage import stage
 
 
@@ -38,6 +38,7 @@ def rank_correlations(df: DataFrame, features: Sequence[str], target: str, row_i
     Only distinct values are ranked. The rows look up their feature ranks and are then summed per
     target value, so the target's ranks never have to be joined back to them.
     """
+    # Below, feature i has the values x<i> with ranks a<i>, and the target y has ranks b<i> beside it.
     require_columns(df, [row_id, *features, target])
     numbers = range(len(features))
     rows = df.selectExpr(
@@ -51,6 +52,8 @@ def rank_correlations(df: DataFrame, features: Sequence[str], target: str, row_i
     ranks = stage(with_mid_ranks(values.groupBy("number", "x").count(), ["number", "x"], a="count"), "ranks")
     for i in numbers:
         lookup = ranks.where(f"number = {i}").selectExpr(f"x AS x{i}", f"a AS a{i}")
+        # Stored on its own, a feature with few values is seen to be small even if the others are not.
+        lookup = lookup if fits_broadcast(lookup) else stage(lookup, "feature-ranks")
         rows = join_lookup(rows, lookup, [f"x{i}"], ["id"])
 
     sums = ("count(a{0}) AS n{0}", "sum(a{0}) AS a{0}", "sum(a{0} * a{0}) AS aa{0}")

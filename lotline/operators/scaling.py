@@ -77,9 +77,11 @@ class StandardScaler(Scaler):
 
 
 def fit_min_max(train: DataFrame, columns: Sequence[str], suffix: str = "") -> MinMaxScaler:
+    """Learn every column's extremes in one scan."""
     return MinMaxScaler(*column_figures(train, columns, "min({0})", "max({0})"), suffix)
 
 
 def fit_standard(train: DataFrame, columns: Sequence[str], suffix: str = "") -> StandardScaler:
+    """Learn every column's mean and population standard deviation in one scan."""
     figures = column_figures(train, columns, aggregates.mean("{0}"), aggregates.spread("stddev_pop", "{0}"))
     return StandardScaler(*figures, suffix)

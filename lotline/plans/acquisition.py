@@ -23,7 +23,7 @@ from lotline.plans.homes import (
     with_descriptions,
 )
 from lotline.sources import csv
-from lotline.sources.keyed_table import KeyedTable
+from lotline.sources.keyed_table import ARRIVAL, KeyedTable
 from lotline.sources.tables import (
     ALL_TABLES,
     LOOKUPS,
@@ -98,7 +98,7 @@ def top_up_homes(store: KeyedTable, tables: dict[Table, DataFrame], delivery: in
     """Merge the homes of one numbered delivery of sales, ``tables[SALES]``, into ``store``.
 
     Deliveries may overlap, repeat or come out of order. A home keeps the values of the highest
-    delivery that held it, and records the ``first_delivery`` and ``last_delivery`` that did.
+    delivery that held it, as last sent, and records the ``first_delivery`` and ``last_delivery``.
     """
     number = F.lit(delivery).cast("int")
     store.upsert(join_homes(tables).withColumns({"first_delivery": number, "last_delivery": number}))
@@ -116,7 +116,7 @@ def merge_delivery(
 
 def _from_last_delivery(homes: DataFrame) -> DataFrame:
     # A key occurs at most once per delivery, so these windows stay tiny.
-    copies = Window.partitionBy(*HOME_KEY).orderBy(F.desc("last_delivery"))
+    copies = Window.partitionBy(*HOME_KEY).orderBy(F.desc("last_delivery"), F.desc(ARRIVAL))
     every_copy = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = homes.withColumns(
         {"_place": F.row_number().over(copies), "first_delivery": F.min("first_delivery").over(every_copy)}

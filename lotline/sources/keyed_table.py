@@ -2,12 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline.sources import storage, versions
 
+# The extra column that tells ``resolve`` which of two rows was upserted later.
+ARRIVAL = "_arrival"
 _ROWS = "rows"
 
 
@@ -15,8 +19,8 @@ _ROWS = "rows"
 class KeyedTable:
     """Plain Parquet with upserts that cost as much as the delivery, not as much as the table.
 
-    ``resolve`` reduces any rows to one per key. It must not care about row order, repeats or being
-    applied twice; that is what makes a repeated or late delivery harmless.
+    ``resolve`` reduces any rows to one per key. Repeating a row, or resolving some of the rows
+    beforehand, must not change its result; that is what makes a repeated delivery harmless.
 
     A delivery is stored beside the rows already there and resolved against them on reading. Once
     ``max_pending`` deliveries wait, or they reach ``pending_share`` of the table's size, the next
@@ -32,27 +36,34 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""
-        paths = self._paths(self._parts(versions.current(self.spark, self.folder)))
-        rows = self.spark.read.parquet(*paths)
-        return rows if len(paths) == 1 else self.resolve(rows)
+        return self._merged(self._frames(self._parts(versions.current(self.spark, self.folder))))
 
     def upsert(self, delivery: DataFrame, **notes: Any) -> None:
         """Merge in a delivery that has one row per key: insert new keys and resolve known ones."""
         stored = versions.find_current(self.spark, self.folder)
         parts = self._parts(stored) if stored else []
         if self._should_fold(parts):
-            earlier = self.spark.read.schema(delivery.schema).parquet(*self._paths(parts))
-            delivery, parts = self.resolve(earlier.unionByName(delivery)), []
+            delivery, parts = self._merged([*self._frames(parts), delivery]), []
         with versions.publish(self.spark, self.folder, builds_on=parts, **notes) as version:
             version.write(_ROWS, delivery)
 
     @staticmethod
     def _parts(version: versions.Version) -> list[str]:
+        """The names of the versions that hold the table's rows, oldest first."""
         return [*version.notes()["builds_on"], version.name]
 
     def _paths(self, parts: list[str]) -> list[str]:
         return [storage.child(self.folder, part, _ROWS) for part in parts]
 
+    def _frames(self, parts: list[str]) -> list[DataFrame]:
+        return [self.spark.read.parquet(path) for path in self._paths(parts)]
+
+    def _merged(self, frames: list[DataFrame]) -> DataFrame:
+        if len(frames) == 1:
+            return frames[0]
+        numbered = (rows.withColumn(ARRIVAL, F.lit(number)) for number, rows in enumerate(frames))
+        return self.resolve(reduce(DataFrame.unionByName, numbered)).drop(ARRIVAL)
+
     def _should_fold(self, parts: list[str]) -> bool:
         if len(parts) < 2:
             return False

@@ -34,6 +34,16 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest_task_share(join_pairs(left, right, "key", "a", "b")) < 0.2
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(("max_keys", "thinned"), [(300, True), (299, False)])
+def test_a_small_delivery_thins_out_the_large_side_within_a_limit(spark, monkeypatch, max_keys, thinned):
+    monkeypatch.setattr("lotline.operators.joins.MAX_FILTER_KEYS", max_keys)
+    large, delivery = skewed(spark, 30_000, 1, "a"), skewed(spark, 300, 2, "b")
+    joined = join_pairs(large, delivery, "key", "a", "b")
+    assert ("LeftSemi" in physical_plan(joined)) == thinned
+    assert_same_table(joined, large.join(delivery, "key"))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("hot_key", ["1", "999999", "NULL"])
 def test_a_large_lookup_keeps_every_fact_once(spark, hot_key):

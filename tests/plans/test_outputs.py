@@ -42,14 +42,16 @@ def test_a_cache_hit_needs_no_source(spark, awkward, tmp_path):
     assert_same_table(acquisition.acquire_homes(spark, str(tmp_path / "gone"), str(tmp_path)), built)
 
 
-def test_deliveries_may_overlap_repeat_and_come_late(spark, awkward, tmp_path):
+def test_deliveries_may_overlap_come_late_and_be_sent_again(spark, awkward, tmp_path):
     tables = read_tables(spark, awkward, *ALL_TABLES)
     sales = tables[SALES]
     outdated = sales.where("id < 500").selectExpr(
         "id", "parcelid", "IF(id < 300, logerror, 9) AS logerror", "transactiondate"
     )
     store = acquisition.stored_homes(spark, str(tmp_path))
-    for number, delivery in [(1, outdated), (2, sales.where("id >= 300")), (1, outdated)]:
+    second = sales.where("id >= 300")
+    mistaken = second.withColumn("logerror", -second.logerror)
+    for number, delivery in [(1, outdated), (2, mistaken), (2, second), (1, outdated)]:
         acquisition.top_up_homes(store, {**tables, SALES: delivery}, number)
 
     history = ["first_delivery", "last_delivery"]
