@@ -138,6 +138,7 @@ _OPTION_KINDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="lotline", description="Run a job on the housing tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in (*BATCH_JOBS, *STREAM_JOBS):
@@ -208,6 +209,7 @@ def _run_stream(
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that ``arguments`` name, by default those of the process."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lotline").setLevel(logging.INFO)

@@ -36,6 +36,7 @@ def _broadcast_limit(df: DataFrame) -> int:
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a lookup is small enough to send to every executor."""
     return estimated_bytes(lookup) <= max(_broadcast_limit(lookup), TINY_LOOKUP_BYTES)
 
 

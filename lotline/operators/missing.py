@@ -72,6 +72,7 @@ class Coverage:
 
 
 def measure_coverage(df: DataFrame) -> Coverage:
+    """Count the rows and the values of every column in one scan."""
     rows, *present = df.selectExpr("count(1)", *(f"count({quoted(c)})" for c in df.columns)).first()
     return Coverage(rows, dict(zip(df.columns, present)))
 

@@ -109,6 +109,7 @@ def exact_quantiles(
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Each column's median, the mean of the middle two for an even count."""
     return {column: median for column, (median,) in exact_quantiles(df, columns, [0.5]).items()}
 
 

@@ -58,6 +58,7 @@ DOCUMENTED_NAMES = {
 
 
 def home_schema() -> StructType:
+    """The schema of the joined homes, which the CSV cache is read back with."""
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in HOME_COLUMNS.items()))
 
 

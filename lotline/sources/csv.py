@@ -83,6 +83,8 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
 
 class Served(NamedTuple):
+    """Cached rows, and whether the copy that they come from was already there."""
+
     rows: DataFrame
     from_cache: bool
 

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-_scratch_roots: dict[tuple[str, str], str] = {}
+_scratch_roots: dict[tuple[str, str], "OwnFolder"] = {}
 _scratch_lock = threading.Lock()
 
 
@@ -23,6 +23,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -40,6 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
@@ -60,6 +62,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small file written by :func:`write_json`."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
@@ -104,10 +107,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     application = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
         if application not in _scratch_roots:
-            root = OwnFolder(spark, shared, "lotline")
-            root.remove_on_exit()
-            _scratch_roots[application] = root.path
-    return OwnFolder(spark, _scratch_roots[application], label).path
+            _scratch_roots[application] = OwnFolder(spark, shared, "lotline")
+            _scratch_roots[application].remove_on_exit()
+        return OwnFolder(spark, _scratch_roots[application].path, label).path
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Free this application's scratch space early. Frames that jobs have returned may then fail."""
+    with _scratch_lock:
+        root = _scratch_roots.pop((spark.sparkContext.applicationId, _shared_folder(spark)), None)
+    if root:
+        root.remove()
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -51,6 +51,7 @@ def start_labelling(
 
 
 def read_labelled(spark: SparkSession, output: str) -> DataFrame:
+    """The properties labelled so far."""
     return spark.read.parquet(child(output, "labelled"))
 
 
@@ -63,4 +64,5 @@ def start_profiling(
 
 
 def read_profile(spark: SparkSession, output: str) -> DataFrame:
+    """One row of figures per measure, over all records so far."""
     return current(spark, output).read(FIGURES)

@@ -52,6 +52,7 @@ def start_acquiring(
 
 
 def read_acquired(spark: SparkSession, output: str) -> DataFrame:
+    """The homes joined so far."""
     return read_appended(spark, output, "homes")
 
 
@@ -75,6 +76,7 @@ def start_screening(
 
 
 def read_screened(spark: SparkSession, output: str) -> DataFrame:
+    """The kept and the rejected sales together, each with its ``verdict``."""
     return read_appended(spark, output, "kept").unionByName(read_appended(spark, output, "rejected"))
 
 
@@ -101,6 +103,7 @@ def start_deduplicating(
 
 
 def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
+    """The distinct sales seen so far."""
     return read_appended(spark, output, "sales")
 
 
@@ -117,6 +120,7 @@ def start_tracking_latest(
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
+    """Each parcel's latest sale so far."""
     return KeyedTable(spark, output, latest_sales).read()
 
 
@@ -152,4 +156,5 @@ def start_monthly_errors(
 
 
 def read_monthly_errors(spark: SparkSession, output: str) -> DataFrame:
+    """The count, mean error and mean absolute error so far; a bad date gives a null month."""
     return current(spark, output).read(FIGURES).drop("error_sum", "size_sum")

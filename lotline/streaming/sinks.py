@@ -37,7 +37,7 @@ def once_per_batch(
 
     def handle(batch: DataFrame, number: int) -> None:
         latest = find_current(batch.sparkSession, output)
-        applied = latest.notes()["batch"] if latest else -1
+        applied = latest.notes().get("batch", -1) if latest else -1
         if number > applied:
             apply(batch, number)
         elif number == applied:

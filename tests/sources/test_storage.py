@@ -17,6 +17,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_clearing_scratch_space_leaves_the_shared_folder(spark):
+    table = Path(storage.stage(spark.range(1), "numbers").inputFiles()[0].removeprefix("file://")).parent
+    storage.clear_scratch(spark)
+    assert (table.parent.exists(), table.parent.parent.exists()) == (False, True)
+    assert storage.stage(spark.range(2), "numbers").count() == 2
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
