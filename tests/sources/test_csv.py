@@ -8,6 +8,7 @@ from tests.support import tuples
 
 
 def test_any_text_survives_the_round_trip(spark, frame, tmp_path):
+    # Made-up text: every combination of three characters that CSV parsers treat specially.
     pieces = ["", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "a", "\x00", "\ufeff", "\u2028"]
     texts = [*HARD_TEXTS, *map("".join, product(pieces, repeat=3)), None]
     df = frame("first string, id int, last string", [(t, n, t) for n, t in enumerate(texts)])
