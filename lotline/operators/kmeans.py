@@ -27,7 +27,8 @@ _log = logging.getLogger(__name__)
 MAX_CELLS = 4096
 _CELLS_PER_CLUSTER = 32
 _MAX_GRID_SCANS = 4
-_RESTARTS = 8
+# How many candidates each restart draws per centre. More give better starts, fewer more varied ones.
+_DRAWS_BY_RESTART = (1, 2, 4, 8) * 4
 _STEPS_PER_RESTART = 60
 
 
@@ -133,20 +134,24 @@ def _best_start(cells: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> list
     if len(cells) <= k:
         return cells.tolist()
     random = np.random.default_rng([seed, k])
-    attempts = [_fit_cells(cells, sizes, k, random) for _ in range(_RESTARTS)]
+    attempts = [_fit_cells(cells, sizes, k, draws, random) for draws in _DRAWS_BY_RESTART]
     return min(attempts, key=lambda attempt: attempt[0])[1].tolist()
 
 
 def _fit_cells(
-    cells: np.ndarray, sizes: np.ndarray, k: int, random: np.random.Generator
+    cells: np.ndarray, sizes: np.ndarray, k: int, draws: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
+    """The inertia and the centres of one fit."""
+
     def distances_to(centres: np.ndarray) -> np.ndarray:
         return sum((axis - at[:, None]) ** 2 for axis, at in zip(cells.T, centres.T))
 
-    chosen, chances = [], sizes
-    for _ in range(k):
-        chosen.append(random.choice(len(cells), p=chances / chances.sum()))
-        chances = sizes * distances_to(cells[chosen]).min(axis=0)
+    # Greedy k-means++: draw a few cells far from those chosen, and take the one that helps most.
+    chosen = [random.choice(len(cells), p=sizes / sizes.sum())]
+    while len(chosen) < k:
+        gaps = distances_to(cells[chosen]).min(axis=0)
+        drawn = random.choice(len(cells), draws, p=sizes * gaps / (sizes @ gaps))
+        chosen.append(drawn[np.argmin(np.minimum(gaps, distances_to(cells[drawn])) @ sizes)])
 
     centres = cells[chosen]
     for _ in range(_STEPS_PER_RESTART):

@@ -6,6 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from lotline.operators.centres import Centres, gather_members
 from lotline.operators.kmeans import fit_kmeans, fit_kmeans_for_each
+from tests.brute_force import least_inertia, min_max
 from tests.support import tuples
 
 
@@ -45,6 +46,18 @@ def test_a_far_outlier_does_not_hide_the_other_groups(spark):
     assert sorted(cluster.rows for cluster in fit.members) == [1, 40, 60, 900]
 
 
+@pytest.mark.parametrize("seed", [1, 4])
+def test_lopsided_heavy_tailed_groups_do_not_trap_the_fit(spark, seed):
+    random = np.random.default_rng(seed)
+    count = random.integers(2, 12)
+    groups = random.random((count, 3))[random.choice(count, 500, p=random.dirichlet([0.5] * count))]
+    noise = random.standard_t(random.choice([1.5, 3, 30]), (500, 3)) * random.choice([0.001, 0.02, 0.1])
+    points = min_max(pd.DataFrame(groups + noise))
+    df = points_frame(spark, points)
+    for k, fit in fit_kmeans_for_each(df, df.columns, range(2, 10), seed=123).items():
+        assert fit.inertia < 1.1 * least_inertia(points, k)
+
+
 @pytest.mark.parametrize("dimensions", [2, 14])
 def test_fits_are_as_good_as_mllib_s_and_ignore_partitioning(spark, dimensions):
     points = np.random.default_rng(5).lognormal(0, 0.6, (2000, dimensions))
