@@ -4,10 +4,13 @@ import json
 import tempfile
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+RENAMES_AT_ONCE = 16
+
 _scratch_roots: dict[tuple[str, str], "OwnFolder"] = {}
 _scratch_lock = threading.Lock()
 
@@ -40,6 +43,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
 
 
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a Spark sink has just written the extension of their real format."""
+
+    def rename(name: str) -> None:
+        file_system, location = _locate(spark, child(folder, name))
+        if not file_system.rename(location, _locate(spark, child(folder, name.removesuffix(old) + new))[1]):
+            raise OSError(f"could not rename {child(folder, name)}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (name for name in list_names(spark, folder) if name.endswith(old))))
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files below ``path``."""
     file_system, location = _locate(spark, path)
