@@ -5,19 +5,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.llm import warc
+from lotline.llm.batches import whole_text
 from lotline.llm.credential_formats import specimens
+from lotline.llm.embedding_dedup import near_duplicate_vectors
+from lotline.llm.licenses import scan_licenses
 from lotline.llm.minhash_dedup import near_duplicate_classes
 from lotline.llm.packing import pack_pieces
 from lotline.llm.paragraph_dedup import remove_repeated_paragraphs
+from lotline.llm.piece_codec import PieceCodec, decode_ids, encode_texts
 from lotline.llm.quality import score_quality
 from lotline.llm.secret_scan import RULES, SecretFormats, find_secrets, fit_secret_formats, rule_credentials
 from lotline.llm.shingles import Similarity
 from lotline.llm.spans import covered_length
+from lotline.llm.suffix_dedup import remove_repeated_strings
 from lotline.llm.tokenization import token_pieces
-from lotline.sources.storage import child
+from lotline.sources.storage import child, scratch_folder, stage
 
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -43,6 +50,41 @@ def corpus_secret_formats(docs: DataFrame) -> SecretFormats:
     return fit_secret_formats(rule_credentials(docs).union(specimens(docs.sparkSession)), docs)
 
 
+def archived_pages(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, by default in scratch space, and list what reads back.
+
+    Per page: the size and digest of its payload, its record type, and the page that it revisits.
+    """
+    folder = folder or scratch_folder(spark, "archives")
+    warc.write_archives(read_corpus_table(spark, source, "pages"), folder)
+    records = warc.records_of(warc.scan_archives(spark, folder)).select(
+        F.col("fields")[warc.PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        *("record_type", "record_id", "refers_to_id"),
+    )
+    resolved = warc.with_originals(stage(records, "records"), ["page_id", "payload_bytes", "payload_digest"])
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to")
+    return resolved.select("page_id", "original.payload_bytes", "original.payload_digest", "record_type", refers_to)
+
+
+def embedding_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Per vector: how many others lie within a cosine of 0.95, and the group that those links make."""
+    return near_duplicate_vectors(read_corpus_table(spark, source, "embeddings"))
+
+
+def document_piece_ids(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Per document: its SentencePiece ids, and whether they decode to exactly its text."""
+    codec = PieceCodec(tokenizer_file(PIECE_MODEL, tokenizer_folder))
+    encoded = encode_texts(read_corpus_table(spark, source).select("doc_id", "text"), codec)
+    return decode_ids(encoded, codec, result="decoded").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_ids"),
+        "ids",
+        (F.col("decoded") == whole_text()).alias("round_trip"),
+    )
+
+
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Per document: its measures, its likelihood ratio to the trusted ones, and the verdict."""
     docs = read_corpus_table(spark, source).select("doc_id", "text")
@@ -62,6 +104,22 @@ def deduplicated_paragraphs(spark: SparkSession, source: str) -> DataFrame:
     return cleaned.withColumn("n_removed", covered_length("removed"))
 
 
+def deduplicated_strings(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: how much lies in repeated strings of 200 bytes, and a digest of the rest."""
+    return remove_repeated_strings(read_corpus_table(spark, source).select("doc_id", "text")).select(
+        "doc_id",
+        (F.length("remaining") + covered_length("removed")).alias("n_bytes"),
+        covered_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: the licenses that it names or quotes, and how sure that is."""
+    return scan_licenses(read_corpus_table(spark, source))
+
+
 def document_secrets(spark: SparkSession, source: str) -> DataFrame:
     """Per document: the hits of each rule, a digest of those hits, and all spans as ``kind:start:end``."""
 
