@@ -1,35 +1,57 @@
-"""Fitting k-means in a handful of scans, for one or for several numbers of clusters at once.
+"""Fitting k-means on all rows, for one or for several numbers of clusters at once.
 
-One scan condenses all rows into the means of at most ``MAX_CELLS`` grid cells. Starting centres
-are chosen among those by k-means++ (Arthur and Vassilvitskii, 2007), with enough restarts to avoid
-a poor local optimum. Lloyd's iterations then run on all rows, and from such a start they settle
-almost at once.
+The clustering grows by one centre at a time (Likas et al., 2003). Candidates for the new centre are
+rows, drawn with a chance in proportion to their squared distance (Arthur and Vassilvitskii, 2007),
+and the few best results go on. It grows one centre too far, because merging two clusters again often
+undoes an early mistake. Lloyd's iterations then finish the best starts.
 
-MLlib's ``KMeans`` would scan the table dozens of times for each k, has no restarts and no k = 1,
-and its result changes with the partitioning. Here it depends only on the rows and the seed.
+Every step is one Spark aggregate over all distinct points, shared by all the trials under way, so
+neither stray rows nor a dense mass can hide from it. MLlib's ``KMeans`` has no restarts and no k = 1,
+would scan the table anew for each k, and gives a result that changes with the partitioning.
 """
 
-import logging
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import combinations, islice
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.frames import column_figures, require_columns
-from lotline.functions.aggregates import mean
-from lotline.functions.sql import array, double, quoted
-from lotline.operators.centres import Centres, Clustering, Point, gather_members
+from lotline.frames import require_columns
+from lotline.functions.sql import array, quoted, text
+from lotline.operators.centres import Centres, Clustering, Members, Point, assign_under_each
+from lotline.sources.storage import staged_briefly
 
-_log = logging.getLogger(__name__)
+_CANDIDATES_PER_CENTRE = 12
+_SURVIVORS = 4
+_FINALISTS = 2
 
-MAX_CELLS = 4096
-_CELLS_PER_CLUSTER = 32
-_MAX_GRID_SCANS = 4
-# How many candidates each restart draws per centre. More give better starts, fewer more varied ones.
-_DRAWS_BY_RESTART = (1, 2, 4, 8) * 4
-_STEPS_PER_RESTART = 60
+
+class NotSettledError(RuntimeError):
+    """The centres were still moving after the allowed number of iterations."""
+
+
+class _Trial(NamedTuple):
+    """Some centres with their members, and rows drawn as candidates for one more centre."""
+
+    fit: Clustering
+    drawn: list[Point]
+
+    @property
+    def means(self) -> list[Point]:
+        return [cluster.mean for cluster in self.fit.members if cluster.rows]
+
+    @property
+    def moves(self) -> list[float]:
+        return [math.dist(point, cluster.mean) for point, cluster in zip(self.fit.centres.points, self.fit.members)]
+
+    @property
+    def promise(self) -> float:
+        """The inertia around the means, rounded so that the order of summation cannot rank trials."""
+        gain = sum(cluster.rows * move**2 for cluster, move in zip(self.fit.members, self.moves))
+        return float(f"{self.fit.inertia - gain:.8g}")
 
 
 def fit_kmeans(
@@ -43,7 +65,8 @@ def fit_kmeans(
 ) -> Clustering:
     """Cluster the rows that have all ``features``.
 
-    The fit ends when every centre is within ``tolerance`` standard deviations of its members' mean.
+    The fit ends when no centre is further from its members' mean than ``tolerance`` times the root
+    mean squared distance of the rows; :class:`NotSettledError` says that this took too long.
     Clusters are numbered in the order of their centres, and there are fewer than k only if there
     are fewer distinct points.
     """
@@ -62,102 +85,100 @@ def fit_kmeans_for_each(
     """:func:`fit_kmeans` for several k, which share every scan.
 
     The tolerance is looser because these fits are for comparing: moving the centres that little
-    would lower the inertia by at most a quarter of a percent of the total.
+    would lower the inertia by at most a quarter of a percent.
     """
     if min(cluster_counts) < 1:
         raise ValueError(f"a clustering needs at least one cluster, got {list(cluster_counts)}")
-    features = list(features)
     require_columns(df, features)
-    points = df.selectExpr(*(f"double({quoted(f)}) AS {quoted(f)}" for f in features)).dropna()
-    lows, highs, variances = column_figures(points, features, "min({0})", "max({0})", "var_pop({0})")
-    if None in lows.values():
-        return {k: Clustering(Centres(features, [], label), []) for k in cluster_counts}
-    settled = tolerance * math.sqrt(sum(variances.values()) / len(features))
-
-    cells, sizes = _condense(points, lows, highs, _CELLS_PER_CLUSTER * max(cluster_counts))
-    moving = {k: _best_start(cells, sizes, k, seed) for k in cluster_counts}
-    fits = {}
+    rows = df.selectExpr(*(f"double({quoted(feature)}) AS x{axis}" for axis, feature in enumerate(features)))
+    with staged_briefly(rows.dropna().groupBy(*rows.columns).count(), "points") as points:
+        grown = _grow(points, max(cluster_counts) + 1, seed)
+        fits = _settle(points, {k: _starts(grown, k) for k in cluster_counts}, seed, tolerance, max_iterations)
+    return {k: replace(fit, centres=Centres(list(features), fit.centres.points, label)) for k, fit in fits.items()}
+
+
+def _grow(points: DataFrame, most: int, seed: int) -> list[list[_Trial]]:
+    """The best trials with one centre, with two and so on, until ``most`` or until no row is left out."""
+    grown = [_scan(points, [[[0.0] * (len(points.columns) - 1)]])]
+    grown[0] = _scan(points, [grown[0][0].means], _CANDIDATES_PER_CENTRE, f"{seed} 1")
+    while len(grown) < most and (larger := [[*trial.means, row] for trial in grown[-1] for row in trial.drawn]):
+        survivors = [trial.means for trial in _best(_scan(points, larger), _SURVIVORS)]
+        draws = _CANDIDATES_PER_CENTRE // len(survivors)
+        grown.append(_best(_scan(points, survivors, draws, f"{seed} {len(grown) + 1}"), _SURVIVORS))
+    return grown
+
+
+def _starts(grown: list[list[_Trial]], k: int) -> list[list[Point]]:
+    own = [trial.means for trial in grown[min(k, len(grown)) - 1][:_FINALISTS]]
+    larger = grown[k] if 1 < k < len(grown) else []
+    return own + [_merge_closest(trial.fit) for trial in larger if len(trial.means) > k]
+
+
+def _merge_closest(fit: Clustering) -> list[Point]:
+    """The means, with those two clusters made one for which that adds the least inertia."""
+
+    def cost(pair: tuple[Members, Members]) -> float:
+        return math.dist(pair[0].mean, pair[1].mean) ** 2 / (1 / pair[0].rows + 1 / pair[1].rows)
+
+    a, b = min(combinations(fit.members, 2), key=cost)
+    joint = [x + (y - x) * b.rows / (a.rows + b.rows) for x, y in zip(a.mean, b.mean)]
+    return [joint, *(cluster.mean for cluster in fit.members if cluster not in (a, b))]
+
+
+def _settle(
+    points: DataFrame, moving: dict[int, list[list[Point]]], seed: int, tolerance: float, max_iterations: int
+) -> dict[int, Clustering]:
+    """Iterate the best starts for each k, until the leading one has all its clusters and stands still."""
+    fits = dict.fromkeys(moving)
     for _ in range(max_iterations):
-        models = [Centres(features, sorted(centres), label) for centres in moving.values()]
-        fits |= dict(zip(moving, gather_members(points, models)))
-        moving = {k: step for k in moving if (step := _next_centres(points, fits[k], k, settled))}
+        trials = iter(_scan(points, [start for starts in moving.values() for start in starts], 1, str(seed)))
+        for k in list(moving):
+            leader, *_ = finalists = _best(list(islice(trials, len(moving.pop(k)))), _FINALISTS)
+            fit = fits[k] = leader.fit
+            is_whole = len(leader.means) == len(fit.members) and (len(fit.members) == k or not leader.drawn)
+            if not is_whole or any(fit.rows * move**2 > tolerance**2 * fit.inertia for move in leader.moves):
+                moving[k] = [[*trial.means, *trial.drawn][:k] for trial in finalists]
         if not moving:
             return fits
-    _log.warning("K-means has not settled after %d iterations for k in %s", max_iterations, list(moving))
-    return fits
+    raise NotSettledError(f"k-means has not settled after {max_iterations} iterations for k in {list(moving)}")
 
 
-def _next_centres(points: DataFrame, fit: Clustering, k: int, settled: float) -> list[Point] | None:
-    """The centres for one more iteration, or ``None`` if the fit is finished."""
-    means = [cluster.mean for cluster in fit.members if cluster.rows]
-    if len(means) < k and fit.inertia > 0:
-        distances = fit.centres.transform(points, distance="_gap")
-        farthest = distances.orderBy(F.desc("_gap"), *points.columns).select(*points.columns).first()
-        return [*means, list(farthest)]
-    if len(means) < len(fit.members) or max(map(math.dist, fit.centres.points, means)) > settled:
-        return means
-    return None
+def _best(trials: list[_Trial], count: int) -> list[_Trial]:
+    """The most promising trials, counting those that have reached the same clusters once."""
+    distinct = {trial.promise: trial for trial in reversed(trials)}
+    return [distinct[promise] for promise in sorted(distinct)[:count]]
 
 
-def _condense(
-    points: DataFrame, lows: dict[str, float], highs: dict[str, float], enough: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the size of every occupied cell of a square grid.
+def _scan(points: DataFrame, starts: list[list[Point]], draws: int = 0, salt: str = "") -> list[_Trial]:
+    """Assign all points under each list of centres, and draw ``draws`` candidates for each.
 
-    Far outliers stretch the grid and squeeze the other rows into a few cells. It is then made
-    finer, by no more than the factor at which the occupied cells could reach ``MAX_CELLS``.
+    A draw is a race: every point gets an exponential waiting time, and runs at the speed of its
+    summed squared distance. The times depend only on ``salt`` and the point.
     """
-    extent = {feature: highs[feature] - lows[feature] for feature in points.columns}
-    axes = sorted(extent, key=extent.get, reverse=True)[: int(math.log2(MAX_CELLS))]
-    means = array(mean(quoted(feature)) for feature in points.columns)
-    divisible = " OR ".join(f"min({quoted(axis)}) < max({quoted(axis)})" for axis in axes)
-
-    steps, cells = 1, [None]
-    for _ in range(_MAX_GRID_SCANS):
-        finer = int((MAX_CELLS / len(cells)) ** (1 / len(axes)) + 1e-9)
-        if finer < 2:
-            break
-        steps *= finer
-        width = double(extent[axes[0]] / steps or 1.0)
-        index = [f"least({steps - 1}, floor(({quoted(a)} - {double(lows[a])}) / {width}))" for a in axes]
-        grid = points.groupBy(*map(F.expr, index)).agg(
-            F.expr(f"{means} AS mean"), F.expr("count(1) AS size"), F.expr(f"{divisible} AS divisible")
-        )
-        cells = sorted(grid.collect())
-        if len(cells) >= enough or not any(cell.divisible for cell in cells):
-            break
-    return np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], float)
-
-
-def _best_start(cells: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> list[Point]:
-    """The best of several k-means fits to the weighted cells."""
-    if len(cells) <= k:
-        return cells.tolist()
-    random = np.random.default_rng([seed, k])
-    attempts = [_fit_cells(cells, sizes, k, draws, random) for draws in _DRAWS_BY_RESTART]
-    return min(attempts, key=lambda attempt: attempt[0])[1].tolist()
-
-
-def _fit_cells(
-    cells: np.ndarray, sizes: np.ndarray, k: int, draws: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The inertia and the centres of one fit."""
-
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - at[:, None]) ** 2 for axis, at in zip(cells.T, centres.T))
-
-    # Greedy k-means++: draw a few cells far from those chosen, and take the one that helps most.
-    chosen = [random.choice(len(cells), p=sizes / sizes.sum())]
-    while len(chosen) < k:
-        gaps = distances_to(cells[chosen]).min(axis=0)
-        drawn = random.choice(len(cells), draws, p=sizes * gaps / (sizes @ gaps))
-        chosen.append(drawn[np.argmin(np.minimum(gaps, distances_to(cells[drawn])) @ sizes)])
-
-    centres = cells[chosen]
-    for _ in range(_STEPS_PER_RESTART):
-        shares = (distances_to(centres).argmin(axis=0) == np.arange(k)[:, None]) * sizes
-        totals = shares.sum(axis=1, keepdims=True)
-        centres, before = np.where(totals > 0, shares @ cells / np.maximum(totals, 1), centres), centres
-        if np.array_equal(centres, before):
-            break
-    return sizes @ distances_to(centres).min(axis=0), centres
+    axes = points.columns[:-1]
+    models = [Centres(axes, sorted(start)) for start in starts]
+    if not any(starts):
+        return [_Trial(Clustering(model, []), []) for model in models]
+    # This rounds off the last 20 bits, in which two runs of the same scaling can differ.
+    rounded = ", ".join(f"{x} * 1048577 - ({x} * 1048577 - {x})" for x in axes)
+    luck = (
+        f"-1 / ln((shiftrightunsigned(xxhash64({text(f'{salt} {draw}')}, {rounded}), 12) + 0.5D) / {2**52}) AS luck{draw}"
+        for draw in range(draws)
+    )
+    paces = [f"count * _distance * luck{draw}" for draw in range(draws)]
+    figures = (
+        "sum(count)",
+        "sum(count * _distance)",
+        array(f"greatest(min({x}), least(max({x}), sum(count * {x}) / sum(count)))" for x in axes),
+        array(array([f"max({pace})", *(f"max_by({x}, {pace})" for x in axes)]) for pace in paces),
+    )
+    assigned = assign_under_each(points.selectExpr("*", *luck), models)
+    totals = assigned.groupBy("_model", "_cluster").agg(*map(F.expr, figures)).collect()
+
+    def trial(number: int, model: Centres) -> _Trial:
+        own = {cluster: found for index, cluster, *found in totals if index == number}
+        members = [Members(*own[c][:3]) if c in own else Members(0, 0.0, p) for c, p in enumerate(model.points)]
+        winners = map(max, zip(*(found[3] for found in own.values())))
+        return _Trial(Clustering(model, members), [point for pace, *point in winners if pace > 0])
+
+    return [trial(number, model) for number, model in enumerate(models)]

@@ -4,7 +4,9 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,13 +120,17 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``. It is removed when the application ends."""
+    return _new_scratch(spark, label).path
+
+
+def _new_scratch(spark: SparkSession, label: str) -> OwnFolder:
     shared = _shared_folder(spark)
     application = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
         if application not in _scratch_roots:
             _scratch_roots[application] = OwnFolder(spark, shared, "lotline")
             _scratch_roots[application].remove_on_exit()
-        return OwnFolder(spark, _scratch_roots[application].path, label).path
+        return OwnFolder(spark, _scratch_roots[application].path, label)
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -148,3 +154,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     need, and its size is known when a join is planned.
     """
     return write_table(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def staged_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a block, after which the table is removed."""
+    folder = _new_scratch(df.sparkSession, label)
+    try:
+        yield write_table(df, folder.path)
+    finally:
+        folder.remove()

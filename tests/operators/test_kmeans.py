@@ -5,8 +5,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
 from lotline.operators.centres import Centres, gather_members
-from lotline.operators.kmeans import fit_kmeans, fit_kmeans_for_each
-from tests.brute_force import least_inertia, min_max
+from lotline.operators.kmeans import NotSettledError, fit_kmeans, fit_kmeans_for_each
+from tests.brute_force import least_inertia, min_max, squared_distances
 from tests.support import tuples
 
 
@@ -46,6 +46,24 @@ def test_a_far_outlier_does_not_hide_the_other_groups(spark):
     assert sorted(cluster.rows for cluster in fit.members) == [1, 40, 60, 900]
 
 
+@pytest.mark.parametrize("strays", [200, 10_000])
+def test_one_dense_mass_among_many_strays_is_divided(spark, strays):
+    random = np.random.default_rng(strays)
+    towns, copies = np.array([[0.0, 0, 0], [1, 1, 0], [0, 1, 1], [1, 0, 1]]), 10 * strays
+    homes, scattered = np.repeat(towns, 50, axis=0) + random.normal(0, 0.01, (200, 3)), random.uniform(0, 18, (strays, 3))
+    df = points_frame(spark, homes).selectExpr("*", f"explode(sequence(1, {copies}))").drop("col")
+    fit = fit_kmeans(df.union(points_frame(spark, scattered)), df.columns, 5, seed=123)
+    known = [*towns, scattered.mean(axis=0)]
+    attainable = sum(n * squared_distances(rows, known).min(axis=1).sum() for n, rows in ((copies, homes), (1, scattered)))
+    assert fit.inertia <= attainable
+
+
+def test_a_fit_that_is_still_moving_is_refused(spark):
+    df = points_frame(spark, np.random.default_rng(6).random((2000, 2)))
+    with pytest.raises(NotSettledError, match="1 iterations"):
+        fit_kmeans(df, df.columns, 3, seed=123, tolerance=1e-9, max_iterations=1)
+
+
 @pytest.mark.parametrize("seed", [1, 4])
 def test_lopsided_heavy_tailed_groups_do_not_trap_the_fit(spark, seed):
     random = np.random.default_rng(seed)
