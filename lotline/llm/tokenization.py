@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -10,8 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from lotline.llm.batches import (
+    BATCH_BYTES,
     Columns,
     binary_slices,
     bounded,
@@ -44,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = None
-        for texts, ids in (batch.columns for batch in bounded(batches)):
+        for texts, ids in (batch.columns for batch in bounded(batches, 4 * BATCH_BYTES)):
             encoder = encoder or Encoder(definition.value)
             tokens, bounds = encoder.encode(texts)
             yield _pieces(ids, np.insert(tokens, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
@@ -69,12 +72,16 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. A pool of threads would compete for it, each with a word cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = self._splits_at_spaces()
         self.known: dict[str, bytes] = {}
+        if self.by_word and isinstance(self.tokenizer.model, BPE):
+            self.tokenizer.model._resize_cache(0)
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.token_bytes = np.array([len(token or "") for token in tokens])
 
