@@ -39,6 +39,11 @@ def with_blank_row(df: DataFrame) -> DataFrame:
     return df.unionByName(blank, allowMissingColumns=True)
 
 
+def checksum(df: DataFrame) -> str:
+    """A value that depends on the rows and how often each occurs, but not on their order."""
+    return df.selectExpr("concat_ws(':', count(1), sum(CAST(xxhash64(*) AS DECIMAL(38))))").first()[0]
+
+
 def column_figures(df: DataFrame, columns: Sequence[str], *aggregates: str) -> list[Figures]:
     """For each SQL aggregate, in which ``{0}`` stands for the column, its value for every column."""
     require_columns(df, columns)
@@ -47,6 +52,12 @@ def column_figures(df: DataFrame, columns: Sequence[str], *aggregates: str) -> l
     return [{column: next(row) for column in columns} for _ in aggregates]
 
 
+def column_origins(df: DataFrame, columns: Sequence[str]) -> list[float]:
+    """Each column's mean, or 0. Sums of products stay accurate when they are measured from there."""
+    (means,) = column_figures(df, columns, "coalesce(avg(nanvl({0}, NULL)), 0)")
+    return [means[column] for column in columns]
+
+
 def per_column(
     df: DataFrame, columns: Sequence[str], figures: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:

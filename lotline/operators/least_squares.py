@@ -1,8 +1,8 @@
-"""Ordinary least squares from a single scan.
+"""Ordinary least squares from two scans, one for the means and one for the co-moments.
 
 Spark reduces the rows, or each group of them, to their means and co-moments. The normal equations
-that follow from those are as small as the feature list. One scan therefore serves a model for all
-rows, a model per group and one with an intercept per group, and shows whether each is unique.
+that follow from those are as small as the feature list. The same scans therefore serve a model for all
+rows, a model per group and one with an intercept per group, and show whether each is unique.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,17 +11,15 @@ from itertools import combinations_with_replacement
 from typing import Any
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.frames import require_columns
+from lotline.frames import column_origins, require_columns
 from lotline.functions.sql import array, double, quoted
 from lotline.operators.fitted import Fitted
 
 PREDICTION = "prediction"
 MAX_GROUPS = 1000
-_ORIGIN_ROWS = 100
 # A combination of features with less than this share of their variance counts as collinear.
 _COLLINEAR = 1e-10
 
@@ -131,12 +129,10 @@ def gather_moments(
     """Scan the rows that have the target and all features, grouped ``by`` a column of few values."""
     require_columns(train, [*features, target, *([by] if by else [])])
     columns = [*features, target]
-    # Measuring from a typical row keeps the sums accurate for columns that are far from zero.
-    first_rows = pd.DataFrame(train.select(*columns).take(_ORIGIN_ROWS), columns=columns, dtype=float)
-    origin = first_rows.median().fillna(0)
+    origin = column_origins(train, columns)
     offsets = {
         f"_offset_{number}": f"{quoted(column)} - {double(value)}"
-        for number, (column, value) in enumerate(origin.items())
+        for number, (column, value) in enumerate(zip(columns, origin))
     }
     # Incomplete rows are set aside by the grouping key. A filter would be pushed down, and would
     # repeat the whole expression of every computed feature.
