@@ -28,10 +28,20 @@ def normal_bands(df: DataFrame, features: Sequence[str], target: str, points: in
 
     A feature with fewer than three values, or only one distinct value, gives no rows.
     """
+    return bands_around(lines_with_margins(df, features, target), points)
+
+
+def lines_with_margins(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """The target's :func:`pair_statistics` on each feature, with the 95% ``slope_margin`` if there is one."""
     lines = pair_statistics(df, [(feature, target) for feature in features])
-    variance = "greatest(0, syy - slope * sxy) / (n - 2)"
-    margin = f"{_NORMAL_97_5}D * sqrt({variance} * (1 / n + (x - mean_x) * (x - mean_x) / sxx))"
-    return _along_lines(lines.where("n >= 3 AND sxx > 0"), points).selectExpr(
+    margin = f"{_NORMAL_97_5}D * sqrt(greatest(0, syy - slope * sxy) / (n - 2) / sxx)"
+    return lines.selectExpr("*", f"IF(n >= 3 AND sxx > 0, {margin}, NULL) AS slope_margin")
+
+
+def bands_around(lines: DataFrame, points: int = 100) -> DataFrame:
+    """The bands of :func:`normal_bands` for the rows of :func:`lines_with_margins`."""
+    margin = "slope_margin * sqrt(sxx / n + (x - mean_x) * (x - mean_x))"
+    return _along_lines(lines.where("slope_margin IS NOT NULL"), points).selectExpr(
         *_BAND_COLUMNS, f"fitted - {margin} AS lower_bound", f"fitted + {margin} AS upper_bound"
     )
 
@@ -44,13 +54,16 @@ def bootstrap_bands(
     seed: int,
     resamples: int = 1000,
     points: int = 100,
+    units: int | None = BOOTSTRAP_UNITS,
 ) -> DataFrame:
     """Each feature's line, with the band within which 95% of the resampled lines run.
 
-    The rows are dealt at random into ``BOOTSTRAP_UNITS`` units and summed up once. A resample takes
+    The rows are dealt at random into ``units`` groups and summed up once. A resample takes
     each unit, and so each of its rows, a Poisson number of times (Chamandy et al., "Estimating
     Uncertainty for Massive Data Streams", 2012). Resampling thus costs the same at any table size.
+    With no ``units``, or 0, every row is drawn on its own, at a cost of rows times resamples.
     """
+    unit = F.floor(uniform_draw(keys, seed) * units) if units else F.xxhash64(*keys)
     pairs = [(feature, target) for feature in features]
     figures = ["min_x", "max_x", "mean_x", "mean_y", "slope"]
     fitted = pair_statistics(df, pairs).where("sxx > 0").select("column_x", *figures).collect()
@@ -58,7 +71,7 @@ def bootstrap_bands(
     lines = F.broadcast(local_frame(df.sparkSession, fitted, schema))
 
     centred = (
-        pair_rows(df.withColumn("unit", F.floor(uniform_draw(keys, seed) * BOOTSTRAP_UNITS)), pairs, ["unit"])
+        pair_rows(df.withColumn("unit", unit), pairs, ["unit"])
         .selectExpr("*", *pair_names(pairs))
         .join(lines, "column_x")
         .selectExpr("column_x", "unit", "x - mean_x AS dx", "y - mean_y AS dy")
@@ -81,7 +94,7 @@ def _resampled_lines(centred: DataFrame, resamples: int, seed: int) -> DataFrame
         F.expr("min(dx) AS low"),
         F.expr("max(dx) AS high"),
     )
-    # The units are few enough for one task, but each is about to become a thousand rows.
+    # The units may be few enough for one task, but each is about to become a thousand rows.
     draws = (
         units.repartition(centred.sparkSession.sparkContext.defaultParallelism, "unit")
         .selectExpr("*", f"explode(sequence(1, {resamples})) AS resample")

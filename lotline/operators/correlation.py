@@ -1,13 +1,14 @@
 """Correlations and least-squares lines for many pairs of columns in one scan."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.frames import require_columns, with_blank_row
-from lotline.functions.aggregates import spread
-from lotline.functions.sql import array, quoted, text
+from lotline.frames import column_origins, require_columns, with_blank_row
+from lotline.functions.aggregates import mean, spread
+from lotline.functions.sql import array, double, quoted, text
 
 Pair = tuple[str, str]
 
@@ -51,8 +52,8 @@ def pair_statistics(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()
         "count(x) AS n",
         "min(x) AS min_x",
         "max(x) AS max_x",
-        "avg(x) AS mean_x",
-        "avg(y) AS mean_y",
+        f"{mean('x')} AS mean_x",
+        f"{mean('y')} AS mean_y",
         f"count(x) * {spread('var_pop', 'x')} AS sxx",
         f"count(x) * {spread('var_pop', 'y')} AS syy",
         "IF(min(x) < max(x) AND min(y) < max(y), count(x) * covar_pop(x, y), 0) AS sxy",
@@ -70,3 +71,41 @@ def pair_statistics(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()
         .selectExpr("*", "mean_y - slope * mean_x AS intercept", "correlation * correlation AS r_squared")
         .drop("pair")
     )
+
+
+def all_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` and ``correlation`` of :func:`pair_statistics` for every two of ``columns``.
+
+    The rows are not repeated for each pair. They are summed once per pattern of nulls, and a pair
+    then adds up the patterns that have both its columns.
+    """
+    require_columns(df, [*by, *columns])
+    groups, values = list(map(quoted, by)), [f"_value_{number}" for number in range(len(columns))]
+    shifted = (f"{quoted(c)} - {double(o)} AS {v}" for c, o, v in zip(columns, column_origins(df, columns), values))
+    figures = array(f"struct(sum({v}) AS total, sum({v} * {v}) AS squares, min({v}) AS low, max({v}) AS high)" for v in values)
+    products = array(f"sum({x} * {y})" for x, y in combinations(values, 2))
+    patterns = (
+        (df if by else with_blank_row(df))
+        .selectExpr(*groups, *shifted)
+        .groupBy(*groups, *map(F.isnull, values))
+        .agg(F.expr("count(1) AS _rows"), F.expr(f"{figures} AS _figures"), F.expr(f"{products} AS _products"))
+    )
+    positions = array(f"struct({pair}, {x}, {y})" for pair, (x, y) in enumerate(combinations(range(len(columns)), 2)))
+    both = "IF(_products[pair] IS NULL, NULL, {})"
+    pairs = patterns.selectExpr("*", f"inline({positions}) AS (pair, _x, _y)").selectExpr(
+        *groups,
+        "pair",
+        "_products[pair] AS xy",
+        *(f"{both.format(sql)} AS {name}" for name, sql in {"rows": "_rows", "x": "_figures[_x]", "y": "_figures[_y]"}.items()),
+    )
+    deviations = [f"sqrt(sum({v}.squares) - pow(sum({v}.total), 2) / sum(rows))" for v in "xy"]
+    pearson = f"try_divide(sum(xy) - sum(x.total) * sum(y.total) / sum(rows), {' * '.join(deviations)})"
+    both_vary = "min(x.low) < max(x.high) AND min(y.low) < max(y.high)"
+    return (
+        pairs.groupBy(*groups, "pair")
+        .agg(
+            F.expr("coalesce(sum(rows), 0) AS n"),
+            F.expr(f"IF({both_vary}, greatest(-1, least(1, {pearson})), NULL) AS correlation"),
+        )
+        .selectExpr(*groups, *pair_names(list(combinations(columns, 2))), "n", "correlation")
+    )

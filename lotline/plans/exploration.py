@@ -1,44 +1,93 @@
 """The numbers behind exploratory charts of the clean homes. Their size does not grow with the data."""
 
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators.bands import bootstrap_bands, normal_bands
-from lotline.operators.correlation import pair_statistics
+from lotline.operators.bands import BOOTSTRAP_UNITS, bands_around, bootstrap_bands, lines_with_margins, normal_bands
+from lotline.operators.correlation import all_correlations, pair_statistics
 from lotline.operators.density import density_curves
 from lotline.operators.histograms import histograms, pair_counts
+from lotline.operators.splits import TRAIN, VALIDATE, rows_of
 from lotline.plans.cleaning import read_clean
-from lotline.plans.homes import AREA, ERROR, ERROR_SIZE, EXPLORED_FEATURES, HOME_KEY, SEED
+from lotline.plans.homes import AREA, ERROR, ERROR_SIZE, EXPLORED_FEATURES, HOME_KEY, LOT, SEED, VALUE, with_id_split
 from lotline.sources.tables import Source
+from lotline.sources.versions import publish
 
 EXPLORED = (*EXPLORED_FEATURES, ERROR_SIZE, ERROR)
 EXPLORED_BY_COUNTY = ("age", "latitude", "longitude", "dollars_per_sqft", AREA)
+VALUE_DRIVERS = (AREA, LOT, "bedroomcnt", "bathroomcnt", "latitude", "longitude")
 
 
-def regression_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit a straight line of the estimate error on each feature."""
-    homes = read_clean(spark, source, *EXPLORED_FEATURES, ERROR)
-    lines = pair_statistics(homes, [(feature, ERROR) for feature in EXPLORED_FEATURES])
+def regression_lines(
+    spark: SparkSession, source: Source, features: Sequence[str] = EXPLORED_FEATURES, target: str = ERROR
+) -> DataFrame:
+    """Fit a straight line of the target, by default the estimate error, on each feature."""
+    homes = read_clean(spark, source, *features, target)
+    lines = pair_statistics(homes, [(feature, target) for feature in features])
     return lines.selectExpr("column_x AS feature", "n", "slope", "intercept", "r_squared")
 
 
-def regression_bands(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each feature's line of estimate error with its 95% confidence band."""
-    return normal_bands(read_clean(spark, source, *EXPLORED_FEATURES, ERROR), EXPLORED_FEATURES, ERROR)
-
-
-def regression_bands_bootstrap(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
-    """Give the lines of estimate error on area and on age, with 95% bands found by resampling."""
-    features = (AREA, "age")
-    homes = read_clean(spark, source, *HOME_KEY, *features, ERROR)
-    return bootstrap_bands(homes, features, ERROR, HOME_KEY, seed)
+def regression_bands(
+    spark: SparkSession, source: Source, features: Sequence[str] = EXPLORED_FEATURES, target: str = ERROR
+) -> DataFrame:
+    """Give the target's line on each feature with its 95% confidence band."""
+    return normal_bands(read_clean(spark, source, *features, target), features, target)
+
+
+def regression_bands_bootstrap(
+    spark: SparkSession,
+    source: Source,
+    seed: int = SEED,
+    features: Sequence[str] = (AREA, "age"),
+    target: str = ERROR,
+    units: int = BOOTSTRAP_UNITS,
+) -> DataFrame:
+    """Give the target's line on each feature, with a 95% band found by resampling.
+
+    The homes are resampled in ``units`` random groups. With 0 they are resampled one by one.
+    """
+    homes = read_clean(spark, source, *HOME_KEY, *features, target)
+    return bootstrap_bands(homes, features, target, HOME_KEY, seed, units=units)
+
+
+def confirm_target_drivers(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    features: Sequence[str] = VALUE_DRIVERS,
+    target: str = VALUE,
+) -> DataFrame:
+    """Fit the target's line on each feature on train, and check on validate whether it holds.
+
+    ``validate_gain`` is the share of the validate set's squared error that the line removes, compared
+    with train's mean. A driver is ``confirmed`` if that is positive and the slope exceeds its 95%
+    margin. Publishes the train ``lines`` and their ``bands``. Test rows are not used.
+    """
+    homes = with_id_split(read_clean(spark, source, "prediction_id", *features, target), "prediction_id")
+    with publish(spark, output) as version:
+        lines = version.write("lines", lines_with_margins(rows_of(homes, TRAIN), features, target))
+        version.write("bands", bands_around(lines))
+    fitted = lines.selectExpr(
+        "column_x",
+        "n AS train_rows",
+        "mean_y AS train_mean",
+        *(f"IF(slope_margin IS NULL, NULL, {name}) AS {name}" for name in ("slope", "intercept", "slope_margin")),
+    )
+    held_out = pair_statistics(rows_of(homes, VALIDATE), [(feature, target) for feature in features])
+    by_line = "syy - 2 * slope * sxy + slope * slope * sxx + n * pow(mean_y - intercept - slope * mean_x, 2)"
+    gain = f"1 - try_divide({by_line}, syy + n * pow(mean_y - train_mean, 2))"
+    return held_out.drop("slope", "intercept").join(fitted, "column_x").selectExpr(
+        "column_x AS feature",
+        *("train_rows", "n AS validate_rows", "slope", "intercept", "slope_margin"),
+        f"{gain} AS validate_gain",
+        f"(abs(slope) > slope_margin AND {gain} > 0) IS TRUE AS confirmed",
+    )
 
 
 def pair_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate every pair of the twelve explored columns."""
-    pairs = pair_statistics(read_clean(spark, source, *EXPLORED), list(combinations(EXPLORED, 2)))
-    return pairs.select("column_x", "column_y", "n", "correlation")
+    return all_correlations(read_clean(spark, source, *EXPLORED), EXPLORED)
 
 
 def column_histograms(spark: SparkSession, source: Source, bins: int = 20) -> DataFrame:
@@ -54,8 +103,7 @@ def pair_grids(spark: SparkSession, source: Source, bins: int = 20) -> DataFrame
 def county_pair_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate age, position, price per area and size within each county."""
     homes = read_clean(spark, source, "county", *EXPLORED_BY_COUNTY)
-    pairs = pair_statistics(homes, list(combinations(EXPLORED_BY_COUNTY, 2)), by=["county"])
-    return pairs.select("county", "column_x", "column_y", "n", "correlation")
+    return all_correlations(homes, EXPLORED_BY_COUNTY, by=["county"])
 
 
 def county_pair_grids(spark: SparkSession, source: Source, bins: int = 20) -> DataFrame:
