@@ -9,6 +9,7 @@ from lotline.operators.encoding import Indicators
 from lotline.operators.fitted import Chain, Fitted
 from lotline.operators.imputation import Fills
 from lotline.operators.least_squares import GroupModels, LinearModel
+from lotline.operators.missing import FilledRows
 from lotline.operators.outliers import Fence, Fences
 from lotline.operators.regressors import CorrectedModel, MLlibModel
 from lotline.operators.scaling import MinMaxScaler, Scaler, StandardScaler
@@ -19,6 +20,7 @@ __all__ = [
     "CorrectedModel",
     "Fence",
     "Fences",
+    "FilledRows",
     "Fills",
     "Fitted",
     "GroupModels",

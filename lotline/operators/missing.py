@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.frames import per_column, require_columns
 from lotline.functions.sql import quoted
+from lotline.operators.fitted import Fitted
 from lotline.sources.storage import stage
 
 _FLAGS_PER_WORD = 63
@@ -21,6 +22,12 @@ def empty_text_as_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(f"IF({t} = '', NULL, {t})") for name, t in texts.items()})
 
 
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """Turn NaN into null, which is how the operators expect a missing number."""
+    numbers = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    return df.withColumns({name: F.when(~F.isnan(quoted(name)), F.col(quoted(name))) for name in numbers})
+
+
 def _packed_presence(columns: Sequence[str]) -> str:
     """SQL for an integer that has a bit set for each of up to 63 columns that is not null."""
     return " | ".join(f"IF({quoted(c)} IS NULL, 0L, {1 << bit}L)" for bit, c in enumerate(columns))
@@ -77,10 +84,25 @@ def measure_coverage(df: DataFrame) -> Coverage:
     return Coverage(rows, dict(zip(df.columns, present)))
 
 
+@dataclass(frozen=True)
+class FilledRows(Fitted):
+    """Keeps the rows that have a value in ``at_least`` so many of ``columns``."""
+
+    columns: list[str]
+    at_least: int
+
+    @property
+    def condition(self) -> Column:
+        return count_present(self.columns) >= self.at_least
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        require_columns(df, self.columns)
+        return df.where(self.condition)
+
+
 def keep_filled_rows(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The rows that have a value in at least ``share`` of ``columns``."""
-    require_columns(df, columns)
-    return df.where(count_present(columns) >= required_count(share, len(columns)))
+    return FilledRows(list(columns), required_count(share, len(columns))).transform(df)
 
 
 def drop_sparse(df: DataFrame, column_share: float = 0.55, row_share: float = 0.7) -> DataFrame:
@@ -110,20 +132,41 @@ def stage_filled_rows(
     Both are decided by the presence flags. ``flagged`` is computed only once, and the returned rows
     are cheap to scan again.
     """
-    words = {f.name: f.metadata[_FLAGS_OF] for f in flagged.schema if _FLAGS_OF in f.metadata}
-    staged = stage(flagged.selectExpr(*map(quoted, [*keep, *words])), "flagged")
+    return filled_rows_by_flags(stage(select_with_flags(flagged, keep), "flagged"), column_share, row_share)
 
-    counts = {
-        column: f"coalesce(sum(shiftright({quoted(word)}, {bit}) & 1), 0)"
-        for word, columns in words.items()
-        for bit, column in enumerate(columns)
-    }
-    rows, *present = staged.selectExpr("count(1)", *counts.values()).first()
-    dense = Coverage(rows, dict(zip(counts, present))).dense_columns(column_share)
+
+def select_with_flags(flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns and the presence flags."""
+    return flagged.selectExpr(*map(quoted, [*columns, *_flag_words(flagged)]))
+
+
+def presence_columns(flagged: DataFrame) -> DataFrame:
+    """Each flagged column as true or null, which is all that a profile of what is missing needs."""
+    return flagged.selectExpr(*(f"IF({bit} = 1, true, NULL) AS {quoted(c)}" for c, bit in _flag_bits(flagged).items()))
+
+
+def filled_rows_by_flags(flagged: DataFrame, column_share: float, row_share: float) -> tuple[DataFrame, list[str]]:
+    """:func:`stage_filled_rows` for flagged rows that are already cheap to scan."""
+    words, bits = _flag_words(flagged), _flag_bits(flagged)
+    rows, *present = flagged.selectExpr("count(1)", *(f"coalesce(sum({bit}), 0)" for bit in bits.values())).first()
+    dense = Coverage(rows, dict(zip(bits, present))).dense_columns(column_share)
 
     masks = {
         word: sum(1 << bit for bit, column in enumerate(columns) if column in dense)
         for word, columns in words.items()
     }
     filled = " + ".join(f"bit_count({quoted(word)} & {mask}L)" for word, mask in masks.items())
-    return staged.where(f"{filled} >= {required_count(row_share, len(dense))}").drop(*words), dense
+    return flagged.where(f"{filled} >= {required_count(row_share, len(dense))}").drop(*words), dense
+
+
+def _flag_words(flagged: DataFrame) -> dict[str, list[str]]:
+    return {field.name: field.metadata[_FLAGS_OF] for field in flagged.schema if _FLAGS_OF in field.metadata}
+
+
+def _flag_bits(flagged: DataFrame) -> dict[str, str]:
+    """SQL for each flagged column's bit."""
+    return {
+        column: f"(shiftright({quoted(word)}, {bit}) & 1)"
+        for word, columns in _flag_words(flagged).items()
+        for bit, column in enumerate(columns)
+    }

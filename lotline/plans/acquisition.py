@@ -1,15 +1,18 @@
 """Joining the source tables into one table of homes, and checking them beforehand."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.functions.scalars import iso_date, whole_number
+from lotline.operators.imputation import Fills
 from lotline.operators.joins import join_lookup
-from lotline.operators.missing import empty_text_as_null
+from lotline.operators.missing import empty_text_as_null, with_presence_flags
 from lotline.operators.selection import convert_columns
 from lotline.plans.homes import (
     AREA,
@@ -77,6 +80,28 @@ def load_homes(spark: SparkSession, source: Source) -> DataFrame:
     return join_homes(read_tables(spark, source, *ALL_TABLES, where={PROPERTIES: IS_LOCATED}))
 
 
+def load_flagged_homes(
+    spark: SparkSession, source: Source, where: str = "true", defaults: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """The homes whose property meets ``where``, with ``defaults`` filled in and presence flags.
+
+    The flags are set ahead of the join, so a column that is only tested for null is not shuffled.
+    """
+
+    def flagged(df: DataFrame, columns: list[str]) -> DataFrame:
+        fills = Fills({name: value for name, value in (defaults or {}).items() if name in columns})
+        return with_presence_flags(fills.transform(empty_text_as_null(df)), columns)
+
+    tables = read_tables(spark, source, *ALL_TABLES, where={PROPERTIES: f"{IS_LOCATED} AND {where}"})
+    properties = tables[PROPERTIES].withColumnRenamed("id", "property_id")
+    sales = tables[SALES].withColumnRenamed("id", "prediction_id")
+    pairs = pair_with_sales(
+        flagged(properties, properties.columns),
+        flagged(sales, [name for name in sales.columns if name != "parcelid"]),
+    )
+    return flagged(with_descriptions(pairs, tables, *HOME_KEY), [lookup.description for lookup in LOOKUPS])
+
+
 def acquire_homes(
     spark: SparkSession, source: Source, cache: str | None = None, use_cache: bool = True
 ) -> DataFrame:

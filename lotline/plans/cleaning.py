@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.frames import local_frame, require_columns
 from lotline.operators.binning import Intervals
 from lotline.operators.imputation import Fills
-from lotline.operators.missing import empty_text_as_null, stage_filled_rows, with_presence_flags
+from lotline.operators.missing import (
+    empty_text_as_null,
+    filled_rows_by_flags,
+    select_with_flags,
+    stage_filled_rows,
+    with_presence_flags,
+)
 from lotline.operators.outliers import Fences, fit_fences
-from lotline.plans.acquisition import HOME_COLUMNS, IS_LOCATED
+from lotline.plans.acquisition import HOME_COLUMNS, load_flagged_homes
 from lotline.plans.homes import (
     AREA,
     BUILDING_VALUE,
@@ -25,13 +31,10 @@ from lotline.plans.homes import (
     SCREENED_MEASURES,
     VALUE,
     fit_eras,
-    pair_with_sales,
-    read_sold,
     with_derived,
-    with_descriptions,
 )
-from lotline.session import side_by_side
-from lotline.sources.tables import ALL_TABLES, LOOKUPS, PROPERTIES, SALES, Source, read_tables
+from lotline.sources.storage import staged_briefly
+from lotline.sources.tables import Source
 from lotline.sources.versions import find_current, publish
 
 _log = logging.getLogger(__name__)
@@ -96,11 +99,10 @@ _CLEAN_NOTES = {"holds": "clean homes"}
 
 @dataclass(frozen=True)
 class Cleaning:
-    """The clean ``homes`` and how they came about. ``screened`` are the rows the fences saw."""
+    """The clean ``homes`` and what was learned on the way to them."""
 
     homes: DataFrame
     dense_columns: list[str]
-    screened: DataFrame
     fences: Fences
     eras: Intervals | None
 
@@ -113,32 +115,19 @@ def clean(homes: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> Cleaning:
     column.
     """
     require_columns(homes, HOME_COLUMNS, "the joined homes")
-    return _screen(_filled_and_flagged(homes.where(_IS_CANDIDATE), list(HOME_COLUMNS)), columns)
+    candidates = Fills(DEFAULTS).transform(empty_text_as_null(homes.where(_IS_CANDIDATE)))
+    return _screen(with_presence_flags(candidates, list(HOME_COLUMNS)), columns)
 
 
 def clean_sources(
-    spark: SparkSession, source: Source, columns: Sequence[str] = CLEAN_COLUMNS
+    spark: SparkSession, source: Source, columns: Sequence[str] = CLEAN_COLUMNS, where: str = "true"
 ) -> Cleaning:
-    """``clean(load_homes(...))``, arranged so that the join moves only the columns that are wanted."""
-    candidates = {PROPERTIES: f"{IS_LOCATED} AND {_IS_CANDIDATE}"}
-    tables = read_tables(spark, source, *ALL_TABLES, where=candidates)
-    properties = tables[PROPERTIES].withColumnRenamed("id", "property_id")
-    sales = tables[SALES].withColumnRenamed("id", "prediction_id")
-    pairs = pair_with_sales(
-        _filled_and_flagged(properties, properties.columns),
-        _filled_and_flagged(sales, [name for name in sales.columns if name != "parcelid"]),
-    )
-    homes = with_descriptions(pairs, tables, *HOME_KEY)
-    return _screen(_filled_and_flagged(homes, [lookup.description for lookup in LOOKUPS]), columns)
-
-
-def _filled_and_flagged(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Fill the defaults among ``columns``, and record which of them then have a value."""
-    defaults = Fills({name: value for name, value in DEFAULTS.items() if name in columns})
-    return with_presence_flags(defaults.transform(empty_text_as_null(df)), columns)
+    """``clean(load_homes(...).where(where))``, arranged so that the join moves only the wanted columns."""
+    return _screen(load_flagged_homes(spark, source, _IS_CANDIDATE, DEFAULTS).where(where), columns)
 
 
 def _screen(flagged: DataFrame, columns: Sequence[str]) -> Cleaning:
+    require_columns(with_derived(flagged, columns), [c for c in columns if c != "age_bin"], "the clean homes")
     needed = {*columns, *OUTLIER_COLUMNS, "fips", "yearbuilt"}
     screened, dense_columns = stage_filled_rows(
         flagged, [c for c in HOME_COLUMNS if c in needed], DENSE_COLUMN_SHARE, FILLED_ROW_SHARE
@@ -148,7 +137,7 @@ def _screen(flagged: DataFrame, columns: Sequence[str]) -> Cleaning:
     survivors = with_derived(fences.transform(screened), columns)
     eras = fit_eras(survivors) if "age_bin" in columns else None
     survivors = eras.transform(survivors) if eras else survivors
-    return Cleaning(survivors.selectExpr(*columns), dense_columns, screened, fences, eras)
+    return Cleaning(survivors.selectExpr(*columns), dense_columns, fences, eras)
 
 
 def read_clean(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
@@ -157,6 +146,7 @@ def read_clean(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     They are computed from the source tables, unless ``source`` is the output folder of
     :func:`clean_homes`. That way any number of reports can share one cleaning.
     """
+    columns = list(dict.fromkeys(columns))
     published = find_current(spark, source) if isinstance(source, str) else None
     if published is None or published.notes() != _CLEAN_NOTES:
         return clean_sources(spark, source, columns).homes
@@ -181,16 +171,16 @@ def clean_homes(spark: SparkSession, source: Source, output: str | None = None)
 
 def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many homes each cleaning stage removes and leaves."""
-    homes = read_sold(spark, source).where(IS_LOCATED)
-    early_stages = homes.selectExpr(
-        "count(1) AS acquired",
-        f"count_if({IS_SINGLE_FAMILY}) AS land_use",
-        f"count_if({_IS_CANDIDATE}) AS ranges",
-    )
-    early, cleaning = side_by_side(
-        spark, early_stages.first, lambda: clean_sources(spark, source, OUTLIER_COLUMNS)
-    )
-    fenced = sorted(cleaning.fences.losses(cleaning.screened).collect())
+    flagged = load_flagged_homes(spark, source, defaults=DEFAULTS)
+    decisive = select_with_flags(flagged, ["propertylandusetypeid", "yearbuilt", *OUTLIER_COLUMNS])
+    with staged_briefly(decisive, "funnel") as homes:
+        early = homes.selectExpr(
+            "count(1) AS acquired",
+            f"count_if({IS_SINGLE_FAMILY}) AS land_use",
+            f"count_if({_IS_CANDIDATE}) AS ranges",
+        ).first()
+        screened, _ = filled_rows_by_flags(homes.where(_IS_CANDIDATE), DENSE_COLUMN_SHARE, FILLED_ROW_SHARE)
+        fenced = sorted(fit_fences(screened, OUTLIER_COLUMNS, LENIENT_FENCE).losses(screened).collect())
     left = {
         **early.asDict(),
         "sparse_rows": fenced[0].rows_in,

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lotline.frames import local_frame, per_column
 from lotline.operators.joins import join_lookup
-from lotline.operators.missing import empty_text_as_null, missing_by_column, missing_by_row
+from lotline.operators.missing import empty_text_as_null, missing_by_column, missing_by_row, presence_columns
 from lotline.operators.profiles import describe_measures, estimate_level_counts, most_frequent
 from lotline.operators.quantiles import estimated_quantiles
-from lotline.plans.acquisition import load_homes
+from lotline.plans.acquisition import load_flagged_homes
 from lotline.plans.homes import (
     BUILDING_VALUE,
     LOT,
@@ -36,12 +36,12 @@ QUARTILE_RANK_ERROR = 0.0005
 
 def null_profile_by_column(spark: SparkSession, source: Source) -> DataFrame:
     """Report how many of the joined homes lack each column, and what fraction that is."""
-    return missing_by_column(load_homes(spark, source)).drop("row_count")
+    return missing_by_column(presence_columns(load_flagged_homes(spark, source))).drop("row_count")
 
 
 def null_profile_by_row(spark: SparkSession, source: Source) -> DataFrame:
     """Report how many of the joined homes lack how many of their fields."""
-    return missing_by_row(load_homes(spark, source))
+    return missing_by_row(presence_columns(load_flagged_homes(spark, source)))
 
 
 def null_profile_by_county(spark: SparkSession, source: Source) -> DataFrame:

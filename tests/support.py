@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
@@ -16,6 +17,8 @@ from lotline.sources.tables import ALL_TABLES
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -38,6 +41,12 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """The names of the columns that pass through a shuffle by key."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", physical_plan(df))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def tuples(df: DataFrame) -> list[tuple]:
     """The rows of a small frame, sorted with nulls first."""
     return _sorted(map(tuple, df.collect()))
