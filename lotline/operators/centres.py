@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lotline.frames import local_frame, require_columns
 from lotline.functions.aggregates import mean, spread
 from lotline.functions.sql import array, double, quoted
-from lotline.operators.fitted import Fitted
+from lotline.operators.fitted import Chain, Fitted
+from lotline.operators.scaling import Scaler
 
 Point = list[float]
 
@@ -19,16 +20,19 @@ Point = list[float]
 class Centres(Fitted):
     """Labels a row with the number of its nearest centre by Euclidean distance.
 
-    Ties go to the lowest number, and a row with a null feature gets a null label.
+    Ties go to the lowest number, and a row with a null feature gets a null label. ``distance``
+    names a column for the squared distance to the centre.
     """
 
     features: list[str]
     points: list[Point]
     label: str = "cluster"
+    distance: str | None = None
 
     def transform(self, df: DataFrame, distance: str | None = None) -> DataFrame:
-        """Add the label. ``distance`` names a column for the squared distance to the centre."""
+        """Add the label, and the squared distance if a column is named for it here or in the model."""
         require_columns(df, self.features)
+        distance = distance or self.distance
         points = [[double(value) for value in point] for point in self.points]
         added = {self.label: F.col("_cluster"), **({distance: F.col("_distance")} if distance else {})}
         return _with_nearest(df, self.features, points).withColumns(added).drop("_cluster", "_distance")
@@ -39,6 +43,37 @@ class Centres(Fitted):
         return local_frame(spark, ([number, *point] for number, point in enumerate(self.points)), schema)
 
 
+class ClusterModel(NamedTuple):
+    """Centres that give the label ``cluster``, and the scaler that leads to their units."""
+
+    scaler: Scaler
+    centres: Centres
+
+    @classmethod
+    def within(cls, model: Fitted) -> Self:
+        """The clustering in any fitted chain that scales and then clusters, without its other steps."""
+        scaler = None
+        for step in Chain([model]).flattened():
+            if isinstance(step, Scaler):
+                scaler = step
+            elif isinstance(step, Centres) and scaler and set(step.features) <= set(scaler.outputs):
+                own = scaler.only([feature.removesuffix(scaler.suffix) for feature in step.features], "_scaled")
+                return cls(own, Centres(own.outputs, step.points))
+        raise ValueError("the model does not cluster scaled features")
+
+    @property
+    def features(self) -> list[str]:
+        return list(self.scaler.terms())
+
+    def label(self, df: DataFrame) -> DataFrame:
+        """Add the scaled features and the ``cluster``."""
+        return self.centres.transform(self.scaler.transform(df))
+
+    def located(self, spark: SparkSession) -> DataFrame:
+        """One row per ``cluster``, with its centre in original units."""
+        return self.scaler.invert(self.centres.to_frame(spark)).select("cluster", *self.features)
+
+
 class Members(NamedTuple):
     """The rows nearest to one centre: their number, summed squared distance and mean."""
 

@@ -20,7 +20,7 @@ class Indicators(Fitted):
     """For each category column, its indicator columns and the level that each stands for.
 
     Every table gets the same indicators, after its other columns. A null, or a level without an
-    indicator, gives only zeros.
+    indicator, gives only zeros. An indicator whose level is ``None`` is always 0.
     """
 
     levels: dict[str, dict[str, Any]]
@@ -28,7 +28,7 @@ class Indicators(Fitted):
     def transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, self.levels)
         flags = {
-            name: F.equal_null(quoted(column), F.lit(level)).cast("int")
+            name: (F.col(quoted(column)) == level).eqNullSafe(True).cast("int")
             for column, indicators in self.levels.items()
             for name, level in indicators.items()
         }
@@ -53,11 +53,13 @@ def fit_indicators(
     columns: Sequence[str],
     omit: Mapping[str, Any] | None = None,
     max_levels: int = 1000,
+    expected: Mapping[str, Sequence[Any]] | None = None,
 ) -> Indicators:
     """One indicator, named ``<column>_<level>``, per level seen in ``train``.
 
     ``omit`` names for a column the base level that gets none. Spark ignores case in column names,
-    so of levels that differ only in case the later ones get ``_2``, ``_3`` and so on.
+    so of levels that differ only in case the later ones get ``_2``, ``_3`` and so on. A column's
+    ``expected`` levels always have an indicator, which stays 0 if ``train`` lacks the level.
     """
     searches = (partial(observed_levels, train, column, max_levels) for column in columns)
     taken = {name.casefold() for name in train.columns}
@@ -65,7 +67,9 @@ def fit_indicators(
     for column, observed in zip(columns, side_by_side(train.sparkSession, *searches)):
         base = (omit or {}).get(column)
         levels[column] = {
-            _claim(f"{column}_{level}", taken): level for level in observed if level != base
+            _claim(f"{column}_{level}", taken): level if level in observed else None
+            for level in sorted({*observed, *(expected or {}).get(column, ())})
+            if level != base
         }
     return Indicators(levels)
 

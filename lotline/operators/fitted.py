@@ -61,6 +61,11 @@ class Chain(Fitted):
             df = step.transform(df)
         return df
 
+    def flattened(self) -> Iterator[Fitted]:
+        """The steps in order, with those of any inner chain in its place."""
+        for step in self.steps:
+            yield from step.flattened() if isinstance(step, Chain) else [step]
+
 
 def _encode(value: Any, version: Version, numbers: Iterator[int]) -> Any:
     if isinstance(value, Fitted):

@@ -6,7 +6,8 @@ and a constant column is divided by 1.
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from lotline.functions import aggregates
 from lotline.functions.sql import double, quoted
 from lotline.operators.fitted import Fitted
 
+MIN_MAX, STANDARD = "min_max", "standard"
+
 
 class Scaler(Fitted):
     """Maps x to ``(x - offset) / divisor``, in the column's name plus ``suffix``."""
@@ -39,6 +42,11 @@ class Scaler(Fitted):
         }
         return df.withColumns({name: F.expr(sql) for name, sql in scaled.items()})
 
+    def only(self, columns: Sequence[str], suffix: str) -> Self:
+        """The same scaling of just ``columns``, under another suffix."""
+        figures = {name: {c: values[c] for c in columns} for name, values in vars(self).items() if name != "suffix"}
+        return replace(self, **figures, suffix=suffix)
+
     def invert(self, df: DataFrame) -> DataFrame:
         """Restore every column to its original units from the scaled ones."""
         require_columns(df, self.outputs)
@@ -85,3 +93,11 @@ def fit_standard(train: DataFrame, columns: Sequence[str], suffix: str = "") ->
     """Learn every column's mean and population standard deviation in one scan."""
     figures = column_figures(train, columns, aggregates.mean("{0}"), aggregates.spread("stddev_pop", "{0}"))
     return StandardScaler(*figures, suffix)
+
+
+def fit_scaler(kind: str, train: DataFrame, columns: Sequence[str], suffix: str = "") -> Scaler:
+    """Fit the scaler of the named kind, ``min_max`` or ``standard``."""
+    kinds = {MIN_MAX: fit_min_max, STANDARD: fit_standard}
+    if kind not in kinds:
+        raise ValueError(f"the scaler must be one of {', '.join(kinds)}, not {kind}")
+    return kinds[kind](train, columns, suffix)

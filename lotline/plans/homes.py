@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.frames import require_columns
 from lotline.functions.scalars import label_codes, ratio, years_since
 from lotline.operators.binning import Intervals, fit_intervals
 from lotline.operators.joins import join_lookup, join_pairs
@@ -107,8 +108,9 @@ def with_id_split(df: DataFrame, id_column: str) -> DataFrame:
 
 def read_properties(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """Every property record, with the named stored or derived columns; by default those stored."""
-    properties = read_table(spark, source, PROPERTIES)
-    return with_derived(properties, columns).select(*columns) if columns else properties
+    properties = with_derived(read_table(spark, source, PROPERTIES), columns)
+    require_columns(properties, columns, PROPERTIES.name)
+    return properties.select(*columns) if columns else properties
 
 
 def pair_with_sales(properties: DataFrame, sales: DataFrame) -> DataFrame:

@@ -1,21 +1,24 @@
 """From the source tables to model-ready train, validate and test sets."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from lotline.frames import require_columns
-from lotline.operators.encoding import Indicators
-from lotline.operators.fitted import Chain, Fitted
-from lotline.operators.imputation import fit_median_fills, fit_mode_fills
-from lotline.operators.kmeans import fit_kmeans
-from lotline.operators.scaling import fit_min_max
+from lotline.operators.encoding import Indicators, fit_indicators
+from lotline.operators.fitted import Chain
+from lotline.operators.missing import nan_as_null
+from lotline.operators.recipe import Recipe
+from lotline.operators.scaling import MIN_MAX, STANDARD
 from lotline.operators.selection import drop_columns
-from lotline.operators.splits import SETS, SPLIT, TRAIN, rows_of, split_exactly
+from lotline.operators.splits import SETS, SPLIT, TRAIN, rows_of, split_exactly, split_stably
 from lotline.plans.acquisition import acquire_homes
-from lotline.plans.cleaning import clean, clean_sources, read_clean
+from lotline.plans.cleaning import Cleaning, clean, clean_sources, read_clean
 from lotline.plans.homes import (
     AREA,
+    COUNTIES,
     COUNTY_BY_FIPS,
     HOME_KEY,
     LOCATION_AND_AGE,
@@ -27,14 +30,16 @@ from lotline.plans.homes import (
     VALUE,
     read_properties,
     with_derived,
+    with_id_split,
 )
-from lotline.session import side_by_side
 from lotline.sources.storage import scratch_folder
-from lotline.sources.tables import Source
+from lotline.sources.tables import PROPERTIES, Source, read_named_table
 from lotline.sources.versions import Version, current, publish
 
 CLUSTER = "lat_long_age_cluster"
 CLUSTER_COUNT = 4
+HOME_RECIPE = Recipe(PLACE_CODES, TAX_AND_AREA, MODEL_MEASURES, MIN_MAX, LOCATION_AND_AGE, CLUSTER_COUNT, SEED, CLUSTER)
+SIZE_AND_YEAR = ("bathroomcnt", "bedroomcnt", AREA, LOT, "yearbuilt")
 # Ventura, the middle building era and cluster 0 are the base levels, and get no indicator.
 COUNTY_INDICATORS = {f"county_{county}": county for county in COUNTY_BY_FIPS.values()}
 CLUSTER_INDICATORS = {f"{CLUSTER}_{number}": number for number in range(1, CLUSTER_COUNT)}
@@ -53,34 +58,6 @@ UNUSED_BY_MODELS = (
 )
 
 
-def learn_preparation(
-    train: DataFrame,
-    codes: Sequence[str],
-    measures: Sequence[str],
-    scaled: Sequence[str],
-    indicators: Indicators,
-    seed: int = SEED,
-    fit_scaler: Callable[[DataFrame, Sequence[str]], Fitted] = fit_min_max,
-) -> Chain:
-    """Learn to fill ``codes`` and ``measures``, to scale, to cluster by place and age, and to encode.
-
-    The scaler is fitted to the values that are present, so it does not have to wait for the fills.
-    """
-
-    def scale_and_cluster() -> list:
-        scaler = fit_scaler(train, scaled)
-        fit = fit_kmeans(scaler.transform(train), LOCATION_AND_AGE, CLUSTER_COUNT, seed, CLUSTER)
-        return [scaler, fit.centres]
-
-    modes, medians, scaling = side_by_side(
-        train.sparkSession,
-        lambda: fit_mode_fills(train, codes),
-        lambda: fit_median_fills(train, measures),
-        scale_and_cluster,
-    )
-    return Chain([modes, medians, *scaling, indicators])
-
-
 def prepare_model_data(
     spark: SparkSession,
     source: Source,
@@ -89,12 +66,13 @@ def prepare_model_data(
     use_cache: bool = True,
     seed: int = SEED,
     keep_unused: bool = True,
+    scaler: str = MIN_MAX,
 ) -> DataFrame:
     """Clean, split, impute, scale, cluster and encode the homes, learning from train alone.
 
     Publishes the three sets as ``homes/split=<set>`` together with all that was learned.
     With ``cache``, the joined homes are taken from that acquisition cache, or left in it.
-    Turning ``keep_unused`` off leaves out ``UNUSED_BY_MODELS``.
+    Turning ``keep_unused`` off leaves out ``UNUSED_BY_MODELS``. The scaler may also be ``standard``.
 
     Outliers are removed before the split, those of the target too. Errors measured on the validate
     and test sets therefore hold for typical homes, and understate the error on all sales.
@@ -103,7 +81,13 @@ def prepare_model_data(
         cleaning = clean(acquire_homes(spark, source, cache, use_cache))
     else:
         cleaning = clean_sources(spark, source)
-    homes = split_exactly(cleaning.homes, HOME_KEY, seed)
+    with publish(spark, output) as version:
+        return write_model_data(cleaning, version, replace(HOME_RECIPE, seed=seed, scaler=scaler), keep_unused)
+
+
+def write_model_data(cleaning: Cleaning, version: Version, recipe: Recipe, keep_unused: bool = True) -> DataFrame:
+    """Split and prepare clean homes, and write the sets and the preparation into ``version``."""
+    homes = split_exactly(cleaning.homes, HOME_KEY, recipe.seed)
     oldest, _, newest = cleaning.eras.labels
     indicators = Indicators(
         {
@@ -112,13 +96,50 @@ def prepare_model_data(
             CLUSTER: CLUSTER_INDICATORS,
         }
     )
-    preparation = learn_preparation(
-        rows_of(homes, TRAIN), PLACE_CODES, TAX_AND_AREA, MODEL_MEASURES, indicators, seed
-    )
+    preparation = Chain([*recipe.fit(rows_of(homes, TRAIN)).steps, indicators])
+    preparation.save(version)
     prepared = drop_columns(preparation.transform(homes), () if keep_unused else UNUSED_BY_MODELS)
+    return version.write_parts("homes", prepared, SPLIT, SETS)
+
+
+def prepare_from_settings(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    table: str = PROPERTIES.name,
+    key: str = PROPERTIES.key,
+    codes: Sequence[str] = ("regionidzip",),
+    measures: Sequence[str] = SIZE_AND_YEAR,
+    scaled: Sequence[str] = SIZE_AND_YEAR,
+    scaler: str = STANDARD,
+    cluster_on: Sequence[str] = SIZE_AND_YEAR,
+    k: int = 6,
+    seed: int = SEED,
+    label: str = "home_type",
+    encoded: Sequence[str] = ("county",),
+) -> DataFrame:
+    """Split any table of the source, and fill, scale, cluster and encode the columns that you name.
+
+    ``codes`` are filled with the mode and ``measures`` with the median. Each step learns from train as
+    the step before left it, one without columns is skipped, and all other columns are kept. The set
+    follows from the remainder of an integer ``key``, or else from its hash. Publishes the sets as
+    ``rows/split=<set>``, together with the fills, scaler, centres and levels.
+    """
+    rows = nan_as_null(read_named_table(spark, source, table))
+    named = [*codes, *measures, *scaled, *cluster_on, *(column for column in encoded if column != label)]
+    known_levels = {}
+    if table == PROPERTIES.name:
+        rows, known_levels = with_derived(rows, named), {"county": COUNTIES}
+    require_columns(rows, dict.fromkeys([key, *named]), table)
+    is_numbered = isinstance(rows.schema[key].dataType, IntegralType)
+    rows = with_id_split(rows, key) if is_numbered else split_stably(rows, [key], seed)
+
+    train = rows_of(rows, TRAIN)
+    learned = Recipe(codes, measures, scaled, scaler, cluster_on, k, seed, label, "squared_distance").fit(train)
+    preparation = Chain([*learned.steps, fit_indicators(learned.transform(train), encoded, expected=known_levels)])
     with publish(spark, output) as version:
         preparation.save(version)
-        return version.write_parts("homes", prepared, SPLIT, SETS)
+        return version.write_parts("rows", preparation.transform(rows), SPLIT, SETS)
 
 
 def prepare_properties(properties: DataFrame, saved: Version) -> DataFrame:
@@ -140,7 +161,7 @@ def apply_saved_preparation(
     if not saved:
         saved = output or scratch_folder(spark, "preparation")
         homes = read_clean(spark, source, *columns)
-        indicators = Indicators({"county": COUNTY_INDICATORS})
-        learn_preparation(homes, codes, measures, scaled, indicators).publish(spark, saved)
+        learned = replace(HOME_RECIPE, codes=codes, measures=measures, scaled=scaled).fit(homes)
+        Chain([*learned.steps, Indicators({"county": COUNTY_INDICATORS})]).publish(spark, saved)
     prepared = prepare_properties(read_properties(spark, source), current(spark, saved))
     return prepared.select("id", *columns, *COUNTY_INDICATORS, CLUSTER)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotline.functions.sql import quoted
 from lotline.operators.encoding import fit_indicators
 from lotline.operators.imputation import fit_median_fills, fit_mode_fills
-from lotline.operators.scaling import Scaler, fit_min_max, fit_standard
+from lotline.operators.scaling import MIN_MAX, Scaler, fit_min_max, fit_scaler, fit_standard
 from lotline.operators.scoring import with_median_baseline
 from lotline.operators.selection import features_with_target
 from lotline.operators.splits import (
@@ -124,12 +124,18 @@ def scale_standard(spark: SparkSession, source: Source, output: str | None = Non
     return scaler.transform(properties)
 
 
-def scale_from_train(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Scale the twelve model features of all sets by the training extremes, and publish the scaler."""
-    properties = _properties_in_sets(spark, source, *MODEL_MEASURES)
-    scaler = fit_min_max(rows_of(properties, TRAIN), MODEL_MEASURES)
-    scaler.publish(spark, output)
-    return scaler.transform(properties)
+def scale_from_train(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    features: Sequence[str] = MODEL_MEASURES,
+    scaler: str = MIN_MAX,
+) -> DataFrame:
+    """Scale the features of all sets as train suggests, ``min_max`` or ``standard``; publish the scaler."""
+    properties = _properties_in_sets(spark, source, *features)
+    fitted = fit_scaler(scaler, rows_of(properties, TRAIN), features)
+    fitted.publish(spark, output)
+    return fitted.transform(properties)
 
 
 def restore_units(version: Version) -> DataFrame:
@@ -151,16 +157,15 @@ def inverse_scaling(spark: SparkSession, source: Source, output: str | None = No
 def one_hot_descriptions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replace heating and land use by indicators for the training levels, and publish the sets.
 
-    Since the data decides how many indicators there are, the returned frame spells each row's
-    indicators as a string of digits.
+    The published sets keep every other column. Since the data decides how many indicators there
+    are, the returned frame spells each row's indicators as a string of digits.
     """
     tables = read_tables(spark, source, PROPERTIES, HEATING, LAND_USE)
     spelled = {HEATING.description: "heating_indicators", LAND_USE.description: "land_use_indicators"}
     described = with_descriptions(with_id_split(tables[PROPERTIES], "id"), tables, "id")
     indicators = fit_indicators(rows_of(described, TRAIN), list(spelled))
     with publish(spark, output) as version:
-        encoded = indicators.transform(described.select("id", SPLIT, *spelled))
-        encoded = version.write_parts("encoded", encoded, SPLIT, SETS)
+        encoded = version.write_parts("encoded", indicators.transform(described), SPLIT, SETS)
         indicators.save(version)
     digits = [
         F.concat_ws("", *map(quoted, indicators.levels[column])).alias(name)

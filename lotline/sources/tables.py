@@ -1,5 +1,6 @@
 """The nine source tables: their declared schemas, and reading them against those schemas."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -7,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType
 
-from lotline.frames import SchemaError
+from lotline.frames import SchemaError, checksum
 from lotline.session import side_by_side
 from lotline.sources.database import Database
 from lotline.sources.storage import child, stage
@@ -154,6 +155,24 @@ def read_table(
     return conform(spark.read.parquet(child(source, f"{table.name}.parquet")), table, where)
 
 
+def read_named_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Read any table of the source: a declared one as by :func:`read_table`, another as it is stored."""
+    if declared := next((table for table in ALL_TABLES if table.name == name), None):
+        return read_table(spark, source, declared)
+    if isinstance(source, Database):
+        return stage(source.read(spark, name, None), "table")
+    return spark.read.parquet(child(source, f"{name}.parquet"))
+
+
+def source_stamp(spark: SparkSession, source: Source, *tables: Table) -> str:
+    """A value that stays the same for as long as the tables' files do. A database never has one twice."""
+    if isinstance(source, Database):
+        return uuid.uuid4().hex
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([child(source, f"{table.name}.parquet") for table in tables])
+    return checksum(files.select("path", "length", "modificationTime"))
+
+
 def read_tables(
     spark: SparkSession, source: Source, *tables: Table, where: Mapping[Table, str] | None = None
 ) -> dict[Table, DataFrame]:

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from lotline.frames import SchemaError
+from lotline.operators.encoding import fit_indicators
 from lotline.operators.fitted import Chain
 from lotline.operators.splits import SETS, Shares
 from lotline.plans import model_data
@@ -18,7 +19,7 @@ from lotline.plans.homes import (
 )
 from lotline.sources.versions import current
 from tests.brute_force import assert_good_clustering, min_max, squared_distances
-from tests.support import assert_same_table, defined
+from tests.support import assert_same_table, defined, tuples
 
 PLACE = ["latitude", "longitude", "age"]
 
@@ -58,6 +59,39 @@ def test_model_data_is_learned_from_train_and_repeatable(spark, awkward, homes,
     assert current(spark, output).read("homes").count() == len(homes)
 
 
+def test_settings_fill_before_they_scale_and_keep_other_columns(spark, awkward, tmp_path):
+    found = model_data.prepare_from_settings(spark, awkward, str(tmp_path)).toPandas().set_index("id").sort_index()
+    expected, scaled = defined("properties", awkward).to_pandas().set_index("id").sort_index(), list(model_data.SIZE_AND_YEAR)
+    in_train = expected.index % 25 < 14
+    expected = expected.fillna({"regionidzip": expected.regionidzip[in_train].mode().min()})
+    filled = expected[scaled].fillna(expected[scaled][in_train].median())
+    expected[scaled] = (filled - filled[in_train].mean()) / filled[in_train].std(ddof=0)
+    expected["county_Ventura"] = (~expected.fips.isin([6037, 6059])).astype(int)
+    pd.testing.assert_frame_equal(found[expected.columns], expected, check_dtype=False, rtol=1e-9)
+    assert np.array_equal(found.split == "train", in_train)
+
+    centres = Chain.load(current(spark, str(tmp_path))).steps[-2].points
+    assert_good_clustering(found[scaled][in_train], found.home_type[in_train], centres, settled=0.05)
+    assert np.allclose(found.squared_distance, squared_distances(found[scaled], centres).min(axis=1))
+
+
+def test_settings_apply_to_any_table(spark, frame, tmp_path):
+    rows = [(f"order {n}", float("nan") if n == 0 else n % 2 * 10.0, "red" if n % 2 else None) for n in range(40)]
+    frame("name string, price double, colour string", rows).write.parquet(str(tmp_path / "orders.parquet"))
+    settings = {"table": "orders", "key": "name", "codes": [], "scaler": "min_max", "k": 2, "label": "tier"}
+    settings |= dict.fromkeys(["measures", "scaled", "cluster_on"], ["price"])
+    prepared = model_data.prepare_from_settings(spark, str(tmp_path), encoded=["colour", "tier"], **settings)
+    found = prepared.where("name != 'order 0'").select("price", "colour_red", "tier_0", "tier_1").distinct()
+    assert tuples(found) == [(0.0, 0, 1, 0), (1.0, 1, 0, 1)] and prepared.dropna().count() == 40
+    with pytest.raises(SchemaError, match="shade"):
+        model_data.prepare_from_settings(spark, str(tmp_path), encoded=["shade"], **settings)
+
+
+def test_an_expected_level_that_train_lacks_gives_zeros(frame):
+    indicators = fit_indicators(frame("c string", ["a"]), ["c"], expected={"c": ["a", "b"]})
+    assert tuples(indicators.transform(frame("c string", ["a", "b", None]))) == [(0, 0), (0, 0), (1, 0)]
+
+
 def test_a_saved_preparation_applies_to_any_property(spark, awkward, small, homes, tmp_path):
     model_data.apply_saved_preparation(spark, awkward, output=str(tmp_path))
     found = model_data.apply_saved_preparation(spark, small, saved=str(tmp_path)).toPandas()
