@@ -1,19 +1,25 @@
-"""Clustering homes by place, age and value, and describing the clusters."""
+"""Clustering homes, by default by place and age, and describing the clusters.
+
+The jobs that learn clusters take the features, the kind of scaler, k and the seed. Those that use
+clusters take ``saved``, the output folder of any job that publishes a scaler and centres; without it
+they use the standing centres.
+"""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.frames import local_frame
+from lotline.frames import checksum, local_frame, require_columns
 from lotline.functions.aggregates import spread
-from lotline.operators.centres import Centres, Clustering, cluster_extents, gather_members
-from lotline.operators.fitted import Chain
+from lotline.operators.centres import Centres, Clustering, ClusterModel, cluster_extents, gather_members
+from lotline.operators.fitted import Chain, Fitted
 from lotline.operators.group_summary import summarise_groups
 from lotline.operators.kmeans import fit_kmeans, fit_kmeans_for_each
-from lotline.operators.scaling import MinMaxScaler, Scaler, fit_min_max, fit_standard
+from lotline.operators.scaling import MIN_MAX, STANDARD, Scaler, fit_min_max, fit_scaler
 from lotline.operators.significance import welch_tests
 from lotline.operators.splits import SPLIT, TRAIN, rows_of
 from lotline.plans.cleaning import read_clean
@@ -32,30 +38,36 @@ from lotline.plans.homes import (
 )
 from lotline.plans.model_data import CLUSTER, CLUSTER_COUNT
 from lotline.session import side_by_side
-from lotline.sources.storage import scratch_folder, stage
-from lotline.sources.tables import PROPERTIES, SALES, Source, read_tables
-from lotline.sources.versions import find_current, publish
+from lotline.sources.storage import child, scratch_folder, stage
+from lotline.sources.tables import PROPERTIES, SALES, Source, Table, read_tables
+from lotline.sources.versions import current, find_current, publish
 
 _log = logging.getLogger(__name__)
 
-SCALED = [f"{feature}_scaled" for feature in LOCATION_AND_AGE]
+SUFFIX = "_scaled"
+SCALED = [feature + SUFFIX for feature in LOCATION_AND_AGE]
 # The agreed clusters of scaled latitude, longitude and age, whose numbers reports refer to.
 STANDING_CENTRES = Centres(
     SCALED, [[0.5, 0.5, 0.6], [0.2, 0.8, 0.3], [0.6, 0.2, 0.3], [0.9, 0.6, 0.2]]
 )
+REFIT_ITERATIONS = 10
+_SHORT_NAMES = {AREA + SUFFIX: "area_scaled", "dollars_per_sqft" + SUFFIX: "price_scaled"}
 
 
-def place_and_age(properties: DataFrame, *keep: str) -> DataFrame:
-    """Latitude, longitude and age beside ``keep``. A record that lacks one of them has none."""
-    complete = " AND ".join(f"{feature} IS NOT NULL" for feature in LOCATION_AND_AGE)
-    return with_derived(properties, ["age", *keep]).selectExpr(
-        *keep, *(f"IF({complete}, {feature}, NULL) AS {feature}" for feature in LOCATION_AND_AGE)
-    )
+def feature_points(properties: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """The stored or derived ``features`` beside ``keep``. A record that lacks one of them has none."""
+    derived = with_derived(properties, [*features, *keep])
+    require_columns(derived, [*features, *keep], PROPERTIES.name)
+    complete = " AND ".join(f"{feature} IS NOT NULL" for feature in features)
+    return derived.selectExpr(*keep, *(f"IF({complete}, {feature}, NULL) AS {feature}" for feature in features))
 
 
-def fit_place_scaler(points: DataFrame) -> MinMaxScaler:
-    """The scaler that takes :func:`place_and_age` to the units of ``STANDING_CENTRES``."""
-    return fit_min_max(points, LOCATION_AND_AGE, suffix="_scaled")
+def cluster_model(properties: DataFrame, saved: str | None) -> ClusterModel:
+    """The clustering published in ``saved``, or else the standing centres on the properties' own scale."""
+    if saved:
+        return ClusterModel.within(Fitted.load(current(properties.sparkSession, saved)))
+    points = feature_points(properties, LOCATION_AND_AGE)
+    return ClusterModel(fit_min_max(points, LOCATION_AND_AGE, SUFFIX), STANDING_CENTRES)
 
 
 def describe_centres(spark: SparkSession, fit: Clustering, scaler: Scaler) -> DataFrame:
@@ -75,56 +87,90 @@ def _publish_model(spark: SparkSession, fit: Clustering, scaler: Scaler, output:
 
 
 def kmeans_value_segments(
-    spark: SparkSession, source: Source, output: str | None = None, k: int = CLUSTER_COUNT
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    k: int = CLUSTER_COUNT,
+    features: Sequence[str] = (AREA, "dollars_per_sqft", "age"),
+    scaler: str = STANDARD,
+    seed: int = SEED,
+    label: str = "clusters",
 ) -> DataFrame:
-    """Segment the clean homes by size, price per area and age; publish the model and its centres."""
-    features = [AREA, "dollars_per_sqft", "age"]
+    """Segment the clean homes, by default by size, price per area and age; publish model and centres."""
     homes = read_clean(spark, source, *HOME_KEY, *features)
-    scaler = fit_standard(homes, features, suffix="_scaled")
-    scaled = scaler.transform(homes).drop(*features)
-    fit = fit_kmeans(scaled, scaler.outputs, k, SEED, label="clusters")
-    _publish_model(spark, fit, scaler, output)
-    short_names = dict(zip(scaler.outputs, ["area_scaled", "price_scaled", "age_scaled"]))
-    return fit.centres.transform(scaled, distance="squared_distance").withColumnsRenamed(short_names)
+    scaling = fit_scaler(scaler, homes, features, SUFFIX)
+    scaled = scaling.transform(homes).drop(*features)
+    fit = fit_kmeans(scaled, scaling.outputs, k, seed, label)
+    _publish_model(spark, fit, scaling, output)
+    return fit.centres.transform(scaled, distance="squared_distance").withColumnsRenamed(_SHORT_NAMES)
 
 
 def kmeans_from_train(
-    spark: SparkSession, source: Source, output: str | None = None, k: int = CLUSTER_COUNT
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    k: int = CLUSTER_COUNT,
+    features: Sequence[str] = LOCATION_AND_AGE,
+    scaler: str = MIN_MAX,
+    seed: int = SEED,
+    label: str = CLUSTER,
 ) -> DataFrame:
-    """Learn place-and-age clusters from the training set, publish them, and label all three sets."""
-    points = place_and_age(with_id_split(read_properties(spark, source), "id"), "id", SPLIT)
-    scaler = fit_place_scaler(rows_of(points, TRAIN))
-    scaled = scaler.transform(points).drop(*LOCATION_AND_AGE)
-    fit = fit_kmeans(rows_of(scaled, TRAIN), SCALED, k, SEED, label=CLUSTER)
-    _publish_model(spark, fit, scaler, output)
+    """Learn clusters from the training properties, publish them, and label all three sets."""
+    points = feature_points(with_id_split(read_properties(spark, source), "id"), features, "id", SPLIT)
+    scaling = fit_scaler(scaler, rows_of(points, TRAIN), features, SUFFIX)
+    scaled = scaling.transform(points).drop(*features)
+    fit = fit_kmeans(rows_of(scaled, TRAIN), scaling.outputs, k, seed, label)
+    _publish_model(spark, fit, scaling, output)
     return fit.centres.transform(scaled, distance="squared_distance")
 
 
-def kmeans_centroids(spark: SparkSession, source: Source, k: int = CLUSTER_COUNT) -> DataFrame:
-    """Learn place-and-age clusters of all properties, and describe each by its centre and size."""
-    points = place_and_age(read_properties(spark, source))
-    scaler = fit_place_scaler(points)
-    fit = fit_kmeans(scaler.transform(points), SCALED, k, SEED)
-    return describe_centres(spark, fit, scaler).withColumn("total_rows", F.lit(fit.rows).cast("bigint"))
-
-
-def kmeans_by_location(spark: SparkSession, source: Source, k: int = CLUSTER_COUNT) -> DataFrame:
-    """Scale and cluster Los Angeles county and the remaining area separately, by place and age."""
-    points = place_and_age(read_properties(spark, source), "id", "side").dropna()
+def kmeans_centroids(
+    spark: SparkSession,
+    source: Source,
+    k: int = CLUSTER_COUNT,
+    features: Sequence[str] = LOCATION_AND_AGE,
+    scaler: str = MIN_MAX,
+    seed: int = SEED,
+) -> DataFrame:
+    """Learn clusters of all properties, and describe each by its centre and size."""
+    points = feature_points(read_properties(spark, source), features)
+    scaling = fit_scaler(scaler, points, features, SUFFIX)
+    fit = fit_kmeans(scaling.transform(points), scaling.outputs, k, seed)
+    return describe_centres(spark, fit, scaling).withColumn("total_rows", F.lit(fit.rows).cast("bigint"))
+
+
+def kmeans_by_location(
+    spark: SparkSession,
+    source: Source,
+    k: int = CLUSTER_COUNT,
+    features: Sequence[str] = LOCATION_AND_AGE,
+    scaler: str = MIN_MAX,
+    seed: int = SEED,
+) -> DataFrame:
+    """Scale and cluster Los Angeles county and the remaining area separately."""
+    points = feature_points(read_properties(spark, source), features, "id", "side").dropna()
 
     def cluster(side: str) -> DataFrame:
         own = points.where(F.col("side") == side)
-        scaled = fit_place_scaler(own).transform(own).drop(*LOCATION_AND_AGE)
-        return fit_kmeans(scaled, SCALED, k, SEED).centres.transform(scaled, "squared_distance")
+        scaling = fit_scaler(scaler, own, features, SUFFIX)
+        scaled = scaling.transform(own).drop(*features)
+        return fit_kmeans(scaled, scaling.outputs, k, seed).centres.transform(scaled, "squared_distance")
 
     return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(cluster, s) for s in SIDES)))
 
 
-def inertia_sweep(spark: SparkSession, source: Source, max_k: int = 9) -> DataFrame:
-    """Give the place-and-age inertia for one to ``max_k`` clusters, to look for the elbow."""
-    points = place_and_age(read_properties(spark, source))
-    scaled = fit_place_scaler(points).transform(points)
-    fits = fit_kmeans_for_each(scaled, SCALED, range(1, max_k + 1), SEED)
+def inertia_sweep(
+    spark: SparkSession,
+    source: Source,
+    max_k: int = 9,
+    features: Sequence[str] = LOCATION_AND_AGE,
+    scaler: str = MIN_MAX,
+    seed: int = SEED,
+) -> DataFrame:
+    """Give the inertia for one to ``max_k`` clusters of the properties, to look for the elbow."""
+    points = feature_points(read_properties(spark, source), features)
+    scaling = fit_scaler(scaler, points, features, SUFFIX)
+    fits = fit_kmeans_for_each(scaling.transform(points), scaling.outputs, range(1, max_k + 1), seed)
     return local_frame(
         spark,
         [(k, fit.rows, fit.inertia, fits[1].inertia) for k, fit in fits.items()],
@@ -132,36 +178,28 @@ def inertia_sweep(spark: SparkSession, source: Source, max_k: int = 9) -> DataFr
     )
 
 
-def nearest_centroid(spark: SparkSession, source: Source) -> DataFrame:
-    """Label every property with the nearest standing centre, and its squared distance to it."""
-    points = place_and_age(read_properties(spark, source), "id")
-    scaled = fit_place_scaler(points).transform(points)
-    return STANDING_CENTRES.transform(scaled, "squared_distance").drop(*LOCATION_AND_AGE, *SCALED)
+def nearest_centroid(spark: SparkSession, source: Source, saved: str | None = None) -> DataFrame:
+    """Label every property with the nearest centre, and its squared distance to it."""
+    properties = read_properties(spark, source)
+    model = cluster_model(properties, saved)
+    scaled = model.scaler.transform(feature_points(properties, model.features, "id"))
+    return model.centres.transform(scaled, "squared_distance").select("id", "cluster", "squared_distance")
 
 
 def kmeans_refit_centres(
-    spark: SparkSession, source: Source, output: str | None = None, iterations: int = 10
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    iterations: int = REFIT_ITERATIONS,
+    saved: str | None = None,
 ) -> DataFrame:
-    """Move the standing centres to fit the current properties, keeping their numbers.
+    """Move the centres to fit the current properties, keeping their numbers and their scale.
 
     Every iteration publishes its model and the history so far. A run that was stopped carries on
     from the last of those, unless the data or the settings have changed since.
     """
-    output = output or scratch_folder(spark, "refit")
-    points = place_and_age(read_properties(spark, source))
-    # The row count and a checksum of the points tell whether saved progress belongs to this data.
-    contents = points.selectExpr("count(1)", f"bit_xor(xxhash64({', '.join(LOCATION_AND_AGE)}))")
-    scaler, fingerprint = side_by_side(spark, lambda: fit_place_scaler(points), contents.first)
-    task = {"data": list(fingerprint), "start": asdict(STANDING_CENTRES), "iterations": iterations}
-
-    centres, history = _unfinished_refit(spark, output, task) or (STANDING_CENTRES, [])
-    scaled = scaler.transform(points).select(*SCALED)
-    while len(history) < iterations:
-        (fit,) = gather_members(scaled, [centres])
-        centres, history = fit.moved_centres(), [*history, fit.members]
-        with publish(spark, output, task=task, history=history) as version:
-            Chain([scaler, centres]).save(version)
-
+    properties = read_properties(spark, source)
+    model, history = _refit(properties, cluster_model(properties, saved), output, iterations)
     return local_frame(
         spark,
         [
@@ -170,10 +208,26 @@ def kmeans_refit_centres(
             for cluster, (rows, inertia, mean) in enumerate(members)
         ],
         "round_number int, cluster int, row_count bigint, inertia double, "
-        + ", ".join(f"{name} double" for name in SCALED),
+        + ", ".join(f"{name} double" for name in model.centres.features),
     )
 
 
+def _refit(properties: DataFrame, start: ClusterModel, output: str | None, iterations: int) -> tuple[ClusterModel, list]:
+    """The refitted model, and the members of its clusters in each iteration."""
+    spark = properties.sparkSession
+    output = output or scratch_folder(spark, "refit")
+    scaled = start.scaler.transform(feature_points(properties, start.features)).select(*start.scaler.outputs)
+    task = {"data": checksum(scaled), "start": asdict(start.centres), "iterations": iterations}
+
+    centres, history = _unfinished_refit(spark, output, task) or (start.centres, [])
+    while centres.points and len(history) < iterations:
+        (fit,) = gather_members(scaled, [centres])
+        centres, history = fit.moved_centres(), [*history, fit.members]
+        with publish(spark, output, task=task, history=history) as version:
+            Chain([start.scaler, centres]).save(version)
+    return ClusterModel(start.scaler, centres), history
+
+
 def _unfinished_refit(spark: SparkSession, output: str, task: dict) -> tuple[Centres, list] | None:
     version = find_current(spark, output)
     notes = version.notes() if version else {}
@@ -183,32 +237,38 @@ def _unfinished_refit(spark: SparkSession, output: str, task: dict) -> tuple[Cen
     return Chain.load(version).steps[-1], notes["history"]
 
 
-def cluster_map(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the size, extent and spread of each standing cluster on the map, beside its centre."""
-    points = read_properties(spark, source, *LOCATION_AND_AGE).dropna()
-    scaler = fit_place_scaler(points)
-    labelled = STANDING_CENTRES.transform(scaler.transform(points))
-    centres = scaler.invert(STANDING_CENTRES.to_frame(spark))
-    return cluster_extents(labelled, centres, ["longitude", "latitude"])
+def cluster_map(spark: SparkSession, source: Source, saved: str | None = None) -> DataFrame:
+    """Give the size, extent and spread of each cluster, beside its centre.
 
+    The axes are the model's first two features, which for place-and-age clusters span the map.
+    """
+    properties = read_properties(spark, source)
+    model = cluster_model(properties, saved)
+    labelled = model.label(feature_points(properties, model.features).dropna())
+    return cluster_extents(labelled, model.located(spark), model.features[1::-1])
 
-def _errors_with_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    tables = read_tables(spark, source, PROPERTIES, SALES)
-    points = place_and_age(tables[PROPERTIES], "id", "parcelid")
-    labelled = Chain([fit_place_scaler(points), STANDING_CENTRES]).transform(points)
+
+def _errors_with_clusters(tables: dict[Table, DataFrame], model: ClusterModel) -> DataFrame:
+    labelled = model.label(feature_points(tables[PROPERTIES], model.features, "id", "parcelid"))
     sales = tables[SALES].select("id", "parcelid", ERROR).dropna(subset=ERROR)
     return pair_with_sales(labelled.select("id", "parcelid", "cluster"), sales).select("cluster", ERROR)
 
 
-def error_cluster_tests(spark: SparkSession, source: Source) -> DataFrame:
-    """Test whether each standing cluster's mean error, and its size, differs from all other sales'."""
-    errors = with_derived(_errors_with_clusters(spark, source), [ERROR_SIZE])
-    return welch_tests(errors, "cluster", range(len(STANDING_CENTRES.points)), [ERROR, ERROR_SIZE])
+def _test_errors(tables: dict[Table, DataFrame], model: ClusterModel, targets: Sequence[str]) -> DataFrame:
+    errors = with_derived(_errors_with_clusters(tables, model), targets)
+    return welch_tests(errors, "cluster", range(max(len(model.centres.points), 1)), targets)
+
+
+def error_cluster_tests(spark: SparkSession, source: Source, saved: str | None = None) -> DataFrame:
+    """Test whether each cluster's mean error, and its size, differs from that of all other sales."""
+    tables = read_tables(spark, source, PROPERTIES, SALES)
+    return _test_errors(tables, cluster_model(tables[PROPERTIES], saved), [ERROR, ERROR_SIZE])
 
 
-def error_by_cluster(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how the estimate error is distributed in each standing cluster."""
-    errors = stage(_errors_with_clusters(spark, source), "errors")
+def error_by_cluster(spark: SparkSession, source: Source, saved: str | None = None) -> DataFrame:
+    """Show how the estimate error is distributed in each cluster."""
+    tables = read_tables(spark, source, PROPERTIES, SALES)
+    errors = stage(_errors_with_clusters(tables, cluster_model(tables[PROPERTIES], saved)), "errors")
     return summarise_groups(
         with_derived(errors, [ERROR_SIZE]),
         ["cluster"],
@@ -218,3 +278,37 @@ def error_by_cluster(spark: SparkSession, source: Source) -> DataFrame:
         median_logerror=(ERROR, 0.5),
         median_abs_logerror=(ERROR_SIZE, 0.5),
     )
+
+
+def review_learned_clusters(
+    spark: SparkSession, source: Source, saved: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Map learned clusters, test their estimate error, and show how far a refit moves them.
+
+    Per cluster that has properties: its centre, size and extent, its :func:`error_cluster_tests`, its
+    centre after :func:`kmeans_refit_centres`, and how many of its properties would then move to another.
+    The model in ``saved`` is left as it is; the refit goes to ``<output>/refit``. Without ``saved``, the
+    model of :func:`kmeans_from_train` is first published in ``<output>/learned``.
+    """
+    output = output or scratch_folder(spark, "review")
+    if not saved:
+        kmeans_from_train(spark, source, saved := child(output, "learned"))
+    tables = read_tables(spark, source, PROPERTIES, SALES)
+    model = cluster_model(tables[PROPERTIES], saved)
+    refit, history = _refit(tables[PROPERTIES], model, child(output, "refit"), REFIT_ITERATIONS)
+
+    def located(clustering: ClusterModel, name: str) -> DataFrame:
+        return F.broadcast(clustering.located(spark).toDF("cluster", *(f"{f}_{name}" for f in model.features)))
+
+    points = feature_points(tables[PROPERTIES], model.features).dropna()
+    labelled = model.label(refit.label(points).withColumnRenamed("cluster", "refit_cluster"))
+    extents = labelled.groupBy("cluster").agg(
+        F.expr("count(1) AS row_count"),
+        F.lit(sum(rows for members in history[:1] for rows, *_ in members)).cast("bigint").alias("total_rows"),
+        *(F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in model.features[:2] for end in ("min", "max")),
+        F.expr("count_if(cluster != refit_cluster) AS moved_count"),
+    )
+    tests = _test_errors(tables, model, [ERROR]).select("cluster", "n_in", "mean_in", "t_statistic", "p_value")
+    review = located(model, "centre").join(extents, "cluster").join(F.broadcast(tests), "cluster", "left")
+    review = review.join(located(refit, "refit"), "cluster").fillna({"n_in": 0})
+    return review.select(*review.drop("moved_count").columns, "moved_count")

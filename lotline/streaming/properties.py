@@ -10,17 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lotline.frames import per_column
 from lotline.functions.aggregates import mean, spread
 from lotline.operators.fitted import Chain
-from lotline.plans.clusters import STANDING_CENTRES, fit_place_scaler, place_and_age
-from lotline.plans.homes import LOCATION_AND_AGE, LOT, SCREENED_MEASURES, read_properties
+from lotline.plans.clusters import cluster_model, feature_points
+from lotline.plans.homes import LOT, SCREENED_MEASURES, read_properties
 from lotline.sources.storage import child
 from lotline.sources.tables import Source
 from lotline.sources.versions import current
 from lotline.streaming.sinks import (
     FIGURES,
     UNTIL_CAUGHT_UP,
-    CurrentFigures,
     Trigger,
     once_per_batch,
+    CurrentFigures,
     resumable,
 )
 
@@ -37,16 +37,15 @@ _PROFILE = {
 
 def save_labeller(spark: SparkSession, source: Source, saved: str) -> None:
     """Publish in ``saved`` the scaler of the properties at rest and the centres, for labelling."""
-    scaler = fit_place_scaler(place_and_age(read_properties(spark, source)))
-    Chain([scaler, STANDING_CENTRES]).publish(spark, saved)
+    Chain(list(cluster_model(read_properties(spark, source), None))).publish(spark, saved)
 
 
 def start_labelling(
     properties: DataFrame, saved: str, output: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append each arriving property with its scaled place and age and its cluster, from ``saved``."""
-    labeller = Chain.load(current(properties.sparkSession, saved))
-    labelled = labeller.transform(place_and_age(properties, "id")).drop(*LOCATION_AND_AGE)
+    """Append each arriving property with its scaled features and its cluster, by any cluster model in ``saved``."""
+    model = cluster_model(properties, saved)
+    labelled = model.label(feature_points(properties, model.features, "id")).drop(*model.features)
     return resumable(labelled, output, trigger).start(child(output, "labelled"), format="parquet")
 
 

@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from lotline.frames import SchemaError, checksum
+from lotline.operators import Centres, MinMaxScaler
 from lotline.operators.fitted import Chain
 from lotline.plans import cluster_search, clusters
 from lotline.sources.versions import current
-from tests.brute_force import assert_good_clustering, least_inertia, min_max, with_split
+from tests.brute_force import assert_good_clustering, least_inertia, min_max, squared_distances, with_split
 from tests.support import assert_same_table, defined
 
 PLACE = ["latitude", "longitude", "age"]
@@ -95,6 +97,55 @@ def test_a_stopped_refit_resumes_with_the_same_result(spark, awkward, small, tmp
     assert len(scans) == 6
 
 
+def test_tables_that_differ_only_in_doubled_rows_share_no_progress(frame):
+    tables = [[1.0, 1.0], [2.0, 2.0], [1.0, 2.0], [2.0, 1.0]]
+    assert len({checksum(frame("x double", rows)) for rows in tables}) == 3
+
+
+def test_a_model_of_chosen_features_serves_the_jobs_that_use_clusters(spark, awkward, tmp_path):
+    saved, features = str(tmp_path), ["bedroomcnt", "taxrate"]
+    labels = clusters.kmeans_from_train(spark, awkward, saved, 3, features, "standard", seed=7, label="kind")
+    sizes = dict(labels.dropna().groupBy("kind").count().collect())
+    expected = labels.selectExpr("id", "kind AS cluster", "squared_distance")
+    assert_same_table(clusters.nearest_centroid(spark, awkward, saved), expected)
+    assert dict(clusters.cluster_map(spark, awkward, saved).select("cluster", "row_count").collect()) == sizes
+    refit = clusters.kmeans_refit_centres(spark, awkward, iterations=1, saved=saved)
+    assert dict(refit.select("cluster", "row_count").collect()) == sizes
+
+    sold = defined("sold_properties", awkward).to_pandas().merge(labels.toPandas(), left_on="property_id", right_on="id")
+    errors = clusters.error_by_cluster(spark, awkward, saved).dropna(subset="cluster").select("cluster", "mean_logerror")
+    assert dict(errors.collect()) == pytest.approx(sold.groupby("kind").logerror.mean().dropna().to_dict())
+
+
+def test_reviewing_learned_clusters(spark, awkward, places, tmp_path):
+    review = clusters.review_learned_clusters(spark, awkward, output=str(tmp_path)).toPandas().sort_values("cluster")
+    (learned,) = (tmp_path / "learned").iterdir()
+    train = places[places.split == "train"][PLACE]
+    points, centres = min_max(places[PLACE], train), Chain.load(current(spark, str(learned.parent))).steps[-1].points
+    labels, refit = squared_distances(points, centres).argmin(axis=1), centres
+    for _ in range(10):
+        refit = points.groupby(squared_distances(points, refit).argmin(axis=1)).mean()
+    for name, expected in {"centre": centres, "refit": refit}.items():
+        assert np.allclose(min_max(review[[f"{f}_{name}" for f in PLACE]].set_axis(PLACE, axis=1), train), expected)
+
+    members = places.assign(cluster=labels, moved=squared_distances(points, refit).argmin(axis=1) != labels)
+    figures = members.groupby("cluster").agg({"age": "size", "latitude": "min", "longitude": "max", "moved": "sum"})
+    assert np.array_equal(review[["row_count", "latitude_min", "longitude_max", "moved_count"]], figures)
+    assert set(review.total_rows) == {len(places)}
+    sold = defined("sold_properties", awkward).to_pandas().dropna(subset="logerror")
+    for row in review.itertuples():
+        inside = sold.property_id.map(members.cluster) == row.cluster
+        own, other = sold.logerror[inside], sold.logerror[~inside]
+        t = (own.mean() - other.mean()) / np.hypot(own.sem(), other.sem())
+        assert (row.n_in, row.mean_in, row.t_statistic) == pytest.approx((len(own), own.mean(), t))
+
+
+def test_a_model_with_a_feature_that_the_data_lacks_is_refused(spark, awkward, tmp_path):
+    Chain([MinMaxScaler({"pools": 0.0}, {"pools": 1.0}), Centres(["pools"], [[0.0]])]).publish(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match="pools"):
+        clusters.review_learned_clusters(spark, awkward, saved=str(tmp_path))
+
+
 def test_the_chosen_clustering_has_the_least_held_out_error(spark, awkward, homes, tmp_path):
     report = cluster_search.choose_clustering(spark, awkward, str(tmp_path), max_k=3).toPandas()
     (winner,) = report[report.chosen].itertuples()
