@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lotline.frames import local_frame
 from lotline.functions.sql import quoted
 from lotline.session import side_by_side
+from lotline.sources.key_filter import split_by_keys
 
 # Lookups up to this size are broadcast even where automatic broadcasting is turned off.
 TINY_LOOKUP_BYTES = 1 << 20
@@ -21,8 +22,6 @@ TINY_LOOKUP_BYTES = 1 << 20
 MIN_ROWS_PER_PIECE = 5_000
 _PIECES_PER_TASK = 4
 _SAMPLED_SHARE = 0.02
-# Up to this many keys are broadcast to filter a table that has many times more of them.
-MAX_FILTER_KEYS = 10_000_000
 _FAR_SMALLER = 16
 
 
@@ -100,14 +99,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _rows_that_can_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Thin out ``df`` ahead of the shuffle if ``other`` is far smaller, as a day's sales are.
-
-    Only the keys of ``other`` are broadcast for that, and only after they have been counted.
-    """
-    keys = other.select(key)
-    is_far_smaller = estimated_bytes(keys) * _FAR_SMALLER <= estimated_bytes(df.select(key))
-    if is_far_smaller and keys.count() <= MAX_FILTER_KEYS:
-        return df.join(F.broadcast(keys.distinct()), key, "left_semi")
+    """Thin out ``df`` ahead of the shuffle if ``other`` is far smaller, as a day's sales are."""
+    if estimated_bytes(other.select(key)) * _FAR_SMALLER <= estimated_bytes(df.select(key)):
+        df, _ = split_by_keys(df, other, [key])
     return df.where(F.isnotnull(key))
 
 

@@ -117,7 +117,7 @@ def acquire_homes(
 
 def stored_homes(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of joined homes that :func:`top_up_homes` maintains."""
-    return KeyedTable(spark, folder, _from_last_delivery)
+    return KeyedTable(spark, folder, HOME_KEY, _from_last_delivery)
 
 
 def top_up_homes(store: KeyedTable, tables: dict[Table, DataFrame], delivery: int) -> None:

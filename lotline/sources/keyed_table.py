@@ -1,6 +1,6 @@
 """A stored table that deliveries are merged into by key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.sources import storage, versions
+from lotline.sources.key_filter import split_by_keys
 
 # The extra column that tells ``resolve`` which of two rows was upserted later.
 ARRIVAL = "_arrival"
@@ -19,38 +20,34 @@ _ROWS = "rows"
 class KeyedTable:
     """Plain Parquet with upserts that cost as much as the delivery, not as much as the table.
 
-    ``resolve`` reduces any rows to one per key. Repeating a row, or resolving some of the rows
-    beforehand, must not change its result; that is what makes a repeated delivery harmless.
+    ``resolve`` reduces any rows to one per value of ``keys``. Repeating a row, or resolving some of
+    the rows beforehand, must not change its result; that is what makes a repeated delivery harmless.
 
-    A delivery is stored beside the rows already there and resolved against them on reading. Once
-    ``max_pending`` deliveries wait, or they reach ``pending_share`` of the table's size, the next
-    upsert folds them all in. Every upsert publishes a version, so one that stops midway leaves the
-    earlier table in place.
+    A delivery is stored beside the base rows. Reading resolves only the keys that deliveries touch,
+    and passes the other base rows through without a shuffle. Once ``max_pending`` deliveries wait,
+    they are merged with each other. The base is rewritten only when they reach ``pending_share`` of
+    its size. Every upsert publishes a version, so one that stops midway leaves the earlier table.
     """
 
     spark: SparkSession
     folder: str
+    keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
     max_pending: int = 32
     pending_share: float = 0.5
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""
-        return self._merged(self._frames(self._parts(versions.current(self.spark, self.folder))))
+        return self._merged(*self._frames(versions.current(self.spark, self.folder).parts()))
 
-    def upsert(self, delivery: DataFrame, **notes: Any) -> None:
+    def upsert(self, delivery: DataFrame, **notes: Any) -> versions.Version:
         """Merge in a delivery that has one row per key: insert new keys and resolve known ones."""
         stored = versions.find_current(self.spark, self.folder)
-        parts = self._parts(stored) if stored else []
-        if self._should_fold(parts):
-            delivery, parts = self._merged([*self._frames(parts), delivery]), []
-        with versions.publish(self.spark, self.folder, builds_on=parts, **notes) as version:
-            version.write(_ROWS, delivery)
-
-    @staticmethod
-    def _parts(version: versions.Version) -> list[str]:
-        """The names of the versions that hold the table's rows, oldest first."""
-        return [*version.notes()["builds_on"], version.name]
+        parts = stored.parts() if stored else []
+        kept = self._parts_to_keep(parts)
+        with versions.publish(self.spark, self.folder, builds_on=parts[:kept], **notes) as version:
+            version.write(_ROWS, self._merged(*self._frames(parts[kept:]), delivery))
+        return version
 
     def _paths(self, parts: list[str]) -> list[str]:
         return [storage.child(self.folder, part, _ROWS) for part in parts]
@@ -58,14 +55,18 @@ class KeyedTable:
     def _frames(self, parts: list[str]) -> list[DataFrame]:
         return [self.spark.read.parquet(path) for path in self._paths(parts)]
 
-    def _merged(self, frames: list[DataFrame]) -> DataFrame:
-        if len(frames) == 1:
-            return frames[0]
-        numbered = (rows.withColumn(ARRIVAL, F.lit(number)) for number, rows in enumerate(frames))
-        return self.resolve(reduce(DataFrame.unionByName, numbered)).drop(ARRIVAL)
+    def _merged(self, base: DataFrame, *pending: DataFrame) -> DataFrame:
+        if not pending:
+            return base
+        touched, untouched = split_by_keys(base, reduce(DataFrame.unionByName, pending), self.keys)
+        numbered = (rows.withColumn(ARRIVAL, F.lit(number)) for number, rows in enumerate([touched, *pending]))
+        return untouched.unionByName(self.resolve(reduce(DataFrame.unionByName, numbered)).drop(ARRIVAL))
 
-    def _should_fold(self, parts: list[str]) -> bool:
+    def _parts_to_keep(self, parts: list[str]) -> int:
+        """How many of the oldest parts stay as they are. The others are folded into the new one."""
         if len(parts) < 2:
-            return False
+            return len(parts)
         base, *pending = (storage.stored_bytes(self.spark, path) for path in self._paths(parts))
-        return len(pending) >= self.max_pending or sum(pending) >= self.pending_share * base
+        if sum(pending) >= self.pending_share * base:
+            return 0
+        return 1 if len(pending) >= self.max_pending else len(parts)

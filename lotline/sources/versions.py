@@ -14,7 +14,7 @@ nothing that was already in the folder is ever deleted. A folder is meant for on
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -27,7 +27,6 @@ from lotline.sources.storage import child
 
 _log = logging.getLogger(__name__)
 
-ALL_EARLIER = "all earlier versions"
 _MARKER = "_COMPLETE.json"
 _VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]+")
 
@@ -51,6 +50,10 @@ class Version:
         """What the writer recorded when it published this version."""
         return storage.read_json(self.spark, self.path_of(_MARKER))
 
+    def parts(self) -> list[str]:
+        """The names of the versions that this one notes it ``builds_on``, and last its own."""
+        return [*self.notes().get("builds_on", []), self.name]
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path_of(table))
 
@@ -97,14 +100,9 @@ def current(spark: SparkSession, folder: str) -> Version:
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the versions before the current one that it does not build on.
-
-    A version says what it builds on in its notes: a list of names, or ``ALL_EARLIER``.
-    """
+    """The paths of the versions before the current one that it does not build on."""
     latest = current(spark, folder)
-    needed = latest.notes().get("builds_on", [])
-    if needed == ALL_EARLIER:
-        needed = {version.name for version in complete_versions(spark, folder)}
+    needed = latest.parts()
     earlier = (name for name in _version_names(spark, folder) if name < latest.name)
     return [child(folder, name) for name in earlier if name not in needed]
 
@@ -128,6 +126,17 @@ def publish(spark: SparkSession, folder: str | None, **notes: Any) -> Iterator[V
     _log.info("Published %s", own.path)
 
 
+def publish_once(spark: SparkSession, folder: str, task: Any, write: Callable[[Version], Any]) -> Version:
+    """The current version if it was made for ``task``, a JSON value; or else a new one from ``write``."""
+    version = find_current(spark, folder)
+    if version and version.notes().get("task") == task:
+        _log.info("Reusing %s", version.path)
+        return version
+    with publish(spark, folder, task=task) as version:
+        write(version)
+    return version
+
+
 def publish_table(df: DataFrame, folder: str | None, table: str) -> DataFrame:
     """Publish a version that holds one table, and return that table as read back."""
     with publish(df.sparkSession, folder) as version:

@@ -1,15 +1,35 @@
 """Source tables as streams of arriving Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lotline.sources.tables import Table, conform
 
+# For each declared type, a value that no real record holds.
+_ABSENT = {
+    "int": "-2147483641",
+    "bigint": "-9223372036854775801L",
+    "double": "-1.7976931348623E308D",
+    "string": "'(column absent from file)'",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the rows of ``table`` from the files that land in ``folder``, under its declared schema."""
-    reader = spark.readStream.schema(table.ddl)
+    """Stream the rows of ``table`` from the files that land in ``folder``, under its declared schema.
+
+    A file that lacks a column that the job reads stops the job, with the names of both. Spark would
+    fill that column with nulls, so it is told to fill in a marker instead.
+    """
+    schema = StructType.fromDDL(table.ddl)
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[table.columns[field.name]]}
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(folder), table)
+    checked = (
+        f"IF({name} = {_ABSENT[kind]}, raise_error(_metadata.file_path || ' lacks the column {name}'), {name}) AS {name}"
+        for name, kind in table.columns.items()
+    )
+    return conform(reader.parquet(folder).selectExpr(*checked), table)

@@ -4,6 +4,8 @@ Each ``start_*`` function takes the stream from :func:`lotline.streaming.arrival
 has a ``read_*`` partner that returns the stored result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +22,7 @@ from lotline.streaming.sinks import (
     UNTIL_CAUGHT_UP,
     Trigger,
     once_per_batch,
-    CurrentFigures,
+    replace_figures,
     resumable,
 )
 
@@ -59,7 +61,7 @@ def start_profiling(
 ) -> StreamingQuery:
     """Keep each measure's missing count and scaler statistics current. The state is a single row."""
     profile = per_column(properties, PROFILED_MEASURES, _PROFILE)
-    return once_per_batch(profile, output, trigger, CurrentFigures(output).replace, mode="complete")
+    return once_per_batch(profile, output, trigger, partial(replace_figures, output=output), mode="complete")
 
 
 def read_profile(spark: SparkSession, output: str) -> DataFrame:

@@ -5,30 +5,36 @@ has a ``read_*`` partner that returns the stored result. No job uses a watermark
 to months late, and they count like any other.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.functions.scalars import iso_date
 from lotline.operators.outliers import Fence, fit_fences
-from lotline.plans.acquisition import join_homes
+from lotline.plans.acquisition import IS_LOCATED, join_homes
 from lotline.plans.homes import ERROR, LENIENT_FENCE, read_properties
 from lotline.plans.records import dated_sales, latest_sales
 from lotline.session import session_defaults
+from lotline.sources.bucketed import bucketed_copy
+from lotline.sources.key_filter import split_by_keys
 from lotline.sources.keyed_table import KeyedTable
-from lotline.sources.storage import stage
-from lotline.sources.tables import LOOKUPS, PROPERTIES, SALES, Source, read_table, read_tables
-from lotline.sources.versions import current, find_current
+from lotline.sources.storage import child
+from lotline.sources.tables import LOOKUPS, PROPERTIES, SALES, Source, read_table, read_tables, source_stamp
+from lotline.sources.versions import Version, current, find_current
 from lotline.streaming.sinks import (
     FIGURES,
     UNTIL_CAUGHT_UP,
-    CurrentFigures,
     Trigger,
     append_tables,
     once_per_batch,
     read_appended,
+    replace_figures,
 )
 
+# The copies of one sale are first thinned out in this many groups.
+_COPY_GROUPS = 256
 # State that grows without bound belongs on the executors' disks, not in their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,11 +48,19 @@ _STATE_ON_DISK = {
 def start_acquiring(
     sales: DataFrame, source: Source, output: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Join each arriving sale to the properties and lookups in ``source``, and append the homes."""
-    tables = read_tables(sales.sparkSession, source, PROPERTIES, *LOOKUPS)
+    """Join each arriving sale to the properties and lookups in ``source``, and append the homes.
+
+    The located properties are stored once in ``output``, bucketed by parcel, and a batch reads only
+    its own buckets. The copy is renewed at a start that finds the source's files changed.
+    """
+    spark = sales.sparkSession
+    lookups, stamp = read_tables(spark, source, *LOOKUPS), source_stamp(spark, source, PROPERTIES)
+    load = partial(read_table, spark, source, PROPERTIES, IS_LOCATED)
+    located = bucketed_copy(spark, child(output, "properties"), stamp, load, "parcelid")
 
-    def append(batch: DataFrame, number: int) -> None:
-        append_tables(output, number, homes=join_homes({**tables, SALES: batch}))
+    def append(batch: DataFrame, number: int) -> Version:
+        homes = join_homes({**lookups, PROPERTIES: located.rows_for(batch), SALES: batch})
+        return append_tables(output, number, homes=homes)
 
     return once_per_batch(sales, output, trigger, append)
 
@@ -68,9 +82,9 @@ def start_screening(
     """Sort arriving sales into the tables ``kept`` and ``rejected`` by the fence in ``saved``."""
     screened = sales.withColumn("verdict", Fence.load(current(sales.sparkSession, saved)).verdict())
 
-    def append(batch: DataFrame, number: int) -> None:
+    def append(batch: DataFrame, number: int) -> Version:
         is_kept = F.col("verdict") == "kept"
-        append_tables(output, number, kept=batch.where(is_kept), rejected=batch.where(~is_kept))
+        return append_tables(output, number, kept=batch.where(is_kept), rejected=batch.where(~is_kept))
 
     return once_per_batch(screened, output, trigger, append)
 
@@ -85,21 +99,19 @@ def start_deduplicating(
 ) -> StreamingQuery:
     """Append each sale the first time it arrives, however late it is loaded again under a new id.
 
-    ``dropDuplicates`` would shuffle all copies of a sale to one task. This aggregate merges them
-    before the shuffle, and a sale is new if the first batch that held it is also the latest.
+    A single ``dropDuplicates`` would shuffle all copies of a sale to one task, so they are first
+    thinned out in groups by id. The state alone decides whether a sale is new.
     """
     content = [column for column in SALES.columns if column != SALES.key]
-    seen = (
-        sales.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*content)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
+    # Adding 0 turns -0.0 into 0.0, which the state would tell apart.
+    grouped = sales.withColumns({ERROR: F.col(ERROR) + 0.0, SALES.key: F.pmod(F.xxhash64(SALES.key), F.lit(_COPY_GROUPS))})
+    first_copies = grouped.dropDuplicates().select(*content).dropDuplicates()
 
-    def append(batch: DataFrame, number: int) -> None:
-        append_tables(output, number, sales=batch.where("is_new").select(*content))
+    def append(batch: DataFrame, number: int) -> Version:
+        return append_tables(output, number, sales=batch)
 
     with session_defaults(sales.sparkSession, _STATE_ON_DISK):
-        return once_per_batch(seen, output, trigger, append, mode="update")
+        return once_per_batch(first_copies, output, trigger, append)
 
 
 def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
@@ -111,17 +123,17 @@ def start_tracking_latest(
     sales: DataFrame, output: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Upsert arriving sales into a table of each parcel's latest one. An older sale never wins."""
-    table = KeyedTable(sales.sparkSession, output, latest_sales)
+    table = KeyedTable(sales.sparkSession, output, ["parcelid"], latest_sales)
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        table.upsert(latest_sales(batch), batch=number)
+    def upsert(batch: DataFrame, number: int) -> Version:
+        return table.upsert(latest_sales(batch), batch=number)
 
     return once_per_batch(dated_sales(sales), output, trigger, upsert)
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
     """Each parcel's latest sale so far."""
-    return KeyedTable(spark, output, latest_sales).read()
+    return KeyedTable(spark, output, ["parcelid"], latest_sales).read()
 
 
 def start_monthly_errors(
@@ -130,19 +142,24 @@ def start_monthly_errors(
     """Add arriving sales to stored totals of the estimate error per county and month of sale.
 
     Properties and sales are both summed per parcel before they are joined, so a parcel with very
-    many of either is still only a few rows.
+    many of either is still only a few rows. The properties' sums are stored as in :func:`start_acquiring`.
     """
     spark = sales.sparkSession
-    properties = read_properties(spark, source, "parcelid", "county")
-    records = stage(properties.groupBy("parcelid", "county").agg(F.expr("count(1) AS records")), "parcels")
+
+    def count_records() -> DataFrame:
+        properties = read_properties(spark, source, "parcelid", "county")
+        return properties.groupBy("parcelid", "county").agg(F.expr("count(1) AS records"))
+
+    stamp = source_stamp(spark, source, PROPERTIES)
+    parcels = bucketed_copy(spark, child(output, "parcels"), stamp, count_records, "parcelid")
     month = F.date_format(iso_date("transactiondate"), "yyyy-MM").alias("sale_month")
     terms = {"n": "1", "error_sum": ERROR, "size_sum": f"abs({ERROR})"}
-    figures = CurrentFigures(output)
 
-    def add(batch: DataFrame, number: int) -> None:
+    def add(batch: DataFrame, number: int) -> Version:
         by_parcel = batch.groupBy("parcelid", month).agg(
             *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
         )
+        records, _ = split_by_keys(parcels.rows_for(batch), batch, ["parcelid"])
         totals = records.join(by_parcel, "parcelid").selectExpr(
             "county", "sale_month", *(f"records * {name} AS {name}" for name in terms)
         )
@@ -150,7 +167,7 @@ def start_monthly_errors(
             totals = totals.unionByName(earlier.read(FIGURES).select(*totals.columns))
         summed = totals.groupBy("county", "sale_month").agg(*(F.sum(name).alias(name) for name in terms))
         means = ("error_sum / n AS mean_logerror", "size_sum / n AS mean_abs_logerror")
-        figures.replace(summed.selectExpr("*", *means), number)
+        return replace_figures(summed.selectExpr("*", *means), number, output)
 
     return once_per_batch(sales.dropna(subset=["parcelid", ERROR]), output, trigger, add)
 

@@ -1,10 +1,11 @@
-"""Applying every micro-batch to stored tables exactly once.
+"""Applying every micro-batch to stored tables exactly once, at a cost that does not grow with their number.
 
 After a stop, Spark offers the last batch again. Each batch is therefore published as one version
 that notes its batch number, and a batch whose number is already there is passed over. The stream's
 progress is kept in the same output folder, so the two cannot be mixed up with those of another run.
 """
 
+from collections import deque
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -12,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotline.sources.storage import child
-from lotline.sources.versions import ALL_EARLIER, Version, complete_versions, find_current, publish
+from lotline.sources.versions import Version, current, find_current, publish
 
 Trigger = Mapping[str, Any]
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a job running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 FIGURES = "figures"
+# This many appended parts of one generation are rewritten as one part of the next.
+PARTS_PER_MERGE = 16
+# A reader may lag this many batches behind before the files that it is reading can go.
+READABLE_BATCHES = 10
 
 
 def resumable(stream: DataFrame, output: str, trigger: Trigger) -> DataStreamWriter:
@@ -30,16 +35,17 @@ def once_per_batch(
     stream: DataFrame,
     output: str,
     trigger: Trigger,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, int], Version],
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling ``apply``, which must publish a version of ``output`` with ``batch=<number>``."""
+    """Start calling ``apply``, which must publish and return a version of ``output`` with ``batch=<number>``."""
+    retention = Retention(READABLE_BATCHES)
 
     def handle(batch: DataFrame, number: int) -> None:
         latest = find_current(batch.sparkSession, output)
         applied = latest.notes().get("batch", -1) if latest else -1
         if number > applied:
-            apply(batch, number)
+            retention.add(apply(batch, number))
         elif number == applied:
             # The batch must still be computed, or Spark would not bring its own state up to date.
             batch.write.format("noop").mode("append").save()
@@ -49,36 +55,51 @@ def once_per_batch(
     return resumable(stream, output, trigger).outputMode(mode).foreachBatch(handle).start()
 
 
-def append_tables(output: str, number: int, **tables: DataFrame) -> None:
-    """Add one batch's rows to each of the named tables, to all of them or to none."""
+def append_tables(output: str, number: int, **tables: DataFrame) -> Version:
+    """Add one batch's rows to each of the named tables, to all of them or to none.
+
+    The version lists the earlier parts that it builds on. Parts are merged as a counter carries, so
+    both their number and the times that a row is rewritten grow with the logarithm of the batches.
+    """
     spark = next(iter(tables.values())).sparkSession
-    with publish(spark, output, batch=number, builds_on=ALL_EARLIER) as version:
+    latest = find_current(spark, output)
+    parts, generations = (latest.parts(), latest.notes()["generations"]) if latest else ([], [])
+    generation = 0
+    while generations.count(generation) >= PARTS_PER_MERGE - 1:
+        generations, generation = [older for older in generations if older > generation], generation + 1
+    kept, merged = parts[: len(generations)], parts[len(generations) :]
+    with publish(spark, output, batch=number, builds_on=kept, generations=[*generations, generation]) as version:
         for name, rows in tables.items():
-            version.write(name, rows)
+            version.write(name, _read_parts(spark, output, merged, name).unionByName(rows) if merged else rows)
+    return version
 
 
 def read_appended(spark: SparkSession, output: str, table: str) -> DataFrame:
     """All rows that finished batches have added to a table with :func:`append_tables`."""
-    batches = [version.path_of(table) for version in complete_versions(spark, output)]
-    if not batches:
-        raise FileNotFoundError(f"no finished batch in {output}")
-    return spark.read.parquet(*batches)
+    return _read_parts(spark, output, current(spark, output).parts(), table)
 
 
-class CurrentFigures:
-    """Replaces a small ``figures`` table with every batch.
+def _read_parts(spark: SparkSession, output: str, parts: list[str], table: str) -> DataFrame:
+    return spark.read.parquet(*(child(output, part, table) for part in parts))
 
-    Of the versions that it writes itself it keeps the last few, for readers who are still on one.
-    """
 
-    def __init__(self, output: str, keep: int = 10):
-        self._output = output
-        self._keep = keep
+def replace_figures(figures: DataFrame, number: int, output: str) -> Version:
+    """Publish a batch's version of a small table of current figures."""
+    with publish(figures.sparkSession, output, batch=number) as version:
+        version.write(FIGURES, figures)
+    return version
+
+
+class Retention:
+    """Removes the versions that this run has written, once none of the last ``keep`` needs them."""
+
+    def __init__(self, keep: int):
         self._written: list[Version] = []
+        self._needed: deque[list[str]] = deque(maxlen=keep)
 
-    def replace(self, figures: DataFrame, number: int) -> None:
-        with publish(figures.sparkSession, self._output, batch=number) as version:
-            version.write(FIGURES, figures)
+    def add(self, version: Version) -> None:
         self._written.append(version)
-        if len(self._written) > self._keep:
-            self._written.pop(0).own.remove()
+        self._needed.append(version.parts())
+        for old in [old for old in self._written if not any(old.name in parts for parts in self._needed)]:
+            old.own.remove()
+            self._written.remove(old)

@@ -35,12 +35,12 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize(("max_keys", "thinned"), [(300, True), (299, False)])
-def test_a_small_delivery_thins_out_the_large_side_within_a_limit(spark, monkeypatch, max_keys, thinned):
-    monkeypatch.setattr("lotline.operators.joins.MAX_FILTER_KEYS", max_keys)
+@pytest.mark.parametrize("words", [1, 1 << 21])
+def test_a_small_delivery_thins_out_the_large_side_whatever_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr("lotline.sources.key_filter.BITMAP_WORDS", words)
     large, delivery = skewed(spark, 30_000, 1, "a"), skewed(spark, 300, 2, "b")
     joined = join_pairs(large, delivery, "key", "a", "b")
-    assert ("LeftSemi" in physical_plan(joined)) == thinned
+    assert "bit_or" in physical_plan(joined)
     assert_same_table(joined, large.join(delivery, "key"))
 
 

@@ -2,12 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotline.operators.duplicates import latest_per_key
 from lotline.sources import storage
+from lotline.sources.bucketed import bucketed_copy
 from lotline.sources.keyed_table import KeyedTable
-from lotline.sources.versions import ALL_EARLIER, current, find_current, publish, publish_table, superseded
-from tests.support import tuples
+from lotline.sources.versions import current, find_current, publish, publish_table, superseded
+from tests.support import shuffled_columns, tuples
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -60,8 +62,6 @@ def test_versions_that_the_current_one_builds_on_are_not_superseded(spark, tmp_p
     first, second = add(), add()
     add(builds_on=[second.name])
     assert superseded(spark, folder) == [first.path]
-    add(builds_on=ALL_EARLIER)
-    assert superseded(spark, folder) == []
 
 
 def test_a_folder_without_finished_output(spark, tmp_path):
@@ -82,18 +82,42 @@ def newest(rows):
     return latest_per_key(rows, ["key"], ["day"])
 
 
-@pytest.mark.parametrize("pending_share", [0, 100])
-def test_upserts_give_the_same_table_whenever_they_are_folded(spark, frame, tmp_path, pending_share):
-    table = KeyedTable(spark, str(tmp_path), newest, max_pending=3, pending_share=pending_share)
+@pytest.mark.parametrize(("pending_share", "parts"), [(0, 1), (100, 2)])
+def test_upserts_give_the_same_table_whenever_they_are_folded(spark, frame, tmp_path, pending_share, parts):
+    table = KeyedTable(spark, str(tmp_path), ["key"], newest, max_pending=3, pending_share=pending_share)
     deliveries = [[(1, 5), (2, 5)], [(2, 9), (3, 1)], [(2, 9), (3, 1)], [(1, 2)], [(3, 4)]]
     for rows in deliveries:
         table.upsert(frame("key int, day int", rows))
     assert tuples(table.read()) == [(1, 5), (2, 9), (3, 4)]
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == parts
+
+
+def test_reading_shuffles_only_the_rows_that_a_delivery_touches(spark, frame, tmp_path):
+    resolved = []
+
+    def resolve(rows):
+        resolved.append(rows)
+        return newest(rows)
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], resolve)
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "1 AS day"))
+    table.upsert(frame("key long, day int", [(7, 2), (-1, 2)]))
+    assert tuples(table.read().groupBy("day").count()) == [(1, 49_999), (2, 2)]
+    assert tuples(resolved[-1].select("key", "day")) == [(-1, 2), (7, 1), (7, 2)]
+    assert "day" not in shuffled_columns(KeyedTable(spark, str(tmp_path), ["key"], lambda rows: rows).read())
+
+
+def test_a_batch_opens_only_its_own_buckets_of_a_copy_that_is_made_once(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotline.sources.bucketed.ROWS_PER_BUCKET", 100)
+    bucketed_copy(spark, str(tmp_path), "monday", lambda: spark.range(2000), "id")
+    rows = bucketed_copy(spark, str(tmp_path), "monday", pytest.fail, "id").rows_for(frame("id int", [5, 1500]))
+    assert tuples(rows.where("id IN (5, 1500)")) == [(5,), (1500,)]
+    assert rows.select(F.input_file_name()).distinct().count() == 2
+    assert bucketed_copy(spark, str(tmp_path), "tuesday", lambda: spark.range(0), "id").rows.count() == 0
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), newest)
+    table = KeyedTable(spark, str(tmp_path), ["key"], newest)
     table.upsert(frame("key int, day int", [(1, 5)]))
     broken = spark.range(8).selectExpr("int(id) AS key", "IF(id < 7, 9, raise_error('lost')) AS day")
     with pytest.raises(Exception, match="lost"):

@@ -10,8 +10,8 @@ from lotline.sources.tables import PROPERTIES, SALES
 from lotline.sources.versions import complete_versions, publish, publish_table
 from lotline.streaming import properties, sales
 from lotline.streaming.arrivals import read_arrivals
-from lotline.streaming.sinks import CurrentFigures, read_appended
-from tests.support import assert_same_table, defined, run_sql
+from lotline.streaming.sinks import Retention, append_tables, read_appended, replace_figures
+from tests.support import assert_same_table, defined, run_sql, tuples
 
 
 @pytest.fixture
@@ -54,6 +54,7 @@ def stream(spark, awkward, tmp_path, monkeypatch):
 def test_arriving_sales_are_joined(spark, awkward, stream):
     output = stream(SALES, sales.start_acquiring, source=awkward)
     assert_same_table(sales.read_acquired(spark, output), defined("acquire_homes", awkward))
+    assert len(list(complete_versions(spark, f"{output}/properties"))) == 1
 
 
 def test_arriving_errors_are_screened(spark, awkward, stream, tmp_path):
@@ -113,10 +114,27 @@ def test_an_output_from_another_stream_is_refused(spark, stream, tmp_path):
         stream(SALES, sales.start_tracking_latest, crash=False)
 
 
-def test_figures_prune_only_the_versions_of_their_own_run(spark, tmp_path):
+def test_a_run_removes_only_its_own_old_versions(spark, tmp_path):
     publish_table(spark.range(1), str(tmp_path), "figures")
-    figures = CurrentFigures(str(tmp_path), keep=2)
+    retention = Retention(keep=2)
     for number in range(4):
-        figures.replace(spark.range(1), number)
+        retention.add(replace_figures(spark.range(1), number, str(tmp_path)))
     kept = [version.notes() for version in complete_versions(spark, str(tmp_path))]
     assert kept == [{"batch": 3}, {"batch": 2}, {}]
+
+
+def test_appended_parts_stay_few_and_hold_every_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotline.streaming.sinks.PARTS_PER_MERGE", 3)
+    retention = Retention(keep=1)
+    for number in range(13):
+        retention.add(append_tables(str(tmp_path), number, numbers=spark.range(number, number + 1, 1, 1)))
+    assert tuples(read_appended(spark, str(tmp_path), "numbers")) == [(number,) for number in range(13)]
+    assert [version.read("numbers").count() for version in complete_versions(spark, str(tmp_path))] == [1, 3, 9]
+
+
+def test_a_file_that_lacks_a_column_stops_the_job(spark, awkward, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    pq.write_table(pq.read_table(f"{awkward}/{SALES.name}.parquet").drop_columns("logerror"), landing / "late.parquet")
+    job = sales.start_tracking_latest(read_arrivals(spark, str(landing), SALES), str(tmp_path / "output"))
+    with pytest.raises(StreamingQueryException, match="late.parquet lacks the column logerror"):
+        job.awaitTermination()
