@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from lotline.plans import (
     acquisition,
     cleaning,
+    cleaning_rules,
     cluster_search,
     clusters,
     estimate_error,
@@ -26,6 +27,7 @@ from lotline.plans import (
     preparation,
     profiling,
     records,
+    study,
     tax_value,
 )
 from lotline.session import start_session
@@ -60,6 +62,7 @@ BATCH_JOBS = (
     records.derive_home_features,
     cleaning.clean_homes,
     cleaning.cleaning_funnel,
+    cleaning_rules.apply_saved_cleaning,
     preparation.split_three_way,
     preparation.split_stratified,
     preparation.approx_split,
@@ -76,6 +79,7 @@ BATCH_JOBS = (
     preparation.partition_by_location,
     model_data.prepare_model_data,
     model_data.apply_saved_preparation,
+    model_data.prepare_from_settings,
     clusters.kmeans_value_segments,
     clusters.kmeans_from_train,
     clusters.kmeans_centroids,
@@ -86,10 +90,12 @@ BATCH_JOBS = (
     clusters.cluster_map,
     clusters.error_by_cluster,
     clusters.error_cluster_tests,
+    clusters.review_learned_clusters,
     cluster_search.choose_clustering,
     exploration.regression_lines,
     exploration.regression_bands,
     exploration.regression_bands_bootstrap,
+    exploration.confirm_target_drivers,
     exploration.pair_correlations,
     exploration.column_histograms,
     exploration.pair_grids,
@@ -117,6 +123,8 @@ BATCH_JOBS = (
     model_selection.compare_error_models,
     model_selection.tax_value_model,
     model_selection.tax_value_contributions,
+    study.run_error_study,
+    study.backtest_error_model,
     sales.save_error_fence,
     properties.save_labeller,
 )
@@ -133,7 +141,7 @@ STREAM_JOBS = {
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
-    Sequence[str]: {"nargs": "+"},
+    Sequence[str]: {"nargs": "*"},
 }
 
 

@@ -24,6 +24,17 @@ def mae(actual: str, predicted: str) -> Column:
     return F.expr(f"avg(abs({quoted(actual)} - {quoted(predicted)}))")
 
 
+def scores_beside_baseline(df: DataFrame, by: Sequence[str], target: str, predicted: str = PREDICTION) -> DataFrame:
+    """Per group: its ``n`` rows, and both errors of the column ``baseline`` and of the model."""
+    return df.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        rmse(target, "baseline").alias("baseline_rmse"),
+        rmse(target, predicted).alias("model_rmse"),
+        mae(target, "baseline").alias("baseline_mae"),
+        mae(target, predicted).alias("model_mae"),
+    )
+
+
 def medians_by_level(
     df: DataFrame, column: str, by: str, levels: Sequence[str]
 ) -> dict[str, float | None]:

@@ -9,7 +9,7 @@ from lotline.frames import local_frame, require_columns
 from lotline.operators.fitted import Chain
 from lotline.operators.least_squares import PREDICTION, fit_least_squares, gather_moments
 from lotline.operators.scaling import fit_min_max
-from lotline.operators.scoring import mae, medians_by_level, rmse, with_median_baseline
+from lotline.operators.scoring import medians_by_level, rmse, scores_beside_baseline, with_median_baseline
 from lotline.operators.significance import coefficient_tests
 from lotline.operators.splits import SPLIT, TRAIN, rows_of
 from lotline.plans.cleaning import read_clean
@@ -70,17 +70,7 @@ def linear_error_scores(spark: SparkSession, source: Source) -> DataFrame:
         lambda: fit_error_model(rows_of(homes, TRAIN)),
         lambda: with_median_baseline(homes, ERROR),
     )
-    return (
-        model.transform(with_baseline)
-        .groupBy(SPLIT)
-        .agg(
-            F.count("*").alias("n"),
-            rmse(ERROR, "baseline").alias("baseline_rmse"),
-            rmse(ERROR, PREDICTION).alias("model_rmse"),
-            mae(ERROR, "baseline").alias("baseline_mae"),
-            mae(ERROR, PREDICTION).alias("model_mae"),
-        )
-    )
+    return scores_beside_baseline(model.transform(with_baseline), [SPLIT], ERROR)
 
 
 def cluster_feature_gain(spark: SparkSession, source: Source) -> DataFrame:
