@@ -74,7 +74,8 @@ def compare_error_models(spark: SparkSession, source: Source, output: str | None
     """Fit four models of the estimate error, and choose the one that does best on the validate set.
 
     Publishes every home's ``predictions``, the ``scores`` of the models beside the median baseline,
-    and the chosen ``model``. Only that model and the baseline are scored on the test set.
+    and the chosen ``model``. Only that model and the baseline are scored on the test set. Without
+    training homes there is no baseline, no prediction and no best model.
     """
     homes = read_examples(spark, source, "property_id")
     scaler = fit_min_max(rows_of(homes, TRAIN), ERROR_FEATURES)
@@ -95,7 +96,7 @@ def compare_error_models(spark: SparkSession, source: Source, output: str | None
         best, scores = _choose(predictions, columns)
         version.write("scores", scores)
         Chain([scaler, models[best]]).save(version)
-    return predictions.withColumn("best_model", F.lit(list(models).index(best) + 1))
+    return predictions.withColumn("best_model", F.when(F.isnotnull("baseline"), list(models).index(best) + 1))
 
 
 def _choose(predictions: DataFrame, columns: dict[str, str]) -> tuple[str, DataFrame]:

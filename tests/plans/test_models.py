@@ -8,7 +8,9 @@ from lotline.operators.fitted import Chain
 from lotline.plans import linear_models, model_selection
 from lotline.plans.clusters import STANDING_CENTRES
 from lotline.plans.homes import AREA, HOME_KEY, VALUE
+from lotline.sources.tables import SALES
 from lotline.sources.versions import current
+from tests import awkward_tables
 from tests.brute_force import (
     least_squares,
     min_max,
@@ -137,3 +139,35 @@ def test_the_tax_value_model_beats_a_line_on_held_out_homes(spark, tmp_path):
 def test_without_training_rows_there_are_no_coefficients(spark, empty):
     terms = linear_models.linear_error_model(spark, empty).collect()
     assert [(row.coefficient, row.train_rows) for row in terms] == [(None, 0)] * 8
+
+
+def test_coefficient_tests_use_the_scaled_training_homes(spark, awkward, train, scaled):
+    inputs, weights = scaled.loc[train.index], least_squares(scaled.loc[train.index], train.logerror)
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    pulls, inverse = design * (train.logerror - predict(inputs, weights)).to_numpy()[:, None], np.linalg.inv(design.T @ design)
+    variances = np.diag(inverse @ pulls.T @ pulls @ inverse)[:-1] * len(design) / (len(design) - design.shape[1])
+    found = linear_models.linear_error_significance(spark, awkward).toPandas().set_index("feature").loc[FEATURES]
+    assert np.allclose(found.coefficient, weights[:-1]) and np.allclose(found.standard_error, np.sqrt(variances))
+
+
+def test_contributions_are_measured_on_the_validate_set(spark, awkward, homes, train, tmp_path):
+    model_selection.tax_value_model(spark, awkward, str(tmp_path))
+    model, validate = Chain.load(current(spark, str(tmp_path))), homes[homes.split == "validate"]
+
+    def error(rows):
+        scored = model.transform(spark.createDataFrame(rows[[*model_selection.VALUE_FEATURES, VALUE]]).replace(np.nan, None))
+        return root_mean_square(scored.toPandas().eval(f"prediction - {VALUE}"))
+
+    found = model_selection.tax_value_contributions(spark, awkward).toPandas().set_index("feature")
+    assert set(found.index) == set(model_selection.VALUE_FEATURES) and found.share.sum() == pytest.approx(1)
+    assert found.rmse_with[AREA] == pytest.approx(error(validate))
+    assert found.rmse_without[AREA] == pytest.approx(error(validate.assign(**{AREA: train[AREA].median()})))
+
+
+def test_without_training_homes_nothing_is_predicted(spark, tmp_path):
+    tables = awkward_tables.build()
+    tables[SALES] = [sale for sale in tables[SALES] if sale["id"] % 25 >= 14]
+    source = awkward_tables.write(tmp_path, tables)
+    for job, known in {model_selection.compare_error_models: "logerror", model_selection.tax_value_model: VALUE}.items():
+        found = job(spark, source).toPandas()
+        assert len(found) > 0 and found.drop(columns=[*HOME_KEY, "split", known]).isna().all(axis=None)
