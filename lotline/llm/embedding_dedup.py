@@ -39,7 +39,8 @@ def near_duplicate_vectors(
     share one count once, and other columns are ignored.
     """
     vectors = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
-    classes = with_group_figures(vectors.where(_USABLE), ["embedding"], ["vec_id"], copies="count(*)", node="min(vec_id)")
+    usable = vectors.where(_USABLE)
+    classes = with_group_figures(usable, ["embedding"], ["vec_id"], copies="count(*)", node="min(vec_id)")
     classes = stage(classes, "vectors")
     distinct = classes.where("vec_id = node").select("embedding", "node", "copies")
     lattice = plan_lattice_hash(distinct.count(), min_cosine, recall, seed=seed)

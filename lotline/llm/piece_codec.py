@@ -63,7 +63,7 @@ class PieceCodec:
         self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self.surfaces = [_surface(model, number) for number in range(len(model))]
         adds_space = model.normalize("a").startswith(SPACE_MARK)
-        self.has_added_space = np.array([adds_space and model.id_to_piece(i)[0] == SPACE_MARK for i in range(len(model))])
+        self.has_added_space = adds_space & np.array([model.id_to_piece(i)[0] == SPACE_MARK for i in range(len(model))])
         neighbours = _code_points("".join({a + b for piece in pieces for a, b in pairwise(piece)}))
         self.joined_pairs = _pair_slots(neighbours[::2], neighbours[1::2])
 
@@ -87,8 +87,10 @@ class PieceCodec:
         ids, id_bounds = flat_bytes(self._encode_stretches(stretches.dictionary).take(stretches.indices))
         ids, id_bounds = ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4
         # A model without byte pieces has one id for a whole run of unknown characters.
-        surplus = np.setdiff1d(1 + np.flatnonzero((ids[1:] == self.unknown_id) & (ids[:-1] == self.unknown_id)), id_bounds)
-        return (pa.LargeListArray.from_arrays(id_bounds - np.searchsorted(surplus, id_bounds), np.delete(ids, surplus)),)
+        unknown = ids == self.unknown_id
+        surplus = np.setdiff1d(1 + np.flatnonzero(unknown[1:] & unknown[:-1]), id_bounds)
+        id_bounds -= np.searchsorted(surplus, id_bounds)
+        return (pa.LargeListArray.from_arrays(id_bounds, np.delete(ids, surplus)),)
 
     def decode(self, lists: pa.Array) -> Columns:
         """The bytes that each list of ids spells, without the space that encoding puts in front."""

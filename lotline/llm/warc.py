@@ -49,8 +49,9 @@ def write_archives(
     """
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     pages = pages.select(whole_text("html").cast("binary").alias("payload"), "page_id", whole_text("url"))
-    digests = pages.where(F.length("payload") >= min_revisit_bytes).selectExpr("page_id", "unhex(sha2(payload, 256)) d")
-    groups = with_group_figures(stage(digests, "digests"), ["d"], ["page_id"], "n > 1", n="count(*)", first="min(page_id)")
+    large = pages.where(F.length("payload") >= min_revisit_bytes)
+    digests = stage(large.selectExpr("page_id", "unhex(sha2(payload, 256)) AS digest"), "digests")
+    groups = with_group_figures(digests, ["digest"], ["page_id"], "n > 1", n="count(*)", first="min(page_id)")
     revisits = stage(groups.where("page_id > first").select("page_id", "first"), "revisits")
 
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -10,7 +10,7 @@ DOCUMENTS = "doc_id long, text string"
 ODD_TEXTS = [None, "", " ", "\n\n\t\r", "a", "\x00", "naïve 東京 \U0001f600 x y\x1cz", "ÄÖÜ İ K"]
 CLASHING_COLUMNS = "kept n_words secrets ids removed start count others a.b _place _spans _computed _trusted".split()
 
-_SYLLABLES = ("an", "be", "cho", "da", "el", "fü", "gi", "ho", "is", "jé", "ku", "lo", "mi", "ny", "or", "pa", "ré", "st")
+_SYLLABLES = "an be cho da el fü gi ho is jé ku lo mi ny or pa ré st".split()
 
 
 def words(count: int, seed: int) -> list[str]:

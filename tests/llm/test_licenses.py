@@ -28,8 +28,13 @@ def every_rule_on_every_text(number, text, rules):
     """The summary of a text, with no keyword gate and with every two matches compared."""
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
     joined = f" {' '.join(words)} "
-    base = [(i, label) for p, label in BASE_PHRASES.items() for i in range(len(words)) if words[i : i + p.count(" ") + 1] == p.split()]
-    found = [(*m.span(), order, rule) for order, rule in enumerate(rules) for m in re.finditer(f" (?:{rule.pattern})(?= )", joined)]
+    phrases = [(phrase.split(), label) for phrase, label in BASE_PHRASES.items()]
+    base = [(i, label) for phrase, label in phrases for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
+    found = [
+        (*match.span(), order, rule)
+        for order, rule in enumerate(rules)
+        for match in re.finditer(f" (?:{rule.pattern})(?= )", joined)
+    ]
 
     def beats(other, match):
         (a, b, order, rule), (c, d, later, loser) = other, match
@@ -39,7 +44,8 @@ def every_rule_on_every_text(number, text, rules):
     standing = [match[3] for match in found if not any(beats(other, match) for other in found)]
     starts, labels = [start for start, _ in base], {label for _, label in base}
     return (
-        *(number, len(words), len(base), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels))),
+        *(number, len(words), len(base), min(starts, default=None), max(starts, default=None)),
+        ",".join(sorted(labels)),
         ",".join(sorted(labels | {rule.label for rule in standing})),
         max([0.5 * bool(base), *(rule.confidence for rule in standing)]),
     )
@@ -57,7 +63,8 @@ def test_gating_and_sweeping_change_nothing(documents):
     texts = [*ODD_TEXTS, *NOTICES, *samples, *(" ".join(draws.choices(samples, k=4)) for _ in range(100))]
     texts += ["CC BY cc_by, cc-by", "MİT license émit license mit licenseé", f"{prose(100_000, 2)} Apache\nLicense"]
     assert len(rules) > 300
-    assert tuples(scan_licenses(documents(texts))) == [every_rule_on_every_text(*row, rules) for row in enumerate(texts)]
+    expected = [every_rule_on_every_text(*row, rules) for row in enumerate(texts)]
+    assert tuples(scan_licenses(documents(texts))) == expected
 
 
 def test_sample_corpus_in_spark_sql_alone(spark, small):
@@ -69,7 +76,8 @@ def test_sample_corpus_in_spark_sql_alone(spark, small):
 
 
 def test_own_rules_with_their_places(documents):
-    rules = parse_rules("[strong 1]\nfirst b <c>\n[weak 0.5]\nleft <a> b\nright c <d>\nlong <e> f\nshort <f>\ntwin e <f>")
+    tiers = ["[strong 1]", "first b <c>", "[weak 0.5]", "left <a> b", "right c <d>", "long <e> f", "short <f>"]
+    rules = parse_rules("\n".join([*tiers, "twin e <f>"]))
     found = license_detections(documents(["a b c d e f"]), rules).where("NOT suppressed")
     assert tuples(found.select("label", "start", "end")) == [("first", 1, 3), ("long", 4, 6)]
 

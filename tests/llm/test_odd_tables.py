@@ -14,18 +14,27 @@ from lotline.llm.suffix_dedup import remove_repeated_strings
 from lotline.llm.tokenization import token_pieces
 from tests.llm.support import CLASHING_COLUMNS, odd_documents
 
+
+def encode(docs):
+    return encode_texts(docs, PieceCodec(queries.tokenizer_file(queries.PIECE_MODEL)))
+
+
+def pack(docs):
+    return pack_pieces(token_pieces(docs, queries.tokenizer_file(queries.PACKING_TOKENIZER)))
+
+
 EACH_ROW, EACH_ID = [None, 1, 1, 2, 2, 3], [1, 2, 3]
 # Each operator, the ids that it returns, and the columns that it replaces; None if it carries none.
 OPERATORS = {
     "quality": (lambda docs: score_quality(docs, docs), EACH_ROW, {"kept", "n_words"}),
     "secrets": (lambda docs: find_secrets(docs, queries.corpus_secret_formats(docs)), EACH_ROW, {"secrets"}),
-    "ids": (lambda docs: encode_texts(docs, PieceCodec(queries.tokenizer_file(queries.PIECE_MODEL))), EACH_ROW, {"ids"}),
+    "ids": (encode, EACH_ROW, {"ids"}),
     "paragraphs": (remove_repeated_paragraphs, EACH_ID, {"removed"}),
     "strings": (remove_repeated_strings, EACH_ID, {"removed"}),
     "near copies": (drop_near_duplicates, EACH_ID, set()),
     "classes": (near_duplicate_classes, EACH_ID, None),
     "licenses": (scan_licenses, EACH_ID, None),
-    "packing": (lambda docs: pack_pieces(token_pieces(docs, queries.tokenizer_file(queries.PACKING_TOKENIZER))), EACH_ID, None),
+    "packing": (pack, EACH_ID, None),
 }
 
 

@@ -87,7 +87,8 @@ def test_the_layout_does_not_depend_on_partitioning(spark):
 
 
 def test_repeated_pieces_and_clashing_columns(frame):
-    pieces = frame("doc_id long, piece int, length int, offset string, `count` int, `row` int", [(None, 0, 3, "x", 1, 2)] * 3)
+    schema = "doc_id long, piece int, length int, offset string, `count` int, `row` int"
+    pieces = frame(schema, [(None, 0, 3, "x", 1, 2)] * 3)
     assert [row[3:] for row in tuples(pack_pieces(pieces, 7))] == [(1, 2, 0, 0), (1, 2, 0, 3), (1, 2, 1, 0)]
 
 

@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, frame, tmp_path):
     clean = [prose(300, seed) for seed in range(40)] + [prose(9000, 40)]
     paragraph = prose(60, 41)
     # The junk and the password are made up for the test.
-    dropped = [None, "too short", clean[0], edited(clean[1], 2, 1), *(prose(99, 50 + i).replace(" ", " | ") for i in range(5))]
+    junk = [prose(99, 50 + i).replace(" ", " | ") for i in range(5)]
+    dropped = [None, "too short", clean[0], edited(clean[1], 2, 1), *junk]
     changed = [f"{prose(90, 42)}\n{paragraph}", f"{paragraph}\n{prose(90, 43)}", f"{prose(90, 44)} password: hunter22"]
     source = write_source(frame, tmp_path, [*clean, *changed, *dropped], range(0, 40, 2))
 
@@ -38,7 +39,13 @@ def test_an_empty_corpus(spark, frame, tmp_path):
 
 @pytest.mark.parametrize(
     ("stage", "ids"),
-    list(zip(dict(corpus_pipeline.STAGES).values(), [[None, 1, 1, 2, 2], [1, 2, 3], [1, 2, 3], [None, 1, 1, 2, 2, 3], [1, 2, 3]])),
+    [
+        (corpus_pipeline.keep_good_documents, [None, 1, 1, 2, 2]),
+        (corpus_pipeline.keep_one_of_near_copies, [1, 2, 3]),
+        (corpus_pipeline.cut_repeated_paragraphs, [1, 2, 3]),
+        (corpus_pipeline.mask_secrets, [None, 1, 1, 2, 2, 3]),
+        (corpus_pipeline.pack_tokens, [1, 2, 3]),
+    ],
 )
 def test_each_stage_on_odd_rows(spark, frame, tmp_path, stage, ids):
     docs = odd_documents(frame)

@@ -40,7 +40,7 @@ def test_held_out_credentials_are_found_and_look_alikes_are_not(spark, documents
     draws = random.Random(99)
     planted = [(label, specimen(label, draws)) for label in FORMATS for _ in range(25)]
     texts = [f"é {token}. {prose(40, number)}" for number, (_, token) in enumerate(planted)]
-    harmless = ["internationalisation", "src/main/resources/application.properties", "ghp_short", "2017-01-05T10-15-30.000Z"]
+    harmless = ["internationalisation", "src/main/resources/app.properties", "ghp_short", "2017-01-05T10-15-30.000Z"]
     harmless += ["".join(draws.choices(string.ascii_letters + string.digits, k=size)) for size in range(16, 80)]
     docs = documents([*texts, " ".join(harmless)])
     rows = by_id(find_secrets(docs, fit_secret_formats(specimens(spark), docs)))
@@ -61,8 +61,8 @@ def test_a_format_seen_in_assignments_is_recognised_on_its_own(documents):
 
 def test_the_report_matches_the_plain_rules(spark, documents, tmp_path):
     texts = [*ODD_TEXTS, "\U0001f600 PassWord\" = 'abcdef' token=abc secret:12345 toKen=abcdefgh", "token=token=abcdef"]
-    texts += [f"AKIA{'7' * 15} AKIA{'7' * 24}", f"{'a' * 23} {'a' * 24}pikey=x{'0' * 30}", f"{prose(200_000, 1)} passwd=abcdef"]
-    texts += ["b" * 100_000]
+    texts += [f"AKIA{'7' * 15} AKIA{'7' * 24}", f"{'a' * 23} {'a' * 24}pikey=x{'0' * 30}"]
+    texts += [f"{prose(200_000, 1)} passwd=abcdef", "b" * 100_000]
     documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = by_id(queries.document_secrets(spark, str(tmp_path)))
     for number, text in enumerate(texts):

@@ -26,7 +26,7 @@ def read(data, limit=1 << 20):
 
 
 @settings(max_examples=500)
-@given(st.sampled_from([MEMBERS, PLAIN]), st.integers(0, 5), st.integers(0, 500), st.integers(0, 500), st.binary(max_size=20))
+@given(st.sampled_from([MEMBERS, PLAIN]), st.integers(0, 5), *[st.integers(0, 500)] * 2, st.binary(max_size=20))
 def test_damage_costs_only_the_record_that_it_hits(records, victim, place, removed, inserted):
     damaged = records[victim][:place] + inserted + records[victim][place + removed :]
     data = b"".join([*records[:victim], damaged, *records[victim + 1 :]])
@@ -64,7 +64,8 @@ def test_a_cut_off_file_and_damage_inside_one_large_member():
 
 def test_a_record_from_another_writer():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
-    header = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID:\r\n <urn:x>\r\nWARC-Date: 2020\r\nContent-Length: 23\r\n"
+    header = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID:\r\n <urn:x>\r\n"
+    header += b"WARC-Date: 2020\r\nContent-Length: 23\r\n"
     header += b"Content-Type: application/http\r\nWARC-Payload-Digest: sha1:" + digest
     record = header + b"\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n"
     assert read(record) == ([b"body"], [])
@@ -72,8 +73,9 @@ def test_a_record_from_another_writer():
 
 
 def test_round_trip_of_odd_pages(spark, frame, tmp_path):
-    htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "\x00\r\n\r\nWARC/1.1\r\n", "big " * 4_300_000, *["h" * 200] * 30]
-    urls = [None, "", "http://example.org/a b\r\nWARC-Type: revisit", "http://example.org/WARC/1.0", "http://é.example/"]
+    htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "\x00\r\n\r\nWARC/1.1\r\n"]
+    htmls += ["big " * 4_300_000, *["h" * 200] * 30]
+    urls = [None, "", "http://a.example/a b\r\nWARC-Type: revisit", "http://a.example/WARC/1.0", "http://é.example/"]
     rows = [(-number, urls[number % 5], html, "clash") for number, html in enumerate(htmls)]
     pages = frame(f"{PAGES}, payload string", [*rows, rows[2], (None, None, "no id", None)])
     pages.write.parquet(str(tmp_path / "pages.parquet"))
@@ -105,4 +107,5 @@ def test_later_records_and_orphaned_revisits_survive_a_damaged_archive(spark, fr
     entries = warc.scan_archives(spark, str(tmp_path / "damaged.warc.gz"))
     assert tuples(warc.gaps_of(entries).select("start", "end")) == [(lost.start, lost.end)]
     resolved = warc.with_originals(warc.records_of(entries), ["payload"]).selectExpr("url", "string(original.payload)")
-    assert tuples(resolved) == [(f"http://example.org/{n}", None if n == 9 else prose(60, n % 8)) for n in range(10) if n != 1]
+    expected = [(f"http://example.org/{n}", None if n == 9 else prose(60, n % 8)) for n in range(10) if n != 1]
+    assert tuples(resolved) == expected
