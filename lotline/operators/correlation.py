@@ -82,7 +82,8 @@ def all_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     require_columns(df, [*by, *columns])
     groups, values = list(map(quoted, by)), [f"_value_{number}" for number in range(len(columns))]
     shifted = (f"{quoted(c)} - {double(o)} AS {v}" for c, o, v in zip(columns, column_origins(df, columns), values))
-    figures = array(f"struct(sum({v}) AS total, sum({v} * {v}) AS squares, min({v}) AS low, max({v}) AS high)" for v in values)
+    per_column = "struct(sum({0}) AS total, sum({0} * {0}) AS squares, min({0}) AS low, max({0}) AS high)"
+    figures = array(map(per_column.format, values))
     products = array(f"sum({x} * {y})" for x, y in combinations(values, 2))
     patterns = (
         (df if by else with_blank_row(df))
@@ -91,12 +92,13 @@ def all_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
         .agg(F.expr("count(1) AS _rows"), F.expr(f"{figures} AS _figures"), F.expr(f"{products} AS _products"))
     )
     positions = array(f"struct({pair}, {x}, {y})" for pair, (x, y) in enumerate(combinations(range(len(columns)), 2)))
-    both = "IF(_products[pair] IS NULL, NULL, {})"
     pairs = patterns.selectExpr("*", f"inline({positions}) AS (pair, _x, _y)").selectExpr(
         *groups,
         "pair",
         "_products[pair] AS xy",
-        *(f"{both.format(sql)} AS {name}" for name, sql in {"rows": "_rows", "x": "_figures[_x]", "y": "_figures[_y]"}.items()),
+        "IF(_products[pair] IS NULL, NULL, _rows) AS rows",
+        "IF(_products[pair] IS NULL, NULL, _figures[_x]) AS x",
+        "IF(_products[pair] IS NULL, NULL, _figures[_y]) AS y",
     )
     deviations = [f"sqrt(sum({v}.squares) - pow(sum({v}.total), 2) / sum(rows))" for v in "xy"]
     pearson = f"try_divide(sum(xy) - sum(x.total) * sum(y.total) / sum(rows), {' * '.join(deviations)})"

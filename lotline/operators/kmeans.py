@@ -159,12 +159,7 @@ def _scan(points: DataFrame, starts: list[list[Point]], draws: int = 0, salt: st
     models = [Centres(axes, sorted(start)) for start in starts]
     if not any(starts):
         return [_Trial(Clustering(model, []), []) for model in models]
-    # This rounds off the last 20 bits, in which two runs of the same scaling can differ.
-    rounded = ", ".join(f"{x} * 1048577 - ({x} * 1048577 - {x})" for x in axes)
-    luck = (
-        f"-1 / ln((shiftrightunsigned(xxhash64({text(f'{salt} {draw}')}, {rounded}), 12) + 0.5D) / {2**52}) AS luck{draw}"
-        for draw in range(draws)
-    )
+    luck = (f"{_luck(axes, f'{salt} {draw}')} AS luck{draw}" for draw in range(draws))
     paces = [f"count * _distance * luck{draw}" for draw in range(draws)]
     figures = (
         "sum(count)",
@@ -182,3 +177,10 @@ def _scan(points: DataFrame, starts: list[list[Point]], draws: int = 0, salt: st
         return _Trial(Clustering(model, members), [point for pace, *point in winners if pace > 0])
 
     return [trial(number, model) for number, model in enumerate(models)]
+
+
+def _luck(axes: Sequence[str], salt: str) -> str:
+    """SQL for the reciprocal of a point's exponential waiting time."""
+    # This rounds off the last 20 bits, in which two runs of the same scaling can differ.
+    rounded = ", ".join(f"{x} * 1048577 - ({x} * 1048577 - {x})" for x in axes)
+    return f"-1 / ln((shiftrightunsigned(xxhash64({text(salt)}, {rounded}), 12) + 0.5D) / {2**52})"

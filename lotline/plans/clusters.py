@@ -212,7 +212,9 @@ def kmeans_refit_centres(
     )
 
 
-def _refit(properties: DataFrame, start: ClusterModel, output: str | None, iterations: int) -> tuple[ClusterModel, list]:
+def _refit(
+    properties: DataFrame, start: ClusterModel, output: str | None, iterations: int
+) -> tuple[ClusterModel, list]:
     """The refitted model, and the members of its clusters in each iteration."""
     spark = properties.sparkSession
     output = output or scratch_folder(spark, "refit")

@@ -60,7 +60,8 @@ def _write_report(prepared: Version, model: Version, version: Version) -> None:
     homes = with_median_baseline(prepared.read("homes"), ERROR, held_out_from=VALIDATE)
     scored = Chain([centres, zeros, line]).transform(homes)
     predictions = version.write(
-        "predictions", scored.selectExpr(*HOME_KEY, SPLIT, CLUSTER, ERROR, "baseline", f"{PREDICTION} AS predicted_logerror")
+        "predictions",
+        scored.selectExpr(*HOME_KEY, SPLIT, CLUSTER, ERROR, "baseline", f"{PREDICTION} AS predicted_logerror"),
     )
     version.write("scores", scores_beside_baseline(predictions, [SPLIT], ERROR, "predicted_logerror"))
     by_size = sorted(line.weights.items(), key=lambda term: -abs(term[1] or 0))
@@ -75,8 +76,8 @@ def backtest_error_model(spark: SparkSession, source: Source) -> DataFrame:
     determine the weights. The months' co-moments are gathered once and added up for each fit.
     """
     homes = read_clean(spark, source, "transactiondate", *ERROR_FEATURES, ERROR)
-    homes = homes.withColumn("sale_month", F.when(iso_date("transactiondate").isNotNull(), F.left("transactiondate", F.lit(7))))
-    homes = homes.dropna(subset="sale_month")
+    homes = homes.where(iso_date("transactiondate").isNotNull())
+    homes = homes.withColumn("sale_month", F.substring("transactiondate", 1, 7))
     moments = gather_moments(homes, ERROR_FEATURES, ERROR, by="sale_month")
     fits = []
     for months in batched(sorted(moments.groups), _MEDIANS_AT_ONCE):
@@ -88,5 +89,6 @@ def backtest_error_model(spark: SparkSession, source: Source) -> DataFrame:
     schema = "sale_month string, train_rows bigint, baseline double, intercept double, weights array<double>"
     terms = " + ".join(f"weights[{place}] * {feature}" for place, feature in enumerate(ERROR_FEATURES))
     scored = homes.join(F.broadcast(local_frame(spark, fits, schema)), "sale_month")
-    scores = scores_beside_baseline(scored.withColumn(PREDICTION, F.expr(f"intercept + {terms}")), ["sale_month", "train_rows"], ERROR)
+    scored = scored.withColumn(PREDICTION, F.expr(f"intercept + {terms}"))
+    scores = scores_beside_baseline(scored, ["sale_month", "train_rows"], ERROR)
     return scores.select("sale_month", "n", "train_rows", "baseline_rmse", "model_rmse", "baseline_mae", "model_mae")

@@ -34,7 +34,9 @@ class BucketedTable:
         return self.rows.where(f"{_BUCKET} IN ({numbers})").drop(_BUCKET)
 
 
-def bucketed_copy(spark: SparkSession, folder: str, stamp: str, load: Callable[[], DataFrame], key: str) -> BucketedTable:
+def bucketed_copy(
+    spark: SparkSession, folder: str, stamp: str, load: Callable[[], DataFrame], key: str
+) -> BucketedTable:
     """The rows of ``load`` that have a ``key``, stored in ``folder``. A copy with the same ``stamp`` is reused."""
 
     def write(version: Version) -> None:

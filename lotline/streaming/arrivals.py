@@ -28,8 +28,6 @@ def read_arrivals(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    checked = (
-        f"IF({name} = {_ABSENT[kind]}, raise_error(_metadata.file_path || ' lacks the column {name}'), {name}) AS {name}"
-        for name, kind in table.columns.items()
-    )
+    check = "IF({0} = {1}, raise_error(_metadata.file_path || ' lacks the column {0}'), {0}) AS {0}"
+    checked = (check.format(name, _ABSENT[kind]) for name, kind in table.columns.items())
     return conform(reader.parquet(folder).selectExpr(*checked), table)

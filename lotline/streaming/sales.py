@@ -103,8 +103,9 @@ def start_deduplicating(
     thinned out in groups by id. The state alone decides whether a sale is new.
     """
     content = [column for column in SALES.columns if column != SALES.key]
+    group = F.pmod(F.xxhash64(SALES.key), F.lit(_COPY_GROUPS))
     # Adding 0 turns -0.0 into 0.0, which the state would tell apart.
-    grouped = sales.withColumns({ERROR: F.col(ERROR) + 0.0, SALES.key: F.pmod(F.xxhash64(SALES.key), F.lit(_COPY_GROUPS))})
+    grouped = sales.withColumns({ERROR: F.col(ERROR) + 0.0, SALES.key: group})
     first_copies = grouped.dropDuplicates().select(*content).dropDuplicates()
 
     def append(batch: DataFrame, number: int) -> Version:

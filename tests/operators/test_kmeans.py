@@ -50,12 +50,13 @@ def test_a_far_outlier_does_not_hide_the_other_groups(spark):
 def test_one_dense_mass_among_many_strays_is_divided(spark, strays):
     random = np.random.default_rng(strays)
     towns, copies = np.array([[0.0, 0, 0], [1, 1, 0], [0, 1, 1], [1, 0, 1]]), 10 * strays
-    homes, scattered = np.repeat(towns, 50, axis=0) + random.normal(0, 0.01, (200, 3)), random.uniform(0, 18, (strays, 3))
+    homes = np.repeat(towns, 50, axis=0) + random.normal(0, 0.01, (200, 3))
+    scattered = random.uniform(0, 18, (strays, 3))
     df = points_frame(spark, homes).selectExpr("*", f"explode(sequence(1, {copies}))").drop("col")
     fit = fit_kmeans(df.union(points_frame(spark, scattered)), df.columns, 5, seed=123)
     known = [*towns, scattered.mean(axis=0)]
-    attainable = sum(n * squared_distances(rows, known).min(axis=1).sum() for n, rows in ((copies, homes), (1, scattered)))
-    assert fit.inertia <= attainable
+    of_homes, of_strays = (squared_distances(rows, known).min(axis=1).sum() for rows in (homes, scattered))
+    assert fit.inertia <= copies * of_homes + of_strays
 
 
 def test_a_fit_that_is_still_moving_is_refused(spark):

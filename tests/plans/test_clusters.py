@@ -112,8 +112,9 @@ def test_a_model_of_chosen_features_serves_the_jobs_that_use_clusters(spark, awk
     refit = clusters.kmeans_refit_centres(spark, awkward, iterations=1, saved=saved)
     assert dict(refit.select("cluster", "row_count").collect()) == sizes
 
-    sold = defined("sold_properties", awkward).to_pandas().merge(labels.toPandas(), left_on="property_id", right_on="id")
-    errors = clusters.error_by_cluster(spark, awkward, saved).dropna(subset="cluster").select("cluster", "mean_logerror")
+    sold = defined("sold_properties", awkward).to_pandas()
+    sold = sold.merge(labels.toPandas(), left_on="property_id", right_on="id")
+    errors = clusters.error_by_cluster(spark, awkward, saved).select("cluster", "mean_logerror").dropna()
     assert dict(errors.collect()) == pytest.approx(sold.groupby("kind").logerror.mean().dropna().to_dict())
 
 

@@ -61,7 +61,8 @@ def test_model_data_is_learned_from_train_and_repeatable(spark, awkward, homes,
 
 def test_settings_fill_before_they_scale_and_keep_other_columns(spark, awkward, tmp_path):
     found = model_data.prepare_from_settings(spark, awkward, str(tmp_path)).toPandas().set_index("id").sort_index()
-    expected, scaled = defined("properties", awkward).to_pandas().set_index("id").sort_index(), list(model_data.SIZE_AND_YEAR)
+    expected = defined("properties", awkward).to_pandas().set_index("id").sort_index()
+    scaled = list(model_data.SIZE_AND_YEAR)
     in_train = expected.index % 25 < 14
     expected = expected.fillna({"regionidzip": expected.regionidzip[in_train].mode().min()})
     filled = expected[scaled].fillna(expected[scaled][in_train].median())

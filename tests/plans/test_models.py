@@ -144,7 +144,8 @@ def test_without_training_rows_there_are_no_coefficients(spark, empty):
 def test_coefficient_tests_use_the_scaled_training_homes(spark, awkward, train, scaled):
     inputs, weights = scaled.loc[train.index], least_squares(scaled.loc[train.index], train.logerror)
     design = np.column_stack([inputs, np.ones(len(inputs))])
-    pulls, inverse = design * (train.logerror - predict(inputs, weights)).to_numpy()[:, None], np.linalg.inv(design.T @ design)
+    pulls = design * (train.logerror - predict(inputs, weights)).to_numpy()[:, None]
+    inverse = np.linalg.inv(design.T @ design)
     variances = np.diag(inverse @ pulls.T @ pulls @ inverse)[:-1] * len(design) / (len(design) - design.shape[1])
     found = linear_models.linear_error_significance(spark, awkward).toPandas().set_index("feature").loc[FEATURES]
     assert np.allclose(found.coefficient, weights[:-1]) and np.allclose(found.standard_error, np.sqrt(variances))
@@ -155,7 +156,8 @@ def test_contributions_are_measured_on_the_validate_set(spark, awkward, homes, t
     model, validate = Chain.load(current(spark, str(tmp_path))), homes[homes.split == "validate"]
 
     def error(rows):
-        scored = model.transform(spark.createDataFrame(rows[[*model_selection.VALUE_FEATURES, VALUE]]).replace(np.nan, None))
+        inputs = spark.createDataFrame(rows[[*model_selection.VALUE_FEATURES, VALUE]])
+        scored = model.transform(inputs.replace(np.nan, None))
         return root_mean_square(scored.toPandas().eval(f"prediction - {VALUE}"))
 
     found = model_selection.tax_value_contributions(spark, awkward).toPandas().set_index("feature")
@@ -168,6 +170,6 @@ def test_without_training_homes_nothing_is_predicted(spark, tmp_path):
     tables = awkward_tables.build()
     tables[SALES] = [sale for sale in tables[SALES] if sale["id"] % 25 >= 14]
     source = awkward_tables.write(tmp_path, tables)
-    for job, known in {model_selection.compare_error_models: "logerror", model_selection.tax_value_model: VALUE}.items():
+    for job, known in [(model_selection.compare_error_models, "logerror"), (model_selection.tax_value_model, VALUE)]:
         found = job(spark, source).toPandas()
         assert len(found) > 0 and found.drop(columns=[*HOME_KEY, "split", known]).isna().all(axis=None)

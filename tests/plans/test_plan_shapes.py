@@ -34,5 +34,6 @@ def test_the_funnel_joins_once_behind_a_pushed_filter(spark, awkward, monkeypatc
 
 
 def test_correlations_are_summed_before_they_are_paired(spark, awkward):
-    steps = re.findall(r"^\(\d+\) (Generate|HashAggregate)", physical_plan(exploration.pair_correlations(spark, awkward)), re.M)
+    plan = physical_plan(exploration.pair_correlations(spark, awkward))
+    steps = re.findall(r"^\(\d+\) (Generate|HashAggregate)", plan, re.M)
     assert steps[:3] == ["HashAggregate", "HashAggregate", "Generate"]

@@ -35,7 +35,8 @@ def test_every_city_keeps_its_share_of_each_set(spark, awkward):
 
 
 def test_a_sale_keeps_its_set_as_the_table_grows(spark, small):
-    few, many = (rows_with_split(preparation.approx_split, spark, f, "sales", "parcelid") for f in (small, data_folder("sf0.01")))
+    few = rows_with_split(preparation.approx_split, spark, small, "sales", "parcelid")
+    many = rows_with_split(preparation.approx_split, spark, data_folder("sf0.01"), "sales", "parcelid")
     shared = few.index.intersection(many.index)
     assert len(shared) > 500 and few.split[shared].equals(many.split[shared])
     for tenth in np.array_split(many.split.to_numpy(), 10):
@@ -43,20 +44,23 @@ def test_a_sale_keeps_its_set_as_the_table_grows(spark, small):
 
 
 def test_parcels_are_divided_whole_and_in_the_usual_shares(spark, awkward):
-    parcels = rows_with_split(preparation.split_by_parcel, spark, awkward, "sales", "parcelid").groupby("parcelid").split
+    sales = rows_with_split(preparation.split_by_parcel, spark, awkward, "sales", "parcelid")
+    parcels = sales.groupby("parcelid").split
     assert parcels.nunique().max() == 1
     assert_shares(parcels.first())
 
 
 @pytest.mark.parametrize("options", [{}, {"units": 0}], ids=["in units", "row by row"])
 def test_bootstrap_bands_match_plain_resampling(spark, small, options):
-    homes, random = defined("clean_homes", small).to_pandas().sort_values(["property_id", "prediction_id"]), np.random.default_rng(0)
+    homes = defined("clean_homes", small).to_pandas().sort_values(["property_id", "prediction_id"])
+    random = np.random.default_rng(0)
     bands = exploration.regression_bands_bootstrap(spark, small, **options).toPandas().sort_values("point")
     assert set(bands.feature) == {AREA, "age"}
     for feature, band in bands.groupby("feature"):
         x, y = homes[feature].to_numpy(), homes.logerror.to_numpy()
         resamples = (random.integers(len(x), size=len(x)) for _ in range(4000))
-        lower, upper = np.percentile([np.polyval(np.polyfit(x[r], y[r], 1), band.x) for r in resamples], [2.5, 97.5], axis=0)
+        lines = [np.polyval(np.polyfit(x[rows], y[rows], 1), band.x) for rows in resamples]
+        lower, upper = np.percentile(lines, [2.5, 97.5], axis=0)
         assert np.allclose(band.x, np.linspace(x.min(), x.max(), 100))
         assert np.allclose(band.fitted, np.polyval(np.polyfit(x, y, 1), band.x))
         assert np.all(np.maximum(abs(band.lower_bound - lower), abs(band.upper_bound - upper)) < 0.15 * (upper - lower))

@@ -35,7 +35,8 @@ def test_a_stopped_study_resumes_and_models_the_stored_sets(spark, awkward, smal
     homes, drivers = prepared.read("homes").toPandas().merge(result.toPandas()), report.read("drivers").toPandas()
     inputs, train = homes[drivers.feature].fillna(0).assign(intercept=1), homes.split == "train"
     assert len(homes) == defined("clean_homes", awkward).num_rows and len(drivers) == 19
-    assert np.allclose(homes.predicted_logerror[train], inputs[train] @ np.linalg.lstsq(inputs[train], homes.logerror[train])[0])
+    weights, *_ = np.linalg.lstsq(inputs[train], homes.logerror[train])
+    assert np.allclose(homes.predicted_logerror[train], inputs[train] @ weights)
     assert drivers.sort_values("driver_rank").weight.abs().is_monotonic_decreasing
     assert homes[CLUSTER].equals(sum(number * homes[name] for name, number in CLUSTER_INDICATORS.items()))
     medians = homes.groupby("split").logerror.median()
@@ -44,7 +45,8 @@ def test_a_stopped_study_resumes_and_models_the_stored_sets(spark, awkward, smal
     assert dict(report.read("scores").select("split", "model_rmse").collect()) == pytest.approx(errors.to_dict())
 
     from_scratch = Chain.load(model).transform(cleaning.clean_sources(spark, awkward).homes)
-    assert_same_table(from_scratch.select(*KEY, "prediction"), result.selectExpr(*KEY, "predicted_logerror AS prediction"))
+    stored = result.selectExpr(*KEY, "predicted_logerror AS prediction")
+    assert_same_table(from_scratch.select(*KEY, "prediction"), stored)
     study.run_error_study(spark, small, str(tmp_path))
     assert versions() == [2, 2]
 
