@@ -44,6 +44,7 @@ from lotline.sources.storage import stage
 SHARD_SYMBOLS = 1 << 16
 _WINDOWS_AT_ONCE = 1 << 15
 _SPAN = "doc_id long, start long, end long"
+_COPIES = "IF(reach > 0, 2, 1)"
 
 
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, max_per_anchor: int = 30_000) -> DataFrame:
@@ -62,9 +63,11 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, max_per_ancho
         raise ValueError("min_bytes must be positive")
     docs = one_row_per_id(docs)
     texts = docs.select(whole_text(), F.col("doc_id").cast("long"))
-    schema = "anchor long, doc_id long, start int, length int, lead int"
+    schema = "anchor long, doc_id long, start int, length int, lead int, reach int"
     places = flat_map(texts, partial(_fragment_places, min_bytes=min_bytes), schema)
-    shared = stage(with_group_figures(places, ["anchor"], ["doc_id", "start"], "n > 1", n="count(*)"), "fragments")
+    figures = {"n": "count(*)", "copies": f"sum({_COPIES})"}
+    shared = with_group_figures(places, ["anchor"], ["doc_id", "start"], "copies > 1", **figures)
+    shared = stage(shared.drop("copies"), "fragments")
 
     usual, crowded = shared.where(F.col("n") <= max_per_anchor), shared.where(F.col("n") > max_per_anchor)
     spans = map_groups(_with_bytes(usual, docs), "anchor", partial(_repeated_spans, min_bytes=min_bytes), _SPAN)
@@ -74,7 +77,11 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, max_per_ancho
 
 
 def _fragment_places(texts: pa.Array, ids: pa.Array, min_bytes: int) -> Columns:
-    """Each fragment's anchor hash, its place, and the bytes that ``lead`` up to the anchor."""
+    """Each fragment's anchor hash, its place, and the bytes that ``lead`` up to the anchor.
+
+    Periodic text has the same fragment once per period. Only the first of such a row is listed,
+    with its ``reach``, the distance to the last.
+    """
     data, bounds = flat_bytes(texts)
     windows = max(len(data) - min_bytes + 1, 0)
     blocks = [_anchor_runs(data, start, min_bytes) for start in range(0, max(windows, 1), _WINDOWS_AT_ONCE)]
@@ -85,7 +92,15 @@ def _fragment_places(texts: pa.Array, ids: pa.Array, min_bytes: int) -> Columns:
     end = np.minimum(np.append(first, windows)[1:] + min_bytes - 1, bounds[text + 1])
     whole = end - start >= min_bytes
     anchor, text, start, end, position = (values[whole] for values in (anchor, text, start, end, position))
-    return anchor, ids.take(text), start - bounds[text], end - start, position - start
+
+    again = np.zeros(len(start) + 1, bool)
+    alike = 1 + np.flatnonzero((anchor[1:] == anchor[:-1]) & (text[1:] == text[:-1]))
+    content, starts, ends = data.tobytes(), start.tolist(), end.tolist()
+    again[alike] = [content[starts[i] : ends[i]] == content[starts[i - 1] : ends[i - 1]] for i in alike.tolist()]
+    rows = np.flatnonzero(~again)
+    reach = start[rows[1:] - 1] - start[rows[:-1]]
+    anchor, text, start, end, position = (values[rows[:-1]] for values in (anchor, text, start, end, position))
+    return anchor, ids.take(text), start - bounds[text], end - start, position - start, reach
 
 
 def _anchor_runs(data: np.ndarray, start: int, min_bytes: int) -> np.ndarray:
@@ -105,29 +120,30 @@ def _with_bytes(places: DataFrame, docs: DataFrame) -> DataFrame:
     def fetch(texts: pa.Array, ids: pa.Array, wanted: pa.Array) -> Columns:
         data, bounds = flat_bytes(texts)
         text, _ = spread(wanted.value_lengths().to_numpy())
-        anchor, start, length, lead = (field.to_numpy() for field in wanted.flatten().flatten())
+        anchor, start, length, lead, reach = (field.to_numpy() for field in wanted.flatten().flatten())
         whole, begin = data.tobytes(), bounds[text] + start
         contents = [whole[a:b] for a, b in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
-        return anchor, ids.take(text), start, lead, contents
+        return anchor, ids.take(text), start, lead, reach, contents
 
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "length", "lead")).alias("wanted"))
+    wanted = places.groupBy("doc_id").agg(F.expr("collect_list(struct(anchor, start, length, lead, reach)) AS wanted"))
     joined = shuffle_join(docs.select("doc_id", "text"), wanted, ["doc_id"]).select(whole_text(), "doc_id", "wanted")
-    return flat_map(joined, fetch, "anchor long, doc_id long, start int, lead int, content binary")
+    return flat_map(joined, fetch, "anchor long, doc_id long, start int, lead int, reach int, content binary")
 
 
 def _repeated_spans(fragments: pa.RecordBatch, min_bytes: int) -> Iterator[Columns]:
     """What repeats in each fragment. Its windows all overlap, so that is a single span."""
     fragments = fragments.sort_by("doc_id")
-    ids, starts, leads = numpy_columns(fragments, "doc_id", "start", "lead")
+    ids, starts, leads, reach = numpy_columns(fragments, "doc_id", "start", "lead", "reach")
     distinct = fragments["content"].dictionary_encode()
     kind = distinct.indices.to_numpy()
     _, example, copies = np.unique(kind, return_index=True, return_counts=True)
+    copies[kind[reach > 0]] += 1
     first, last = np.full(len(copies), np.iinfo(np.int64).max), np.full(len(copies), -1)
     for fragment, offset in _repeated_windows(distinct.dictionary, leads[example], copies, min_bytes):
         np.minimum.at(first, fragment, offset)
         np.maximum.at(last, fragment, offset)
     hit = last[kind] >= 0
-    yield ids[hit], starts[hit] + first[kind[hit]], starts[hit] + last[kind[hit]] + min_bytes
+    yield ids[hit], starts[hit] + first[kind[hit]], starts[hit] + reach[hit] + last[kind[hit]] + min_bytes
 
 
 def _repeated_windows(
@@ -167,16 +183,17 @@ def _repeated_windows(
 
 def _crowded_spans(fragments: DataFrame, min_bytes: int) -> DataFrame:
     """The same spans, from grouping the windows of the distinct fragments by their SHA-256."""
-    named = stage(fragments.selectExpr("doc_id", "start", "content", "unhex(sha2(content, 256)) AS kind"), "crowded")
+    named = fragments.withColumn("kind", F.unhex(F.sha2("content", 256)))
     windows = (
         named.groupBy("kind")
-        .agg(F.count("*").alias("copies"), F.first("content").alias("content"))
+        .agg(F.expr(f"sum({_COPIES}) AS copies"), F.first("content").alias("content"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)))
         .selectExpr("kind", "copies", "offset", f"unhex(sha2(substr(content, offset + 1, {min_bytes}), 256)) AS digest")
     )
     repeated = with_group_figures(windows, ["digest"], ["kind"], "n > 1", n="sum(copies)")
     extents = repeated.groupBy("kind").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-    # Both sides are read afresh, which lets adaptive execution split a very common fragment.
-    return shuffle_join(named, stage(extents, "extents"), ["kind"]).selectExpr(
-        "doc_id", "bigint(start) + first AS start", f"bigint(start) + last + {min_bytes} AS end"
+    together = named.select("kind", "doc_id", "start", "reach").unionByName(extents, allowMissingColumns=True)
+    placed = with_group_figures(together, ["kind"], ["doc_id"], "low >= 0", low="min(first)", high="max(last)")
+    return placed.where("doc_id IS NOT NULL").selectExpr(
+        "doc_id", "bigint(start) + low AS start", f"bigint(start) + reach + high + {min_bytes} AS end"
     )

@@ -67,6 +67,7 @@ def test_other_lengths_on_a_tiny_alphabet(documents, tiny_batches, monkeypatch,
 def test_crowded_anchors_give_the_same_result(documents):
     passage = prose(70, 0)
     texts = [f"{prose(40, 2 * i + 1)} {passage[i % 9 :]} {prose(40, 2 * i + 2)}" for i in range(40)]
+    texts += [f"{prose(30, 200 + i)} {'over and over ' * (14 + i)}{prose(30, 300 + i)}" for i in range(12)]
     assert_exact(documents, [*texts, *[prose(80, 900)] * 20, *[prose(60, 901)] * 2], 200, max_per_anchor=5)
 
 
