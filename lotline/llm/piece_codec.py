@@ -1,8 +1,9 @@
 """Encoding text to SentencePiece ids by streaming Viterbi, and decoding ids to text.
 
-The ``sentencepiece`` package only reads the model file and normalises text. For a unigram model
-the ids are the ones that it would give. A BPE model has merge ranks in place of probabilities; they
-are read as a Zipf law, so its ids decode as usual but are not always those that merging would pick.
+The ``sentencepiece`` package only reads the model file and normalises text. The search finds the
+likeliest path of a unigram model, or the one path that the merges of a BPE model allow, so the ids
+are those that the package would give. The exception is a BPE model's user-defined symbols, which
+are treated like any other piece.
 """
 
 from itertools import pairwise
@@ -24,6 +25,7 @@ from lotline.llm.batches import (
     whole_text,
     with_computed,
 )
+from lotline.llm.merge_order import MergeOrder
 from lotline.llm.viterbi import UNKNOWN, PieceTrie, best_pieces
 
 SPACE_MARK = "▁"
@@ -58,7 +60,7 @@ class PieceCodec:
         self._processor = None
         model = SentencePieceProcessor(model_proto=self.definition)
         pieces = _scored_pieces(model)
-        self.trie = PieceTrie(pieces)
+        self.trie = _search_trie(pieces)
         self.unknown_id = model.unk_id()
         self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self.surfaces = [_surface(model, number) for number in range(len(model))]
@@ -125,14 +127,18 @@ class PieceCodec:
 
 
 def _scored_pieces(model: SentencePieceProcessor) -> dict[str, tuple[int, float]]:
-    """The id and log-probability of every piece that can be matched in text."""
+    """The id and score of every piece that can be matched in text."""
     reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    ids = [number for number in range(len(model)) if not any(test(number) for test in reserved)]
-    scores = np.array([model.get_score(number) for number in ids])
-    if np.all(scores == np.rint(scores)):
-        weights = 1 / np.arange(1, len(ids) + 1)
-        scores = np.log(weights / weights.sum())
-    return {model.id_to_piece(number): (number, score) for number, score in zip(ids, scores, strict=True)}
+    ids = (number for number in range(len(model)) if not any(test(number) for test in reserved))
+    return {model.id_to_piece(number): (number, model.get_score(number)) for number in ids}
+
+
+def _search_trie(pieces: dict[str, tuple[int, float]]) -> PieceTrie:
+    """Scores that are all whole numbers are the merge ranks of a BPE model, not log-probabilities."""
+    if not all(score.is_integer() for _, score in pieces.values()):
+        return PieceTrie(pieces)
+    order = MergeOrder(pieces)
+    return PieceTrie({piece: (number, 0.0) for piece, number in order.reachable.items()}, order.stay_apart)
 
 
 def _surface(model: SentencePieceProcessor, number: int) -> bytes:

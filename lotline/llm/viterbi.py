@@ -1,6 +1,6 @@
 """Streaming Viterbi segmentation of text into scored pieces, on many lanes of text in lockstep."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -12,19 +12,22 @@ UNKNOWN = -1
 _SCORE_UNIT = 1 << 20
 _LOWEST_SCORE = -1000.0
 _UNKNOWN_PENALTY = 10.0
-_NO_PIECE = -(1 << 38)
 _NODE_BITS = 23
 _CODE_POINT_BITS = 21
 _STEPS_PER_COMMIT = 64
 
+TransitionRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class PieceTrie:
     """The prefixes of some pieces, given as ``{piece: (id, score)}``, numbered from short to long.
 
-    Node 0 is the root, and also stands for one character that no piece covers.
+    Node 0 is the root, and also stands for one character that no piece covers. ``may_follow`` says
+    for two arrays of ids whether the second may extend a best path that ends in the first.
     """
 
-    def __init__(self, pieces: Mapping[str, tuple[int, float]]):
+    def __init__(self, pieces: Mapping[str, tuple[int, float]], may_follow: TransitionRule | None = None):
+        self.may_follow = may_follow
         prefixes = sorted({p[:end] for p in pieces for end in range(len(p) + 1)}, key=lambda p: (len(p), p))
         if not pieces or len(prefixes[-1]) > MAX_PIECE_LENGTH or len(prefixes) >> _NODE_BITS:
             raise ValueError(f"a vocabulary needs pieces, of at most {MAX_PIECE_LENGTH} characters")
@@ -36,7 +39,7 @@ class PieceTrie:
 
         ends = [node[piece] for piece in pieces]
         ids, scores = zip(*pieces.values(), strict=True)
-        self.ids, self.scores = np.full(len(prefixes), UNKNOWN, np.int32), np.full(len(prefixes), _NO_PIECE)
+        self.ids, self.scores = np.full(len(prefixes), UNKNOWN, np.int32), np.zeros(len(prefixes), np.int64)
         self.ids[ends] = ids
         self.scores[ends] = np.rint(np.maximum(scores, _LOWEST_SCORE) * _SCORE_UNIT)
         self.scores[0] = self.scores[ends].min() - _UNKNOWN_PENALTY * _SCORE_UNIT
@@ -46,14 +49,15 @@ class StreamingViterbi:
     """The best segmentations of several streams, fed one character of each at a time.
 
     All that the search retains is its window: the pieces that have begun and may yet be completed,
-    each with the score of the best path to its start. A lane has fewer of them than the longest
-    piece has characters. Backpointers are kept only back to the last boundary that all surviving
-    paths share; the pieces before it can no longer change, and are committed.
+    each with the score and the last id of the best path to its start. A lane has fewer of them than
+    the longest piece has characters. Backpointers are kept only back to the last boundary that all
+    surviving paths share; the pieces before it can no longer change, and are committed.
     """
 
     def __init__(self, trie: PieceTrie, lanes: int):
         self.trie = trie
-        self.lane = self.node = self.score = np.zeros(0, np.int64)
+        self.lane = self.node = self.score = self.previous = np.zeros(0, np.int64)
+        self.last_ids = np.full(lanes, UNKNOWN)
         self.position, self.open_lanes = 0, lanes
         self.committed = np.zeros(lanes, np.int64)
         self.backpointers: list[np.ndarray] = []
@@ -65,22 +69,28 @@ class StreamingViterbi:
         node = self.trie.edges.get_indexer(np.append(self.node, fresh) << _CODE_POINT_BITS | characters[lane]) + 1
         matching = np.flatnonzero(node)
         lane, node, score = lane[matching], node[matching], np.append(self.score, fresh)[matching]
+        previous = np.append(self.previous, self.last_ids[: self.open_lanes])[matching]
+        complete = np.flatnonzero(self.trie.ids[node] != UNKNOWN)
+        if self.trie.may_follow:
+            complete = complete[self.trie.may_follow(previous[complete], self.trie.ids[node[complete]])]
 
         # With the node in the low bits, the longest piece wins a tie.
         best = np.full(self.open_lanes, self.trie.scores[0] << _NODE_BITS)
-        np.maximum.at(best, lane, (score + self.trie.scores[node]) << _NODE_BITS | node)
+        ending = node[complete]
+        np.maximum.at(best, lane[complete], (score[complete] + self.trie.scores[ending]) << _NODE_BITS | ending)
         self.backpointers.append(best & (1 << _NODE_BITS) - 1)
+        self.last_ids = self.trie.ids[self.backpointers[-1]]
         self.position += 1
 
         growing = np.flatnonzero(self.trie.has_children[node])
-        self.lane, self.node = lane[growing], node[growing]
+        self.lane, self.node, self.previous = lane[growing], node[growing], previous[growing]
         self.score = score[growing] - (best >> _NODE_BITS)[self.lane]
 
     def close_from(self, lane: int) -> None:
         """End the streams of ``lane`` and all later lanes."""
         staying = self.lane < lane
         self.lane, self.node, self.score = self.lane[staying], self.node[staying], self.score[staying]
-        self.open_lanes = lane
+        self.previous, self.open_lanes = self.previous[staying], lane
 
     def commit(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Release the pieces that have become certain, as lanes, the position they end at, and ids."""

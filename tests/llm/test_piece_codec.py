@@ -14,6 +14,8 @@ from lotline.llm.piece_codec import PieceCodec, decode_ids, encode_texts
 from lotline.llm.viterbi import UNKNOWN, PieceTrie, StreamingViterbi, best_pieces
 from tests.llm.support import ODD_TEXTS, by_id, prose
 
+UNIGRAM, BPE = 1, 2
+
 
 @pytest.fixture(scope="module")
 def codec():
@@ -31,18 +33,18 @@ def whole_lattice(pieces, text):
     return best[-1][1]
 
 
-def unigram_model(scores, byte_fallback):
+def model_file(scores, byte_fallback, kind=UNIGRAM):
     """A model file, in its protocol buffer form, for pieces with scores made up for the test."""
 
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+    def piece(text, score, role):
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, role]))
 
     reserved = [piece("<unk>", 0, 2), piece("<s>", 0, 3), piece("</s>", 0, 3)]
     reserved += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
-    trainer = field(2, b"\x18\x01\x98\x02" + bytes([byte_fallback]))
+    trainer = field(2, bytes([0x18, kind, 0x98, 0x02, byte_fallback]))
     return b"".join([*reserved, *(piece(text, score, 1) for text, score in scores.items()), trainer])
 
 
@@ -74,7 +76,7 @@ def test_a_unigram_model_gives_the_ids_of_the_package(tmp_path, byte_fallback):
     starts = draws.sample(range(len(sample)), 900)
     # The package adds scores in single precision. Multiples of 1/64 leave it no rounding to break ties by.
     scores = {sample[start : start + draws.randint(1, 6)]: draws.randint(-768, -192) / 64 for start in starts}
-    (file := tmp_path / "unigram.model").write_bytes(unigram_model(scores, byte_fallback))
+    (file := tmp_path / "unigram.model").write_bytes(model_file(scores, byte_fallback))
     package, codec = SentencePieceProcessor(model_file=str(file)), PieceCodec(str(file))
     texts = [*ODD_TEXTS[1:], "東京", "  東京  東 ", *(prose(12, seed) for seed in range(200))]
     (ids,) = codec.encode(pa.array(texts))
@@ -82,12 +84,24 @@ def test_a_unigram_model_gives_the_ids_of_the_package(tmp_path, byte_fallback):
     assert [text.decode() for text in codec.decode(ids)[0]] == [package.decode(row) for row in ids.to_pylist()]
 
 
-def test_round_trip(documents, codec):
+@settings(deadline=None, max_examples=200)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-5, -1), min_size=8),
+    st.lists(st.text("aaabbb c", max_size=60), min_size=1, max_size=8),
+)
+def test_any_merge_ranks_give_the_ids_of_the_package(tmp_path_factory, ranks, texts):
+    file = tmp_path_factory.getbasetemp() / "bpe.model"
+    file.write_bytes(model_file(ranks | dict.fromkeys("ab▁", -9), False, BPE))
+    (ids,) = PieceCodec(str(file)).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_file=str(file)).encode(texts)
+
+
+def test_round_trip_with_the_ids_of_the_package(documents, codec):
     texts = [*ODD_TEXTS, "  two  spaces ", "<s> <unk> <0x41>", "a" * 3000, " " * 500, prose(400_000, 3)]
     rows = by_id(decode_ids(encode_texts(documents(texts), codec), codec, result="decoded"))
     package = SentencePieceProcessor(model_proto=codec.definition)
     for number, text in enumerate(texts):
-        assert rows[number].decoded == package.decode(rows[number].ids) == (text or "")
+        assert (rows[number].ids, rows[number].decoded) == (package.encode(text or ""), text or "")
 
 
 def test_odd_ids(frame, codec):
@@ -96,6 +110,8 @@ def test_odd_ids(frame, codec):
     assert [decoded[i].text for i in range(8)] == ["", "", "", " ⁇ ", " ⁇ ", " ⁇ ", "�", "a a"]
 
 
-def test_sample_corpus(spark, small):
-    rows = queries.document_piece_ids(spark, small).collect()
-    assert len(rows) == 200 and all(row.round_trip and row.n_ids == len(row.ids) > 0 for row in rows)
+def test_sample_corpus(spark, small, codec):
+    package = SentencePieceProcessor(model_proto=codec.definition)
+    expected = {row.doc_id: package.encode(row.text) for row in queries.read_corpus_table(spark, small).collect()}
+    found = by_id(queries.document_piece_ids(spark, small))
+    assert found == {number: (number, len(ids), ids, True) for number, ids in expected.items()}
