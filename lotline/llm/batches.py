@@ -46,6 +46,7 @@ def with_computed(
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in bounded(map(pa.RecordBatch.from_struct_array, arrays), batch_bytes):
             yield _record_batch(compute(*batch.columns), fields).to_struct_array()
+        _release_memory()
 
     # Without this mark, a filter on a result column would run the function a second time.
     function = F.arrow_udf(run, struct).asNondeterministic()
@@ -62,7 +63,12 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns, which are typed by ``schema``."""
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
-    return df.mapInArrow(lambda batches: (_record_batch(c, fields) for c in produce(batches)), struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_record_batch(columns, fields) for columns in produce(batches))
+        _release_memory()
+
+    return df.mapInArrow(run, struct)
 
 
 def flat_map(
@@ -109,6 +115,12 @@ def bounded(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -
             yield batch.slice(start, end - start)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would sit idle on its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

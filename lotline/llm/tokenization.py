@@ -26,7 +26,7 @@ from lotline.llm.batches import (
 )
 from lotline.llm.grouping import one_row_per_id
 
-CACHED_WORDS = 600_000
+CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -79,7 +79,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = self._splits_at_spaces()
-        self.known: dict[str, bytes] = {}
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
         if self.by_word and isinstance(self.tokenizer.model, BPE):
             self.tokenizer.model._resize_cache(0)
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
@@ -97,21 +97,24 @@ class Encoder:
         starts_word[bounds] = True
         cuts = np.flatnonzero(starts_word)
         words = binary_slices(data, cuts).dictionary_encode()
-        encoded = self._word_ids(words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False))
-        tokens, token_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        tokens, token_bounds = flat_bytes(self._word_ids(words.dictionary).take(words.indices))
         return tokens.view("<u4"), token_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _word_ids(self, words: np.ndarray) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        calls = [new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)]
-        tokens = np.fromiter(chain.from_iterable(self._ids(calls, as_words=True)), "<u4")
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        if self.known_words.nbytes + self.known_ids.nbytes > CACHE_BYTES:
+            self.known_words = self.known_ids = pa.array([], pa.large_binary())
+        numbered = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+        new = numbered.dictionary[len(self.known_words) :]
+        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        encoded = (self._ids([call.cast(pa.string()).to_numpy(False).tolist()], as_words=True)[0] for call in calls)
+        tokens = np.fromiter(chain.from_iterable(encoded), "<u4")
         # A byte-level token has one character per byte, which shows where each word's ids end.
-        _, word_bounds = flat_bytes(pa.array(new, pa.large_string()))
-        bounds = np.searchsorted(offsets(self.token_bytes[tokens]), word_bounds)
-        self.known.update(zip(new, binary_slices(tokens, bounds).to_numpy(zero_copy_only=False), strict=True))
-        return list(map(self.known.get, words))
+        bounds = np.searchsorted(offsets(self.token_bytes[tokens]), flat_bytes(new)[1])
+        places = numbered.indices[len(self.known_words) :]
+        self.known_words = numbered.dictionary
+        self.known_ids = pa.concat_arrays([self.known_ids, binary_slices(tokens, bounds)])
+        return self.known_ids.take(places)
 
     def _ids(self, inputs: list, as_words: bool) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(inputs, is_pretokenized=as_words, add_special_tokens=False)
