@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lotline.frames import require_columns
 from lotline.functions.sql import array, quoted, text
 from lotline.operators.centres import Centres, Clustering, Members, Point, assign_under_each
-from lotline.sources.storage import staged_briefly
+from lotline.sources.storage import scratch_scope, stage
 
 _CANDIDATES_PER_CENTRE = 12
 _SURVIVORS = 4
@@ -91,7 +91,8 @@ def fit_kmeans_for_each(
         raise ValueError(f"a clustering needs at least one cluster, got {list(cluster_counts)}")
     require_columns(df, features)
     rows = df.selectExpr(*(f"double({quoted(feature)}) AS x{axis}" for axis, feature in enumerate(features)))
-    with staged_briefly(rows.dropna().groupBy(*rows.columns).count(), "points") as points:
+    with scratch_scope():
+        points = stage(rows.dropna().groupBy(*rows.columns).count(), "points")
         grown = _grow(points, max(cluster_counts) + 1, seed)
         fits = _settle(points, {k: _starts(grown, k) for k in cluster_counts}, seed, tolerance, max_iterations)
     return {k: replace(fit, centres=Centres(list(features), fit.centres.points, label)) for k, fit in fits.items()}

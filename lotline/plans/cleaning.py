@@ -33,7 +33,7 @@ from lotline.plans.homes import (
     fit_eras,
     with_derived,
 )
-from lotline.sources.storage import staged_briefly
+from lotline.sources.storage import scratch_scope, stage
 from lotline.sources.tables import Source
 from lotline.sources.versions import find_current, publish
 
@@ -173,7 +173,8 @@ def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many homes each cleaning stage removes and leaves."""
     flagged = load_flagged_homes(spark, source, defaults=DEFAULTS)
     decisive = select_with_flags(flagged, ["propertylandusetypeid", "yearbuilt", *OUTLIER_COLUMNS])
-    with staged_briefly(decisive, "funnel") as homes:
+    with scratch_scope():
+        homes = stage(decisive, "funnel")
         early = homes.selectExpr(
             "count(1) AS acquired",
             f"count_if({IS_SINGLE_FAMILY}) AS land_use",

@@ -11,6 +11,7 @@ from lotline.operators.missing import FilledRows, required_count
 from lotline.plans.acquisition import load_homes
 from lotline.plans.cleaning import DEFAULTS, FILLED_ROW_SHARE, IS_IN_RANGE, IS_SINGLE_FAMILY, clean_sources
 from lotline.plans.homes import ERROR_SIZE, HOME_KEY, with_derived
+from lotline.sources.storage import scratch_scope
 from lotline.sources.tables import Source
 from lotline.sources.versions import Version, current, publish
 
@@ -20,7 +21,8 @@ FEATURES_OF_KEPT = ("county", "age", "taxrate", "dollars_per_sqft", ERROR_SIZE)
 
 def learn_cleaning_rules(spark: SparkSession, source: Source, where: str) -> Chain:
     """The defaults, the fields that a row must fill and the fences, from the homes that meet ``where``."""
-    cleaning = clean_sources(spark, source, (), where)
+    with scratch_scope():
+        cleaning = clean_sources(spark, source, (), where)
     filled = FilledRows(cleaning.dense_columns, required_count(FILLED_ROW_SHARE, len(cleaning.dense_columns)))
     return Chain([Fills(DEFAULTS), filled, cleaning.fences])
 

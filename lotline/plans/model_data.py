@@ -32,7 +32,7 @@ from lotline.plans.homes import (
     with_derived,
     with_id_split,
 )
-from lotline.sources.storage import scratch_folder
+from lotline.sources.storage import scratch_folder, scratch_scope
 from lotline.sources.tables import PROPERTIES, Source, read_named_table
 from lotline.sources.versions import Version, current, publish
 
@@ -77,11 +77,8 @@ def prepare_model_data(
     Outliers are removed before the split, those of the target too. Errors measured on the validate
     and test sets therefore hold for typical homes, and understate the error on all sales.
     """
-    if cache:
-        cleaning = clean(acquire_homes(spark, source, cache, use_cache))
-    else:
-        cleaning = clean_sources(spark, source)
-    with publish(spark, output) as version:
+    with publish(spark, output) as version, scratch_scope():
+        cleaning = clean(acquire_homes(spark, source, cache, use_cache)) if cache else clean_sources(spark, source)
         return write_model_data(cleaning, version, replace(HOME_RECIPE, seed=seed, scaler=scaler), keep_unused)
 
 

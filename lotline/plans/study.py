@@ -20,7 +20,7 @@ from lotline.plans.cleaning import clean_sources, read_clean
 from lotline.plans.homes import ERROR, HOME_KEY, MODEL_MEASURES, SEED
 from lotline.plans.linear_models import ERROR_FEATURES
 from lotline.plans.model_data import CLUSTER, HOME_RECIPE, write_model_data
-from lotline.sources.storage import child, scratch_folder
+from lotline.sources.storage import child, scratch_folder, scratch_scope
 from lotline.sources.tables import ALL_TABLES, Source, source_stamp
 from lotline.sources.versions import Version, publish_once
 
@@ -36,6 +36,7 @@ def run_error_study(spark: SparkSession, source: Source, output: str | None = No
     """
     output = output or scratch_folder(spark, "study")
 
+    @scratch_scope()
     def prepare(version: Version) -> None:
         write_model_data(clean_sources(spark, source), version, replace(HOME_RECIPE, seed=seed))
 

@@ -4,9 +4,10 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ RENAMES_AT_ONCE = 16
 
 _scratch_roots: dict[tuple[str, str], "OwnFolder"] = {}
 _scratch_lock = threading.Lock()
+_scoped_folders: ContextVar[list["OwnFolder"]] = ContextVar("scoped_folders")
 
 
 def child(folder: str, *names: str) -> str:
@@ -119,18 +121,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path below ``spark.checkpoint.dir``. It is removed when the application ends."""
-    return _new_scratch(spark, label).path
-
-
-def _new_scratch(spark: SparkSession, label: str) -> OwnFolder:
+    """A new path below ``spark.checkpoint.dir``. It is removed when the application ends, at the latest."""
     shared = _shared_folder(spark)
     application = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
         if application not in _scratch_roots:
             _scratch_roots[application] = OwnFolder(spark, shared, "lotline")
             _scratch_roots[application].remove_on_exit()
-        return OwnFolder(spark, _scratch_roots[application].path, label)
+        folder = OwnFolder(spark, _scratch_roots[application].path, label)
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When a block ends, remove the scratch folders that this thread has made in it."""
+    token = _scoped_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -156,11 +168,8 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession, label))
 
 
-@contextmanager
-def staged_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
-    """:func:`stage` for the length of a block, after which the table is removed."""
-    folder = _new_scratch(df.sparkSession, label)
-    try:
-        yield write_table(df, folder.path)
-    finally:
-        folder.remove()
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`stage` what ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope():
+        return write_table(build(), path)

@@ -26,8 +26,8 @@ def test_null_profiles_shuffle_only_keys_and_flags(spark, awkward, job):
 
 
 def test_the_funnel_joins_once_behind_a_pushed_filter(spark, awkward, monkeypatch):
-    staged, stage = [], cleaning.staged_briefly
-    monkeypatch.setattr(cleaning, "staged_briefly", lambda df, label: staged.append(df) or stage(df, label))
+    staged, stage = [], cleaning.stage
+    monkeypatch.setattr(cleaning, "stage", lambda df, label: staged.append(df) or stage(df, label))
     assert_same_table(cleaning.cleaning_funnel(spark, awkward), defined("cleaning_funnel", awkward))
     (plan,) = map(physical_plan, staged)
     assert plan.count(") SortMergeJoin") == 1 and re.search(r"PushedFilters: .*IsNotNull\(latitude\)", plan)

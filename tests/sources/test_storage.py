@@ -26,6 +26,17 @@ def test_clearing_scratch_space_leaves_the_shared_folder(spark):
     assert storage.stage(spark.range(2), "numbers").count() == 2
 
 
+def test_a_staged_result_outlives_the_tables_that_it_was_built_from(spark):
+    steps = []
+
+    def build():
+        steps.append(storage.stage(spark.range(3), "step"))
+        return steps[0].where("id > 0")
+
+    assert tuples(storage.stage_result(spark, build, "result")) == [(1,), (2,)]
+    assert not any(storage.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
