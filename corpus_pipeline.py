@@ -6,6 +6,8 @@ A null text counts as empty, and an empty table passes through. From the second
 without a ``doc_id`` are left out and rows that share one count once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from lotline.llm.paragraph_dedup import remove_repeated_paragraphs
 from lotline.llm.quality import score_quality
 from lotline.llm.secret_scan import redact_secrets
 from lotline.llm.tokenization import token_pieces
-from lotline.sources.storage import stage
+from lotline.sources.storage import stage_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +61,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the :data:`STAGES` to the source's documents, storing each result in the shared folder."""
-    docs = queries.read_corpus_table(spark, sf_dir)
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
-    return docs
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of the last of ``stages``. Once it is written, its input is removed."""
+    if not stages:
+        return queries.read_corpus_table(spark, sf_dir)
+    *earlier, (name, function) = stages
+    return stage_result(spark, lambda: function(spark, _after(earlier, spark, sf_dir), sf_dir), name)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
