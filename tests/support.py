@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotline.plans.sql import definition
-from lotline.sources.tables import ALL_TABLES
 
 
 def data_folder(name: str) -> str:
@@ -23,10 +22,11 @@ def data_folder(name: str) -> str:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB over the source tables in ``folder``."""
+    """Run DuckDB over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            connection.read_parquet(str(Path(folder) / f"{table.name}.parquet")).create(table.name)
+        for file in Path(folder).glob("*.parquet"):
+            if file.stem in sql:
+                connection.read_parquet(str(file)).create(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 
