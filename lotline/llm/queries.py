@@ -26,6 +26,17 @@ SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# What archived_pages returns, stated plainly in DuckDB SQL.
+ARCHIVED_PAGES_SQL = """
+SELECT
+    page_id,
+    strlen(payload) AS payload_bytes,
+    sha256(payload) AS payload_digest,
+    if(payload_bytes >= 100 AND first_id < page_id, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY html) AS first_id FROM pages)
+"""
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
     """Read ``<source>/<name>.parquet``."""

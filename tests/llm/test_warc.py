@@ -9,9 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotline.llm import queries, warc
+from lotline.llm.__main__ import main
 from lotline.llm.warc_records import Gap, Record, gzip_record, salvage
+from lotline.sources.versions import current
 from tests.llm.support import prose
-from tests.support import tuples
+from tests.support import assert_same_table, run_sql, tuples
 
 PAGES = "page_id long, url string, html string"
 FIELDS = {"WARC-Type": "resource", "WARC-Date": "2020-01-01T00:00:00Z"}
@@ -91,6 +93,11 @@ def test_round_trip_of_odd_pages(spark, frame, tmp_path):
     assert warc.gaps_of(warc.scan_archives(spark, str(tmp_path / "out"))).collect() == []
 
 
+def test_sample_pages_from_the_command_line(spark, small, tmp_path):
+    main(["archived_pages", "--source", small, "--result", str(tmp_path)])
+    assert_same_table(current(spark, str(tmp_path)).read("archived_pages"), run_sql(queries.ARCHIVED_PAGES_SQL, small))
+
+
 def test_an_empty_table_gives_empty_archives(spark, frame, tmp_path):
     frame(PAGES, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).collect() == []
