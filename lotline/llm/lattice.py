@@ -6,15 +6,16 @@ of the same volume do (Jégou et al., 2008).
 
 import math
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 
-# The deviation per projected axis, in lattice units, of two vectors that lie just at the threshold.
-SPREAD_AT_THRESHOLD = 0.18
+# If two vectors at the threshold deviate by more than this per axis, one more block saves tables.
+MAX_SPREAD = 0.16
 # Twice the mean squared error per axis of rounding to E8.
 _ROUNDING_VARIANCE = 0.1434
 _CHANCE_MEETINGS_PER_TABLE = 0.5
+_FEW_VECTORS = 1000
 _TRIALS = 10_000
 
 # The 240 shortest vectors of E8. They lead to the cells that share a face with a cell.
@@ -90,16 +91,21 @@ def visits(cells: np.ndarray, hosts: np.ndarray) -> np.ndarray:
     return (cells == hosts[:, :1]).any(axis=1)
 
 
-def plan_lattice_hash(vectors: int, min_cosine: float, recall: float, probes: int = 4, seed: int = 0) -> LatticeHash:
-    """Enough blocks to keep unrelated ``vectors`` apart, and enough tables for ``recall`` at the threshold."""
+def plan_lattice_hash(vectors: int, min_cosine: float, recall: float, probes: int = 2, seed: int = 0) -> LatticeHash:
+    """Cells just fine enough to keep unrelated ``vectors`` apart, and tables for ``recall`` at the threshold."""
     if not (0.5 <= min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine must be at least 0.5, and both it and recall below 1")
-    scale = SPREAD_AT_THRESHOLD / math.sqrt(2 - 2 * min_cosine)
-    # Orthogonal vectors share a cell of one block about once in this many times.
-    selectivity = (2 * math.pi * (2 * scale**2 + _ROUNDING_VARIANCE)) ** 4
-    blocks = math.ceil(math.log(max(vectors, 1) * (1 + probes) / _CHANCE_MEETINGS_PER_TABLE, selectivity))
-    one_table = LatticeHash(scale, blocks, 1, probes, seed)
-    chance = one_table.meeting_chance(SPREAD_AT_THRESHOLD)
+    distance = math.sqrt(2 - 2 * min_cosine)
+    rarity = max(vectors, _FEW_VECTORS) * (1 + probes) / _CHANCE_MEETINGS_PER_TABLE
+
+    def scale_for(blocks: int) -> float:
+        # Orthogonal vectors share a block's cell as often as a normal density in eight dimensions is high at 0.
+        variance = rarity ** (1 / (4 * blocks)) / (2 * math.pi)
+        return math.sqrt((variance - _ROUNDING_VARIANCE) / 2)
+
+    blocks = next(blocks for blocks in count(1) if scale_for(blocks) * distance <= MAX_SPREAD)
+    one_table = LatticeHash(scale_for(blocks), blocks, 1, probes, seed)
+    chance = one_table.meeting_chance(one_table.scale * distance)
     if chance < 30 / _TRIALS:
         raise ValueError(f"a cosine of {min_cosine} among {vectors} vectors would need thousands of tables")
     return replace(one_table, tables=math.ceil(math.log(1 - recall) / math.log(1 - min(chance, recall))))
