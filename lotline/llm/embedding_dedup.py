@@ -18,6 +18,7 @@ from lotline.llm.batches import Columns, bounded, map_batches, map_groups, numpy
 from lotline.llm.components import connected_components, spanning_links
 from lotline.llm.grouping import in_tiles, one_row_per_id, shuffle_join, with_group_figures
 from lotline.llm.lattice import LatticeHash, plan_lattice_hash, visits
+from lotline.operators.joins import join_lookup
 from lotline.sources.storage import stage
 
 _COMPONENTS_AT_ONCE = 1 << 16
@@ -52,7 +53,7 @@ def near_duplicate_vectors(
 
     components = connected_components(found.selectExpr("node AS a", "reaches AS b"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node", "left")
-    linked = classes.select("vec_id", "node", "copies").join(stage(counts, "link-counts"), "node", "left")
+    linked = join_lookup(classes.drop("embedding"), stage(counts, "link-counts"), ["node"], ["vec_id"])
     return vectors.select("vec_id").join(linked, "vec_id", "left").selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",

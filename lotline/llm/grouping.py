@@ -35,7 +35,7 @@ def with_group_figures(
     salts its rows have and is copied for those only, so small groups pay nothing for the large.
     Adaptive execution can split the join further. ``rows`` is evaluated twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    salted = _salted(rows, spread_by)
     aggregates = {**figures, "_salts": "bit_or(shiftleft(1L, _salt))"}
     groups = salted.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
     used_salts = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1))")
@@ -43,6 +43,17 @@ def with_group_figures(
     return shuffle_join(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Join to a table with one row per ``key``, of which a large share of ``rows`` may want the same."""
+    salted = _salted(rows, spread_by)
+    copies = shuffle_join(salted.select(key, "_salt").distinct(), table, [key])
+    return shuffle_join(salted, copies, [key, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+
+
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A sort-merge join, for sides that are generated and so far larger than Spark estimates."""
     return left.join(right.hint("merge"), list(keys), how)

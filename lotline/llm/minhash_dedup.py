@@ -28,8 +28,9 @@ from lotline.llm.batches import (
     with_computed,
 )
 from lotline.llm.components import connected_components
-from lotline.llm.grouping import in_tiles, one_row_per_id, shuffle_join, with_group_figures
+from lotline.llm.grouping import in_tiles, one_row_per_id, salted_join, shuffle_join, with_group_figures
 from lotline.llm.shingles import Similarity, parity_words
+from lotline.operators.joins import join_lookup
 from lotline.sources.storage import stage
 
 PARTNER_GROWTH = 16
@@ -66,12 +67,10 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_rows: int) -> DataFra
 
     members = stage(_table_members(worded.join(copies, "doc_id", "anti")), "members")
     components = _link_candidates(members, texts, similarity, tile_rows)
-    component = F.coalesce("root", "node")
+    nodes = sketches.join(copies, "doc_id", "left").withColumn("node", F.coalesce("original", "doc_id"))
     return (
-        sketches.join(copies, "doc_id", "left")
-        .withColumn("node", F.coalesce("original", "doc_id"))
-        .join(components, "node", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
+        join_lookup(nodes, components, ["node"], ["doc_id"])
+        .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
@@ -126,8 +125,9 @@ def _link_candidates(members: DataFrame, texts: DataFrame, similarity: Similarit
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    for side in "ab":
-        pairs = shuffle_join(pairs, candidates.selectExpr(f"doc_id AS {side}", f"text AS text_{side}"), [side])
+    """The pairs that are links. One central document can be the ``b`` of a whole group."""
+    pairs = salted_join(pairs, candidates.selectExpr("doc_id AS b", "text AS text_b"), "b", ["a"])
+    pairs = shuffle_join(pairs, candidates.selectExpr("doc_id AS a", "text AS text_a"), ["a"])
     compared = with_computed(pairs, ["text_a", "text_b"], similarity.confirm, "linked boolean")
     return compared.where("linked").select("a", "b")
 
