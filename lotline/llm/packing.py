@@ -5,6 +5,7 @@ depends on the sequence length and not on the corpus. Pieces are then ranked wit
 and each takes the planned slot of its rank.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from lotline.frames import local_frame, require_columns
 from lotline.sources.storage import stage
 
+_SHARDS_PER_TASK = 16
+
 
 class Slots(NamedTuple):
     """Slots for ``count`` pieces of one length, ``per_sequence`` each in consecutive sequences."""
@@ -62,27 +65,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     require_columns(pieces, ["doc_id", "piece", "length"])
     spark = pieces.sparkSession
     stored = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    # Shards are ranges of a hash, so that a common length is ranked by many tasks in one fixed order.
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 32)
-    rows = stored.select(
-        F.struct("*").alias("row"),
-        F.col("length").cast("long"),
-        draw.alias("draw"),
-        F.shiftright(draw * shards, 32).alias("shard"),
-    )
-    plan = plan_slots(dict(rows.groupBy("length").count().limit(capacity + 1).collect()), capacity)
-    slots = local_frame(spark, plan, ", ".join(f"{name} long" for name in Slots._fields))
-
-    up_to_shard = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
-    sizes = rows.groupBy("length", "shard").count()
-    before = sizes.select("length", "shard", (up_to_shard - F.col("count")).alias("before"))
-    in_shard = Window.partitionBy("length", "shard").orderBy("draw", "row.doc_id", "row.piece")
-    numbered = rows.withColumn("number", F.row_number().over(in_shard))
+    histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
+    slots = local_frame(spark, plan_slots(histogram, capacity), ", ".join(f"{name} long" for name in Slots._fields))
     return (
-        numbered.join(before.hint("shuffle_hash"), ["length", "shard"])
+        _ranked_within_length(stored, histogram)
         .join(F.broadcast(slots), "length")
-        .withColumn("slot", F.expr("before + number - 1 - first_rank"))
+        .withColumn("slot", F.col("rank") - F.col("first_rank"))
         .where("slot >= 0 AND slot < count")
         .selectExpr(
             "row.*",
@@ -92,6 +80,28 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
+def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each piece as a struct ``row``, with its ``length`` and its ``rank`` from 0 in the order of a hash.
+
+    A length is cut into ranges of that hash, more of them the more pieces it has. They are ranked
+    apart and offset by the sizes of those before. There are at most 16 per task, plus one per length.
+    """
+    spark, total = pieces.sparkSession, sum(histogram.values())
+    wanted = _SHARDS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = [(length, math.ceil(wanted * count / total)) for length, count in histogram.items()]
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 32).alias("draw")
+    rows = (
+        pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), draw)
+        .join(F.broadcast(local_frame(spark, shards, "length long, shards long")), "length")
+        .withColumn("shard", F.expr("shiftright(draw * shards, 32)"))
+    )
+    up_to_shard = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
+    before = rows.groupBy("length", "shard").count().withColumn("before", up_to_shard - F.col("count"))
+    in_shard = Window.partitionBy("length", "shard").orderBy("draw", "row.doc_id", "row.piece")
+    numbered = rows.withColumn("number", F.row_number().over(in_shard)).join(F.broadcast(before), ["length", "shard"])
+    return numbered.selectExpr("row", "length", "before + number - 1 AS rank")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: their ``doc_ids``, their ``lengths`` and all ``ids``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
