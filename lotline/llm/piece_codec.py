@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -42,6 +43,16 @@ def encode_texts(docs: DataFrame, codec: "PieceCodec", result: str = "ids") -> D
     return with_computed(docs, [whole_text()], codec.encode, f"{result} array<int>", 2 * BATCH_BYTES)
 
 
+def encode_and_verify(docs: DataFrame, codec: "PieceCodec") -> DataFrame:
+    """:func:`encode_texts`, with ``round_trip``: whether the ``ids`` decode to exactly the text."""
+
+    def compute(texts: pa.Array) -> Columns:
+        (ids,) = codec.encode(texts)
+        return ids, pc.equal(pa.array(*codec.decode(ids), pa.binary()), texts.cast(pa.binary()))
+
+    return with_computed(docs, [whole_text()], compute, "ids array<int>, round_trip boolean", 2 * BATCH_BYTES)
+
+
 def decode_ids(df: DataFrame, codec: "PieceCodec", ids: str = "ids", result: str = "text") -> DataFrame:
     """Add the text of each array of ``ids``. It is the encoded text as the model normalised it.
 

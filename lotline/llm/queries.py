@@ -13,7 +13,7 @@ from lotline.llm.licenses import scan_licenses
 from lotline.llm.minhash_dedup import near_duplicate_classes
 from lotline.llm.packing import pack_pieces
 from lotline.llm.paragraph_dedup import remove_repeated_paragraphs
-from lotline.llm.piece_codec import PieceCodec, decode_ids, encode_texts
+from lotline.llm.piece_codec import PieceCodec, encode_and_verify
 from lotline.llm.quality import score_quality
 from lotline.llm.secret_scan import RULES, SecretFormats, find_secrets, fit_secret_formats, rule_credentials
 from lotline.llm.shingles import Similarity
@@ -87,13 +87,8 @@ def embedding_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def document_piece_ids(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Per document: its SentencePiece ids, and whether they decode to exactly its text."""
     codec = PieceCodec(tokenizer_file(PIECE_MODEL, tokenizer_folder))
-    encoded = encode_texts(read_corpus_table(spark, source).select("doc_id", "text"), codec)
-    return decode_ids(encoded, codec, result="decoded").select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_ids"),
-        "ids",
-        (F.col("decoded") == whole_text()).alias("round_trip"),
-    )
+    encoded = encode_and_verify(read_corpus_table(spark, source).select("doc_id", "text"), codec)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "round_trip")
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
