@@ -1,5 +1,6 @@
 """Assigning rows to the nearest of given cluster centres."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -14,6 +15,8 @@ from lotline.operators.fitted import Chain, Fitted
 from lotline.operators.scaling import Scaler
 
 Point = list[float]
+# Models are padded to a multiple of this many centres, so that those of similar size share their code.
+_SLOT_STEP = 5
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,7 @@ def assign_under_each(df: DataFrame, models: Sequence[Centres]) -> DataFrame:
     """
     features = models[0].features
     require_columns(df, features)
-    slots = max(len(model.points) for model in models)
+    slots = _SLOT_STEP * math.ceil(max(len(model.points) for model in models) / _SLOT_STEP)
     names = [[f"_centre_{slot}_{axis}" for axis in range(len(features))] for slot in range(slots)]
 
     def record(number: int, model: Centres) -> str:

@@ -10,23 +10,28 @@ neither stray rows nor a dense mass can hide from it. MLlib's ``KMeans`` has no
 would scan the table anew for each k, and gives a result that changes with the partitioning.
 """
 
+import heapq
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import combinations, islice
+from itertools import chain, combinations, islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotline.frames import require_columns
 from lotline.functions.sql import array, quoted, text
 from lotline.operators.centres import Centres, Clustering, Members, Point, assign_under_each
+from lotline.session import session_defaults
 from lotline.sources.storage import scratch_scope, stage
 
-_CANDIDATES_PER_CENTRE = 12
+_CANDIDATES_PER_CENTRE = 20
 _SURVIVORS = 4
 _FINALISTS = 2
+# A point is few bytes but much work, so even a small table of them is worth many tasks.
+_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
 
 class NotSettledError(RuntimeError):
@@ -79,20 +84,21 @@ def fit_kmeans_for_each(
     cluster_counts: Sequence[int],
     seed: int,
     label: str = "cluster",
-    tolerance: float = 0.05,
+    tolerance: float = 0.1,
     max_iterations: int = 300,
 ) -> dict[int, Clustering]:
     """:func:`fit_kmeans` for several k, which share every scan.
 
     The tolerance is looser because these fits are for comparing: moving the centres that little
-    would lower the inertia by at most a quarter of a percent.
+    would lower the inertia by at most one percent.
     """
     if min(cluster_counts) < 1:
         raise ValueError(f"a clustering needs at least one cluster, got {list(cluster_counts)}")
     require_columns(df, features)
     rows = df.selectExpr(*(f"double({quoted(feature)}) AS x{axis}" for axis, feature in enumerate(features)))
     with scratch_scope():
-        points = stage(rows.dropna().groupBy(*rows.columns).count(), "points")
+        with session_defaults(df.sparkSession, _SMALL_PARTITIONS):
+            points = stage(rows.dropna().groupBy(*rows.columns).count(), "points")
         grown = _grow(points, max(cluster_counts) + 1, seed)
         fits = _settle(points, {k: _starts(grown, k) for k in cluster_counts}, seed, tolerance, max_iterations)
     return {k: replace(fit, centres=Centres(list(features), fit.centres.points, label)) for k, fit in fits.items()}
@@ -151,37 +157,50 @@ def _best(trials: list[_Trial], count: int) -> list[_Trial]:
 
 
 def _scan(points: DataFrame, starts: list[list[Point]], draws: int = 0, salt: str = "") -> list[_Trial]:
-    """Assign all points under each list of centres, and draw ``draws`` candidates for each.
+    """Assign all points under each list of centres, and draw up to ``draws`` candidates for each.
 
-    A draw is a race: every point gets an exponential waiting time, and runs at the speed of its
-    summed squared distance. The times depend only on ``salt`` and the point.
+    Drawing is a race in several heats. Every point gets an exponential waiting time, which depends
+    only on ``salt`` and the point, and runs at the speed of its summed squared distance.
     """
     axes = points.columns[:-1]
     models = [Centres(axes, sorted(start)) for start in starts]
     if not any(starts):
         return [_Trial(Clustering(model, []), []) for model in models]
-    luck = (f"{_luck(axes, f'{salt} {draw}')} AS luck{draw}" for draw in range(draws))
-    paces = [f"count * _distance * luck{draw}" for draw in range(draws)]
-    figures = (
-        "sum(count)",
-        "sum(count * _distance)",
-        array(f"greatest(min({x}), least(max({x}), sum(count * {x}) / sum(count)))" for x in axes),
-        array(array([f"max({pace})", *(f"max_by({x}, {pace})" for x in axes)]) for pace in paces),
-    )
-    assigned = assign_under_each(points.selectExpr("*", *luck), models)
-    totals = assigned.groupBy("_model", "_cluster").agg(*map(F.expr, figures)).collect()
+    figures = [
+        "sum(count) AS rows",
+        "sum(count * _distance) AS inertia",
+        f"{array(f'greatest(min({x}), least(max({x}), sum(count * {x}) / sum(count)))' for x in axes)} AS mean",
+    ]
+    if draws:
+        points, pace = _with_luck(points, axes, salt), "count * _distance * luck"
+        figures += [f"max({pace}) AS pace", f"{array(f'max_by({x}, {pace})' for x in axes)} AS winner"]
+    totals = assign_under_each(points, models).groupBy("_model", "_cluster", *(["heat"] if draws else []))
+    parts = defaultdict(list)
+    for part in sorted(totals.agg(*map(F.expr, figures)).collect()):
+        parts[part["_model"], part["_cluster"]].append(part)
 
     def trial(number: int, model: Centres) -> _Trial:
-        own = {cluster: found for index, cluster, *found in totals if index == number}
-        members = [Members(*own[c][:3]) if c in own else Members(0, 0.0, p) for c, p in enumerate(model.points)]
-        winners = map(max, zip(*(found[3] for found in own.values())))
-        return _Trial(Clustering(model, members), [point for pace, *point in winners if pace > 0])
+        clusters = [parts[number, cluster] for cluster in range(len(model.points))]
+        fastest = heapq.nlargest(draws, ((part.pace, part.winner) for part in chain(*clusters)))
+        members = list(map(_members, clusters, model.points))
+        return _Trial(Clustering(model, members), [winner for pace, winner in fastest if pace > 0])
 
     return [trial(number, model) for number, model in enumerate(models)]
 
 
-def _luck(axes: Sequence[str], salt: str) -> str:
-    """SQL for the reciprocal of a point's exponential waiting time."""
+def _with_luck(points: DataFrame, axes: Sequence[str], salt: str) -> DataFrame:
+    """Add each point's ``heat``, and its ``luck``, the reciprocal of its waiting time."""
     # This rounds off the last 20 bits, in which two runs of the same scaling can differ.
     rounded = ", ".join(f"{x} * 1048577 - ({x} * 1048577 - {x})" for x in axes)
-    return f"-1 / ln((shiftrightunsigned(xxhash64({text(salt)}, {rounded}), 12) + 0.5D) / {2**52})"
+    return points.selectExpr("*", f"xxhash64({text(salt)}, {rounded}) AS bits").selectExpr(
+        "*",
+        f"pmod(bits, {_CANDIDATES_PER_CENTRE}) AS heat",
+        f"-1 / ln((shiftrightunsigned(bits, 12) + 0.5D) / {2**52}) AS luck",
+    )
+
+
+def _members(parts: list[Row], centre: Point) -> Members:
+    """The parts of a cluster taken together. The mean of equal points stays exact."""
+    rows, first = sum(part.rows for part in parts), parts[0].mean if parts else centre
+    mean = [x + sum(part.rows / rows * (part.mean[axis] - x) for part in parts) for axis, x in enumerate(first)]
+    return Members(rows, sum((part.inertia for part in parts), 0.0), mean)
