@@ -11,7 +11,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +102,9 @@ def _table_members(sketches: DataFrame) -> DataFrame:
 
 def _link_candidates(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
     """The components that the confirmed links among all candidates give."""
-    pivots = members.groupBy("doc_id").agg(F.max_by("pivot", "pivot_centrality").alias("pivot"))
+    pivots = members.groupBy("doc_id").agg(
+        F.max_by("pivot", "pivot_centrality").alias("pivot"), F.collect_list("half").alias("halves")
+    )
     candidates = with_computed(texts.join(pivots, "doc_id"), ["text"], similarity.parities, "size long, parity binary")
     candidates = stage(candidates, "candidates")
     tried = candidates.where("doc_id != pivot").selectExpr("doc_id AS a", "pivot AS b")
@@ -112,13 +114,13 @@ def _link_candidates(members: DataFrame, texts: DataFrame, similarity: Similarit
     while held_back:
         partners *= PARTNER_GROWTH
         tiles = _open_tiles(members, components, tile_rows)
-        tiles = shuffle_join(tiles, candidates.select("doc_id", "size", "parity"), ["doc_id"])
+        tiles = shuffle_join(tiles, candidates.select("doc_id", "size", "parity", "halves"), ["doc_id"])
         screen = partial(_screen, similarity=similarity, partners=partners)
-        screened = stage(map_groups(tiles, "tile", screen, "a long, others array<long>, more boolean"), "screened")
-        seekers, held_back = screened.agg(F.count("*"), F.bool_or("more")).first()
-        if seekers:
-            pairs = screened.select("a", F.explode("others").alias("b"))
-            fresh = shuffle_join(pairs.distinct(), tried, ["a", "b"], "anti")
+        screened = stage(map_groups(tiles, "tile", screen, "a long, b long, more boolean"), "screened")
+        found, held_back = screened.agg(F.count("*"), F.bool_or("more")).first()
+        if found:
+            pairs = screened.select("a", "b")
+            fresh = shuffle_join(pairs, tried, ["a", "b"], "anti")
             components = connected_components(_confirmed(fresh, candidates, similarity).union(components))
             tried = tried.union(pairs)
     return components
@@ -146,9 +148,12 @@ def _open_tiles(members: DataFrame, components: DataFrame, tile_rows: int) -> Da
 
 
 def _screen(batch: pa.RecordBatch, similarity: Similarity, partners: int) -> Iterator[Columns]:
-    """Per seeker: its likeliest ``partners`` in other components, and whether it has more."""
-    names = ("tile", "doc_id", "component", "size", "apart", "is_seeker", "is_member")
-    tile, ids, component, sizes, apart, is_seeker, is_member = numpy_columns(batch, *names)
+    """Each seeker with its likeliest ``partners`` in other components, and whether it has more.
+
+    A pair is listed only under the smallest first half that the two share.
+    """
+    names = ("tile", "half", "halves", "doc_id", "component", "size", "apart", "is_seeker", "is_member")
+    tile, half, halves, ids, component, sizes, apart, is_seeker, is_member = numpy_columns(batch, *names)
     parities = [np.frombuffer(bitmap, np.uint64) for bitmap in batch["parity"].to_pylist()]
     widths = np.array([len(parity) for parity in parities])
 
@@ -171,8 +176,8 @@ def _screen(batch: pa.RecordBatch, similarity: Similarity, partners: int) -> Ite
             # Of two documents that both seek, the one with the larger id takes the pair.
             eligible = (component[rows] != component[seeker]) & (~apart[rows] | (ids[rows] < ids[seeker]))
             possible = np.flatnonzero(eligible & similarity.allows(sizes[seeker], sizes[rows], differences))
-            if len(possible):
-                others = ids[rows[possible]]
-                likeliest = others[np.lexsort((others, differences[possible]))[:partners]]
-                found.append((ids[seeker], likeliest, len(others) > partners))
+            likeliest = rows[possible[np.lexsort((ids[rows[possible]], differences[possible]))]]
+            smaller = set(halves[seeker][halves[seeker] < half[seeker]])
+            others = list(islice((ids[row] for row in likeliest if smaller.isdisjoint(halves[row])), partners + 1))
+            found += [(ids[seeker], other, len(others) > partners) for other in others[:partners]]
     yield transposed(found, 3)
