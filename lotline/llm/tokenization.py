@@ -64,11 +64,22 @@ def _pieces(doc_ids: pa.Array, tokens: np.ndarray, sizes: np.ndarray, max_tokens
     return doc_ids.take(text), piece, start, end - start, binary_slices(tokens, offsets(end - start))
 
 
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places where the byte-level split pattern surely starts afresh, as far as ASCII shows them."""
+    space, visible = data == ord(" "), (data > ord(" ")) & (data <= ord("~"))
+    letter, digit = (data | 0x20) - np.uint8(ord("a")) < 26, data - np.uint8(ord("0")) < 10
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:] | letter[:-1] & (visible & ~letter & ~digit)[1:]
+    is_bound[:-2] |= space[:-1] & visible[1:]
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
 class Encoder:
     """A tokenizer that looks up the words it has seen, where that cannot change its ids.
 
-    The byte-level split pattern starts afresh at any space that has a visible character on one
-    side. Other kinds of tokenizer are given whole texts.
+    The byte-level split pattern starts afresh at a space before a visible character, at white space
+    after one, and at punctuation after a letter. Other kinds of tokenizer are given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -91,11 +102,7 @@ class Encoder:
             encoded = self._ids(texts.to_pylist(), as_words=False)
             return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets([len(ids) for ids in encoded])
         data, bounds = flat_bytes(texts)
-        visible = data - np.uint8(33) <= 126 - 33
-        starts_word = np.zeros(len(data) + 1, bool)
-        starts_word[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-        starts_word[bounds] = True
-        cuts = np.flatnonzero(starts_word)
+        cuts = _word_bounds(data, bounds)
         words = binary_slices(data, cuts).dictionary_encode()
         tokens, token_bounds = flat_bytes(self._word_ids(words.dictionary).take(words.indices))
         return tokens.view("<u4"), token_bounds[np.searchsorted(cuts, bounds)] // 4
