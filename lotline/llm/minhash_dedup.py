@@ -31,7 +31,7 @@ from lotline.llm.components import connected_components
 from lotline.llm.grouping import in_tiles, one_row_per_id, salted_join, shuffle_join, with_group_figures
 from lotline.llm.shingles import Similarity, parity_words
 from lotline.operators.joins import join_lookup
-from lotline.sources.storage import stage
+from lotline.sources.storage import stage, stage_result
 
 PARTNER_GROWTH = 16
 
@@ -53,8 +53,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, with all their columns."""
     docs = one_row_per_id(docs)
-    dropped = _classes(docs, similarity, tile_rows).where("NOT kept").select("doc_id")
-    return docs.join(stage(dropped, "near-copies"), "doc_id", "anti")
+
+    def dropped() -> DataFrame:
+        return _classes(docs, similarity, tile_rows).where("NOT kept").select("doc_id")
+
+    return docs.join(stage_result(docs.sparkSession, dropped, "near-copies"), "doc_id", "anti")
 
 
 def _classes(docs: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
