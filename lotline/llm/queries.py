@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm import warc
-from lotline.llm.batches import whole_text
 from lotline.llm.credential_formats import specimens
 from lotline.llm.embedding_dedup import near_duplicate_vectors
 from lotline.llm.licenses import scan_licenses

@@ -123,8 +123,8 @@ def _page_member(payload: bytes, page_id: int, url: str, first: int | None, date
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % len(payload)
     if first is None:
         return gzip_record(fields, http + BLANK_LINE + payload)
-    reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(first, date)}
-    return gzip_record(fields | reference, http + BLANK_LINE)
+    revisit = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(first, date)}
+    return gzip_record(fields | revisit, http + BLANK_LINE)
 
 
 def _record_id(page_id: int, date: str) -> str:
