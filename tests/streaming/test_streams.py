@@ -73,6 +73,17 @@ def test_repeats_are_recognised_in_any_later_batch(spark, awkward, stream):
     assert_same_table(sales.read_deduplicated(spark, output), run_sql(distinct, awkward))
 
 
+def test_deduplication_rests_on_state_and_not_on_the_clock(spark, frame, tmp_path, capsys):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    for error in (0.0, -0.0):
+        frame(SALES.ddl, [(number, 7, error, None) for number in range(500)]).write.mode("append").parquet(landing)
+        job = sales.start_deduplicating(read_arrivals(spark, landing, SALES), output)
+        job.awaitTermination()
+    job.explain(extended=True)
+    assert "timestamp" not in capsys.readouterr().out.lower()
+    assert tuples(sales.read_deduplicated(spark, output)) == [(7, 0.0, None)]
+
+
 def test_the_latest_sale_wins_whenever_it_arrives(spark, awkward, stream):
     output = stream(SALES, sales.start_tracking_latest)
     expected = defined("latest_prediction_per_parcel", awkward).drop_columns("prediction_count")
