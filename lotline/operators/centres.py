@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import cycle, islice
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,15 +118,15 @@ def assign_under_each(df: DataFrame, models: Sequence[Centres]) -> DataFrame:
     names = [[f"_centre_{slot}_{axis}" for axis in range(len(features))] for slot in range(slots)]
 
     def record(number: int, model: Centres) -> str:
-        values = [value for point in model.points for value in point]
-        padding = [None] * (slots * len(features) - len(values))
-        return f"struct({', '.join([str(number), *map(double, values + padding)])})"
+        # A repeated centre never wins. Values that are known not to be null shorten the generated code.
+        padded = islice(cycle(model.points), slots)
+        values = (f"coalesce({double(value)}, 0D)" for point in padded for value in point)
+        return f"struct({', '.join([str(number), *values])})"
 
     records = array(record(number, model) for number, model in enumerate(models))
     fields = [name for point in names for name in point]
-    paired = df.dropna(subset=features).selectExpr(
-        "*", f"inline({records}) AS ({', '.join(['_model', *fields])})"
-    )
+    complete = df.where(" AND ".join(f"{quoted(feature)} IS NOT NULL" for feature in features))
+    paired = complete.selectExpr("*", f"inline({records}) AS ({', '.join(['_model', *fields])})")
     return _with_nearest(paired, features, names).drop(*fields)
 
 
