@@ -39,7 +39,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A check failed."""
+    """A check failed. ``content`` is what a gzip member had given until then."""
+
+    def __init__(self, reason: str, content: bytes | bytearray = b""):
+        super().__init__(reason)
+        self.content = content
 
 
 def gzip_record(fields: Mapping[str, str], block: bytes) -> bytes:
@@ -60,9 +64,12 @@ def salvage(data: bytes, max_member_bytes: int, inflated: bool = False) -> Itera
     After a failed check, reading goes on at the next gzip member or version line that passes all
     checks. No length in a damaged record is trusted, so it never takes a neighbour with it. A gap
     names the first check that failed in it.
+
+    A gzip member that fails is quarantined. If it held many records, as a file that was compressed
+    whole does, those before the failure are returned as well, provided that a digest confirms them.
     """
     starts = _VERSION_LINE if inflated else _ANY_START
-    position, damaged_from, reason = 0, 0, None
+    position, damaged_from, reason, rescued_ids = 0, 0, None, set()
     while position < len(data):
         try:
             if not inflated and data.startswith(_GZIP_MAGIC, position):
@@ -75,29 +82,42 @@ def salvage(data: bytes, max_member_bytes: int, inflated: bool = False) -> Itera
             if reason is None:
                 damaged_from, reason = position, str(damage)
             following = starts.search(data, position + 1)
-            position = following.start() if following else len(data)
+            end = following.start() if following else len(data)
+            for record in _rescued(bytes(damage.content)):
+                rescued_ids.add(record.fields["warc-record-id"])
+                yield record._replace(start=position, end=end)
+            position = end
             continue
         if reason is not None:
             yield Gap(damaged_from, position, position - damaged_from, reason)
-        yield from (item._replace(start=position, end=end) for item in found)
+        # The search meets a rescued record again if its member stored it without compression.
+        fresh = (item for item in found if isinstance(item, Gap) or item.fields["warc-record-id"] not in rescued_ids)
+        yield from (item._replace(start=position, end=end) for item in fresh)
         position, reason = end, None
     if reason is not None:
         yield Gap(damaged_from, position, position - damaged_from, reason)
 
 
+def _rescued(content: bytes) -> list[Record]:
+    """The records that a digest confirms in a failed member. A lone one may be what failed, in its header."""
+    records = (item for item in salvage(content, len(content), inflated=True) if isinstance(item, Record))
+    confirmed = [record for record in records if _algorithm(_declared_digest(record.fields)) in _DIGESTS]
+    return confirmed if len(confirmed) > 1 else []
+
+
 def _inflate(data: bytes, position: int, max_bytes: int) -> tuple[bytes, int]:
     """The content of the gzip member at ``position``, checked against its CRC, and where it ends."""
     inflater, content = zlib.decompressobj(wbits=31), bytearray()
     while not inflater.eof:
         step = data[position : position + _INFLATE_STEP]
         if not step:
-            raise _Damage("truncated gzip member")
+            raise _Damage("truncated gzip member", content)
         try:
             content += inflater.decompress(step)
         except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
+            raise _Damage("corrupt gzip member", content) from error
         if len(content) > max_bytes:
-            raise _Damage("oversized gzip member")
+            raise _Damage("oversized gzip member", content)
         position += len(step)
     return bytes(content), position - len(inflater.unused_data)
 
@@ -118,10 +138,7 @@ def _parse(data: bytes, start: int) -> Record:
     block = payload = data[block_start:block_end]
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(BLANK_LINE)[2]
-    if "warc-block-digest" in fields:
-        _check_digest(fields["warc-block-digest"], block)
-    elif fields["warc-type"] in ("response", "resource") and "warc-truncated" not in fields:
-        _check_digest(fields.get("warc-payload-digest", ""), payload)
+    _check_digest(_declared_digest(fields), block if "warc-block-digest" in fields else payload)
     return Record(start, block_end + len(BLANK_LINE), fields, payload)
 
 
@@ -137,10 +154,19 @@ def _parse_fields(header: str) -> dict[str, str]:
     return fields
 
 
+def _declared_digest(fields: Mapping[str, str]) -> str:
+    """The digest of the block, or else of the payload if the record holds all of it, or else nothing."""
+    is_whole = fields["warc-type"] in ("response", "resource") and "warc-truncated" not in fields
+    return fields.get("warc-block-digest", fields.get("warc-payload-digest", "") if is_whole else "")
+
+
+def _algorithm(declared: str) -> str:
+    return declared.partition(":")[0].lower().replace("-", "")
+
+
 def _check_digest(declared: str, content: bytes) -> None:
     """Compare with a digest in hex, base 32 or base 64. One of an unknown algorithm proves nothing."""
-    label, _, value = declared.partition(":")
-    algorithm = label.lower().replace("-", "")
+    algorithm, value = _algorithm(declared), declared.partition(":")[2]
     if algorithm in _DIGESTS:
         digest = hashlib.new(algorithm, content).digest()
         forms = (encode(digest).decode() for encode in (base64.b16encode, base64.b32encode, base64.b64encode))

@@ -64,6 +64,26 @@ def test_a_cut_off_file_and_damage_inside_one_large_member():
     assert read(whole) == (PAYLOADS[:2], [Gap(0, len(whole), 7, "no version line")])
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_off_file_that_was_compressed_whole_keeps_its_complete_records(level):
+    cut = gzip.compress(b"".join(PLAIN[:5]), level)[:-60]
+    payloads, gaps = read(MEMBERS[5] + cut)
+    assert payloads == [PAYLOADS[5], *PAYLOADS[:4]]
+    assert (gaps[0].start, gaps[0].reason) == (len(MEMBERS[5]), "truncated gzip member")
+    assert gaps[-1].end == len(MEMBERS[5] + cut)
+
+
+def test_a_failed_member_gives_only_records_that_a_digest_confirms():
+    payloads = [prose(400, number).encode() for number in range(200)]
+    members = (gzip_record({**FIELDS, "WARC-Record-ID": f"<urn:{n}>"}, payload) for n, payload in enumerate(payloads))
+    plain = b"".join(map(gzip.decompress, members)).replace(b"WARC-Block-Digest", b"Other-Field", 1)
+    whole = bytearray(gzip.compress(plain))
+    whole[len(whole) // 2] ^= 0xFF
+    found, gaps = read(bytes(whole))
+    assert found[:80] == payloads[1:81] and set(found) < set(payloads[1:])
+    assert [(gap.start, gap.end) for gap in gaps] == [(0, len(whole))]
+
+
 def test_a_record_from_another_writer():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     header = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID:\r\n <urn:x>\r\n"
