@@ -3,9 +3,14 @@
 Equal vectors are hashed once. Only ids enter the tables; a vector is fetched for those of its cells
 in which it meets another. Cells are compared in tiles of bounded size, which return link counts and
 a spanning forest, so the pairs of a large group are never written out.
+
+Nor are they compared if the group is tight. Vectors within half the threshold's angle of one pivot
+are a clique by the triangle inequality, so one cosine each proves all the links among them.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
@@ -14,15 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.frames import local_frame
 from lotline.llm.batches import Columns, bounded, map_batches, map_groups, numpy_columns, run_bounds
 from lotline.llm.components import connected_components, spanning_links
-from lotline.llm.grouping import in_tiles, one_row_per_id, shuffle_join, with_group_figures
+from lotline.llm.grouping import in_tiles, one_row_per_id, salted_join, shuffle_join, with_group_figures
 from lotline.llm.lattice import LatticeHash, plan_lattice_hash, visits
 from lotline.operators.joins import join_lookup
 from lotline.sources.storage import stage
 
 _COMPONENTS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 18
+# Near-identical vectors meet in almost every table, so a few tables are enough to find their pivot.
+_PIVOT_TABLES = 4
+_ROUNDING_MARGIN = 1e-9
 _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
 
@@ -46,10 +55,11 @@ def near_duplicate_vectors(
     distinct = classes.where("vec_id = node").select("embedding", "node", "copies")
     lattice = plan_lattice_hash(distinct.count(), min_cosine, recall, seed=seed)
 
-    cells = map_batches(distinct, partial(_cells, lattice=lattice), "cell long, table int, node long, at_home boolean")
-    tiles = shuffle_join(in_tiles(cells, "cell", "node", "at_home", tile_rows).drop("cell"), distinct, ["node"])
+    cliques = tight_cliques(distinct, lattice, min_cosine, tile_rows)
+    tiles = cell_tiles(distinct, cliques, lattice, tile_rows)
     compare = partial(_compare, lattice=lattice, min_cosine=min_cosine)
-    found = stage(map_groups(tiles, "tile", compare, "node long, links long, reaches long"), "links")
+    compared = map_groups(tiles, "tile", compare, "node long, links long, reaches long")
+    found = stage(compared.unionByName(cliques.withColumnRenamed("clique", "reaches")), "links")
 
     components = connected_components(found.selectExpr("node AS a", "reaches AS b"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node", "left")
@@ -62,23 +72,80 @@ def near_duplicate_vectors(
     )
 
 
+def tight_cliques(distinct: DataFrame, lattice: LatticeHash, min_cosine: float, crowd: int) -> DataFrame:
+    """Groups of ``(embedding, node, copies)`` rows in which every two are surely linked.
+
+    They are sought in cells with more than ``crowd`` vectors. Per member: its ``node``, its ``links``
+    to the copies of the other members, and its ``clique``, the smallest node among them all.
+    """
+    cells = _cells(distinct, replace(lattice, tables=_PIVOT_TABLES))
+    figures = {"n": "count(*)", "pivot": "min_by(node, xxhash64(node))"}
+    crowded = with_group_figures(cells, ["cell"], ["node"], f"n > {crowd}", **figures)
+    pivots = stage(crowded.groupBy("node").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("pivot")), "pivots")
+    if pivots.isEmpty():
+        return local_frame(distinct.sparkSession, [], "node long, links long, clique long")
+
+    centred = salted_join(pivots, distinct.selectExpr("node AS pivot", "embedding AS centre"), "pivot", ["node"])
+    pairs = shuffle_join(centred, distinct, ["node"]).where("size(embedding) = size(centre)")
+    near_centre = partial(_near_centre, min_cosine=math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN)
+    pairs = pairs.select("embedding", "centre", "node", "copies", "pivot")
+    members = stage(map_batches(pairs, near_centre, "node long, copies long, pivot long"), "clique-members")
+    cliques = with_group_figures(members, ["pivot"], ["node"], total="sum(copies)", clique="min(node)")
+    return stage(cliques.selectExpr("node", "total - copies AS links", "clique"), "cliques")
+
+
+def cell_tiles(distinct: DataFrame, cliques: DataFrame, lattice: LatticeHash, tile_rows: int) -> DataFrame:
+    """The vectors of each cell in bounded tiles, which hold every pair that is not in one clique.
+
+    As a rule the vectors at home in a cell seek partners there. Where a clique alone would fill
+    several tiles, only the vectors outside it do, so its members are not set against each other.
+    """
+    labels = cliques.select("node", "clique")
+    shares = _cells(distinct.join(labels, "node"), lattice, "clique").groupBy("cell", "clique").count()
+    largest = F.max_by("clique", F.struct("count", "clique")).alias("largest")
+    crowded = stage(shares.where(F.col("count") > tile_rows).groupBy("cell").agg(largest), "crowded-cells")
+
+    labelled = distinct.join(labels, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    cells = join_lookup(_cells(labelled, lattice, "clique"), crowded, ["cell"], ["node"])
+    cells = cells.selectExpr("cell", "table", "node", "at_home", "coalesce(clique != largest, at_home) AS seeks")
+    return shuffle_join(in_tiles(cells, "cell", "node", "seeks", tile_rows).drop("cell"), labelled, ["node"])
+
+
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows of each vector length, with their vectors scaled to norm 1."""
     lengths = batch["embedding"].value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = batch.filter(lengths == length)
-        values = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(-1, length)
-        values /= np.abs(values).max(axis=1, keepdims=True)
-        yield rows, values / np.linalg.norm(values, axis=1, keepdims=True)
+        yield rows, _units(rows["embedding"])
+
 
+def _units(vectors: pa.Array) -> np.ndarray:
+    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
 
-def _cells(batches: Iterator[pa.RecordBatch], lattice: LatticeHash) -> Iterator[Columns]:
+
+def _cells(vectors: DataFrame, lattice: LatticeHash, *labels: str) -> DataFrame:
+    """A row for each cell of each vector, with its ``node`` and its integer columns ``labels``."""
+    carried = ["node", *labels]
+
+    def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in bounded(batches, _COMPONENTS_AT_ONCE):
+            for rows, units in _by_dimension(batch):
+                repeated = [np.repeat(column, 1 + lattice.probes) for column in numpy_columns(rows, *carried)]
+                at_home = np.tile(np.arange(1 + lattice.probes) == 0, len(rows))
+                for table in range(lattice.tables):
+                    yield lattice.cells(units, table).ravel(), np.full(len(at_home), table), at_home, *repeated
+
+    schema = ", ".join(["cell long, table int, at_home boolean", *(f"{name} long" for name in carried)])
+    return map_batches(vectors.select("embedding", *carried), produce, schema)
+
+
+def _near_centre(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[Columns]:
     for batch in bounded(batches, _COMPONENTS_AT_ONCE):
         for rows, units in _by_dimension(batch):
-            nodes = np.repeat(rows["node"].to_numpy(), 1 + lattice.probes)
-            at_home = np.arange(len(nodes)) % (1 + lattice.probes) == 0
-            for table in range(lattice.tables):
-                yield lattice.cells(units, table).ravel(), np.full(len(nodes), table), nodes, at_home
+            near = rows.filter((units * _units(rows["centre"])).sum(axis=1) >= min_cosine)
+            yield near["node"], near["copies"], near["pivot"]
 
 
 def _compare(batch: pa.RecordBatch, lattice: LatticeHash, min_cosine: float) -> Iterator[Columns]:
@@ -96,14 +163,20 @@ def _compare(batch: pa.RecordBatch, lattice: LatticeHash, min_cosine: float) ->
 
 
 def _close_pairs(rows: pa.RecordBatch, units: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
-    """The rows of each host, at home in a tile, and of each guest there that is close to it."""
-    tile, node, at_home, is_host, is_guest = numpy_columns(rows, "tile", "node", "at_home", "is_seeker", "is_member")
+    """The rows of each host, at home in a tile, and of each close guest there from another clique.
+
+    Of two vectors that are both at home, the smaller is the host.
+    """
+    names = ("tile", "node", "clique", "at_home", "seeks", "is_seeker", "is_member")
+    tile, node, clique, at_home, seeks, is_seeker, is_member = numpy_columns(rows, *names)
     held, count = [], 0
     for start, end in pairwise(run_bounds(tile)):
-        hosts, guests = start + np.flatnonzero(is_host[start:end]), start + np.flatnonzero(is_guest[start:end])
-        host, guest = np.nonzero(units[hosts] @ units[guests].T >= min_cosine)
-        host, guest = hosts[host], guests[guest]
-        held.append(np.stack([host, guest])[:, (node[host] < node[guest]) | ~at_home[guest]])
+        seekers, members = start + np.flatnonzero(is_seeker[start:end]), start + np.flatnonzero(is_member[start:end])
+        a, b = np.nonzero(units[seekers] @ units[members].T >= min_cosine)
+        a, b = seekers[a], members[b]
+        taken = (clique[a] != clique[b]) & (at_home[a] | at_home[b]) & ((node[a] < node[b]) | ~seeks[b])
+        seeker_hosts = at_home[a] & ((node[a] < node[b]) | ~at_home[b])
+        held.append(np.where(seeker_hosts, [a, b], [b, a])[:, taken])
         count += held[-1].shape[1]
         if count >= _PAIRS_AT_ONCE or end == len(tile):
             yield np.concatenate(held, axis=1)

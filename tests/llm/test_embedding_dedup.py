@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from lotline.llm.embedding_dedup import near_duplicate_vectors
+from lotline.llm.embedding_dedup import cell_tiles, near_duplicate_vectors, tight_cliques
 from lotline.llm.lattice import ROOTS, nearest_points, plan_lattice_hash
 from tests.llm.support import by_id, smallest_reachable
 from tests.support import tuples
@@ -17,6 +17,13 @@ def turned(vectors, cosine, draws):
     return cosine * units + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
 
 
+def from_all_pairs(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = units @ units.T >= 0.95
+    roots = smallest_reachable(range(len(units)), np.argwhere(close).tolist())
+    return [(i, close[i].sum() - 1, root, root == i) for i, root in roots.items()]
+
+
 def test_decoding_finds_the_nearest_lattice_point():
     points = np.random.default_rng(0).uniform(-5, 5, (3000, 8))
     nearest = nearest_points(points)
@@ -48,11 +55,29 @@ def test_dense_groups_in_small_tiles_match_all_pairs(frame, tiny_batches):
         chain.append(turned(chain[-1], 0.96, draws))
     groups = [turned(centres[[0] * 70], 0.975, draws), centres[[0] * 40], turned(centres[[1] * 50], 0.999, draws)]
     vectors = draws.permutation(np.concatenate([*groups, *chain, draws.standard_normal((50, 24))]))
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    close = units @ units.T >= 0.95
-    roots = smallest_reachable(range(len(units)), np.argwhere(close).tolist())
     found = near_duplicate_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))), recall=0.999999, tile_rows=16)
-    assert tuples(found) == [(i, close[i].sum() - 1, root, root == i) for i, root in roots.items()]
+    assert tuples(found) == from_all_pairs(vectors)
+
+
+def test_touching_cliques_with_copies_and_a_halo_match_all_pairs(frame):
+    draws = np.random.default_rng(3)
+    centre = draws.standard_normal((1, 24))
+    one, other = (turned(point[[0] * 150], 0.9995, draws) for point in (centre, turned(centre, 0.951, draws)))
+    halo = [turned(centre[[0] * 6], cosine, draws) for cosine in (0.99, 0.987, 0.97, 0.95)]
+    vectors = draws.permutation(np.concatenate([one, one[:20], other, *halo, *halo]))
+    found = near_duplicate_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))), recall=1 - 1e-9, tile_rows=32)
+    assert tuples(found) == from_all_pairs(vectors)
+
+
+def test_the_members_of_a_tight_group_are_not_set_against_each_other(frame):
+    draws = np.random.default_rng(4)
+    group = turned(draws.standard_normal((1, 32))[[0] * 3000], 0.9999, draws)
+    rows = [(vector, node, 2) for node, vector in enumerate(group.tolist())]
+    distinct = frame("embedding array<double>, node long, copies long", rows)
+    lattice = plan_lattice_hash(len(rows), 0.95, 0.999)
+    cliques = tight_cliques(distinct, lattice, 0.95, 16)
+    assert tuples(cliques) == [(node, 2 * 2999, 0) for node in range(3000)]
+    assert cell_tiles(distinct, cliques, lattice, 16).count() < len(rows)
 
 
 def test_odd_vectors(frame):
