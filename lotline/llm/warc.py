@@ -70,6 +70,7 @@ def scan_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 2
     ``fields`` and its ``payload``. A gap has ``lost_bytes`` and the ``damage`` that was found, and
     is also logged. A task holds one archive at a time, which Spark limits to 2 GB. A gzip member
     that inflates to more than ``max_member_bytes`` is quarantined; an empty file gives no rows.
+    Records that are rescued from a failed member lie within its gap, and do not lower ``lost_bytes``.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     schema = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_COLUMNS.items())

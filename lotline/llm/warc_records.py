@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 MAX_HEADER_BYTES = 1 << 20
@@ -98,11 +99,12 @@ def salvage(data: bytes, max_member_bytes: int, inflated: bool = False) -> Itera
         yield Gap(damaged_from, position, position - damaged_from, reason)
 
 
-def _rescued(content: bytes) -> list[Record]:
+def _rescued(content: bytes) -> Iterator[Record]:
     """The records that a digest confirms in a failed member. A lone one may be what failed, in its header."""
     records = (item for item in salvage(content, len(content), inflated=True) if isinstance(item, Record))
-    confirmed = [record for record in records if _algorithm(_declared_digest(record.fields)) in _DIGESTS]
-    return confirmed if len(confirmed) > 1 else []
+    confirmed = (record for record in records if _algorithm(_declared_digest(record.fields)) in _DIGESTS)
+    if len(first := list(islice(confirmed, 2))) == 2:
+        yield from chain(first, confirmed)
 
 
 def _inflate(data: bytes, position: int, max_bytes: int) -> tuple[bytes, int]:
