@@ -16,13 +16,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.frames import local_frame
 from lotline.llm.batches import Columns, bounded, map_batches, map_groups, numpy_columns, run_bounds
 from lotline.llm.components import connected_components, spanning_links
-from lotline.llm.grouping import in_tiles, one_row_per_id, salted_join, shuffle_join, with_group_figures
+from lotline.llm.grouping import in_tiles_by_size, one_row_per_id, salted_join, shuffle_join, with_group_figures
 from lotline.llm.lattice import LatticeHash, plan_lattice_hash, visits
 from lotline.operators.joins import join_lookup
 from lotline.sources.storage import stage
@@ -32,6 +32,7 @@ _PAIRS_AT_ONCE = 1 << 18
 # Near-identical vectors meet in almost every table, so a few tables are enough to find their pivot.
 _PIVOT_TABLES = 4
 _ROUNDING_MARGIN = 1e-9
+_SCOUTS_PER_CROWD = 32
 _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
 
@@ -75,16 +76,19 @@ def near_duplicate_vectors(
 def tight_cliques(distinct: DataFrame, lattice: LatticeHash, min_cosine: float, crowd: int) -> DataFrame:
     """Groups of ``(embedding, node, copies)`` rows in which every two are surely linked.
 
-    They are sought in cells with more than ``crowd`` vectors. Per member: its ``node``, its ``links``
+    They are sought in cells with about ``crowd`` vectors or more. Per member: its ``node``, its ``links``
     to the copies of the other members, and its ``clique``, the smallest node among them all.
     """
-    cells = _cells(distinct, replace(lattice, tables=_PIVOT_TABLES))
-    figures = {"n": "count(*)", "pivot": "min_by(node, xxhash64(node))"}
-    crowded = with_group_figures(cells, ["cell"], ["node"], f"n > {crowd}", **figures)
-    pivots = stage(crowded.groupBy("node").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("pivot")), "pivots")
-    if pivots.isEmpty():
+    lattice = replace(lattice, tables=_PIVOT_TABLES)
+    scouts, weight = _scouts(distinct, crowd)
+    figures = F.count("*").alias("scouts"), F.min_by("node", F.xxhash64("node")).alias("pivot")
+    sizes = _cells(scouts, lattice).groupBy("cell").agg(*figures)
+    crowded = stage(sizes.where(F.col("scouts") * weight > crowd), "cell-pivots")
+    if crowded.isEmpty():
         return local_frame(distinct.sparkSession, [], "node long, links long, clique long")
 
+    offers = join_lookup(_cells(distinct, lattice), crowded, ["cell"], ["node"], "inner")
+    pivots = stage(offers.groupBy("node").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("pivot")), "pivots")
     centred = salted_join(pivots, distinct.selectExpr("node AS pivot", "embedding AS centre"), "pivot", ["node"])
     pairs = shuffle_join(centred, distinct, ["node"]).where("size(embedding) = size(centre)")
     near_centre = partial(_near_centre, min_cosine=math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN)
@@ -98,17 +102,38 @@ def cell_tiles(distinct: DataFrame, cliques: DataFrame, lattice: LatticeHash, ti
     """The vectors of each cell in bounded tiles, which hold every pair that is not in one clique.
 
     As a rule the vectors at home in a cell seek partners there. Where a clique alone would fill
-    several tiles, only the vectors outside it do, so its members are not set against each other.
+    a tile, only the vectors outside it do, so its members are not set against each other.
     """
-    labels = cliques.select("node", "clique")
-    shares = _cells(distinct.join(labels, "node"), lattice, "clique").groupBy("cell", "clique").count()
-    largest = F.max_by("clique", F.struct("count", "clique")).alias("largest")
-    crowded = stage(shares.where(F.col("count") > tile_rows).groupBy("cell").agg(largest), "crowded-cells")
-
-    labelled = distinct.join(labels, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    labelled = distinct.join(cliques.drop("links"), "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    crowded = stage(_crowded_cells(labelled, lattice, tile_rows), "crowded-cells")
     cells = join_lookup(_cells(labelled, lattice, "clique"), crowded, ["cell"], ["node"])
-    cells = cells.selectExpr("cell", "table", "node", "at_home", "coalesce(clique != largest, at_home) AS seeks")
-    return shuffle_join(in_tiles(cells, "cell", "node", "seeks", tile_rows).drop("cell"), labelled, ["node"])
+    cells = cells.withColumn("seeks", F.expr("coalesce(clique != largest, at_home)"))
+    tiles = in_tiles_by_size(cells, "cell", "node", "seeks", tile_rows).drop("cell", "clique", "largest")
+    tile = Window.partitionBy("tile")
+    busy = tiles.withColumn("busy", (F.count("*").over(tile) > 1) & F.bool_or("is_seeker").over(tile))
+    return shuffle_join(busy.where("busy").drop("busy"), labelled, ["node"])
+
+
+def _crowded_cells(labelled: DataFrame, lattice: LatticeHash, crowd: int) -> DataFrame:
+    """The estimated ``members`` and ``seekers`` of each large cell, and its ``largest`` clique if that is a crowd."""
+    scouts, weight = _scouts(labelled, crowd)
+    counts = f"count(*) * {weight} AS n", f"count_if(at_home) * {weight} AS n_home"
+    shares = _cells(scouts, lattice, "clique").groupBy("cell", "clique").agg(*map(F.expr, counts))
+    figures = (
+        "sum(n) AS members",
+        f"IF(max(n) > {crowd}, sum(n) - max(n), sum(n_home)) AS seekers",
+        f"IF(max(n) > {crowd}, max_by(clique, struct(n, clique)), NULL) AS largest",
+    )
+    return shares.groupBy("cell").agg(*map(F.expr, figures)).where(F.col("members") > crowd)
+
+
+def _scouts(vectors: DataFrame, crowd: int) -> tuple[DataFrame, int]:
+    """Enough vectors to reveal a cell with a ``crowd`` in it, and how many each of them stands for.
+
+    They decide only how the work is divided. Every vector is hashed into all tables regardless.
+    """
+    weight = max(crowd // _SCOUTS_PER_CROWD, 1)
+    return vectors.where(F.xxhash64("node") % weight == 0), weight
 
 
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -69,7 +69,15 @@ def in_tiles(rows: DataFrame, bucket: str, row_id: str, seeks: str, tile_rows: i
     sized = with_group_figures(
         rows, [bucket], [row_id], "members > 1 AND seekers > 0", members="count(*)", seekers=f"count_if({seeks})"
     )
-    height, width = (F.ceil(F.col(count) / tile_rows) for count in ("seekers", "members"))
+    return in_tiles_by_size(sized, bucket, row_id, seeks, tile_rows)
+
+
+def in_tiles_by_size(sized: DataFrame, bucket: str, row_id: str, seeks: str, tile_rows: int) -> DataFrame:
+    """:func:`in_tiles` without a shuffle, for rows that carry their bucket's ``seekers`` and ``members``.
+
+    These counts only shape the tiles, so they may be estimates, or null for a small bucket. No row is left out.
+    """
+    height, width = (F.greatest(F.ceil(F.col(count) / tile_rows), F.lit(1)) for count in ("seekers", "members"))
     line, column = (F.pmod(F.xxhash64(row_id, bucket), size) for size in (height, width))
 
     def steps(first: Column, count: Column, step: Column) -> Column:
@@ -78,7 +86,7 @@ def in_tiles(rows: DataFrame, bucket: str, row_id: str, seeks: str, tile_rows: i
     as_member, as_seeker = steps(column, height, width), steps(line * width, width, F.lit(1))
     place = F.explode(F.when(F.col(seeks), F.array_union(as_member, as_seeker)).otherwise(as_member))
     return sized.withColumn("place", place).select(
-        *rows.columns,
+        *sized.drop("seekers", "members").columns,
         F.xxhash64(bucket, "place").alias("tile"),
         (F.col(seeks) & (F.floor(F.col("place") / width) == line)).alias("is_seeker"),
         (F.col("place") % width == column).alias("is_member"),

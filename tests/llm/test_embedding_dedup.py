@@ -80,6 +80,19 @@ def test_the_members_of_a_tight_group_are_not_set_against_each_other(frame):
     assert cell_tiles(distinct, cliques, lattice, 16).count() < len(rows)
 
 
+def test_estimated_cell_sizes_bound_the_tiles_and_lose_no_link(frame):
+    draws = np.random.default_rng(5)
+    centres = draws.standard_normal((2, 24))
+    vectors = np.concatenate([turned(centres[[0] * 900], 0.9999, draws), turned(centres[[1] * 900], 0.988, draws)])
+    table = frame(VECTORS, list(enumerate(vectors.tolist())))
+    assert tuples(near_duplicate_vectors(table, recall=1 - 1e-9, tile_rows=128)) == from_all_pairs(vectors)
+
+    distinct = table.selectExpr("embedding", "vec_id AS node", "1L AS copies")
+    no_cliques = frame("node long, links long, clique long", [])
+    tiles = cell_tiles(distinct, no_cliques, plan_lattice_hash(len(vectors), 0.95, 0.9), 128)
+    assert 128 < tiles.groupBy("tile").count().selectExpr("max(count)").first()[0] < 4 * 128
+
+
 def test_odd_vectors(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [[1.0, 0.0], [1.0, -0.0], [1e300, 1e298], [1e-300, 0.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
