@@ -23,12 +23,12 @@ from lotline.llm.spans import without_spans
 
 
 def remove_repeated_paragraphs(
-    docs: DataFrame, min_words: int = 20, passage_words: int | None = 50
+    docs: DataFrame, min_words: int = 1, passage_words: int | None = 50
 ) -> DataFrame:
     """Cut every unit but its earliest occurrence, by ``doc_id`` and then offset, out of ``text``.
 
-    ``removed`` lists the runs that went, in code points of the original text. Lines of fewer than
-    ``min_words`` words are no units, since headings and notices recur in unrelated documents. A
+    ``removed`` lists the runs that went, in code points of the original text. Every line that has a
+    word is a unit, unless ``min_words`` is raised to spare short ones; blank lines are none. A
     repeated passage of ``passage_words`` words or more is caught wherever it stands, but for less
     than a quarter of that many words at either edge. With ``None``, only whole lines are compared.
 

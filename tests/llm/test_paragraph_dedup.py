@@ -1,5 +1,9 @@
 import random
 
+import pytest
+
+import corpus_pipeline
+from lotline.llm import queries
 from lotline.llm.paragraph_dedup import remove_repeated_paragraphs
 from tests.llm.support import ODD_TEXTS, by_id, prose, split_words
 
@@ -10,13 +14,14 @@ def assert_offsets_explain(texts, rows):
         assert rows[number].text == "".join(c for place, c in enumerate(text or "") if place not in gone)
 
 
-def test_lines_match_a_plain_scan(documents, tiny_batches):
+@pytest.mark.parametrize("options", [{}, {"min_words": 4}])
+def test_lines_match_a_plain_scan(documents, tiny_batches, options):
     draws = random.Random(3)
     pool = [prose(draws.randint(0, 9), seed) for seed in range(70)]
     forms = (str, str.upper, lambda line: f" {line.replace(' ', ' \t')}\r")
     texts = ["\n".join(draws.choice(forms)(line) for line in draws.choices(pool, k=6)) for _ in range(150)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, f"İİ K\n{texts[0]}"]
-    rows = by_id(remove_repeated_paragraphs(documents(texts), min_words=4, passage_words=None))
+    rows = by_id(remove_repeated_paragraphs(documents(texts), passage_words=None, **options))
 
     seen = set()
     for number, text in enumerate(texts):
@@ -24,7 +29,7 @@ def test_lines_match_a_plain_scan(documents, tiny_batches):
         kept = ""
         for line in [*(f"{line}\n" for line in ended), last]:
             unit = tuple(split_words(line.lower()))
-            kept += "" if len(unit) >= 4 and unit in seen else line
+            kept += "" if len(unit) >= options.get("min_words", 1) and unit in seen else line
             seen.add(unit)
         assert rows[number].text == kept
     assert_offsets_explain(texts, rows)
@@ -35,13 +40,24 @@ def test_a_passage_inside_lines_stays_only_where_it_came_first(documents):
     texts = [f"{prose(60, 2 * i)} {' '.join(passages[i % 30])} {prose(45, 2 * i + 1)}" for i in range(120)]
     clean = [f"Chapter one\n{prose(200, 1000 + i)}" for i in range(30)]
     rows = by_id(remove_repeated_paragraphs(documents([*texts, *clean])))
-    assert [number for number in range(150) if rows[number].removed] == list(range(30, 120))
+    assert [number for number in range(150) if rows[number].removed] == [*range(30, 120), *range(121, 150)]
+    assert [rows[120 + i].text for i in range(30)] == [clean[0], *(prose(200, 1000 + i) for i in range(1, 30))]
     for number in range(30, 120):
         assert not set(passages[number % 30][12:-12]) & set(rows[number].text.split())
         assert rows[number].text.startswith(prose(58, 2 * number))
     assert_offsets_explain([*texts, *clean], rows)
 
 
+def test_short_lines_stay_only_where_they_came_first(spark, documents, tmp_path):
+    notice, one, other = prose(9, 1), prose(30, 2), prose(30, 3)
+    docs = documents([f"Menu\n{one}\n\n{notice}\nmenu", f"{notice}\n\n{other}\n MENU\nend", notice])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    kept = {0: f"Menu\n{one}\n\n{notice}\n", 1: f"\n{other}\nend"}
+    report = queries.deduplicated_paragraphs(spark, str(tmp_path))
+    assert dict(report.select("doc_id", "text").collect()) == {**kept, 2: ""}
+    assert dict(corpus_pipeline.cut_repeated_paragraphs(spark, docs, str(tmp_path)).collect()) == kept
+
+
 def test_copies_are_emptied_and_repeats_within_a_text_go(documents):
     long, line = prose(200_000, 1), prose(25, 2)
     rows = by_id(remove_repeated_paragraphs(documents([long, long, f"{line}\nbetween\n{line}\nend"])))
