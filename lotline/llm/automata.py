@@ -10,6 +10,8 @@ import string
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 END = ""
 
@@ -42,13 +44,20 @@ class Automaton:
 
 
 class _State:
-    """How often each character, or the end, followed here, and where it led."""
+    """How often each character, or the end, followed here, and where it led.
 
-    __slots__ = ("counts", "children")
+    It starts as the prefix tree of sorted ``examples`` that share ``depth`` characters. The tree
+    unfolds only as it is walked, so a long example never takes a state per character at once.
+    """
+
+    def __init__(self, examples: list[str], depth: int = 0) -> None:
+        self.counts: Counter[str] = Counter(example[depth : depth + 1] for example in examples)
+        self._examples, self._depth = examples, depth
 
-    def __init__(self) -> None:
-        self.counts: Counter[str] = Counter()
-        self.children: dict[str, _State] = {}
+    @cached_property
+    def children(self) -> dict[str, "_State"]:
+        groups = groupby(self._examples, lambda example: example[self._depth : self._depth + 1])
+        return {character: _State(list(group), self._depth + 1) for character, group in groups if character != END}
 
     def class_counts(self) -> Counter[str]:
         classes: Counter[str] = Counter()
@@ -64,7 +73,7 @@ def learn_automaton(examples: Sequence[str], significance: float = 0.01) -> Auto
     compatible with, or else is settled itself.
     """
     margin = math.sqrt(math.log(2 / significance) / 2)
-    settled = {_prefix_tree(sorted(examples)): 0}
+    settled = {_State(sorted(examples)): 0}
     while fringe := [(s, c) for s in settled for c, child in s.children.items() if child not in settled]:
         parent, character = max(fringe, key=lambda edge: edge[0].counts[edge[1]])
         state = parent.children[character]
@@ -78,17 +87,6 @@ def learn_automaton(examples: Sequence[str], significance: float = 0.01) -> Auto
     return Automaton([_moves(state, settled) for state in settled], range(min(lengths), max(lengths) + 1))
 
 
-def _prefix_tree(examples: Sequence[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for character in example:
-            state.counts[character] += 1
-            state = state.children.setdefault(character, _State())
-        state.counts[END] += 1
-    return root
-
-
 def _distance(one: _State, other: _State) -> float:
     """The largest difference in the share of any character or class."""
     size, other_size = one.counts.total(), other.counts.total()
@@ -118,6 +116,7 @@ def _fold(settled: _State, subtree: _State) -> None:
         for character, child in state.children.items():
             if into.children.setdefault(character, child) is not child:
                 pending.append((into.children[character], child))
+        state.children.clear()
 
 
 def _moves(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[int, float]]:

@@ -1,6 +1,6 @@
 """Finding and redacting secrets, by fixed rules and by formats learned from labelled credentials.
 
-The rules need a telltale keyword or prefix. The learned formats need none: every long token of
+The rules need a telltale keyword or prefix. The learned formats need none: every token of
 every text is scored by how much likelier a format makes it than prose or random characters do.
 """
 
@@ -8,6 +8,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,14 @@ RULES = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-MIN_TOKEN_LENGTH = 16
-MAX_EXAMPLE_LENGTH = 256
 MAX_LABELS = 200
 
+# A label gets one format for these lengths, one for shorter and one for longer credentials, so that
+# a mass of passwords cannot crowd its keys or its signed tokens out of the examples.
+_KEY_LENGTHS = (16, 256)
 # A candidate is a run of these 67 characters and any padding, but not the full stop of a sentence.
-_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{MIN_TOKEN_LENGTH - 2},}}[A-Za-z0-9+/_-](?:=+(?![\w\"']))?")
+# The lookahead takes the least number of characters that must follow the first.
+_CANDIDATE = r"""[A-Za-z0-9+/_-](?=[A-Za-z0-9+/_.=-]{%d})(?:[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])?(?:=+(?![\w"']))?"""
 _RANDOM_BITS = math.log2(67)
 _SECRETS = "array<struct<kind: string, start: long, end: long, bits: double>>"
 
@@ -48,14 +51,29 @@ Secret = tuple[str, int, int, float | None]
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton per label, and ``prose[a, b]``, log2 of the chance that byte ``b`` follows ``a``."""
+    """The automata of each label, and ``prose[a, b]``, log2 of the chance that byte ``b`` follows ``a``."""
 
-    automata: dict[str, Automaton]
+    automata: dict[str, list[Automaton]]
     prose: np.ndarray
 
+    @cached_property
+    def candidates(self) -> re.Pattern:
+        """Matches every token that is long enough for one of the formats."""
+        shortest = min((each.lengths.start for group in self.automata.values() for each in group), default=1)
+        return re.compile(_CANDIDATE % max(shortest - 1, 0))
+
+    @cached_property
+    def _by_initial(self) -> dict[str, list[tuple[str, Automaton]]]:
+        formats = {}
+        for label, group in self.automata.items():
+            for automaton in group:
+                for initial in automaton.moves[0]:
+                    formats.setdefault(initial, []).append((label, automaton))
+        return formats
+
     def best(self, token: str) -> tuple[str, float]:
         """The likeliest format of a token, and by how many bits it beats prose and random text."""
-        scores = ((automaton.log_likelihood(token), label) for label, automaton in self.automata.items())
+        scores = ((automaton.log_likelihood(token), label) for label, automaton in self._by_initial.get(token[:1], ()))
         likelihood, label = max(scores, default=(-math.inf, ""))
         if likelihood == -math.inf:
             return label, likelihood
@@ -73,22 +91,27 @@ def rule_credentials(docs: DataFrame) -> DataFrame:
 
 
 def fit_secret_formats(credentials: DataFrame, docs: DataFrame, max_examples: int = 500) -> SecretFormats:
-    """Learn a format for each ``label`` of ``credentials``, and what prose is like from all ``docs``.
+    """Learn formats for each ``label`` of ``credentials``, and what prose is like from all ``docs``.
 
-    A format is fitted on at most ``max_examples`` distinct values of ``credential``, chosen by hash
-    among those of 16 to 256 characters. Rows with a null are ignored, and more than 200 labels
-    are refused. With no examples there are no formats, and only the rules find secrets.
+    Credentials of every length count. A label's short, key-sized and long ones each get a format,
+    fitted on at most ``max_examples`` distinct values of ``credential``, chosen by hash. Rows with
+    a null or an empty credential are ignored, and more than 200 labels are refused. With no
+    examples there are no formats, and only the rules find secrets.
     """
     require_columns(credentials, ["label", "credential"])
-    usable = credentials.select("label", "credential").dropna().distinct()
-    usable = usable.where(F.length("credential").between(MIN_TOKEN_LENGTH, MAX_EXAMPLE_LENGTH))
+    length = F.length("credential")
+    band = F.when(length < _KEY_LENGTHS[0], 0).when(length <= _KEY_LENGTHS[1], 1).otherwise(2)
+    usable = credentials.select("label", "credential").dropna().where(length > 0).distinct().withColumn("band", band)
     # Spark applies a limit on the row number before the shuffle too, so no label floods a task.
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("credential"), "credential"))
+    place = F.row_number().over(Window.partitionBy("label", "band").orderBy(F.xxhash64("credential"), "credential"))
     chosen = usable.withColumn("place", place).where(F.col("place") <= max_examples)
-    samples = chosen.groupBy("label").agg(F.collect_list("credential")).limit(MAX_LABELS + 1).collect()
+    bands = chosen.groupBy("label", "band").agg(F.collect_list("credential").alias("examples"))
+    labels = bands.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("band", "examples"))))
+    samples = labels.limit(MAX_LABELS + 1).collect()
     if len(samples) > MAX_LABELS:
         raise ValueError(f"the credentials have more than {MAX_LABELS} labels")
-    return SecretFormats({label: learn_automaton(values) for label, values in samples}, _prose_model(docs))
+    automata = {label: [learn_automaton(each.examples) for each in group] for label, group in samples}
+    return SecretFormats(automata, _prose_model(docs))
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 10.0) -> DataFrame:
@@ -101,7 +124,7 @@ def find_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 10.0
     """
 
     def scan(texts: pa.Array) -> Columns:
-        return ([_secrets(text, formats, min_bits) for text in texts.to_pylist()],)
+        return (list(_secrets(texts.to_pylist(), formats, min_bits)),)
 
     return with_computed(docs, [whole_text()], scan, f"secrets {_SECRETS}")
 
@@ -111,10 +134,12 @@ def redact_secrets(
 ) -> DataFrame:
     """Put ``mask`` in place of each run of what :func:`find_secrets` finds. Null becomes empty."""
 
-    def redact(text: str) -> str:
-        return mask.join(outside(text, merged((s[1], s[2]) for s in _secrets(text, formats, min_bits))))
+    def redact(batch: pa.Array) -> Columns:
+        texts = batch.to_pylist()
+        runs = (merged((s[1], s[2]) for s in found) for found in _secrets(texts, formats, min_bits))
+        return ([mask.join(outside(text, cuts)) for text, cuts in zip(texts, runs, strict=True)],)
 
-    return with_computed(docs, [whole_text()], lambda texts: ([*map(redact, texts.to_pylist())],), "text string")
+    return with_computed(docs, [whole_text()], redact, "text string")
 
 
 def _rule_matches(text: str) -> Iterator[tuple[str, re.Match]]:
@@ -122,13 +147,16 @@ def _rule_matches(text: str) -> Iterator[tuple[str, re.Match]]:
         yield from ((kind, match) for match in re.finditer(pattern, text) if len(match[1]) >= shortest)
 
 
-def _secrets(text: str, formats: SecretFormats, min_bits: float) -> list[Secret]:
-    found: list[Secret] = [(kind, *match.span(), None) for kind, match in _rule_matches(text)]
-    for candidate in _CANDIDATE.finditer(text):
-        label, bits = formats.best(candidate[0])
-        if bits >= min_bits:
-            found.append((f"format_{label}", *candidate.span(), bits))
-    return sorted(found, key=lambda secret: secret[1])
+def _secrets(texts: list[str], formats: SecretFormats, min_bits: float) -> Iterator[list[Secret]]:
+    # A short format makes ordinary words candidates, and those recur.
+    best = cache(formats.best)
+    for text in texts:
+        found: list[Secret] = [(kind, *match.span(), None) for kind, match in _rule_matches(text)]
+        for candidate in formats.candidates.finditer(text):
+            label, bits = best(candidate[0])
+            if bits >= min_bits:
+                found.append((f"format_{label}", *candidate.span(), bits))
+        yield sorted(found, key=lambda secret: secret[1])
 
 
 def _prose_model(docs: DataFrame) -> np.ndarray:

@@ -59,6 +59,24 @@ def test_a_format_seen_in_assignments_is_recognised_on_its_own(documents):
     assert all(rows[i + 1].text == f"{prose(30, i)} [REDACTED]" for i in range(200))
 
 
+@pytest.mark.parametrize(("prefix", "size", "padding"), [("pk_", 7, ""), ("pk_", 7, "=="), ("eyJhbGciOi.", 400, "")])
+def test_short_and_long_formats_are_recognised_on_their_own(documents, prefix, size, padding):
+    draws = random.Random(4)
+    keys = [prefix + "".join(draws.choices(string.ascii_letters + string.digits, k=size)) + padding for _ in range(320)]
+    texts = [f"{prose(30, i)} {'token: ' * (i >= 20)}{key} here" for i, key in enumerate(keys)]
+    docs = documents(texts)
+    rows = by_id(redact_secrets(docs, queries.corpus_secret_formats(docs)))
+    assert [rows[i].text for i in range(320)] == [f"{prose(30, i)} [REDACTED] here" for i in range(320)]
+
+
+def test_many_short_credentials_do_not_crowd_out_the_keys_of_their_label(frame, documents):
+    draws = random.Random(5)
+    keys = [specimen("github_token", draws) for _ in range(100)]
+    rows = [("mixed", value) for value in (*keys, *(f"{number:06d}" for number in range(5000)))]
+    short, usual = fit_secret_formats(frame(CREDENTIALS, rows), documents([]), max_examples=100).automata["mixed"]
+    assert list(short.lengths) == [6] and usual == learn_automaton(keys)
+
+
 def test_the_report_matches_the_plain_rules(spark, documents, tmp_path):
     texts = [*ODD_TEXTS, "\U0001f600 PassWord\" = 'abcdef' token=abc secret:12345 toKen=abcdefgh", "token=token=abcdef"]
     texts += [f"AKIA{'7' * 15} AKIA{'7' * 24}", f"{'a' * 23} {'a' * 24}pikey=x{'0' * 30}"]
@@ -75,6 +93,7 @@ def test_the_report_matches_the_plain_rules(spark, documents, tmp_path):
 
 def test_fitting_is_bounded_and_ignores_odd_examples(frame, documents):
     rows = [("key", f"{number:020d}") for number in range(50)] + [(None, "x" * 20), ("none", None), ("long", "x" * 999)]
+    rows.append(("empty", ""))
     fitted = fit_secret_formats(frame(CREDENTIALS, rows * 2), documents([]), max_examples=10)
     again = fit_secret_formats(frame(CREDENTIALS, rows[::-1]), documents([]), max_examples=10)
-    assert list(fitted.automata) == ["key"] and fitted.automata == again.automata
+    assert sorted(fitted.automata) == ["key", "long"] and fitted.automata == again.automata
