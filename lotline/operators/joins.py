@@ -23,6 +23,9 @@ MIN_ROWS_PER_PIECE = 5_000
 _PIECES_PER_TASK = 4
 _SAMPLED_SHARE = 0.02
 _FAR_SMALLER = 16
+# A bucketed table stays in place if it is this many times larger than the other side. That bounds
+# what a task must hold of the other side, and a smaller table costs little more to shuffle than it.
+_LARGER_TO_STAY = 4
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -40,26 +43,45 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def join_pairs(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, bucketed: bool = False
 ) -> DataFrame:
     """Inner join of two growing tables, either of which may repeat a key any number of times.
 
-    The id columns tell apart the rows that share a key.
+    The id columns tell apart the rows that share a key. If ``left`` is stored ``bucketed`` by the
+    key, a smaller ``right`` is sent to its buckets, and of ``left`` only the hot keys are shuffled.
     """
-    if min(estimated_bytes(left), estimated_bytes(right)) <= _broadcast_limit(left):
+    left_bytes, right_bytes = estimated_bytes(left), estimated_bytes(right)
+    if min(left_bytes, right_bytes) <= _broadcast_limit(left):
         return left.join(right, key)
-    left, right = _rows_that_can_match(left, right, key), _rows_that_can_match(right, left, key)
+    in_place = bucketed and right_bytes * _LARGER_TO_STAY <= left_bytes
+    if not in_place:
+        left, right = _rows_that_can_match(left, right, key), _rows_that_can_match(right, left, key)
     hot_left, hot_right = side_by_side(
         left.sparkSession, lambda: hot_keys(left, [key]), lambda: hot_keys(right, [key])
     )
-    on = [key]
-    if hot_left:
-        left, right = _split_keys(left, right, [key], hot_left, [left_id], "_left_piece")
-        on.append("_left_piece")
-    if hot_right:
-        right, left = _split_keys(right, left, [key], hot_right, [right_id], "_right_piece")
-        on.append("_right_piece")
-    return left.join(right, on).drop("_left_piece", "_right_piece")
+
+    def join_in_pieces(left: DataFrame, right: DataFrame) -> DataFrame:
+        on = [key]
+        if hot_left:
+            left, right = _split_keys(left, right, [key], hot_left, [left_id], "_left_piece")
+            on.append("_left_piece")
+        if hot_right:
+            right, left = _split_keys(right, left, [key], hot_right, [right_id], "_right_piece")
+            on.append("_right_piece")
+        return left.join(right, on).drop("_left_piece", "_right_piece")
+
+    if not in_place:
+        return join_in_pieces(left, right)
+    hot = []
+    if hot_left or hot_right:
+        # Given the keys rather than their hashes, Spark reads only their buckets a second time.
+        as_left = F.col(key).cast(left.schema[key].dataType)
+        found = right.where(F.xxhash64(as_left).isin(list(hot_left)) | F.xxhash64(key).isin(list(hot_right)))
+        hot = [value for (value,) in found.select(key).dropna().distinct().collect()]
+    is_hot = F.col(key).isin(hot)
+    # A merge join would sort every bucket of ``left``, and spill the large ones.
+    ordinary = left.join(right.where(~is_hot).hint("shuffle_hash"), key)
+    return ordinary.unionByName(join_in_pieces(left.where(is_hot), right.where(is_hot))) if hot else ordinary
 
 
 def join_lookup(
@@ -91,7 +113,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     hot keys than pieces, so the result is bounded by the number of shuffle partitions.
     """
     pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
-    sample = df.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLED_SHARE, seed=0)
+    # PySpark ignores a named seed unless the fraction is named too.
+    sample = df.select(F.xxhash64(*keys).alias("hash")).sample(fraction=_SAMPLED_SHARE, seed=0)
     # The rollup adds the size of the whole sample, under a null hash.
     sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(pieces + 1))
     piece = max(MIN_ROWS_PER_PIECE * _SAMPLED_SHARE, sizes.pop(None, 0) / pieces)

@@ -65,13 +65,14 @@ def home_schema() -> StructType:
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in HOME_COLUMNS.items()))
 
 
-def join_homes(tables: dict[Table, DataFrame]) -> DataFrame:
+def join_homes(tables: dict[Table, DataFrame], bucketed: bool = False) -> DataFrame:
     """Pair the located properties with their sales and describe their codes.
 
     Nothing is deduplicated: a parcel with two records and three sales gives six homes.
+    ``bucketed`` is as in :func:`pair_with_sales`.
     """
     located = tables[PROPERTIES].where(IS_LOCATED)
-    homes = with_descriptions(pair_with_sales(located, tables[SALES]), tables, *HOME_KEY)
+    homes = with_descriptions(pair_with_sales(located, tables[SALES], bucketed), tables, *HOME_KEY)
     return empty_text_as_null(homes.selectExpr(*HOME_COLUMNS))
 
 

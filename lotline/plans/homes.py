@@ -113,8 +113,11 @@ def read_properties(spark: SparkSession, source: Source, *columns: str) -> DataF
     return properties.select(*columns) if columns else properties
 
 
-def pair_with_sales(properties: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every property record with every sale of its parcel, keyed by ``HOME_KEY``."""
+def pair_with_sales(properties: DataFrame, sales: DataFrame, bucketed: bool = False) -> DataFrame:
+    """Every property record with every sale of its parcel, keyed by ``HOME_KEY``.
+
+    ``bucketed`` says that the properties are stored in buckets by parcel, and can be joined there.
+    """
     property_id, sale_id = HOME_KEY
     return join_pairs(
         properties.withColumnRenamed("id", property_id),
@@ -122,6 +125,7 @@ def pair_with_sales(properties: DataFrame, sales: DataFrame) -> DataFrame:
         "parcelid",
         property_id,
         sale_id,
+        bucketed,
     )
 
 

@@ -1,25 +1,31 @@
-"""A copy of a large table that small batches can be joined to without scanning all of it."""
+"""A copy of a large table that batches can be joined to without shuffling it or scanning all of it."""
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lotline.sources.storage import read_json, write_json
+from lotline.functions.sql import quoted, text
+from lotline.sources.storage import absolute, read_json, write_json
 from lotline.sources.versions import Version, publish_once
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 65_536
 _BUCKET = "bucket"
 _LAYOUT = "layout.json"
+_FOLDER_OF_FILE = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """Stored ``rows``, with one folder for each of ``buckets`` classes of a hash of ``key``."""
+    """Stored ``rows``, with one folder for each of ``buckets`` classes of a hash of ``key``.
+
+    Spark knows these buckets, so a join on ``key`` shuffles only its other side.
+    """
 
     rows: DataFrame
     key: str
@@ -28,10 +34,12 @@ class BucketedTable:
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The rows of those buckets that the keys of ``batch`` fall in. No other file is opened."""
         if self.buckets == 1:
-            return self.rows.drop(_BUCKET)
+            return self.rows
         wanted = batch.select(_bucket_of(F.col(self.key).cast(self.rows.schema[self.key].dataType), self.buckets))
-        numbers = ", ".join(["-1", *(str(number) for (number,) in wanted.distinct().collect())])
-        return self.rows.where(f"{_BUCKET} IN ({numbers})").drop(_BUCKET)
+        folders = [f"{_BUCKET}={number}" for (number,) in wanted.distinct().collect()]
+        if len(folders) == self.buckets:
+            return self.rows
+        return self.rows.where(f"{_FOLDER_OF_FILE} IN ({', '.join(map(text, ['', *folders]))})")
 
 
 def bucketed_copy(
@@ -42,16 +50,38 @@ def bucketed_copy(
     def write(version: Version) -> None:
         rows = load().where(F.isnotnull(key))
         buckets = min(max(math.ceil(rows.count() / ROWS_PER_BUCKET), 1), MAX_BUCKETS)
-        rows = rows.withColumn(_BUCKET, _bucket_of(F.col(key), buckets))
         # Unlike a plain repartition, a rebalance splits the bucket of a very common key.
-        rows.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(version.path_of("rows"))
-        write_json(spark, version.path_of(_LAYOUT), {"buckets": buckets, "schema": rows.schema.jsonValue()})
+        dealt = rows.withColumn(_BUCKET, _bucket_of(F.col(key), buckets)).hint("rebalance", _BUCKET)
+        writer = dealt.write.partitionBy(_BUCKET).bucketBy(buckets, key)
+        with _catalog_name(spark) as name:
+            writer.saveAsTable(name, "parquet", path=version.path_of("rows"))
+        write_json(spark, version.path_of(_LAYOUT), {"buckets": buckets, "columns": rows.schema.toNullable().toDDL()})
 
-    version = publish_once(spark, folder, stamp, write)
+    # The catalog would look for a relative path in the warehouse.
+    version = publish_once(spark, absolute(spark, folder), {"stamp": stamp, "bucketed_by": key}, write)
     layout = read_json(spark, version.path_of(_LAYOUT))
-    rows = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(version.path_of("rows"))
-    return BucketedTable(rows, key, layout["buckets"])
+    with _catalog_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({layout['columns']}) USING parquet OPTIONS (recursiveFileLookup true)"
+            f" CLUSTERED BY ({quoted(key)}) INTO {layout['buckets']} BUCKETS LOCATION :path",
+            {"path": version.path_of("rows")},
+        )
+        return BucketedTable(spark.table(name), key, layout["buckets"])
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A fresh name for an external table, as Spark writes and reads buckets only through its catalog.
+
+    The entry goes when the block ends. Its files stay, and so do the frames that were read from it.
+    """
+    name = f"spark_catalog.default.lotline_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    # The same hash as that of bucketBy, so that a folder holds the files of one bucket only.
+    return F.pmod(F.hash(key), F.lit(buckets))

@@ -50,8 +50,9 @@ def start_acquiring(
 ) -> StreamingQuery:
     """Join each arriving sale to the properties and lookups in ``source``, and append the homes.
 
-    The located properties are stored once in ``output``, bucketed by parcel, and a batch reads only
-    its own buckets. The copy is renewed at a start that finds the source's files changed.
+    The located properties are stored once in ``output``, bucketed by parcel. A batch reads only its
+    own buckets and is joined to them in place, so the properties are not shuffled for every batch.
+    The copy is renewed at a start that finds the source's files changed.
     """
     spark = sales.sparkSession
     lookups, stamp = read_tables(spark, source, *LOOKUPS), source_stamp(spark, source, PROPERTIES)
@@ -59,7 +60,7 @@ def start_acquiring(
     located = bucketed_copy(spark, child(output, "properties"), stamp, load, "parcelid")
 
     def append(batch: DataFrame, number: int) -> Version:
-        homes = join_homes({**lookups, PROPERTIES: located.rows_for(batch), SALES: batch})
+        homes = join_homes({**lookups, PROPERTIES: located.rows_for(batch), SALES: batch}, bucketed=True)
         return append_tables(output, number, homes=homes)
 
     return once_per_batch(sales, output, trigger, append)

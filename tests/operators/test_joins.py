@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.operators.joins import join_lookup, join_pairs
+from lotline.operators.joins import hot_keys, join_lookup, join_pairs
 from lotline.session import session_defaults
+from lotline.sources.bucketed import bucketed_copy
 from tests.support import assert_same_table, physical_plan, tuples
 
 
@@ -34,6 +35,42 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest_task_share(join_pairs(left, right, "key", "a", "b")) < 0.2
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_same_rows_give_the_same_hot_keys(spark):
+    rows = spark.range(20_000).selectExpr("id % 16 AS key")
+    assert hot_keys(rows, ["key"]) == hot_keys(rows, ["key"]) != {}
+
+
+@pytest.fixture
+def in_buckets(spark, tmp_path, monkeypatch):
+    """Store rows bucketed by key, with a text that makes them wide."""
+    monkeypatch.setattr("lotline.sources.bucketed.ROWS_PER_BUCKET", 500)
+
+    def store(rows):
+        wide = rows.withColumn("note", F.expr("sha2(string(a), 512)"))
+        return bucketed_copy(spark, str(tmp_path), "today", lambda: wide, "key").rows
+
+    return store
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("right_hot_key", ["1", "2", "NULL"])
+def test_joining_in_buckets_changes_no_row(spark, in_buckets, right_hot_key):
+    left, right = in_buckets(skewed(spark, 1500, 1, "a")), skewed(spark, 900, right_hot_key, "b")
+    joined = join_pairs(left, right, "key", "a", "b", bucketed=True)
+    assert "Bucketed: true" in physical_plan(joined)
+    assert_same_table(joined, left.join(right, "key"))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_key_does_not_stay_in_its_bucket(spark, in_buckets):
+    left, right = in_buckets(spark.range(6000).selectExpr("id AS key", "id AS a")), skewed(spark, 6000, 1, "b")
+    joined = join_pairs(left, right, "key", "a", "b", bucketed=True)
+    assert "Bucketed: true" in physical_plan(joined)
+    assert largest_task_share(left.join(right, "key")) > 0.33
+    assert largest_task_share(joined) < 0.2
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("words", [1, 1 << 21])
 def test_a_small_delivery_thins_out_the_large_side_whatever_the_bitmap(spark, monkeypatch, words):

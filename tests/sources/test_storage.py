@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -127,6 +128,20 @@ def test_a_batch_opens_only_its_own_buckets_of_a_copy_that_is_made_once(spark, f
     assert bucketed_copy(spark, str(tmp_path), "tuesday", lambda: spark.range(0), "id").rows.count() == 0
 
 
+def test_a_copy_lies_in_the_given_folder_and_leaves_nothing_in_the_catalog(spark, tmp_path):
+    folder, tables = tmp_path / "a folder's 100% odd name", spark.catalog.listTables()
+    copy = bucketed_copy(spark, os.path.relpath(folder), "monday", lambda: spark.range(2), "id")
+    assert tuples(copy.rows) == [(0,), (1,)]
+    assert len(list(folder.rglob("*.parquet"))) == 1
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_copy_in_another_layout_is_made_anew(spark, tmp_path):
+    with publish(spark, str(tmp_path), task="monday") as version:
+        version.write("rows", spark.range(1))
+    assert tuples(bucketed_copy(spark, str(tmp_path), "monday", lambda: spark.range(2), "id").rows) == [(0,), (1,)]
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], newest)
     table.upsert(frame("key int, day int", [(1, 5)]))

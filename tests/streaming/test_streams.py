@@ -5,13 +5,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotline.plans.sql import expand
+from lotline.session import session_defaults
 from lotline.sources import storage
 from lotline.sources.tables import PROPERTIES, SALES
 from lotline.sources.versions import complete_versions, publish, publish_table
 from lotline.streaming import properties, sales
 from lotline.streaming.arrivals import read_arrivals
 from lotline.streaming.sinks import Retention, append_tables, read_appended, replace_figures
-from tests.support import assert_same_table, defined, run_sql, tuples
+from tests.support import assert_same_table, defined, run_sql, shuffled_columns, tuples
 
 
 @pytest.fixture
@@ -57,6 +58,42 @@ def test_arriving_sales_are_joined(spark, awkward, stream):
     assert len(list(complete_versions(spark, f"{output}/properties"))) == 1
 
 
+@pytest.fixture
+def large_batches(spark, monkeypatch):
+    """Make every batch count as too large to broadcast, and give the stored copies several buckets."""
+    monkeypatch.setattr("lotline.sources.bucketed.ROWS_PER_BUCKET", 50)
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.usefixtures("large_batches")
+def test_large_batches_are_joined_without_shuffling_the_properties(spark, awkward, stream, monkeypatch):
+    shuffled = set()
+
+    def append(output, number, homes):
+        shuffled.update(shuffled_columns(homes))
+        return append_tables(output, number, homes=homes)
+
+    monkeypatch.setattr(sales, "append_tables", append)
+    output = stream(SALES, sales.start_acquiring, source=awkward)
+    assert shuffled == {"prediction_id", "parcelid", "logerror", "transactiondate"}
+    assert_same_table(sales.read_acquired(spark, output), defined("acquire_homes", awkward))
+
+
+@pytest.mark.usefixtures("large_batches")
+def test_large_batches_are_summed_without_shuffling_the_parcels(awkward, stream, monkeypatch):
+    shuffled = set()
+
+    def replace(figures, number, output):
+        shuffled.update(shuffled_columns(figures))
+        return replace_figures(figures, number, output)
+
+    monkeypatch.setattr(sales, "replace_figures", replace)
+    stream(SALES, sales.start_monthly_errors, crash=False, source=awkward)
+    assert "sale_month" in shuffled
+    assert "records" not in shuffled
+
+
 def test_arriving_errors_are_screened(spark, awkward, stream, tmp_path):
     sales.save_error_fence(spark, awkward, str(tmp_path / "fence"))
     output = stream(SALES, sales.start_screening, saved=str(tmp_path / "fence"))
